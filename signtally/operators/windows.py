@@ -43,9 +43,18 @@ class Sliding:
                     f"of the batch interval of {self.batch_interval} s"
                 )
 
-    def pane(self, time: str = "msg_time") -> Column:
-        """The column ``pane``: the start of the pane that a time falls in."""
-        return floor_time(F.col(time), math.gcd(self.length, self.slide)).alias("pane")
+    @property
+    def pane_seconds(self) -> int:
+        """The length of a pane."""
+        return math.gcd(self.length, self.slide)
+
+    def pane(self) -> Column:
+        """The column ``pane``: the start of the pane that ``msg_time`` falls in."""
+        return floor_time(F.col("msg_time"), self.pane_seconds).alias("pane")
+
+    def window(self, time: str) -> Column:
+        """Spark's own grouping by these windows, which a watermark can close."""
+        return F.window(time, f"{self.length} seconds", f"{self.slide} seconds")
 
     def end(self) -> Column:
         """The column ``window_end`` that belongs to ``window_start``."""

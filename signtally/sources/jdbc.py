@@ -145,10 +145,11 @@ class SqlLedger(Ledger):
     def of_group(self, group: str) -> DataFrame:
         """The rows of one group; the database sends no others.
 
-        The name is checked again as bytes, since a database may ignore case or trailing spaces.
+        A database may ignore case or trailing spaces, so Spark checks the name again. It does so
+        with ``array_contains``, because the optimizer would drop a second comparison as redundant.
         """
         rows = self._renamed(self._database.read(self._table)).where(F.col("groupid") == group)
-        return rows.where(F.col("groupid").cast("binary") == F.lit(group).cast("binary"))
+        return rows.where(F.array_contains(F.lit([group]), F.col("groupid")))
 
     def positions(self, group: str, topics: Sequence[str]) -> DataFrame:
         subscribed = self.of_group(group).where(F.col("topic").isin(*topics))

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import math
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signtally.functions.times import epoch_seconds, from_epoch_seconds, from_instant, seconds
+from signtally.functions.times import (
+    epoch_seconds,
+    floor_time,
+    from_epoch_seconds,
+    from_instant,
+    seconds,
+)
 from signtally.operators.registrations import tag_apps
 from signtally.operators.traffic import with_lateness
 from signtally.operators.windows import Sliding, timed, window_counts
@@ -20,6 +27,7 @@ from signtally.streaming.runner import GROWING_STATE, Schedule, run_stream
 
 _WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, app_name string, n bigint"
 _WINDOW_KEY = ("window_start", "window_end", "app_name")
+_SECONDS_BEFORE_EPOCH = (datetime(1970, 1, 1) - datetime.min).total_seconds()
 
 
 def keep_revised_windows(
@@ -48,19 +56,20 @@ def publish_closed_windows(
 
     The window's state is then dropped, and so is any message that lags further behind than that.
     """
-    made = timed(signups).select(
-        "app_name", F.timestamp_seconds(epoch_seconds(F.col("msg_time"))).alias("made")
-    )
-    pane = F.window("made", f"{math.gcd(sliding.length, sliding.slide)} seconds")
-    window = F.window("window", f"{sliding.length} seconds", f"{sliding.slide} seconds")
+    # A watermark needs zoned times and starts at 1970, so times move forward by whole slides.
+    shift = math.ceil(_SECONDS_BEFORE_EPOCH / sliding.slide) * sliding.slide
+    clock = F.timestamp_seconds(epoch_seconds(floor_time(F.col("msg_time"), 1)) + shift)
+    start = from_epoch_seconds(F.unix_seconds("window.start") - shift)
     closed = (
-        made.withWatermark("made", f"{wait_seconds} seconds")
-        .groupBy(pane, "app_name")
+        timed(signups)
+        .select("app_name", clock.alias("clock"))
+        .withWatermark("clock", f"{wait_seconds} seconds")
+        .groupBy(F.window("clock", f"{sliding.pane_seconds} seconds"), "app_name")
         .count()
-        .groupBy(window, "app_name")
+        .groupBy(sliding.window("window"), "app_name")
         .agg(F.sum("count").alias("n"))
-        .select(from_instant(F.col("window.start")), from_instant(F.col("window.end")), "app_name", "n")
-        .toDF(*_WINDOW_KEY, "n")
+        .withColumn("window_start", start)
+        .select("window_start", sliding.end(), "app_name", "n")
     )
     table = Table(signups.sparkSession, f"{folder}/windows", _WINDOWS)
     run_stream(closed, table.write, folder, schedule)
