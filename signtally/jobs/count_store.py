@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signtally.functions.times import epoch_seconds, from_epoch_seconds
+from signtally.functions.times import floor_time, seconds
+from signtally.operators import per_app
 from signtally.operators.windows import Sliding, with_window_start
 from signtally.schemas import PARTITION_KEY
-from signtally.settings import APPS
 from signtally.sources.tables import Batch, Table
 
-_KEY = ["section", "batch_no", *PARTITION_KEY, "app_name"]
 _SCHEMA = (
-    "batch_no bigint, topic string, partition_id bigint, app_name string, "
-    "window_start timestamp_ntz, n bigint, until_offset bigint, newest_time timestamp_ntz, "
+    "batch_no bigint, topic string, partition_id bigint, window_start timestamp_ntz, "
+    f"{per_app.schema('n')}, n_messages bigint, until_offset bigint, newest_time timestamp_ntz, "
     "section string"
 )
+_KEY = ("section", "batch_no", *PARTITION_KEY, "window_start")
+_OF_TALLIES_ONLY = ("n_messages", "until_offset", "newest_time")
 
 
-def _summed(rows: DataFrame, window: str = "window_start") -> DataFrame:
-    return rows.groupBy(*_KEY, window).agg(
-        F.sum("n").alias("n"),
+def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        *per_app.sums("n"),
+        F.sum("n_messages").alias("n_messages"),
         F.max("until_offset").alias("until_offset"),
         F.max("newest_time").alias("newest_time"),
     )
@@ -30,10 +34,10 @@ def _summed(rows: DataFrame, window: str = "window_start") -> DataFrame:
 class CountStore:
     """What a consumer has counted so far.
 
-    A batch is read once and becomes one atomic write of increments, in three sections: ``windows``
-    per app, ``tallies`` per partition and app, and the same tallies in ``batches``, where they stay
-    apart by batch. Counts and offsets can therefore never disagree, a message may be arbitrarily
-    late, and nothing has to be held in memory between batches.
+    A batch is read once and becomes one atomic write of increments, in three sections: ``windows``,
+    ``tallies`` per partition, and the same tallies in ``batches``, where they stay apart by batch.
+    Counts and offsets can therefore never disagree, a message may be arbitrarily late, and nothing
+    has to be held in memory between batches.
 
     With ``sliding=None`` no windows are kept.
     """
@@ -50,77 +54,62 @@ class CountStore:
         """Count messages that ``tag_apps`` has labelled. A repeated ``batch`` changes nothing."""
         is_tally, section = F.col("topic").isNotNull(), F.col("section")
         sections = F.when(is_tally, F.lit(["tallies", "batches"])).otherwise(F.lit(["windows"]))
-        increments = (
-            self._summarize(tagged)
-            .withColumn("section", F.explode(sections))
-            .withColumns(
-                {
-                    "batch_no": F.when(section == "batches", self._table.write_count() + 1),
-                    "until_offset": F.when(is_tally, F.col("until_offset")),
-                    "newest_time": F.when(is_tally, F.col("newest_time")),
-                }
-            )
-        )
-        self._table.write(with_window_start(_summed(increments, "start_second")), batch)
+        details = {name: F.when(is_tally, F.col(name)) for name in _OF_TALLIES_ONLY}
+        details["batch_no"] = F.when(section == "batches", self._table.write_count() + 1)
+        increments = self._summarize(tagged).withColumn("section", F.explode(sections))
+        self._table.write(increments.withColumns(details), batch)
 
     def windows(self) -> DataFrame:
         """Registrations (``n``) per ``window_start`` and app."""
-        return self._section("windows").select("window_start", "app_name", "n")
+        return per_app.to_rows(self._section("windows", "window_start", *per_app.columns("n")), "n")
 
     def newest_window(self) -> DataFrame:
         """The counts of the first window to end after the newest registration."""
-        newest = self._valid_tallies().select(epoch_seconds(F.max("newest_time"))).first()[0]
-        if newest is None or self._sliding is None:
-            return self.windows().limit(0)
         length, slide = self._sliding.length, self._sliding.slide
-        start = from_epoch_seconds(F.lit((newest - length) // slide * slide + slide))
-        return self.windows().where(F.col("window_start") == start)
+        start = floor_time(F.col("newest_time") - seconds(length), slide) + seconds(slide)
+        starts = self._section("tallies", "newest_time").select(start.alias("start"))
+        return self.windows().where(F.col("window_start") == starts.select(F.max("start")).scalar())
 
     def totals(self, *by: str) -> DataFrame:
         """The all-time ``total`` per app, optionally also by ``topic`` and ``partition_id``."""
-        return self._valid_tallies().groupBy(*by, "app_name").agg(F.sum("n").alias("total"))
+        wide = self._section("tallies", "*").groupBy(*by).agg(*per_app.sums("n"))
+        return per_app.to_rows(wide, "n").withColumnRenamed("n", "total")
 
     def partition_counts(self) -> DataFrame:
         """Per partition, a count for each app (``n_pc`` and so on) and ``n_invalid``."""
-        app, n = F.col("app_name"), F.col("n")
-        kinds = {f"n_{name.lower()}": app == name for name in APPS} | {"n_invalid": app.isNull()}
-        counts = (F.sum(F.when(kind, n).otherwise(0)).alias(name) for name, kind in kinds.items())
-        return self._section("tallies").groupBy(*PARTITION_KEY).agg(*counts)
+        valid = per_app.columns("n")
+        tallies = self._section("tallies", *PARTITION_KEY, *valid, "n_messages")
+        invalid = F.col("n_messages") - sum(map(F.col, valid))
+        return tallies.withColumn("n_invalid", invalid).drop("n_messages")
 
     def positions(self) -> DataFrame:
         """Per partition, the offset after the highest one counted, malformed messages included."""
-        by_partition = self._section("tallies").groupBy(*PARTITION_KEY)
-        return by_partition.agg(F.max("until_offset").alias("until_offset"))
+        return self._section("tallies", *PARTITION_KEY, "until_offset")
 
     def batches(self) -> DataFrame:
         """What each batch, numbered from 1, took from each partition."""
-        return (
-            self._section("batches")
-            .groupBy("batch_no", *PARTITION_KEY)
-            .agg(F.sum("n").alias("n_messages"), F.max("until_offset").alias("until_offset"))
-        )
+        return self._section("batches", "batch_no", *PARTITION_KEY, "n_messages", "until_offset")
 
     def _summarize(self, tagged: DataFrame) -> DataFrame:
-        """Tallies, and panes spread over their windows; the latter are the rows without a topic."""
-        tally = [*PARTITION_KEY, "app_name"]
+        """One row per partition, and one without a topic per window."""
         measures = (
-            F.count("*").alias("n"),
+            *per_app.counts("n"),
+            F.count("*").alias("n_messages"),
             (F.max("msg_offset") + 1).alias("until_offset"),
             F.max("msg_time").alias("newest_time"),
         )
+        # Only registrations belong to windows, so malformed messages lose their time.
+        tagged = tagged.withColumn("msg_time", F.when(F.isnotnull("app_name"), F.col("msg_time")))
         if self._sliding is None:
-            no_window = F.lit(None).cast("bigint")
-            return tagged.groupBy(*tally).agg(*measures).withColumn("start_second", no_window)
-        is_pane = F.col("pane").isNotNull() & F.col("app_name").isNotNull()
-        return self._sliding.spread(
+            return tagged.groupBy(*PARTITION_KEY).agg(*measures, F.lit(None).alias("window_start"))
+        panes = (
             tagged.select("*", self._sliding.pane())
-            .groupingSets([tally, ["pane", "app_name"]], *tally, "pane")
+            .groupingSets([PARTITION_KEY, ["pane"]], *PARTITION_KEY, "pane")
             .agg(*measures)
-            .where(F.col("topic").isNotNull() | is_pane)
+            .where(F.isnotnull("topic") | F.isnotnull("pane"))
         )
+        windows = _summed(self._sliding.spread(panes), [*PARTITION_KEY, "start_second"])
+        return with_window_start(windows)
 
-    def _section(self, name: str) -> DataFrame:
-        return self._table.read().where(F.col("section") == name)
-
-    def _valid_tallies(self) -> DataFrame:
-        return self._section("tallies").where(F.col("app_name").isNotNull())
+    def _section(self, name: str, *columns: str) -> DataFrame:
+        return self._table.read().where(F.col("section") == name).select(*columns)

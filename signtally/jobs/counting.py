@@ -110,6 +110,6 @@ class CountingJob:
         self.counts.add(tagged, batch)
         if self.preview_rows:
             if self.sliding:
-                self.counts.newest_window().orderBy("app_name").show(self.preview_rows)
-            self.counts.totals().orderBy("app_name").show(self.preview_rows)
+                self.counts.newest_window().show(self.preview_rows)
+            self.counts.totals().show(self.preview_rows)
         self.ledger.store(self.group, advanced(self.counts.positions(), self._start))

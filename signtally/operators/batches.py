@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signtally.functions import lines
+from signtally.operators import per_app
 from signtally.operators.ordered import fold_before, number_positions
 from signtally.operators.registrations import tag_apps
 from signtally.operators.windows import Sliding
@@ -68,12 +69,16 @@ def top_codes(counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     )
 
 
+def _app_counts(messages: DataFrame, cap: int) -> DataFrame:
+    assigned = assign_batches(tag_apps(messages), cap, ["app_name"])
+    return assigned.groupBy("batch_no").agg(*per_app.counts("n"))
+
+
 def running_totals(messages: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
     """Each app's new registrations and total so far, for every batch since it was first seen."""
-    by_batch = assign_batches(tag_apps(messages), cap, ["app_name"]).groupBy("batch_no")
-    # Counting into one column per app gives the zero rows of batches that lack an app.
-    wide = by_batch.agg(*(F.count_if(F.col("app_name") == app).alias(app) for app in APPS))
-    counts = wide.unpivot("batch_no", list(APPS), "app_name", "n")
+    # Every batch has a column for every app, so the batches that lack an app give its zero rows.
+    wide = _app_counts(messages, cap).toDF("batch_no", *APPS)
+    counts = wide.unpivot("batch_no", APPS, "app_name", "n")
     summed = fold_before(counts, ["app_name"], F.col("batch_no"), total=(F.sum, F.col("n")))
     return summed.withColumn("total", F.zeroifnull("total") + F.col("n")).where(F.col("total") > 0)
 
@@ -89,12 +94,6 @@ def arrival_windows(
     step, span = sliding.slide // sliding.batch_interval, sliding.length // sliding.batch_interval
     first = F.expr(f"(batch_no + {step - 1}) DIV {step}")
     last = F.expr(f"(batch_no + {span - 1}) DIV {step}")
-    return (
-        assign_batches(tag_apps(messages), cap, ["app_name"])
-        .where(F.col("app_name").isNotNull() & (first <= last))
-        .groupBy(first.alias("first"), last.alias("last"), "app_name")
-        .agg(F.count("*").alias("n"))
-        .withColumn("emission", F.explode(F.sequence("first", "last")))
-        .groupBy("emission", "app_name")
-        .agg(F.sum("n").alias("n"))
-    )
+    shown = _app_counts(messages, cap).where(first <= last)
+    emitted = shown.withColumn("emission", F.explode(F.sequence(first, last)))
+    return per_app.to_rows(emitted.groupBy("emission").agg(*per_app.sums("n")), "n")

@@ -11,6 +11,14 @@ MAX_BROADCAST_ROWS = 500_000
 JOIN_SALTS = 64
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """Evaluate a narrow table now and mark it for broadcast; ``None`` if it exceeds ``max_rows``."""
+    head = lookup.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -20,14 +28,13 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join ``rows``, a batch or a stream, to a narrow ``lookup`` table.
 
-    The lookup is evaluated now. If it has at most ``max_rows`` rows it is broadcast, and ``rows``
-    are not shuffled. A larger one is joined by shuffle; name a column in ``spread_by`` if one key
-    can hold much of ``rows``, and that key is spread over many tasks.
+    A lookup of at most ``max_rows`` rows is broadcast, and ``rows`` are not shuffled. A larger one
+    is joined by shuffle; name a column in ``spread_by`` if one key can hold much of ``rows``, and
+    that key is spread over many tasks.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows:
-        small = rows.sparkSession.createDataFrame(head, lookup.schema)
-        return rows.join(F.broadcast(small), list(keys), "left")
+    small = broadcast_if_small(lookup, max_rows)
+    if small is not None:
+        return rows.join(small, list(keys), "left")
     if spread_by is None:
         return rows.join(lookup, list(keys), "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(JOIN_SALTS)))

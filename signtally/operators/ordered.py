@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from signtally.functions import bits
 
-# An aggregate that can be applied to its own results (F.sum, F.min, F.max), and its input.
+# An aggregate that also applies to its own results (sum, min, max, nearest), and its input.
 Fold = tuple[Callable[[str], Column], Column]
 
 BLOCK_BITS = 16
 WORD_BLOCK_BITS = 12
 
 
+def nearest(name: str) -> Column:
+    """The aggregate with which ``fold_before`` gives the preceding row's value, like ``lag``."""
+    return F.max_by(name, "_position")
+
+
 def fold_before(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,8 +39,8 @@ def fold_before(
     positions at a time, so aggregate first if very many rows can share a position.
     """
 
-    def over_earlier(frame: DataFrame, partition: list[str], order: str) -> DataFrame:
-        ordered = Window.partitionBy(*partition).orderBy(order)
+    def over_earlier(frame: DataFrame, *partition: str) -> DataFrame:
+        ordered = Window.partitionBy(*partition).orderBy("_position")
         earlier = ordered.rangeBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: fold.over(earlier) for name, fold in aggregates.items()})
 
@@ -48,13 +53,14 @@ def fold_before(
             **{name: value for name, (_, value) in folds.items()},
         }
     )
+    # Each block gets one extra row, just below its first position, that carries all earlier blocks.
     blocks = placed.groupBy(*keys, "_block").agg(
-        *(fold.alias(name) for name, fold in aggregates.items())
+        (F.shiftleft("_block", block_bits) - 1).alias("_position"),
+        F.lit(True).alias("_is_carry"),
+        *(fold.alias(name) for name, fold in aggregates.items()),
     )
-    # Each block gets one extra row that carries all earlier blocks; its null position sorts first.
-    carries = over_earlier(blocks, list(keys), "_block").withColumn("_is_carry", F.lit(True))
-    seeded = placed.unionByName(carries, allowMissingColumns=True)
-    folded = over_earlier(seeded, [*keys, "_block"], "_position")
+    seeded = placed.unionByName(over_earlier(blocks, *keys), allowMissingColumns=True)
+    folded = over_earlier(seeded, "_block", *reversed(keys))
     return folded.where(~F.col("_is_carry")).drop("_position", "_block", "_is_carry")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signtally.functions import bits
@@ -93,44 +93,39 @@ def least_covering(
 def _least_covering(
     messages: DataFrame, ranges: DataFrame, keys: list[str], value: str, widest: int
 ) -> DataFrame:
-    """Cut ranges into pieces that lie within one word, and let each message look at its word's.
+    """Cut ranges into pieces that lie within one word, and join each message to its word's pieces.
 
-    A word has at most 2080 different pieces. Of a wide range only the first and the last word are
-    cut; which words lie between them is the same question on a scale 64 times coarser.
+    A word has at most 2080 different pieces, and at most 64 once each offset is left only to the
+    piece with the least value. Of a wide range only the first and the last word are cut; which
+    words lie between them is the same question on a scale 64 times coarser.
     """
-    word, offset = F.col("word"), F.col("msg_offset")
+    word, offset, mask = F.col("word"), F.col("msg_offset"), F.col("mask")
     start, last = F.col("from_offset"), F.col("until_offset") - 1
     first_word, last_word = bits.word_of(start), bits.word_of(last)
     is_wide = last - start >= _NARROW
+    whole = F.lit(-1).cast("bigint")
     located = messages.withColumn("word", bits.word_of(offset))
 
-    cut = F.when(is_wide, F.array(first_word, last_word))
-    cut = cut.otherwise(F.sequence(first_word, last_word))
-    pieces = ranges.withColumn("word", F.explode(cut)).select(
-        *keys,
-        "word",
-        F.when(word == first_word, bits.slot_of(start)).otherwise(0).alias("low"),
-        F.when(word == last_word, bits.slot_of(last)).otherwise(bits.WORD_SIZE - 1).alias("high"),
-        value,
-    )
+    ends, all_words = F.array(first_word, last_word), F.sequence(first_word, last_word)
+    too_low = F.when(word == first_word, bits.below(whole, start)).otherwise(0)
+    low_enough = F.when(word == last_word, bits.up_to(whole, last)).otherwise(whole)
+    cut = ranges.withColumn("word", F.explode(F.when(is_wide, ends).otherwise(all_words)))
+    pieces = cut.select(*keys, word, low_enough.bitwiseXOR(too_low).alias("mask"), value)
     if widest > _NARROW:
         words = located.select(*keys, word.alias("msg_offset")).distinct()
         insides = ranges.where(is_wide).withColumns(
             {"from_offset": first_word + 1, "until_offset": last_word}
         )
         covered = _least_covering(words, insides, keys, value, widest // bits.WORD_SIZE)
-        whole = covered.select(*keys, offset, F.lit(0), F.lit(bits.WORD_SIZE - 1), value)
-        pieces = pieces.union(whole)
+        pieces = pieces.union(covered.select(*keys, offset, whole, value))
 
-    by_word = (
-        pieces.groupBy(*keys, "word", "low", "high")
+    by_value = Window.partitionBy(word, *keys).orderBy(value, mask)
+    taken = F.bit_or(mask).over(by_value.rowsBetween(Window.unboundedPreceding, -1))
+    disjoint = (
+        pieces.groupBy(*keys, word, mask)
         .agg(F.min(value).alias(value))
-        .groupBy(*keys, "word")
-        .agg(F.collect_list(F.struct("low", "high", value)).alias("pieces"))
-    )
-    slot = bits.slot_of(offset)
-    values = F.transform(
-        "pieces", lambda piece: F.when(slot.between(piece["low"], piece["high"]), piece[value])
+        .withColumn("mask", mask.bitwiseAND(F.bitwise_not(F.zeroifnull(taken))))
+        .where(mask != 0)
     )
-    matched = located.join(by_word, [*keys, "word"]).withColumn(value, F.array_min(values))
-    return matched.where(F.col(value).isNotNull()).drop("word", "pieces")
+    holds_message = mask.bitwiseAND(bits.bit_of(offset)) != 0
+    return located.join(disjoint, ["word", *keys]).where(holds_message).drop("word", "mask")

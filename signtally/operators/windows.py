@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions.times import epoch_seconds, floor_time, from_epoch_seconds, seconds
+from signtally.operators import per_app
 from signtally.operators.registrations import with_user
 from signtally.settings import BATCH_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 
@@ -93,13 +94,22 @@ def timed(messages: DataFrame) -> DataFrame:
 
 
 def _pane_counts(signups: DataFrame, sliding: Sliding) -> DataFrame:
-    return timed(signups).groupBy(sliding.pane(), "app_name").agg(F.count("*").alias("n"))
+    return timed(signups).groupBy(sliding.pane()).agg(*per_app.counts("n"))
+
+
+def wide_window_counts(signups: DataFrame, sliding: Sliding) -> DataFrame:
+    """One row per ``window_start``, with a count column per app."""
+    return sliding.roll_up(_pane_counts(signups, sliding), [], *per_app.sums("n"))
+
+
+def as_window_rows(wide: DataFrame, sliding: Sliding) -> DataFrame:
+    """Windows with a count column per app, as rows of start, end, ``app_name`` and ``n``."""
+    return per_app.to_rows(wide.select("window_start", sliding.end(), *per_app.columns("n")), "n")
 
 
 def window_counts(signups: DataFrame, sliding: Sliding = Sliding()) -> DataFrame:
     """Registrations (``n``) per window and app. An app has no row in a window without any."""
-    counts = sliding.roll_up(_pane_counts(signups, sliding), ["app_name"], F.sum("n").alias("n"))
-    return counts.select("window_start", sliding.end(), "app_name", "n")
+    return as_window_rows(wide_window_counts(signups, sliding), sliding)
 
 
 def daily_peaks(counts: DataFrame) -> DataFrame:
@@ -117,14 +127,16 @@ def surges(
     """Windows with ``min_count`` registrations and ``factor`` times those of one length earlier."""
     if sliding.length % sliding.slide:
         raise ValueError("the length must be a multiple of the slide, or no window precedes another")
-    pane, n, none = F.col("pane"), F.col("n"), F.lit(0).cast("bigint")
     # A pane counts where it lies, and as history one window length later.
-    both = F.stack(F.lit(2), pane, n, none, pane + seconds(sliding.length), none, n)
-    panes = _pane_counts(signups, sliding).select("app_name", both.alias("pane", "n", "previous_n"))
-    counts = sliding.roll_up(
-        panes, ["app_name"], F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n")
-    )
-    return counts.where((n >= max(min_count, 1)) & (n >= F.col("previous_n") * factor))
+    lengths_later = F.col("lengths_later")
+    roles = {"pane": F.col("pane") + seconds(sliding.length) * lengths_later}
+    for current, previous in zip(per_app.columns("n"), per_app.columns("previous_n")):
+        roles[current] = F.col(current) * (1 - lengths_later)
+        roles[previous] = F.col(current) * lengths_later
+    panes = _pane_counts(signups, sliding).withColumn("lengths_later", F.explode(F.lit([0, 1])))
+    wide = sliding.roll_up(panes.withColumns(roles), [], *per_app.sums("n", "previous_n"))
+    threshold = F.greatest(F.lit(max(min_count, 1)), F.col("previous_n") * factor)
+    return per_app.to_rows(wide, "n", "previous_n").where(F.col("n") >= threshold)
 
 
 def window_users(signups: DataFrame, sliding: Sliding = Sliding()) -> DataFrame:

@@ -97,7 +97,7 @@ def stream_on_time_windows(
     """Count timely and late registrations per window apart, and set the late ones aside."""
     job = windows.OnTimeWindows(_in_order(spark, data_dir), folder or fresh_folder(spark))
     job.run()
-    return job.windows.read()
+    return job.windows()
 
 
 ON_TIME_WINDOWS_SQL = f"""{sql.MESSAGES}, judged AS (

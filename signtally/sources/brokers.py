@@ -116,24 +116,22 @@ class FolderBroker(StoredMessages, Broker):
         settings: SenderSettings = SenderSettings(),
         batch: Batch | None = None,
     ) -> None:
-        target = F.coalesce(
-            "partition_id",
-            partition_for_key(F.col("msg_key"), self._partitions),
-            F.col("turn") % self._partitions,
-        )
-        messages = (
-            conform(records, RECORDS)
-            .withColumn("turn", F.monotonically_increasing_id())
-            .withColumns({"partition_id": target, "of_topic": F.col("topic")})
-            .sortWithinPartitions("of_topic", "partition_id", "turn")
-            .withColumn("msg_offset", F.monotonically_increasing_id() + self._next_offset())
-            .withColumn("msg_time", from_instant(F.current_timestamp()))
-        )
-        self._table.write(messages, batch)
+        turn = F.col("turn")
+        by_key = partition_for_key(F.col("msg_key"), self._partitions)
+        # If all records go in turn, each partition gets every n-th and can number them densely.
+        stride = 1 if {"msg_key", "partition_id"} & set(records.columns) else self._partitions
+        placement = {
+            "of_topic": F.col("topic"),
+            "partition_id": F.coalesce("partition_id", by_key, turn % self._partitions),
+            "msg_offset": F.expr(f"turn DIV {stride:d}") + self._next_offset(),
+            "msg_time": from_instant(F.current_timestamp()),
+        }
+        numbered = conform(records, RECORDS).withColumn("turn", F.monotonically_increasing_id())
+        self._table.write(numbered.withColumns(placement), batch)
 
     def _next_offset(self) -> int:
-        for read_part in reversed(self._table.parts()):
-            highest = read_part().agg(F.max("msg_offset")).first()[0]
+        for published in self._table.newest_first():
+            highest = published.agg(F.max("msg_offset")).first()[0]
             if highest is not None:
                 return highest + 1
         return 0

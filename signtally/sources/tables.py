@@ -11,7 +11,7 @@ A table has one writer at a time and needs a file system that renames folders at
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -127,9 +127,9 @@ class Table:
         """The table as it is now; later writes do not change the returned rows."""
         return self._scan(self._live())
 
-    def parts(self) -> list[Callable[[], DataFrame]]:
-        """One reader for each stored part, oldest first."""
-        return [lambda part=part: self._scan([part]) for part in self._live()]
+    def newest_first(self) -> Iterator[DataFrame]:
+        """The rows of the last write, then of ever older ones; compacted writes come together."""
+        return (self._scan([part]) for part in reversed(self._live()))
 
     def write_count(self) -> int:
         """How many writes the table has taken."""
@@ -142,10 +142,10 @@ class Table:
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add all of ``rows`` or, on failure, none. A ``batch`` written before is skipped."""
         if not self.holds(batch):
-            number = self.write_count()
-            self._commit(rows, _Part(number, number, 0, str(batch or "")))
             while parts := self._due_for_compaction():
                 self._rewrite(parts)
+            number = self.write_count()
+            self._commit(rows, _Part(number, number, 0, str(batch or "")))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table in one step. They may be computed from the table itself."""

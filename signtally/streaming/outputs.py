@@ -17,6 +17,9 @@ _LANDED = (
     "app_id string, app_name string, msg_date date"
 )
 
+# Compressing a batch that is cached for a moment takes longer than reading it did.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def registration_table(spark: SparkSession, folder: str) -> Table:
     """The table of labelled registrations, divided by ``msg_date``, that lies in a job's folder."""
@@ -80,7 +83,8 @@ class FanOut:
 
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume the stream and feed the outputs."""
-        run_stream(tag_apps(self._messages), self._write, self._folder, schedule)
+        tagged = tag_apps(self._messages)
+        run_stream(tagged, self._write, self._folder, schedule, settings=_PLAIN_CACHE)
 
     def audit(self) -> DataFrame:
         """The outputs side by side, per partition and app; the two counts must agree."""

@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions.times import floor_time, seconds
+from signtally.operators.lookup import broadcast_if_small
+from signtally.operators.registrations import msg_date
 from signtally.operators.windows import Sliding
 from signtally.schemas import PARTITION_KEY
-from signtally.sources.tables import Batch, Table
-from signtally.streaming.runner import GROWING_STATE, STATE_PER_APP, Schedule, run_stream
+from signtally.sources.tables import Batch, Table, adding_up
+from signtally.streaming.runner import STATE_PER_APP, Schedule, run_stream
+
+_SEND_KEY = ("msg_time", *PARTITION_KEY, "msg_key", "msg_value")
+_SENDS = (
+    "topic string, partition_id bigint, msg_time timestamp_ntz, msg_key string, msg_value string, "
+    "app_name string, copies bigint, is_new boolean, msg_date date"
+)
+_SEND_TOTALS = "app_name string, n_messages bigint, n_sends bigint"
+_MAX_LISTED_DATES = 1_000
 
 _BOARD = (
     "app_name string, window_end timestamp_ntz, n_in_window bigint, total bigint, "
@@ -25,43 +35,48 @@ def keep_totals(signups: DataFrame, folder: str, schedule: Schedule | None = Non
     return table.read()
 
 
-def keep_send_totals(signups: DataFrame, folder: str, schedule: Schedule | None = None) -> DataFrame:
+def keep_send_totals(
+    signups: DataFrame, folder: str, schedule: Schedule | None = None
+) -> DataFrame:
     """Keep each app's number of messages, and of sends, in which a retried message counts once.
 
     A retry has the partition, time, key and value of the original and may come at any later time,
-    so every send is remembered. An aggregation does this rather than ``dropDuplicates``, because it
-    combines a storm of retries before the shuffle instead of sending them all to one task.
+    so every send is remembered for good. They are kept in a table by date rather than as stream
+    state: a batch reads only the dates that it has messages of, and no executor holds any history.
     """
-
-    def merge(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("app_name").agg(
-            F.max("n_messages").alias("n_messages"), F.sum("n_sends").alias("n_sends")
+    spark = signups.sparkSession
+    sends = Table(spark, f"{folder}/sends", _SENDS, partition_by=["msg_date"])
+    totals = Table(spark, f"{folder}/totals", _SEND_TOTALS, adding_up("app_name"))
+
+    def add(arrived: DataFrame, batch: Batch) -> None:
+        distinct = arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
+        known = _sends_near(sends.read(), arrived) if sends.write_count() else sends.read()
+        same_send = [distinct[name].eqNullSafe(known[name]) for name in _SEND_KEY]
+        matched = distinct.join(known, same_send, "left")
+        sends.write(matched.select(distinct["*"], known["is_new"].isNull().alias("is_new")), batch)
+        increments = (
+            next(sends.newest_first())
+            .groupBy("app_name")
+            .agg(F.sum("copies").alias("n_messages"), F.count_if("is_new").alias("n_sends"))
         )
-
-    send = F.col("send")
-    sightings = signups.select(
-        "app_name",
-        F.struct(*PARTITION_KEY, "msg_time", "msg_key", "msg_value").alias("send"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    # A batch emits the app's count so far, and the sends it saw; a new one was seen in no other.
-    changes = (
-        sightings.groupingSets([["app_name", send], ["app_name"]], "app_name", send)
-        .agg(F.count("*").alias("n"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .select(
-            "app_name",
-            F.when(send.isNull(), F.col("n")).alias("n_messages"),
-            (send.isNotNull() & F.col("is_new")).cast("bigint").alias("n_sends"),
-        )
-    )
-    schema = "app_name string, n_messages bigint, n_sends bigint"
-    table = Table(signups.sparkSession, f"{folder}/totals", schema, merge)
-
-    def add(changed: DataFrame, batch: Batch) -> None:
-        table.write(merge(changed), batch)
-
-    run_stream(changes, add, folder, schedule, "update", GROWING_STATE)
-    return table.read()
+        totals.write(increments, batch)
+
+    run_stream(signups.select(*_SEND_KEY, "app_name", msg_date()), add, folder, schedule)
+    return totals.read()
+
+
+def _sends_near(sends: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The first sightings among ``sends`` that ``arrived`` could repeat, judging by their time."""
+    date, time = F.col("msg_date"), F.col("msg_time")
+    known = sends.where("is_new")
+    dates = arrived.select(date).distinct().take(_MAX_LISTED_DATES + 1)
+    if len(dates) <= _MAX_LISTED_DATES:
+        listed = [row.msg_date for row in dates]
+        known = known.where(date.isin(listed) | (date.isNull() & (None in listed)))
+    times = broadcast_if_small(arrived.select(time.alias("arrived_time")).distinct())
+    if times is not None:
+        known = known.join(times, time.eqNullSafe(F.col("arrived_time")), "semi")
+    return known
 
 
 def keep_board(

@@ -16,17 +16,18 @@ from signtally.functions.times import (
     from_instant,
     seconds,
 )
+from signtally.operators import per_app
 from signtally.operators.registrations import tag_apps
 from signtally.operators.traffic import with_lateness
-from signtally.operators.windows import Sliding, timed, window_counts
+from signtally.operators.windows import Sliding, as_window_rows, timed, wide_window_counts
 from signtally.schemas import MESSAGES, PARTITION_KEY
 from signtally.session import persisted
 from signtally.settings import PREVIEW_ROWS, WINDOW_SECONDS
 from signtally.sources.tables import Batch, Table, adding_up, newest_wins
 from signtally.streaming.runner import GROWING_STATE, Schedule, run_stream
 
-_WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, app_name string, n bigint"
-_WINDOW_KEY = ("window_start", "window_end", "app_name")
+_COUNTS = f"window_start timestamp_ntz, {per_app.schema('n')}"
+_BY_PUNCTUALITY = ("n_on_time", "n_late")
 _SECONDS_BEFORE_EPOCH = (datetime(1970, 1, 1) - datetime.min).total_seconds()
 
 
@@ -37,12 +38,11 @@ def keep_revised_windows(
 
     No window is ever final, so the state grows with the time span, though not with the traffic.
     """
-    window = F.window("msg_time", f"{sliding.length} seconds", f"{sliding.slide} seconds")
-    counts = signups.groupBy(window, "app_name").count()
-    changed = counts.select("window.start", "window.end", "app_name", "count").toDF(*_WINDOW_KEY, "n")
-    table = Table(signups.sparkSession, f"{folder}/windows", _WINDOWS, newest_wins(*_WINDOW_KEY))
+    start = sliding.window("msg_time")["start"].alias("window_start")
+    changed = signups.groupBy(start).agg(*per_app.counts("n"))
+    table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS, newest_wins("window_start"))
     run_stream(changed, table.write, folder, schedule, "update", GROWING_STATE)
-    return table.read()
+    return as_window_rows(table.read(), sliding)
 
 
 def publish_closed_windows(
@@ -64,16 +64,15 @@ def publish_closed_windows(
         timed(signups)
         .select("app_name", clock.alias("clock"))
         .withWatermark("clock", f"{wait_seconds} seconds")
-        .groupBy(F.window("clock", f"{sliding.pane_seconds} seconds"), "app_name")
-        .count()
-        .groupBy(sliding.window("window"), "app_name")
-        .agg(F.sum("count").alias("n"))
+        .groupBy(F.window("clock", f"{sliding.pane_seconds} seconds"))
+        .agg(*per_app.counts("n"))
+        .groupBy(sliding.window("window"))
+        .agg(*per_app.sums("n"))
         .withColumn("window_start", start)
-        .select("window_start", sliding.end(), "app_name", "n")
     )
-    table = Table(signups.sparkSession, f"{folder}/windows", _WINDOWS)
+    table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS)
     run_stream(closed, table.write, folder, schedule)
-    return table.read()
+    return as_window_rows(table.read(), sliding)
 
 
 class OnTimeWindows:
@@ -97,11 +96,11 @@ class OnTimeWindows:
         self._sliding = sliding
         self._allowed_seconds = allowed_seconds
         self.late = Table(spark, f"{folder}/late", f"{MESSAGES}, app_name string")
-        self.windows = Table(
+        self._windows = Table(
             spark,
             f"{folder}/windows",
-            "window_start timestamp_ntz, app_name string, n_on_time bigint, n_late bigint",
-            adding_up("window_start", "app_name"),
+            f"window_start timestamp_ntz, {per_app.schema(*_BY_PUNCTUALITY)}",
+            adding_up("window_start"),
         )
         # One stand-in message per partition, with the highest offset and newest time seen so far.
         self._clocks = Table(
@@ -115,6 +114,10 @@ class OnTimeWindows:
         """Consume the stream and keep ``windows`` and ``late`` up to date."""
         run_stream(self._messages, self._add, self._folder, schedule)
 
+    def windows(self) -> DataFrame:
+        """``n_on_time`` and ``n_late`` per window and app."""
+        return per_app.to_rows(self._windows.read(), *_BY_PUNCTUALITY)
+
     def _add(self, messages: DataFrame, batch: Batch) -> None:
         if self._clocks.holds(batch):
             return
@@ -123,24 +126,19 @@ class OnTimeWindows:
             self._require_order(messages, clocks)
         measured = with_lateness(messages.unionByName(clocks, allowMissingColumns=True))
         is_late = F.col("lateness") > seconds(self._allowed_seconds)
-        late, n = F.col("late"), F.col("count")
+        late = F.col("late")
         # Timely messages shrink to one row per pane here; only late ones stay whole.
         summary = (
             tag_apps(measured)
-            .withColumn("late", F.when(is_late, F.struct(*messages.columns)))
-            .groupBy(self._sliding.pane(), "app_name", late)
-            .count()
+            .where(F.col("app_name").isNotNull())
+            .withColumn("late", F.when(is_late, F.struct(*messages.columns, "app_name")))
+            .groupBy(self._sliding.pane(), late)
+            .agg(*per_app.counts("n_on_time", ~is_late), *per_app.counts("n_late", is_late))
         )
         with persisted(summary):
-            valid = summary.where(F.col("app_name").isNotNull())
-            self.late.write(valid.where(late.isNotNull()).select("late.*", "app_name"), batch)
-            counts = self._sliding.roll_up(
-                valid,
-                ["app_name"],
-                F.sum(F.when(late.isNull(), n).otherwise(0)).alias("n_on_time"),
-                F.count(late).alias("n_late"),
-            )
-            self.windows.write(counts, batch)
+            self.late.write(summary.where(late.isNotNull()).select("late.*"), batch)
+            counts = self._sliding.roll_up(summary, [], *per_app.sums(*_BY_PUNCTUALITY))
+            self._windows.write(counts, batch)
         self._clocks.write(self._furthest(messages), batch)
 
     @staticmethod
@@ -168,10 +166,10 @@ def keep_wall_clock_windows(
     At every slide while the job runs, the window that has just ended is printed, also when nothing
     has arrived. The time of receipt is the batch's, which a repeated batch keeps.
     """
-    table = Table(signups.sparkSession, f"{folder}/windows", _WINDOWS, adding_up(*_WINDOW_KEY))
+    table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS, adding_up("window_start"))
 
     def add(received: DataFrame, batch: Batch) -> None:
-        table.write(window_counts(received, sliding), batch)
+        table.write(wide_window_counts(received, sliding), batch)
 
     def start_of_last_ended() -> int:
         return int(time.time() - sliding.length) // sliding.slide * sliding.slide
@@ -183,8 +181,8 @@ def keep_wall_clock_windows(
         if (start := start_of_last_ended()) > shown:
             shown = start
             window = table.read().where(F.col("window_start") == from_epoch_seconds(F.lit(start)))
-            window.orderBy("app_name").show(PREVIEW_ROWS)
+            as_window_rows(window, sliding).show(PREVIEW_ROWS)
 
     stamped = signups.select("app_name", from_instant(F.current_timestamp()).alias("msg_time"))
     run_stream(stamped, add, folder, schedule, while_running=show_ended_window)
-    return table.read()
+    return as_window_rows(table.read(), sliding)
