@@ -1,41 +1,54 @@
-"""The command line: publish a log, run the counting job, or run a named query."""
+"""The command line: publish logs, run the counting job, or run a named query."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
+import logging
 import signal
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from signtally import settings
+from signtally import schemas, settings
 from signtally.jobs.counting import CountingJob
-from signtally.jobs.publishing import publish_log_folder
+from signtally.jobs.publishing import publish_log_folder, publish_records, publish_uploads
 from signtally.operators.windows import Sliding
 from signtally.plans.catalog import QUERIES
 from signtally.session import build_session
-from signtally.sources.brokers import Broker, FolderBroker, SenderSettings, StoredMessages
+from signtally.sources.brokers import (
+    Broker,
+    FolderBroker,
+    MessageSource,
+    SenderSettings,
+    StoredMessages,
+)
+from signtally.sources.inputs import stream_files
 from signtally.sources.jdbc import LEDGER_TABLE, SETTINGS_PREFIX, Database, SqlLedger
 from signtally.sources.kafka import KafkaBroker
 from signtally.sources.ledger import FolderLedger, Ledger
 from signtally.streaming.intake import Intake
+from signtally.streaming.outputs import land_registrations, registration_table
 from signtally.streaming.runner import Schedule
 
+Arguments = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("signtally").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="signtally", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, command) -> argparse.ArgumentParser:
+    def add_command(name: str, command: Callable[[Arguments], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -43,20 +56,26 @@ def _parser() -> argparse.ArgumentParser:
     publish = add_command("publish", _publish)
     publish.add_argument("log_folder", help="folder of UTF-8 text files")
     publish.add_argument("--topic", default=settings.TOPIC)
-    _add_broker_choice(publish)
-    publish.add_argument("--acks", choices=["0", "1", "all"], default=SenderSettings.acks)
-    publish.add_argument("--batch-bytes", type=int, default=SenderSettings.batch_bytes)
-    publish.add_argument("--linger-ms", type=int, default=SenderSettings.linger_ms)
-    publish.add_argument("--buffer-bytes", type=int, default=SenderSettings.buffer_bytes)
+    _add_sender(publish)
+
+    uploads = add_command("publish-uploads", _publish_uploads)
+    uploads.add_argument("uploads", help="folder in which Parquet files of uploads arrive")
+    uploads.add_argument("folder", help="shared folder for the job's progress")
+    uploads.add_argument("--topic", default=settings.TOPIC)
+    _add_sender(uploads)
+    _add_schedule(uploads)
+
+    records = add_command("publish-records", _publish_records)
+    records.add_argument("records", help="Parquet file or folder of queued records")
+    records.add_argument("--installments", type=int, default=1, help="send in this many steps")
+    _add_sender(records, acks="all")
 
     count = add_command("count", _count)
     count.add_argument("folder", help="shared folder for the job's checkpoint and counts")
     count.add_argument("--group", default=settings.GROUP)
-    count.add_argument("--topics", nargs="+", default=[settings.TOPIC])
-    _add_broker_choice(count).add_argument("--messages", help="Parquet file or folder of messages")
+    _add_source(count)
     count.add_argument("--ledger-folder", help="keep offsets here instead of in a SQL database")
     count.add_argument("--ledger-table", default=LEDGER_TABLE)
-    count.add_argument("--batch-seconds", type=int, default=settings.BATCH_SECONDS)
     count.add_argument("--window-seconds", type=int, default=settings.WINDOW_SECONDS)
     count.add_argument("--slide-seconds", type=int, default=settings.SLIDE_SECONDS)
     count.add_argument(
@@ -67,7 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     count.add_argument("--adaptive", action="store_true", help="shrink batches that take too long")
     count.add_argument("--rebuild", action="store_true", help="first recount consumed messages")
-    count.add_argument("--once", action="store_true", help="end when the backlog is worked off")
+    _add_schedule(count)
+
+    land = add_command("land", _land)
+    land.add_argument("folder", help="shared folder for the job's checkpoint and table")
+    _add_source(land)
+    _add_schedule(land)
+
+    compact = add_command("compact", _compact)
+    compact.add_argument("folder", help="the folder of a 'land' job that is not running")
 
     run = add_command("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name that 'list' prints")
@@ -94,6 +121,24 @@ def _add_broker_choice(parser: argparse.ArgumentParser):
     return choice
 
 
+def _add_sender(parser: argparse.ArgumentParser, acks: str = SenderSettings.acks) -> None:
+    _add_broker_choice(parser)
+    parser.add_argument("--acks", choices=["0", "1", "all"], default=acks)
+    parser.add_argument("--batch-bytes", type=int, default=SenderSettings.batch_bytes)
+    parser.add_argument("--linger-ms", type=int, default=SenderSettings.linger_ms)
+    parser.add_argument("--buffer-bytes", type=int, default=SenderSettings.buffer_bytes)
+
+
+def _add_source(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--topics", nargs="+", default=[settings.TOPIC])
+    _add_broker_choice(parser).add_argument("--messages", help="Parquet file or folder of messages")
+
+
+def _add_schedule(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--batch-seconds", type=int, default=settings.BATCH_SECONDS)
+    parser.add_argument("--once", action="store_true", help="end when the backlog is worked off")
+
+
 def _parameter(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     try:
@@ -106,54 +151,74 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _broker(spark: SparkSession, arguments: argparse.Namespace) -> Broker:
+def _broker(arguments: Arguments) -> Broker:
     if arguments.kafka:
-        return KafkaBroker(spark, arguments.kafka, arguments.partitions)
-    return FolderBroker(spark, arguments.broker_folder, arguments.partitions)
+        return KafkaBroker(_session(), arguments.kafka, arguments.partitions)
+    return FolderBroker(_session(), arguments.broker_folder, arguments.partitions)
+
+
+def _source(arguments: Arguments) -> MessageSource:
+    if arguments.messages:
+        return StoredMessages(_session(), arguments.messages)
+    return _broker(arguments)
+
+
+def _sender(arguments: Arguments) -> SenderSettings:
+    return SenderSettings(
+        arguments.acks, arguments.batch_bytes, arguments.linger_ms, arguments.buffer_bytes
+    )
 
 
-def _ledger(spark: SparkSession, arguments: argparse.Namespace) -> Ledger:
+def _ledger(arguments: Arguments) -> Ledger:
     if arguments.ledger_folder:
-        return FolderLedger(spark, arguments.ledger_folder)
-    database = Database.configured(spark)
+        return FolderLedger(_session(), arguments.ledger_folder)
+    database = Database.configured(_session())
     if database is None:
         raise SystemExit(f"give --ledger-folder, or set {SETTINGS_PREFIX}url")
     return SqlLedger(database, arguments.ledger_table)
 
 
 @contextmanager
-def _stopping_on_signal(schedule: Schedule) -> Iterator[None]:
-    """Let SIGTERM and Ctrl-C end the job after its current batch."""
+def _schedule(arguments: Arguments) -> Iterator[Schedule]:
+    """The job's schedule. SIGTERM and Ctrl-C end it after the current batch."""
+    schedule = Schedule(follow=not arguments.once, batch_seconds=arguments.batch_seconds)
     numbers = (signal.SIGTERM, signal.SIGINT)
     before = [signal.signal(number, lambda *_: schedule.stop.set()) for number in numbers]
     try:
-        yield
+        yield schedule
     finally:
         for number, handler in zip(numbers, before):
             signal.signal(number, handler)
 
 
-def _publish(arguments: argparse.Namespace) -> None:
+def _publish(arguments: Arguments) -> None:
     """Send every line of a log folder to a topic."""
-    sender = SenderSettings(
-        arguments.acks, arguments.batch_bytes, arguments.linger_ms, arguments.buffer_bytes
-    )
-    publish_log_folder(arguments.log_folder, _broker(_session(), arguments), arguments.topic, sender)
+    broker = _broker(arguments)
+    publish_log_folder(arguments.log_folder, broker, arguments.topic, _sender(arguments))
+
+
+def _publish_uploads(arguments: Arguments) -> None:
+    """Send the lines of uploaded log files as they arrive, each upload once."""
+    broker, sender = _broker(arguments), _sender(arguments)
+    uploads = stream_files(broker.spark, arguments.uploads, schemas.UPLOADS)
+    with _schedule(arguments) as schedule:
+        publish_uploads(uploads, broker, arguments.folder, arguments.topic, sender, schedule)
+
 
+def _publish_records(arguments: Arguments) -> None:
+    """Send the queued records that their topics do not hold yet."""
+    records = _session().read.schema(schemas.RECORDS).parquet(arguments.records)
+    publish_records(records, _broker(arguments), arguments.installments, _sender(arguments))
 
-def _count(arguments: argparse.Namespace) -> None:
+
+def _count(arguments: Arguments) -> None:
     """Consume topics, keep sliding and all-time counts per app, and store the offsets."""
-    spark = _session()
     cap = arguments.max_rate * arguments.batch_seconds
     if arguments.adaptive and not cap:
         raise SystemExit("--adaptive needs a --max-rate to stay under")
-    if arguments.messages:
-        source = StoredMessages(spark, arguments.messages)
-    else:
-        source = _broker(spark, arguments)
     job = CountingJob(
-        source,
-        _ledger(spark, arguments),
+        _source(arguments),
+        _ledger(arguments),
         arguments.folder,
         arguments.group,
         arguments.topics,
@@ -162,12 +227,26 @@ def _count(arguments: argparse.Namespace) -> None:
     )
     if arguments.rebuild:
         job.rebuild()
-    schedule = Schedule(follow=not arguments.once, batch_seconds=arguments.batch_seconds)
-    with _stopping_on_signal(schedule):
+    with _schedule(arguments) as schedule:
         job.run(schedule)
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _land(arguments: Arguments) -> None:
+    """Append the topics' registrations, labelled, to a table that is divided by day."""
+    messages = _source(arguments).stream(arguments.topics)
+    with _schedule(arguments) as schedule:
+        land_registrations(messages, arguments.folder, schedule)
+
+
+def _compact(arguments: Arguments) -> None:
+    """Rewrite a landed table's small files, and list the folders that it no longer needs."""
+    table = registration_table(_session(), arguments.folder)
+    table.compact()
+    for path in table.superseded():
+        print(path)
+
+
+def _run(arguments: Arguments) -> None:
     """Run a named query on the input tables, and show or write its result."""
     result = QUERIES[arguments.query](_session(), arguments.data_dir, **dict(arguments.set))
     if arguments.output:
@@ -176,7 +255,7 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(settings.PREVIEW_ROWS, truncate=False)
 
 
-def _list(arguments: argparse.Namespace) -> None:
+def _list(arguments: Arguments) -> None:
     """Print the named queries with their parameters."""
     for name, query in QUERIES.items():
         parameters = list(inspect.signature(query).parameters)[2:]

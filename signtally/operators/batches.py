@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signtally.functions import lines
 from signtally.operators import per_app
+from signtally.operators.lookup import join_lookup
 from signtally.operators.ordered import fold_before, number_positions
 from signtally.operators.registrations import tag_apps
 from signtally.operators.windows import Sliding
@@ -30,6 +31,25 @@ def assign_batches(
     return numbered.withColumn("batch_no", F.expr(f"ordinal DIV {cap:d} + 1"))
 
 
+def _block(cap: int) -> Column:
+    """Stretches of at most ``cap`` offsets, so that no more than one batch begins in each."""
+    return F.shiftright("msg_offset", cap.bit_length() - 1).alias("block")
+
+
+def batch_index(messages: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
+    """Per block of offsets, its last ``batch_no``, and the offset at which that ``begins`` in it."""
+    begins = F.when(F.col("ordinal") % cap == 0, F.col("msg_offset"))
+    by_block = assign_batches(messages, cap).groupBy(*PARTITION_KEY, _block(cap))
+    return by_block.agg(F.max("batch_no").alias("batch_no"), F.max(begins).alias("begins"))
+
+
+def with_batch_no(messages: DataFrame, index: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
+    """Whole messages with their ``batch_no``, looked up in their ``batch_index`` without a sort."""
+    found = join_lookup(messages.select("*", _block(cap)), index, [*PARTITION_KEY, "block"])
+    behind = F.when(F.col("msg_offset") < F.col("begins"), 1).otherwise(0)
+    return found.select(*messages.columns, (F.col("batch_no") - behind).alias("batch_no"))
+
+
 def offset_ranges(messages: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
     """The offset range of each batch and partition; each starts where the one before ended."""
     # The last message of a full batch is also listed one batch ahead, to mark where that starts.

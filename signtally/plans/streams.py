@@ -182,7 +182,7 @@ def partition_sink(spark: SparkSession, data_dir: str, folder: str | None = None
     """Deliver registrations through a writer with shared connections, and sum up what arrived."""
     folder = folder or fresh_folder(spark)
     outside = Files(spark, f"{folder}/delivered")
-    outside.make("")
+    outside.make()
     outputs.deliver_registrations(stream_topic(spark, data_dir), FolderWriter(outside.root), folder)
     delivered = spark.read.schema(MESSAGES).parquet(outside.root)
     return delivered.groupBy("partition_id").agg(

@@ -104,7 +104,7 @@ class FolderBroker(StoredMessages, Broker):
         max_files: int | None = FILES_PER_BATCH,
     ):
         super().__init__(spark, folder, max_files)
-        Files(spark, folder).make("")
+        Files(spark, folder).make()
         self._partitions = partitions
         # Never compacted: a consumer would take the rewritten files for new messages.
         schema = f"{SENT_MESSAGES}, of_topic string"
@@ -116,13 +116,15 @@ class FolderBroker(StoredMessages, Broker):
         settings: SenderSettings = SenderSettings(),
         batch: Batch | None = None,
     ) -> None:
-        turn = F.col("turn")
+        turn, asked = F.col("turn"), F.col("partition_id")
+        refusal = F.raise_error(F.concat(F.lit("there is no partition "), asked))
+        named = F.when(~asked.between(0, self._partitions - 1), refusal).otherwise(asked)
         by_key = partition_for_key(F.col("msg_key"), self._partitions)
         # If all records go in turn, each partition gets every n-th and can number them densely.
         stride = 1 if {"msg_key", "partition_id"} & set(records.columns) else self._partitions
         placement = {
             "of_topic": F.col("topic"),
-            "partition_id": F.coalesce("partition_id", by_key, turn % self._partitions),
+            "partition_id": F.coalesce(named, by_key, turn % self._partitions),
             "msg_offset": F.expr(f"turn DIV {stride:d}") + self._next_offset(),
             "msg_time": from_instant(F.current_timestamp()),
         }

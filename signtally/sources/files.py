@@ -4,14 +4,30 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from signtally.session import scoped_settings
+
+# A task writes to this many folders side by side before it falls back to sorting its rows.
+OPEN_FILES_PER_TASK = 48
+
+# Row groups are buffered per open file, and are the unit in which readers share a file.
+_ROW_GROUP_BYTES = 16 << 20
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the folder at ``path``, divided into subfolders by ``partition_by``."""
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+    with scoped_settings(rows.sparkSession, unsorted if partition_by else {}):
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
 class Files:
-    """Lists and renames folders below ``root``, and removes only those that it staged itself."""
+    """Lists and creates folders below ``root``, and removes only those that it staged itself."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
@@ -19,6 +35,11 @@ class Files:
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether ``root`` is an ordinary folder, as opposed to one in HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def path(self, name: str) -> str:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.root}/{name}"
@@ -38,27 +59,23 @@ class Files:
         """The bytes in and below a folder."""
         return self._system.getContentSummary(self._locate(name)).getLength()
 
-    def make(self, name: str) -> None:
+    def make(self, name: str = "") -> None:
         """Create a folder unless it exists."""
         if not self.exists(name):
             self._system.mkdirs(self._locate(name))
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a folder in one step; an existing target is an error."""
-        self.make(posixpath.dirname(target))
-        if self.exists(target):
-            raise FileExistsError(self.path(target))
-        if not self._system.rename(self._locate(source), self._locate(target)):
-            raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
-
     @contextmanager
     def staged(self, name: str) -> Iterator[str]:
-        """Yield a hidden path to write to; it appears as ``name`` once the block has succeeded."""
+        """Yield a hidden folder to write to; it appears as ``name`` once the block has succeeded."""
         hidden = f"_staging-{uuid.uuid4().hex}"
+        self.make(hidden)
         self._made.add(hidden)
         try:
             yield self.path(hidden)
-            self.move(hidden, name)
+            if self.exists(name):
+                raise FileExistsError(self.path(name))
+            if not self._system.rename(self._locate(hidden), self._locate(name)):
+                raise OSError(f"could not rename {self.path(hidden)} to {self.path(name)}")
             self._made.add(name)
         finally:
             self.discard(hidden)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signtally.schemas import PARTITION_KEY
+from signtally.schemas import LEDGER, PARTITION_KEY
 from signtally.sources.ledger import Ledger
 
 SETTINGS_PREFIX = "spark.signtally.jdbc."
@@ -23,6 +24,7 @@ _COLUMNS = {
     "partition_id": "partition",
     "until_offset": "untilOffset",
 }
+_COLUMN_LIST = ", ".join(f'"{column}"' for column in _COLUMNS.values())
 
 
 class Transaction:
@@ -37,10 +39,17 @@ class Transaction:
 
         Names in double quotes are quoted in the database's own way.
         """
+        return self.execute_for_each(sql, [parameters])
+
+    def execute_for_each(self, sql: str, rows: Iterable[Sequence[object]]) -> int:
+        """Like ``execute``, once for each row of values."""
+        changed = 0
         with closing(self._connection.prepareStatement(sql.replace('"', self._quote))) as statement:
-            for place, value in enumerate(parameters, start=1):
-                statement.setObject(place, value)
-            return statement.executeUpdate()
+            for parameters in rows:
+                for place, value in enumerate(parameters, start=1):
+                    statement.setObject(place, value)
+                changed += statement.executeUpdate()
+        return changed
 
     def has_table(self, name: str) -> bool:
         """Whether the current schema has a table of this unquoted name."""
@@ -73,7 +82,9 @@ class Database:
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. Only this process sees it, so it suits local mode."""
+        """A new in-memory Derby database. Only this process sees it, so it needs local mode."""
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:ledger_{uuid.uuid4().hex};create=true")
@@ -114,33 +125,75 @@ class Database:
 
 
 def _same_key(table: str, group: str, topic: str, partition: str) -> str:
-    """SQL that matches a key exactly; ``=`` alone ignores trailing spaces in many databases."""
-    names = {"groupid": group, "topic": topic}
-    same_names = (
-        f'{table}."{column}" = {value} AND LENGTH({table}."{column}") = LENGTH({value})'
-        for column, value in names.items()
+    """SQL that matches a key exactly, and can use the index.
+
+    Many databases ignore trailing spaces in ``=``, so the names' lengths are compared as well.
+    """
+    return (
+        f'{table}."groupid" = {group} AND {table}."topic" = {topic} '
+        f'AND {table}."partition" = {partition} '
+        f'AND LENGTH({table}."groupid") = LENGTH({group}) '
+        f'AND LENGTH({table}."topic") = LENGTH({topic})'
+    )
+
+
+def _create_table(database: Database, table: str) -> None:
+    if not (table.isascii() and table.isidentifier()):
+        raise ValueError(f"not a plain table name: {table!r}")
+    name = "VARCHAR(255)"
+    if database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        name += " CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
+    database.execute(
+        f'CREATE TABLE {table} ("groupid" {name} NOT NULL, "topic" {name} NOT NULL, '
+        '"partition" BIGINT NOT NULL, "untilOffset" BIGINT)'
     )
-    return " AND ".join([*same_names, f'{table}."partition" = {partition}'])
+
+
+def _create_index(database: Database, table: str) -> None:
+    """Index the key. It is not declared unique, as that too would ignore trailing spaces."""
+    database.execute(f'CREATE INDEX {table}_key ON {table} ("groupid", "topic", "partition")')
+
+
+def _load(database: Database, table: str, rows: DataFrame) -> None:
+    """Fill a new table from the executors, and only then index it, which is several times faster."""
+    database.append(rows.select(*_COLUMNS).toDF(*_COLUMNS.values()), table)
+    _create_index(database, table)
+
+
+def _renamed(rows: DataFrame) -> DataFrame:
+    return rows.select(*_COLUMNS.values()).toDF(*_COLUMNS).to(StructType.fromDDL(LEDGER))
 
 
 class SqlLedger(Ledger):
     """A ledger table in a database; it is created if it does not exist."""
 
     READERS = 8
+    MAX_DIRECT_ROWS = 1_000
 
     def __init__(self, database: Database, table: str = LEDGER_TABLE):
-        if not (table.isascii() and table.isidentifier()):
-            raise ValueError(f"not a plain table name: {table!r}")
         self._database = database
         self._table = table
         with database.transaction() as transaction:
-            if not transaction.has_table(table):
-                transaction.execute(self._create_table(table))
-                transaction.execute(self._create_index(table))
+            exists = table.isidentifier() and transaction.has_table(table)
+        if not exists:
+            _create_table(database, table)
+            _create_index(database, table)
+
+    @classmethod
+    def copy_of(cls, rows: DataFrame, database: Database, table: str = LEDGER_TABLE) -> SqlLedger:
+        """A new ledger table that holds ``rows``."""
+        _create_table(database, table)
+        _load(database, table, rows)
+        ledger = cls(database, table)
+        loaded = database.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+        if loaded != rows.count():
+            # A task ran twice and inserted its rows twice; an upsert leaves one of each.
+            ledger.upsert(rows)
+        return ledger
 
     def read(self) -> DataFrame:
         shares = [f'ABS(MOD("partition", {self.READERS})) = {n}' for n in range(self.READERS)]
-        return self._renamed(self._database.read(self._table, shares))
+        return _renamed(self._database.read(self._table, shares))
 
     def of_group(self, group: str) -> DataFrame:
         """The rows of one group; the database sends no others.
@@ -148,13 +201,29 @@ class SqlLedger(Ledger):
         A database may ignore case or trailing spaces, so Spark checks the name again. It does so
         with ``array_contains``, because the optimizer would drop a second comparison as redundant.
         """
-        rows = self._renamed(self._database.read(self._table)).where(F.col("groupid") == group)
+        rows = _renamed(self._database.read(self._table)).where(F.col("groupid") == group)
         return rows.where(F.array_contains(F.lit([group]), F.col("groupid")))
 
     def positions(self, group: str, topics: Sequence[str]) -> DataFrame:
         subscribed = self.of_group(group).where(F.col("topic").isin(*topics))
         return subscribed.select(*PARTITION_KEY, "until_offset")
 
+    def store(self, group: str, positions: DataFrame) -> None:
+        """Set a group's positions. The few of a live job need no staging table for every batch."""
+        rows = positions.select(*PARTITION_KEY, "until_offset").take(self.MAX_DIRECT_ROWS + 1)
+        if len(rows) > self.MAX_DIRECT_ROWS:
+            super().store(group, positions)
+            return
+        with self._database.transaction() as transaction:
+            transaction.execute_for_each(
+                f"DELETE FROM {self._table} WHERE {_same_key(self._table, '?', '?', '?')}",
+                ((group, topic, partition, group, topic) for topic, partition, _ in rows),
+            )
+            transaction.execute_for_each(
+                f"INSERT INTO {self._table} ({_COLUMN_LIST}) VALUES (?, ?, ?, ?)",
+                ((group, *row) for row in rows),
+            )
+
     def upsert(self, rows: DataFrame) -> int:
         """Replace or insert ``rows`` and return how many were written.
 
@@ -163,38 +232,18 @@ class SqlLedger(Ledger):
         """
         staging = f"staged_{uuid.uuid4().hex}"
         same_key = _same_key(self._table, 's."groupid"', 's."topic"', 's."partition"')
-        columns = ", ".join(f'"{column}"' for column in _COLUMNS.values())
-        self._database.execute(self._create_table(staging))
+        _create_table(self._database, staging)
         try:
-            self._database.append(rows.select(*_COLUMNS).toDF(*_COLUMNS.values()), staging)
-            self._database.execute(self._create_index(staging))
+            _load(self._database, staging, rows)
             with self._database.transaction() as transaction:
                 transaction.execute(
                     f"DELETE FROM {self._table} "
                     f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
                 )
                 return transaction.execute(
-                    f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM ("
-                    f'SELECT DISTINCT {columns}, LENGTH("groupid") AS group_length, '
+                    f"INSERT INTO {self._table} ({_COLUMN_LIST}) SELECT {_COLUMN_LIST} FROM ("
+                    f'SELECT DISTINCT {_COLUMN_LIST}, LENGTH("groupid") AS group_length, '
                     f'LENGTH("topic") AS topic_length FROM {staging}) s'
                 )
         finally:
             self._database.execute(f"DROP TABLE {staging}")
-
-    def _create_table(self, table: str) -> str:
-        name = "VARCHAR(255)"
-        if self._database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-            name += " CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
-        return (
-            f'CREATE TABLE {table} ("groupid" {name} NOT NULL, "topic" {name} NOT NULL, '
-            '"partition" BIGINT NOT NULL, "untilOffset" BIGINT)'
-        )
-
-    @staticmethod
-    def _create_index(table: str) -> str:
-        return f'CREATE INDEX {table}_key ON {table} ("groupid", "topic", "partition")'
-
-    @staticmethod
-    def _renamed(rows: DataFrame) -> DataFrame:
-        ours = rows.select(*_COLUMNS.values()).toDF(*_COLUMNS)
-        return ours.withColumn("partition_id", F.col("partition_id").cast("bigint"))

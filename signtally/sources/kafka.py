@@ -21,25 +21,39 @@ EARLIEST = -2
 _USER_TOPICS = "(?!__).*"
 
 
-def _message_columns() -> list[Column]:
-    return [
-        F.col("topic"),
+def from_connector(rows: DataFrame) -> DataFrame:
+    """The connector's rows as messages, with ``sender_id`` and ``seq_no`` if it read the headers."""
+
+    def from_header(name: str) -> Column:
+        header = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
+        return header["value"].cast("string").try_cast("bigint").alias(name)
+
+    return rows.select(
+        "topic",
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         from_instant(F.col("timestamp")).alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-    ]
+        *(from_header(name) for name in RECORD_KEY if "headers" in rows.columns),
+    )
 
 
-def _from_header(name: str) -> Column:
-    header = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
-    return header["value"].cast("string").try_cast("bigint").alias(name)
+def for_connector(records: DataFrame) -> DataFrame:
+    """Records as the rows that the connector sends; ``sender_id`` and ``seq_no`` become headers."""
 
+    def to_header(name: str) -> Column:
+        value = F.col(name).cast("string").cast("binary")
+        return F.struct(F.lit(name).alias("key"), value.alias("value"))
 
-def _to_header(name: str) -> Column:
-    value = F.col(name).cast("string").cast("binary")
-    return F.struct(F.lit(name).alias("key"), value.alias("value"))
+    headers = F.array(*map(to_header, RECORD_KEY))
+    return conform(records, RECORDS).select(
+        "topic",
+        F.col("partition_id").cast("int").alias("partition"),
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.filter(headers, lambda header: header["value"].isNotNull()).alias("headers"),
+    )
 
 
 class KafkaBroker(Broker):
@@ -72,13 +86,13 @@ class KafkaBroker(Broker):
             reader = reader.option("subscribePattern", _USER_TOPICS)
         else:
             reader = reader.option("subscribe", ",".join(topics))
-        return reader.load().select(*_message_columns(), *map(_from_header, RECORD_KEY))
+        return from_connector(reader.load())
 
     def stream(
         self, topics: Sequence[str], start: DataFrame | None = None, cap: int | None = None
     ) -> DataFrame:
         reader = self.spark.readStream.format("kafka")
-        return reader.load(**self.stream_options(topics, start, cap)).select(*_message_columns())
+        return from_connector(reader.load(**self.stream_options(topics, start, cap)))
 
     def publish(
         self,
@@ -86,15 +100,8 @@ class KafkaBroker(Broker):
         settings: SenderSettings = SenderSettings(),
         batch: Batch | None = None,
     ) -> None:
-        headers = F.array(*map(_to_header, RECORD_KEY))
-        frames = conform(records, RECORDS).select(
-            "topic",
-            F.col("partition_id").cast("int").alias("partition"),
-            F.col("msg_key").alias("key"),
-            F.col("msg_value").alias("value"),
-            F.filter(headers, lambda header: header["value"].isNotNull()).alias("headers"),
-        )
-        frames.write.format("kafka").mode("append").save(**self.sender_options(settings))
+        writer = for_connector(records).write.format("kafka").mode("append")
+        writer.save(**self.sender_options(settings))
 
     def stream_options(
         self, topics: Sequence[str], start: DataFrame | None, cap: int | None

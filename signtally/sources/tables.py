@@ -1,9 +1,9 @@
 """Parquet result tables that a repeated or interrupted write cannot damage.
 
 Spark repeats a micro-batch after a failure, and a plain append would store its rows twice. Here
-every write is one folder that appears by a single rename and is named after its batch, so a
-second attempt is recognised and skipped. Keyed tables are merged when they are read, which keeps
-the cost of a write proportional to the change.
+every write is one Parquet folder that appears by a single rename and is named after its batch, so
+a second attempt is recognised and skipped. A keyed table is merged by an ordinary aggregation when
+it is read, which keeps the cost of a write proportional to the change.
 
 A table has one writer at a time and needs a file system that renames folders atomically.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signtally.sources.files import Files
+from signtally.sources.files import Files, write_parquet
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -54,17 +54,28 @@ class _Part(NamedTuple):
         return f"{_PART_COLUMN}={self.first:010d}_{self.last:010d}_{self.level}_{self.batch}"
 
 
+def _current(stored: list[_Part]) -> list[_Part]:
+    """The parts that no other part stands for, oldest first."""
+    current: list[_Part] = []
+    for part in sorted(stored, key=lambda part: (part.first, -part.last, -part.level)):
+        if not current or part.first > current[-1].last:
+            current.append(part)
+    return current
+
+
+def _write_count(stored: list[_Part]) -> int:
+    return max((part.last + 1 for part in stored), default=0)
+
+
+def _holds(stored: list[_Part], batch: Batch | None) -> bool:
+    return batch is not None and any(part.batch == str(batch) for part in stored)
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``; missing columns are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    fields = StructType.fromDDL(schema)
+    missing = set(fields.names) - set(rows.columns)
+    return rows.withColumns(dict.fromkeys(missing, F.lit(None))).to(fields)
 
 
 def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -97,8 +108,8 @@ class Table:
     Without ``merge``, writes are appends. With it, each write holds one row per key, and ``merge``
     combines the rows of several writes into one row per key again.
 
-    Whenever ``fan_in`` small parts of the same level have piled up they are compacted into one, so
-    an endless stream leaves few files. Parts that this object wrote and later superseded are
+    Whenever ``fan_in`` small folders of a kind have piled up they are compacted into one, so an
+    endless stream leaves few files. Folders that this object wrote and later superseded are
     removed once readers have had time to finish; those of earlier runs are ignored but kept.
     """
 
@@ -114,99 +125,98 @@ class Table:
         partition_by: Sequence[str] = (),
         fan_in: int | None = 16,
     ):
-        self.spark = spark
-        self.schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._spark = spark
+        self._schema = schema
+        self._fields = StructType.fromDDL(schema)
         self._files = Files(spark, folder)
         self._merge = merge
         self._partition_by = list(partition_by)
         self._fan_in = fan_in
-        self._superseded_at: dict[str, float] = {}
+        self._superseded_at: dict[_Part, float] = {}
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._scan(self._live())
+        return self._scan(_current(self._stored()))
 
     def newest_first(self) -> Iterator[DataFrame]:
         """The rows of the last write, then of ever older ones; compacted writes come together."""
-        return (self._scan([part]) for part in reversed(self._live()))
+        return (self._scan([part]) for part in reversed(_current(self._stored())))
 
     def write_count(self) -> int:
         """How many writes the table has taken."""
-        return max((part.last + 1 for part in self._stored()), default=0)
+        return _write_count(self._stored())
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch``, the newest of its stream, has been written already."""
-        return batch is not None and any(part.batch == str(batch) for part in self._stored())
+        return _holds(self._stored(), batch)
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add all of ``rows`` or, on failure, none. A ``batch`` written before is skipped."""
-        if not self.holds(batch):
-            while parts := self._due_for_compaction():
-                self._rewrite(parts)
-            number = self.write_count()
-            self._commit(rows, _Part(number, number, 0, str(batch or "")))
+        stored = self._stored()
+        if not _holds(stored, batch):
+            while parts := self._due_for_compaction(stored):
+                self._rewrite(parts, stored)
+            number = _write_count(stored)
+            self._commit(rows, _Part(number, number, 0, str(batch or "")), stored)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table in one step. They may be computed from the table itself."""
-        if not self.holds(batch):
-            self._commit(rows, _Part(0, self.write_count(), 0, str(batch or "")))
+        stored = self._stored()
+        if not _holds(stored, batch):
+            self._commit(rows, _Part(0, _write_count(stored), 0, str(batch or "")), stored)
 
     def compact(self) -> None:
         """Rewrite what was written since the last compaction into few, evenly sized files.
 
         Older data is not read again, and readers see either the old files or the new ones.
         """
-        fresh = list(takewhile(lambda part: part.level == 0, reversed(self._live())))
+        stored = self._stored()
+        fresh = list(takewhile(lambda part: part.level == 0, reversed(_current(stored))))
         if fresh:
-            self._rewrite(fresh[::-1])
+            self._rewrite(fresh[::-1], stored)
 
     def superseded(self) -> list[str]:
-        """Names of the table's folders that no new reader will open."""
-        return sorted(part.name for part in set(self._stored()) - set(self._live()))
+        """Paths of the table's folders that no new reader will open."""
+        stored = self._stored()
+        return sorted(self._files.path(part.name) for part in set(stored) - set(_current(stored)))
 
     def _stored(self) -> list[_Part]:
         return [_Part.parse(name) for name in self._files.names()]
 
-    def _live(self) -> list[_Part]:
-        live: list[_Part] = []
-        for part in sorted(self._stored(), key=lambda part: (part.first, -part.last, -part.level)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
-
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return conform(self.spark.range(0).limit(0).select(), self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._files.root)
+            return conform(self._spark.range(0).limit(0).select(), self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._files.root)
         rows = reader.parquet(*(self._files.path(part.name) for part in parts))
         if self._merge and len(parts) > 1:
             rows = self._merge(rows)
-        return rows.select(*self._columns)
+        return rows.to(self._fields)
 
-    def _commit(self, rows: DataFrame, part: _Part) -> None:
-        typed = conform(rows.select(*self._columns), self.schema)
+    def _commit(self, rows: DataFrame, part: _Part, stored: list[_Part]) -> None:
+        """Write ``rows`` as ``part``, and add that to the list of ``stored`` parts."""
+        if missing := set(self._fields.names) - set(rows.columns):
+            raise ValueError(f"rows for {self._files.root} lack the columns {sorted(missing)}")
         with self._files.staged(part.name) as path:
-            typed.write.partitionBy(*self._partition_by).parquet(path)
-        self._discard_superseded()
+            write_parquet(rows.to(self._fields), path, self._partition_by)
+        stored.append(part)
+        self._discard_after_grace(set(stored) - set(_current(stored)))
 
-    def _due_for_compaction(self) -> list[_Part]:
-        newest = self._live()[-self._fan_in :] if self._fan_in else []
+    def _due_for_compaction(self, stored: list[_Part]) -> list[_Part]:
+        newest = _current(stored)[-self._fan_in :] if self._fan_in else []
         if len(newest) != self._fan_in or len({part.level for part in newest}) > 1:
             return []
         total = sum(self._files.size(part.name) for part in newest)
         return newest if total < len(newest) * self.SMALL_PART_BYTES else []
 
-    def _rewrite(self, parts: list[_Part]) -> None:
+    def _rewrite(self, parts: list[_Part], stored: list[_Part]) -> None:
         batch = next((part.batch for part in reversed(parts) if part.batch), "")
         # Rebalancing joins small folders into one file each and spreads a large one over many.
         rows = self._scan(parts).hint("rebalance", *self._partition_by)
-        self._commit(rows, _Part(parts[0].first, parts[-1].last, parts[0].level + 1, batch))
+        self._commit(rows, _Part(parts[0].first, parts[-1].last, parts[0].level + 1, batch), stored)
 
-    def _discard_superseded(self) -> None:
+    def _discard_after_grace(self, superseded: set[_Part]) -> None:
         now = time.monotonic()
-        since = {name: self._superseded_at.get(name, now) for name in self.superseded()}
-        self._superseded_at = since
-        for name, moment in since.items():
+        self._superseded_at = {part: self._superseded_at.get(part, now) for part in superseded}
+        for part, moment in self._superseded_at.items():
             if now - moment >= self.READER_GRACE_SECONDS:
-                self._files.discard(name)
+                self._files.discard(part.name)

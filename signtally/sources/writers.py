@@ -80,7 +80,7 @@ class _FileConnection:
 
     def send(self, records: pa.RecordBatch) -> None:
         if self._file is None:
-            self._file = pq.ParquetWriter(self._hidden, records.schema, filesystem=self._system)
+            self._file = pq.ParquetWriter(self._hidden, records.schema, self._system)
         self._file.write_batch(records)
 
     def flush(self) -> None:

@@ -1,26 +1,24 @@
 """A cap on the messages per partition and batch, for sources that have none of their own.
 
-Spark's file source can limit a batch to whole files only. So whatever has arrived is numbered per
-partition and written once, cut into slices, to a holding folder. A second stream watches a folder
-into which the slices are moved, after each batch just as many as the next one may take.
+Spark's file source can limit a batch to whole files only. An arrival that exceeds the cap is
+therefore written once to the job's folder, cut into slices, and handed on as several batches.
+An arrival within the cap is handed on as it is.
 """
 
 from __future__ import annotations
 
 import time
-from collections import Counter, deque
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signtally.operators.ordered import fold_before
-from signtally.schemas import PARTITION_KEY
+from signtally.operators.batches import batch_index, with_batch_no
+from signtally.session import persisted
 from signtally.settings import INTAKE_CAP
-from signtally.sources.files import Files
-from signtally.sources.inputs import stream_files
+from signtally.sources.files import OPEN_FILES_PER_TASK, Files, write_parquet
 from signtally.sources.tables import Batch
-from signtally.streaming.runner import Schedule, Sink, run_stream, start_stream
+from signtally.streaming.runner import Schedule, Sink, run_stream
 
 ADAPTIVE_STEPS = 8
 
@@ -29,8 +27,8 @@ ADAPTIVE_STEPS = 8
 class Intake:
     """At most ``cap`` messages per partition and batch.
 
-    An ``adaptive`` intake starts at an eighth of the cap and then takes what the last batch's speed
-    suggests will fit into the batch interval.
+    An ``adaptive`` intake starts at half the cap and then takes, in eighths of the cap, what the
+    last batch's speed suggests will fit into the batch interval.
     """
 
     cap: int = INTAKE_CAP
@@ -45,10 +43,14 @@ class Intake:
         """The messages per partition by which a batch can grow or shrink."""
         return max(1, self.cap // ADAPTIVE_STEPS) if self.adaptive else self.cap
 
-    def next_slices(self, slices: int, seconds_taken: float, batch_seconds: float) -> int:
+    @property
+    def max_slices(self) -> int:
+        """The slices that fit under the cap."""
+        return self.cap // self.slice_size
+
+    def next_slices(self, allowed: int, affordable: float) -> int:
         """The size of the next batch. It shrinks at once, but at most doubles."""
-        affordable = int(slices * batch_seconds / max(seconds_taken, 1e-9))
-        return max(1, min(affordable, 2 * slices, self.cap // self.slice_size))
+        return max(1, min(int(affordable), 2 * allowed, self.max_slices))
 
 
 def run_metered(
@@ -56,82 +58,86 @@ def run_metered(
 ) -> None:
     """Like ``run_stream``, but each batch takes every partition's next messages up to the cap."""
     schedule = schedule or Schedule()
-    files = Files(messages.sparkSession, f"{folder}/backlogs")
-
-    def hold(arrived: DataFrame, batch: Batch) -> None:
-        name = f"{batch.number:010d}"
-        if not files.exists(name):
-            with files.staged(name) as path:
-                _sliced(arrived, intake.slice_size).write.parquet(f"{path}/held", partitionBy="slice")
-
-    while not schedule.stop.is_set():
-        run_stream(messages, hold, folder, replace(schedule, follow=False))
-        for name in files.names():
-            backlog = _Backlog(messages, files.path(name), intake, schedule)
-            if not backlog.work_off(sink):
-                return
-            files.discard(name)
-        if not schedule.follow:
-            return
-        schedule.stop.wait(schedule.batch_seconds)
+    meter = _Meter(messages, sink, folder, intake, schedule)
+    if meter.catch_up():
+        run_stream(messages, meter.take, folder, schedule)
+    if not schedule.stop.is_set():
+        meter.forget_arrivals()
 
 
-def _sliced(messages: DataFrame, size: int) -> DataFrame:
-    counted = fold_before(messages, PARTITION_KEY, F.col("msg_offset"), _ahead=(F.sum, F.lit(1)))
-    return counted.withColumn("slice", F.expr(f"zeroifnull(_ahead) DIV {size:d}")).drop("_ahead")
+class _Meter:
+    """Stands between a stream and its sink.
 
+    Every arrival gets a folder, with ``slices`` if it is held back and a note in ``fed`` before
+    each batch. After a failure the sink thus gets the very same batch again, even if the cap has
+    been changed in between.
+    """
 
-class _Backlog:
-    """The slices of one arrival. A released slice is named after the batch that it is meant for."""
-
-    def __init__(self, messages: DataFrame, folder: str, intake: Intake, schedule: Schedule):
-        self._messages = messages
-        self._files = Files(messages.sparkSession, folder)
+    def __init__(
+        self, messages: DataFrame, sink: Sink, folder: str, intake: Intake, schedule: Schedule
+    ):
+        self._reader = messages.sparkSession.read.schema(messages.schema)
+        self._files = Files(messages.sparkSession, f"{folder}/arrivals")
+        self._sink = sink
         self._intake = intake
         self._schedule = schedule
-        self._held: deque[int] = deque()
-        self._released: Counter[int] = Counter()
+        self._allowed = max(1, intake.max_slices // 2)
+
+    def take(self, arrived: DataFrame, batch: Batch) -> None:
+        """Hand on an arrival, as one batch if it fits and nothing is waiting before it."""
+        name = f"{batch.number:010d}-{batch.stream}"
+        if not self._files.exists(name):
+            is_next = self.catch_up()
+            if is_next:
+                self.forget_arrivals()
+            with self._files.staged(name) as path:
+                self._hold_back(arrived, f"{path}/slices", only_if_too_large=is_next)
+        if self._files.exists(f"{name}/slices"):
+            self.catch_up()
+        else:
+            self._sink(arrived, batch)
+
+    def catch_up(self) -> bool:
+        """Feed all slices that are waiting; false if the job was stopped before the last."""
+        return all(self._work_off(name) for name in self._files.names())
+
+    def forget_arrivals(self) -> None:
+        """Remove this run's arrivals. The stream must have committed them."""
+        for name in self._files.names():
+            self._files.discard(name)
+
+    def _hold_back(self, arrived: DataFrame, path: str, only_if_too_large: bool) -> None:
+        size = self._intake.slice_size
+        with persisted(batch_index(arrived, size)) as index:
+            slices = index.agg(F.max("batch_no")).first()[0] or 0
+            if only_if_too_large and slices <= self._allowed:
+                return
+            sliced = with_batch_no(arrived, index, size).withColumnRenamed("batch_no", "slice")
+            if slices > OPEN_FILES_PER_TASK:
+                sliced = sliced.hint("rebalance", "slice")
+            write_parquet(sliced, path, ["slice"])
 
-    def work_off(self, sink: Sink) -> bool:
-        """Feed the remaining slices to ``sink``; false if the job was stopped before the last."""
-        if self._files.exists("_done"):
+    def _work_off(self, name: str) -> bool:
+        if self._files.exists(f"{name}/_done"):
             return True
-        self._held.extend(sorted(int(name.split("=")[1]) for name in self._files.names("held")))
-        self._released.update(int(name.split("-")[0]) for name in self._files.names("released"))
-        if self._released:
-            self._stream_released(sink)
-        if self._held and not self._schedule.stop.is_set():
-            self._release(len(self._released), 1)
-            self._stream_released(sink)
-        if not self._held:
-            self._files.make("_done")
-        return not self._held
-
-    def _stream_released(self, sink: Sink) -> None:
-        """Run until idle. Each batch releases the next, so no listing sees half a release."""
-
-        def take(messages: DataFrame, batch: Batch) -> None:
-            began = time.monotonic()
-            sink(messages, batch)
-            slices = self._intake.next_slices(
-                self._released[batch.number], time.monotonic() - began, self._schedule.batch_seconds
-            )
-            if not self._schedule.stop.is_set():
-                self._release(batch.number + 1, slices)
-
-        spark, schema = self._messages.sparkSession, self._messages.schema
-        released = stream_files(spark, self._files.path("released"), schema, max_files=None)
-        trigger = {"processingTime": self._schedule.interval()}
-        query = start_stream(released, take, self._files.root, trigger)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def _release(self, batch_number: int, slices: int) -> None:
-        if batch_number in self._released:
-            return
-        for _ in range(min(slices, len(self._held))):
-            number = self._held.popleft()
-            self._files.move(f"held/slice={number}", f"released/{batch_number}-{number}")
-            self._released[batch_number] += 1
+        slices = len(self._files.names(f"{name}/slices"))
+        *earlier, fed = 0, *map(int, self._files.names(f"{name}/fed"))
+        if fed:
+            self._feed(name, earlier[-1] + 1, fed)
+        while fed < slices:
+            if self._schedule.stop.is_set():
+                return False
+            first, fed = fed + 1, min(fed + self._allowed, slices)
+            self._files.make(f"{name}/fed/{fed:010d}")
+            self._feed(name, first, fed)
+        self._files.make(f"{name}/_done")
+        return True
+
+    def _feed(self, name: str, first: int, last: int) -> None:
+        paths = [self._files.path(f"{name}/slices/slice={n}") for n in range(first, last + 1)]
+        began = time.monotonic()
+        self._sink(self._reader.parquet(*paths), Batch(name, first))
+        taken, interval = max(time.monotonic() - began, 1e-9), self._schedule.batch_seconds
+        self._allowed = self._intake.next_slices(self._allowed, len(paths) * interval / taken)
+        if self._schedule.follow:
+            self._schedule.stop.wait(interval - taken)

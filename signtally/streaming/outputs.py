@@ -95,11 +95,11 @@ class FanOut:
 
     def _write(self, tagged: DataFrame, batch: Batch) -> None:
         is_valid = F.col("app_name").isNotNull()
-        with persisted(tagged):
+        tallies = tagged.groupBy(*PARTITION_KEY, "app_name").agg(
+            F.count("*").alias("n_counted"), (F.max("msg_offset") + 1).alias("until_offset")
+        )
+        with persisted(tagged), persisted(tallies):
             self.registrations.write(tagged.where(is_valid), batch)
-            tallies = tagged.groupBy(*PARTITION_KEY, "app_name").agg(
-                F.count("*").alias("n_counted"), (F.max("msg_offset") + 1).alias("until_offset")
-            )
             self.counts.write(tallies.where(is_valid), batch)
             self.offsets.write(self._furthest(tallies), batch)
 

@@ -12,13 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signtally.session import scoped_settings
 from signtally.settings import APPS, BATCH_SECONDS
-from signtally.sources.tables import Batch
+from signtally.sources.files import Files
+from signtally.sources.tables import Batch, Table
 
 Sink = Callable[[DataFrame, Batch], object]
 
-# State with one entry per app needs no more state stores than there are apps.
-STATE_PER_APP = {"spark.sql.shuffle.partitions": str(len(APPS))}
-
 # State that grows is kept off the heap, and a checkpoint uploads only what a batch changed.
 GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +26,19 @@ GROWING_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every state store writes files in every batch. State per app or per window does not grow with the
+# traffic, so it gets a few stores, however many shuffle partitions the cluster uses otherwise.
+STATE_PER_APP = {"spark.sql.shuffle.partitions": str(len(APPS))}
+STATE_PER_WINDOW = {**GROWING_STATE, "spark.sql.shuffle.partitions": "8"}
+
+# In a mounted folder, Spark's default way of renaming a checkpoint file starts several processes.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _POLL_SECONDS = 0.1
 
 
@@ -47,49 +58,39 @@ class Schedule:
         if self.batch_seconds <= 0:
             raise ValueError("the batch interval must be positive")
 
-    def interval(self) -> str:
-        """The pause between the starts of two batches, as a trigger spells it."""
-        return f"{int(self.batch_seconds * 1000) if self.follow else 0} milliseconds"
+    def trigger(self) -> dict[str, object]:
+        """The arguments of ``DataStreamWriter.trigger`` for this schedule."""
+        if self.follow:
+            return {"processingTime": f"{round(self.batch_seconds * 1000)} milliseconds"}
+        return {"availableNow": True}
 
 
-def start_stream(
+def run_stream(
     rows: DataFrame,
     sink: Sink,
     folder: str,
-    trigger: Mapping[str, object],
+    schedule: Schedule | None = None,
     mode: str = "append",
     settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Start feeding ``rows`` to ``sink``, with progress and state in ``folder``/checkpoint.
+    while_running: Callable[[], None] = lambda: None,
+) -> None:
+    """Feed a stream to ``sink`` until its schedule ends it. An error in a batch is raised here.
 
-    A batch that is repeated after a failure reaches the sink under the same ``Batch``.
+    Progress and state are kept in ``folder``/checkpoint. A batch that is repeated after a failure
+    reaches the sink under the same ``Batch``. ``settings`` apply to this stream only.
     """
+    schedule = schedule or Schedule()
     stream_id: Future[str] = Future()
     writer = (
         rows.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, number: sink(batch, Batch(stream_id.result(), number)))
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger)
+        .trigger(**schedule.trigger())
     )
-    with scoped_settings(rows.sparkSession, settings or {}):
+    renames = _PLAIN_RENAMES if Files(rows.sparkSession, folder).is_mounted else {}
+    with scoped_settings(rows.sparkSession, {**renames, **(settings or {})}):
         query = writer.start()
     stream_id.set_result(str(query.id))
-    return query
-
-
-def run_stream(
-    rows: DataFrame,
-    sink: Sink,
-    folder: str,
-    schedule: Schedule | None = None,
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
-    while_running: Callable[[], None] = lambda: None,
-) -> None:
-    """Run a stream until its schedule ends it. An error in a batch is raised here."""
-    schedule = schedule or Schedule()
-    trigger = {"processingTime": schedule.interval()} if schedule.follow else {"availableNow": True}
-    query = start_stream(rows, sink, folder, trigger, mode, settings)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if schedule.stop.is_set():
@@ -100,6 +101,27 @@ def run_stream(
         query.stop()
 
 
+def run_stateful(
+    results: DataFrame,
+    table: Table,
+    folder: str,
+    schedule: Schedule | None,
+    mode: str,
+    settings: Mapping[str, str],
+) -> None:
+    """Run a stream that keeps state in its checkpoint, and store each batch's output in ``table``."""
+    store = table.replace if mode == "complete" else table.write
+
+    def store_or_skip(rows: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            # Spark saves the state while the rows are computed, so even a repeat must compute them.
+            rows.write.format("noop").mode("append").save()
+        else:
+            store(rows, batch)
+
+    run_stream(results, store_or_skip, folder, schedule, mode, settings)
+
+
 def _await_current_batch(query: StreamingQuery) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from signtally.sources.tables import Table, newest_wins
-from signtally.streaming.runner import GROWING_STATE, Schedule, run_stream
+from signtally.streaming.runner import GROWING_STATE, Schedule, run_stateful
 
 # Large chunks let a combiner shrink more at a time.
 _CHUNKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "200000"}
@@ -19,10 +20,13 @@ _CHUNKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "200000"}
 
 @dataclass(frozen=True)
 class Combiner:
-    """Shrinks a chunk of messages of mixed keys to summary rows of ``schema``, keys included."""
+    """Shrinks a chunk of messages of mixed keys to summary rows of ``schema``, keys included.
+
+    It sees every message, so it works on Arrow tables, which need no Python object per text.
+    """
 
     schema: str
-    combine: Callable[[pd.DataFrame], pd.DataFrame]
+    combine: Callable[[pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,9 @@ def keep_state(
     schema = f"{messages.select(*keys).schema.toNullable().toDDL()}, {rule.schema}"
     columns = StructType.fromDDL(schema).names
 
-    def combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(rule.combiner.combine, chunks)
+    def combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from rule.combiner.combine(pa.table(chunk)).to_batches()
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState):
         state = stored.getOption
@@ -62,12 +67,12 @@ def keep_state(
         stored.update(state)
         yield pd.DataFrame([(*key, *state)], columns=columns)
 
-    rows = messages.mapInPandas(combine, rule.combiner.schema) if rule.combiner else messages
+    rows = messages.mapInArrow(combine, rule.combiner.schema) if rule.combiner else messages
     changed = rows.groupBy(*keys).applyInPandasWithState(
         update, schema, rule.schema, "update", GroupStateTimeout.NoTimeout
     )
     table = Table(messages.sparkSession, f"{folder}/states", schema, newest_wins(*keys))
-    run_stream(changed, table.write, folder, schedule, "update", {**GROWING_STATE, **_CHUNKS})
+    run_stateful(changed, table, folder, schedule, "update", {**GROWING_STATE, **_CHUNKS})
     return table.read()
 
 
@@ -75,9 +80,10 @@ def sightings_rule(key: str) -> StateRule:
     """The rule that keeps the ``total`` and the first and last ``msg_time`` of a string key."""
     schema = "total bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 
-    def combine(messages: pd.DataFrame) -> pd.DataFrame:
-        times = messages.groupby(key, sort=False, dropna=False)["msg_time"]
-        return times.agg(total="size", first_time="min", last_time="max").reset_index()
+    def combine(messages: pa.Table) -> pa.Table:
+        measures = [([], "count_all"), ("msg_time", "min"), ("msg_time", "max")]
+        summaries = messages.group_by(key, use_threads=False).aggregate(measures)
+        return summaries.rename_columns([key, "total", "first_time", "last_time"])
 
     def update(summaries: pd.DataFrame, previous: tuple | None) -> tuple:
         total, *known = previous or (0,)

@@ -11,7 +11,7 @@ from signtally.operators.registrations import msg_date
 from signtally.operators.windows import Sliding
 from signtally.schemas import PARTITION_KEY
 from signtally.sources.tables import Batch, Table, adding_up
-from signtally.streaming.runner import STATE_PER_APP, Schedule, run_stream
+from signtally.streaming.runner import STATE_PER_APP, Schedule, run_stateful, run_stream
 
 _SEND_KEY = ("msg_time", *PARTITION_KEY, "msg_key", "msg_value")
 _SENDS = (
@@ -31,7 +31,7 @@ def keep_totals(signups: DataFrame, folder: str, schedule: Schedule | None = Non
     """Store every app's ``total`` after each batch, also of apps that the batch did not have."""
     table = Table(signups.sparkSession, f"{folder}/totals", "app_name string, total bigint")
     totals = signups.groupBy("app_name").agg(F.count("*").alias("total"))
-    run_stream(totals, table.replace, folder, schedule, "complete", STATE_PER_APP)
+    run_stateful(totals, table, folder, schedule, "complete", STATE_PER_APP)
     return table.read()
 
 

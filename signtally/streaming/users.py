@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signtally.operators.registrations import with_user
 from signtally.sources.tables import Batch, Table
-from signtally.streaming.runner import STATE_PER_APP, Schedule, run_stream
+from signtally.streaming.runner import STATE_PER_APP, Schedule, run_stateful, run_stream
 
 ALL_APPS = "All"
 
@@ -18,6 +18,7 @@ _USERS = (
     "user_id string, app_name string, first_time timestamp_ntz, n_messages bigint, "
     "partition_id bigint, msg_offset bigint"
 )
+_SKETCHES = "app_name string, n bigint, users binary"
 
 
 def _earliest_per_user(rows: DataFrame) -> DataFrame:
@@ -62,20 +63,15 @@ def keep_user_estimates(
 
     The state is one HyperLogLog sketch per app. Their union counts a user of several apps once.
     """
-    schema = "app_name string, n_messages bigint, n_users bigint"
-    table = Table(signups.sparkSession, f"{folder}/estimates", schema)
-
-    def estimate(sketches: DataFrame, batch: Batch) -> None:
-        estimates = sketches.rollup("app_name").agg(
-            F.sum("n").alias("n_messages"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
-        )
-        table.replace(estimates.fillna({"app_name": ALL_APPS}), batch)
-
-    per_app = (
+    sketches = (
         with_user(signups)
         .groupBy("app_name")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     )
-    run_stream(per_app, estimate, folder, schedule, "complete", STATE_PER_APP)
-    return table.read()
+    table = Table(signups.sparkSession, f"{folder}/sketches", _SKETCHES)
+    run_stateful(sketches, table, folder, schedule, "complete", STATE_PER_APP)
+    estimates = table.read().rollup("app_name").agg(
+        F.sum("n").alias("n_messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
+    )
+    return estimates.fillna({"app_name": ALL_APPS})

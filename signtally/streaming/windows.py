@@ -24,7 +24,7 @@ from signtally.schemas import MESSAGES, PARTITION_KEY
 from signtally.session import persisted
 from signtally.settings import PREVIEW_ROWS, WINDOW_SECONDS
 from signtally.sources.tables import Batch, Table, adding_up, newest_wins
-from signtally.streaming.runner import GROWING_STATE, Schedule, run_stream
+from signtally.streaming.runner import STATE_PER_WINDOW, Schedule, run_stateful, run_stream
 
 _COUNTS = f"window_start timestamp_ntz, {per_app.schema('n')}"
 _BY_PUNCTUALITY = ("n_on_time", "n_late")
@@ -39,9 +39,9 @@ def keep_revised_windows(
     No window is ever final, so the state grows with the time span, though not with the traffic.
     """
     start = sliding.window("msg_time")["start"].alias("window_start")
-    changed = signups.groupBy(start).agg(*per_app.counts("n"))
+    changed = signups.select("msg_time", *per_app.ones("n")).groupBy(start).agg(*per_app.sums("n"))
     table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS, newest_wins("window_start"))
-    run_stream(changed, table.write, folder, schedule, "update", GROWING_STATE)
+    run_stateful(changed, table, folder, schedule, "update", STATE_PER_WINDOW)
     return as_window_rows(table.read(), sliding)
 
 
@@ -71,7 +71,7 @@ def publish_closed_windows(
         .withColumn("window_start", start)
     )
     table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS)
-    run_stream(closed, table.write, folder, schedule)
+    run_stateful(closed, table, folder, schedule, "append", STATE_PER_WINDOW)
     return as_window_rows(table.read(), sliding)
 
 
