@@ -1,4 +1,4 @@
-"""The command line: publish logs, run the counting job, or run a named query."""
+"""Publish registration logs, count them, look after the offset ledger, or run a named query."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ import signal
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from signtally import schemas, settings
+from signtally.functions.times import HOUR_SECONDS
 from signtally.jobs.counting import CountingJob
 from signtally.jobs.publishing import publish_log_folder, publish_records, publish_uploads
+from signtally.jobs.upkeep import repair_ledger, rewind_group
+from signtally.operators.offsets import lag
 from signtally.operators.windows import Sliding
 from signtally.plans.catalog import QUERIES
 from signtally.session import build_session
@@ -34,6 +37,7 @@ from signtally.streaming.outputs import land_registrations, registration_table
 from signtally.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
+AddCommand = Callable[[str, Callable[[Arguments], None]], argparse.ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,6 +57,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
+    _declare_publishers(add_command)
+    _declare_consumers(add_command)
+    _declare_ledger_commands(add_command)
+    _declare_query_commands(add_command)
+    return parser
+
+
+def _declare_publishers(add_command: AddCommand) -> None:
     publish = add_command("publish", _publish)
     publish.add_argument("log_folder", help="folder of UTF-8 text files")
     publish.add_argument("--topic", default=settings.TOPIC)
@@ -70,12 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     records.add_argument("--installments", type=int, default=1, help="send in this many steps")
     _add_sender(records, acks="all")
 
+
+def _declare_consumers(add_command: AddCommand) -> None:
     count = add_command("count", _count)
     count.add_argument("folder", help="shared folder for the job's checkpoint and counts")
     count.add_argument("--group", default=settings.GROUP)
     _add_source(count)
-    count.add_argument("--ledger-folder", help="keep offsets here instead of in a SQL database")
-    count.add_argument("--ledger-table", default=LEDGER_TABLE)
+    _add_ledger(count)
     count.add_argument("--window-seconds", type=int, default=settings.WINDOW_SECONDS)
     count.add_argument("--slide-seconds", type=int, default=settings.SLIDE_SECONDS)
     count.add_argument(
@@ -96,10 +109,27 @@ def _parser() -> argparse.ArgumentParser:
     compact = add_command("compact", _compact)
     compact.add_argument("folder", help="the folder of a 'land' job that is not running")
 
+
+def _declare_ledger_commands(add_command: AddCommand) -> None:
+    for name, command in (("lag", _lag), ("repair", _repair)):
+        of_all_groups = add_command(name, command)
+        _add_message_choice(of_all_groups)
+        _add_ledger(of_all_groups)
+        _add_output(of_all_groups)
+
+    rewind = add_command("rewind", _rewind)
+    rewind.add_argument("--group", default=settings.GROUP)
+    rewind.add_argument("--hours", type=float, default=24, help="before the newest message")
+    _add_source(rewind)
+    _add_ledger(rewind)
+    _add_output(rewind)
+
+
+def _declare_query_commands(add_command: AddCommand) -> None:
     run = add_command("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name that 'list' prints")
     run.add_argument("data_dir", help="folder of the Parquet input tables")
-    run.add_argument("--output", help="write the result to this new Parquet folder")
+    _add_output(run)
     run.add_argument(
         "--set",
         action="append",
@@ -110,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add_command("list", _list)
-    return parser
 
 
 def _add_broker_choice(parser: argparse.ArgumentParser):
@@ -129,9 +158,22 @@ def _add_sender(parser: argparse.ArgumentParser, acks: str = SenderSettings.acks
     parser.add_argument("--buffer-bytes", type=int, default=SenderSettings.buffer_bytes)
 
 
+def _add_message_choice(parser: argparse.ArgumentParser) -> None:
+    _add_broker_choice(parser).add_argument("--messages", help="Parquet file or folder of messages")
+
+
 def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topics", nargs="+", default=[settings.TOPIC])
-    _add_broker_choice(parser).add_argument("--messages", help="Parquet file or folder of messages")
+    _add_message_choice(parser)
+
+
+def _add_ledger(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--ledger-folder", help="keep offsets here instead of in a SQL database")
+    parser.add_argument("--ledger-table", default=LEDGER_TABLE)
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
 
 
 def _add_schedule(parser: argparse.ArgumentParser) -> None:
@@ -191,6 +233,13 @@ def _schedule(arguments: Arguments) -> Iterator[Schedule]:
             signal.signal(number, handler)
 
 
+def _report(result: DataFrame, arguments: Arguments) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(settings.PREVIEW_ROWS, truncate=False)
+
+
 def _publish(arguments: Arguments) -> None:
     """Send every line of a log folder to a topic."""
     broker = _broker(arguments)
@@ -246,13 +295,31 @@ def _compact(arguments: Arguments) -> None:
         print(path)
 
 
+def _lag(arguments: Arguments) -> None:
+    """Report how far behind each group is in each partition, the furthest first."""
+    behind = lag(_ledger(arguments).read(), _source(arguments).read())
+    _report(behind.orderBy("n_pending", ascending=False), arguments)
+
+
+def _repair(arguments: Arguments) -> None:
+    """Set stored offsets that the broker cannot serve to the earliest message."""
+    report = repair_ledger(_ledger(arguments), _source(arguments).read())
+    _report(report.where("status != 'ok'"), arguments)
+
+
+def _rewind(arguments: Arguments) -> None:
+    """Set a group's offsets so that it reads the last hours again."""
+    messages, lookback = _source(arguments).read(arguments.topics), arguments.hours * HOUR_SECONDS
+    moves = rewind_group(
+        _ledger(arguments), messages, arguments.group, arguments.topics, round(lookback)
+    )
+    _report(moves, arguments)
+
+
 def _run(arguments: Arguments) -> None:
     """Run a named query on the input tables, and show or write its result."""
-    result = QUERIES[arguments.query](_session(), arguments.data_dir, **dict(arguments.set))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(settings.PREVIEW_ROWS, truncate=False)
+    query = QUERIES[arguments.query]
+    _report(query(_session(), arguments.data_dir, **dict(arguments.set)), arguments)
 
 
 def _list(arguments: Arguments) -> None:

@@ -50,6 +50,10 @@ class CountStore:
         """Whether no batch has been added."""
         return not self._table.write_count()
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether ``batch``, the newest of its stream, has been added."""
+        return self._table.holds(batch)
+
     def add(self, tagged: DataFrame, batch: Batch | None = None) -> None:
         """Count messages that ``tag_apps`` has labelled. A repeated ``batch`` changes nothing."""
         is_tally, section = F.col("topic").isNotNull(), F.col("section")
@@ -61,7 +65,11 @@ class CountStore:
 
     def windows(self) -> DataFrame:
         """Registrations (``n``) per ``window_start`` and app."""
-        return per_app.to_rows(self._section("windows", "window_start", *per_app.columns("n")), "n")
+        return per_app.to_rows(self.wide_windows(), "n")
+
+    def wide_windows(self) -> DataFrame:
+        """One row per ``window_start``, with a count column per app."""
+        return self._section("windows", "window_start", *per_app.columns("n"))
 
     def newest_window(self) -> DataFrame:
         """The counts of the first window to end after the newest registration."""

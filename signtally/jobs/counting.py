@@ -18,8 +18,8 @@ from signtally.settings import GROUP, PREVIEW_ROWS, TOPIC
 from signtally.sources.brokers import MessageSource
 from signtally.sources.ledger import Ledger
 from signtally.sources.tables import Batch, Table, conform
-from signtally.streaming.intake import Intake, run_metered
-from signtally.streaming.runner import Schedule, run_stream
+from signtally.streaming.intake import Intake, Meter
+from signtally.streaming.runner import Schedule
 
 _REPORT = (
     "section string, app_name string, window_start timestamp_ntz, "
@@ -63,12 +63,12 @@ class CountingJob:
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume until the schedule ends. A failure to store counts or offsets is raised."""
         intake = self.intake
+        messages = self.source.stream(self.topics, self._start, intake.cap if intake else None)
+        tagged = tag_apps(messages).select(*MESSAGE_KEY, "msg_time", "app_name")
         if intake and not intake.adaptive and self.source.applies_cap:
-            run_stream(self._messages(intake.cap), self._count, self.folder, schedule)
-        elif intake:
-            run_metered(self._messages(), self._count, self.folder, intake, schedule)
-        else:
-            run_stream(self._messages(), self._count, self.folder, schedule)
+            intake = None
+        schedule = schedule or Schedule()
+        Meter(tagged, self._count, self.counts.holds, self.folder, intake, schedule).run()
 
     def rebuild(self) -> None:
         """If there are no counts, recount the messages that the ledger marks as consumed."""
@@ -102,10 +102,6 @@ class CountingJob:
             table.write(self.ledger.positions(self.group, self.topics))
         return table.read()
 
-    def _messages(self, cap: int | None = None) -> DataFrame:
-        messages = self.source.stream(self.topics, self._start, cap)
-        return tag_apps(messages).select(*MESSAGE_KEY, "msg_time", "app_name")
-
     def _count(self, tagged: DataFrame, batch: Batch) -> None:
         self.counts.add(tagged, batch)
         if self.preview_rows:

@@ -65,7 +65,7 @@ def publish_records(
     """
     if installments < 1:
         raise ValueError("there must be at least one installment")
-    queued = records.select(*RECORD_KEY, "topic", "msg_key", "msg_value").distinct()
+    queued = records.drop("partition_id").dropDuplicates(RECORD_KEY)
     missing = queued.join(broker.read().select(*RECORD_KEY), RECORD_KEY, "anti")
     installment = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(installments))
     for number in range(installments):

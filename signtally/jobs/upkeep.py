@@ -1,4 +1,4 @@
-"""Batch jobs that bring a derived table up to date. Each can be run again without harm."""
+"""Batch jobs that keep derived tables and the ledger in order. Each can be run again safely."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signtally.jobs.count_store import CountStore
-from signtally.operators.offsets import advanced, consumed, pending
+from signtally.operators import per_app
+from signtally.operators.offsets import advanced, consumed, pending, repairs, rewind
 from signtally.operators.registrations import daily_counts, rejects, tag_apps, with_total_to_date
-from signtally.schemas import MESSAGE_KEY
+from signtally.schemas import MESSAGE_KEY, PARTITION_KEY
+from signtally.session import checkpointed
 from signtally.sources.ledger import Ledger
 from signtally.sources.tables import Table
 
@@ -47,7 +49,7 @@ def update_daily_table(signups: DataFrame, folder: str) -> DataFrame:
 
 
 def merge_pending(
-    messages: DataFrame, ledger: Ledger, group: str, topics: Sequence[str], folder: str
+    ledger: Ledger, messages: DataFrame, group: str, topics: Sequence[str], folder: str
 ) -> DataFrame:
     """Add a group's pending messages to its table of window counts and advance its positions.
 
@@ -60,8 +62,28 @@ def merge_pending(
     stored = ledger.positions(group, topics)
     if store.is_empty():
         store.add(tag_apps(consumed(subscribed, stored)))
-    before = store.windows().withColumnRenamed("n", "n_before")
+    before = store.wide_windows().toDF("window_start", *per_app.columns("n_before"))
     store.add(tag_apps(pending(subscribed, store.positions())))
     ledger.store(group, advanced(store.positions(), stored))
-    merged = store.windows().join(before, ["window_start", "app_name"], "left")
-    return merged.select("window_start", "app_name", F.zeroifnull("n_before").alias("n_before"), "n")
+    merged = store.wide_windows().join(before, "window_start", "left").fillna(0)
+    return per_app.to_rows(merged, "n_before", "n")
+
+
+def repair_ledger(ledger: Ledger, messages: DataFrame) -> DataFrame:
+    """Set positions that the broker cannot serve to the earliest message; report on every row."""
+    report = checkpointed(repairs(ledger.read(), messages))
+    changed = report.where(~F.col("repaired_offset").eqNullSafe(F.col("stored_offset")))
+    ledger.upsert(changed.withColumnRenamed("repaired_offset", "until_offset"))
+    return report
+
+
+def rewind_group(
+    ledger: Ledger, messages: DataFrame, group: str, topics: Sequence[str], lookback_seconds: int
+) -> DataFrame:
+    """Make a group read the topics' last ``lookback_seconds`` again; report each partition's move."""
+    subscribed = messages.where(F.col("topic").isin(*topics))
+    old = ledger.positions(group, topics).withColumnRenamed("until_offset", "old_offset")
+    moves = checkpointed(rewind(subscribed, lookback_seconds).join(old, PARTITION_KEY, "left"))
+    ledger.store(group, moves)
+    new = F.col("until_offset").alias("new_offset")
+    return moves.select(*PARTITION_KEY, "old_offset", new, "n_to_read")

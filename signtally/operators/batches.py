@@ -31,22 +31,16 @@ def assign_batches(
     return numbered.withColumn("batch_no", F.expr(f"ordinal DIV {cap:d} + 1"))
 
 
-def _block(cap: int) -> Column:
-    """Stretches of at most ``cap`` offsets, so that no more than one batch begins in each."""
-    return F.shiftright("msg_offset", cap.bit_length() - 1).alias("block")
-
-
-def batch_index(messages: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
-    """Per block of offsets, its last ``batch_no``, and the offset at which that ``begins`` in it."""
-    begins = F.when(F.col("ordinal") % cap == 0, F.col("msg_offset"))
-    by_block = assign_batches(messages, cap).groupBy(*PARTITION_KEY, _block(cap))
-    return by_block.agg(F.max("batch_no").alias("batch_no"), F.max(begins).alias("begins"))
-
-
-def with_batch_no(messages: DataFrame, index: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
-    """Whole messages with their ``batch_no``, looked up in their ``batch_index`` without a sort."""
-    found = join_lookup(messages.select("*", _block(cap)), index, [*PARTITION_KEY, "block"])
-    behind = F.when(F.col("msg_offset") < F.col("begins"), 1).otherwise(0)
+def with_batch_no(messages: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
+    """Whole messages with their ``batch_no``. They look it up by offset and are never sorted."""
+    # A block spans at most ``cap`` offsets, so no more than one batch begins in it.
+    offset = F.col("msg_offset")
+    block = F.shiftright(offset, cap.bit_length() - 1).alias("block")
+    begins = F.when(F.col("ordinal") % cap == 0, offset)
+    by_block = assign_batches(messages, cap).groupBy(*PARTITION_KEY, block)
+    index = by_block.agg(F.max("batch_no").alias("batch_no"), F.max(begins).alias("begins"))
+    found = join_lookup(messages.select("*", block), index, [*PARTITION_KEY, "block"])
+    behind = F.when(offset < F.col("begins"), 1).otherwise(0)
     return found.select(*messages.columns, (F.col("batch_no") - behind).alias("batch_no"))
 
 

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from signtally.functions import bits
 
-# An aggregate that also applies to its own results (sum, min, max, nearest), and its input.
-Fold = tuple[Callable[[str], Column], Column]
+# An aggregate that also applies to its own results: sum, min, max or nearest.
+Aggregate = Callable[[str], Column]
+
+# Such an aggregate and its input.
+Fold = tuple[Aggregate, Column]
 
 BLOCK_BITS = 16
 WORD_BLOCK_BITS = 12

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signtally.functions import bits
-from signtally.operators.ordered import WORD_BLOCK_BITS, fold_before
+from signtally.operators.ordered import BLOCK_BITS, WORD_BLOCK_BITS, Aggregate, fold_before
 from signtally.session import checkpointed
 
 # A range of up to this many offsets is listed word by word; that is at most 65 rows.
@@ -25,25 +25,47 @@ def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("from_offset") < F.col("until_offset"))
 
 
-def mark_stretches(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``stretch_from``: where the range's run of overlapping or touching ranges begins."""
+def unite(ranges: DataFrame, keys: Sequence[str], **measures: Aggregate) -> DataFrame:
+    """One row per run of overlapping or touching ranges, with the named columns aggregated over it.
+
+    Ranges are first united within blocks of neighbouring starts, all blocks in parallel. Only the
+    last run of each block then passes through a window over the whole key.
+    """
     start = F.col("from_offset")
-    reached = fold_before(ranges, keys, start, _reach=(F.max, F.col("until_offset")))
-    opens = F.when(F.col("_reach").isNull() | (start > F.col("_reach")), start)
-    marked = checkpointed(reached.withColumn("_opens", opens).drop("_reach"))
-    continued = fold_before(marked, keys, start, _opened=(F.max, F.col("_opens")))
-    stretches = continued.withColumn("stretch_from", F.coalesce("_opens", "_opened"))
-    return stretches.drop("_opens", "_opened")
+    run = F.when(start <= F.col("_open_until"), F.col("_open_from")).otherwise(start)
+    aggregates = {"until_offset": F.max, **measures}
+
+    def merged(marked: DataFrame, by: Sequence[str]) -> DataFrame:
+        runs = marked.groupBy(*by, run.alias("from_offset"))
+        return runs.agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+
+    block = ["_block", *keys]
+    placed = ranges.withColumn("_block", F.shiftright(start, BLOCK_BITS))
+    local_runs = checkpointed(merged(_with_open_run(placed, block), block))
+    last_runs = local_runs.groupBy(*block).agg(
+        F.max(start).alias("from_offset"), F.max("until_offset").alias("until_offset")
+    )
+    carried = _with_open_run(last_runs, keys).drop("from_offset", "until_offset")
+    return merged(local_runs.join(carried, block), keys)
+
+
+def _with_open_run(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_open_from`` and ``_open_until``: the last run among the ranges that start earlier."""
+    start, reach = F.col("from_offset"), F.col("_open_until")
+    earlier = Window.partitionBy(*keys).orderBy(start).rangeBetween(Window.unboundedPreceding, -1)
+    reached = ranges.withColumn("_open_until", F.max("until_offset").over(earlier))
+    opens = F.when(reach.isNull() | (start > reach), start)
+    return reached.withColumn("_open_from", F.max(opens).over(earlier))
 
 
 def boundaries(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The offsets (``msg_offset``) at which the number of a key's covering ranges changes.
 
     ``depth_change`` is that change. ``cover_change`` is 1 where coverage begins, -1 where it ends
-    and 0 elsewhere.
+    and 0 elsewhere. Ranges that follow each other cancel out, so there are few such offsets.
     """
     ends = F.stack(F.lit(2), "from_offset", F.lit(1), "until_offset", F.lit(-1))
-    steps = (
+    steps = checkpointed(
         ranges.select(*keys, ends.alias("msg_offset", "step"))
         .groupBy(*keys, "msg_offset")
         .agg(F.sum("step").alias("depth_change"))

@@ -34,7 +34,7 @@ def merge_window_counts(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or fresh_folder(spark)
     ledger = FolderLedger.copy_of(read_table(spark, data_dir, "offset_manager"), f"{folder}/ledger")
     messages = read_table(spark, data_dir, "topic_messages")
-    return merge_pending(messages, ledger, GROUP, [TOPIC], f"{folder}/counts")
+    return merge_pending(ledger, messages, GROUP, [TOPIC], f"{folder}/counts")
 
 
 MERGED_WINDOWS_SQL = f"""{sql.WINDOWED}

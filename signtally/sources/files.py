@@ -14,15 +14,19 @@ from signtally.session import scoped_settings
 # A task writes to this many folders side by side before it falls back to sorting its rows.
 OPEN_FILES_PER_TASK = 48
 
-# Row groups are buffered per open file, and are the unit in which readers share a file.
-_ROW_GROUP_BYTES = 16 << 20
+_WRITE_OPTIONS = {
+    # Row groups are buffered per open file, and are the unit in which readers share a file.
+    "parquet.block.size": 16 << 20,
+    # A staged folder is complete once it is visible, so a marker would only be one more small file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to the folder at ``path``, divided into subfolders by ``partition_by``."""
     unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
     with scoped_settings(rows.sparkSession, unsorted if partition_by else {}):
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer = rows.write.options(**_WRITE_OPTIONS)
         writer.parquet(path, mode="append", partitionBy=list(partition_by))
 
 

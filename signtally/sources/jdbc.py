@@ -128,13 +128,15 @@ def _same_key(table: str, group: str, topic: str, partition: str) -> str:
     """SQL that matches a key exactly, and can use the index.
 
     Many databases ignore trailing spaces in ``=``, so the names' lengths are compared as well.
+    ``COALESCE`` gives a ``?`` the column's type, without which some refuse to take its length.
     """
-    return (
-        f'{table}."groupid" = {group} AND {table}."topic" = {topic} '
-        f'AND {table}."partition" = {partition} '
-        f'AND LENGTH({table}."groupid") = LENGTH({group}) '
-        f'AND LENGTH({table}."topic") = LENGTH({topic})'
-    )
+
+    def same_name(column: str, name: str) -> str:
+        stored = f'{table}."{column}"'
+        return f"{stored} = {name} AND LENGTH({stored}) = LENGTH(COALESCE({name}, {stored}))"
+
+    same_partition = f'{table}."partition" = {partition}'
+    return f"{same_name('groupid', group)} AND {same_name('topic', topic)} AND {same_partition}"
 
 
 def _create_table(database: Database, table: str) -> None:
@@ -217,7 +219,7 @@ class SqlLedger(Ledger):
         with self._database.transaction() as transaction:
             transaction.execute_for_each(
                 f"DELETE FROM {self._table} WHERE {_same_key(self._table, '?', '?', '?')}",
-                ((group, topic, partition, group, topic) for topic, partition, _ in rows),
+                ((group, group, topic, topic, partition) for topic, partition, _ in rows),
             )
             transaction.execute_for_each(
                 f"INSERT INTO {self._table} ({_COLUMN_LIST}) VALUES (?, ?, ?, ?)",

@@ -7,18 +7,21 @@ An arrival within the cap is handed on as it is.
 
 from __future__ import annotations
 
+import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signtally.operators.batches import batch_index, with_batch_no
+from signtally.operators.batches import with_batch_no
+from signtally.operators.offsets import largest_partition
 from signtally.session import persisted
 from signtally.settings import INTAKE_CAP
 from signtally.sources.files import OPEN_FILES_PER_TASK, Files, write_parquet
 from signtally.sources.tables import Batch
-from signtally.streaming.runner import Schedule, Sink, run_stream
+from signtally.streaming.runner import PLAIN_CACHE, Schedule, Sink, run_stream
 
 ADAPTIVE_STEPS = 8
 
@@ -53,91 +56,96 @@ class Intake:
         return max(1, min(int(affordable), 2 * allowed, self.max_slices))
 
 
-def run_metered(
-    messages: DataFrame, sink: Sink, folder: str, intake: Intake, schedule: Schedule | None = None
-) -> None:
-    """Like ``run_stream``, but each batch takes every partition's next messages up to the cap."""
-    schedule = schedule or Schedule()
-    meter = _Meter(messages, sink, folder, intake, schedule)
-    if meter.catch_up():
-        run_stream(messages, meter.take, folder, schedule)
-    if not schedule.stop.is_set():
-        meter.forget_arrivals()
+class Meter:
+    """Feeds a stream to ``sink`` in batches that take each partition's next messages up to the cap.
 
-
-class _Meter:
-    """Stands between a stream and its sink.
-
-    Every arrival gets a folder, with ``slices`` if it is held back and a note in ``fed`` before
-    each batch. After a failure the sink thus gets the very same batch again, even if the cap has
-    been changed in between.
+    After a failure the sink gets the very same batch again, also if ``intake`` has been changed or
+    lifted (``None``) in between. For that, a note in the folder of a sliced arrival precedes each
+    of its batches, and ``has_stored`` tells whether the sink already took an arrival whole.
     """
 
     def __init__(
-        self, messages: DataFrame, sink: Sink, folder: str, intake: Intake, schedule: Schedule
+        self,
+        messages: DataFrame,
+        sink: Sink,
+        has_stored: Callable[[Batch], bool],
+        folder: str,
+        intake: Intake | None,
+        schedule: Schedule,
     ):
-        self._reader = messages.sparkSession.read.schema(messages.schema)
-        self._files = Files(messages.sparkSession, f"{folder}/arrivals")
+        self._messages = messages
         self._sink = sink
+        self._has_stored = has_stored
+        self._folder = folder
         self._intake = intake
         self._schedule = schedule
-        self._allowed = max(1, intake.max_slices // 2)
+        self._backlog = Files(messages.sparkSession, f"{folder}/backlog")
+        self._allowed = max(1, intake.max_slices // 2) if intake else 1
+
+    def run(self) -> None:
+        """Work off the slices that an earlier run left, and then the stream."""
+        if self._catch_up():
+            run_stream(self._messages, self._take, self._folder, self._schedule, settings=PLAIN_CACHE)
+        if not self._schedule.stop.is_set():
+            self._forget_backlog()
 
-    def take(self, arrived: DataFrame, batch: Batch) -> None:
-        """Hand on an arrival, as one batch if it fits and nothing is waiting before it."""
+    def _take(self, arrived: DataFrame, batch: Batch) -> None:
         name = f"{batch.number:010d}-{batch.stream}"
-        if not self._files.exists(name):
-            is_next = self.catch_up()
-            if is_next:
-                self.forget_arrivals()
-            with self._files.staged(name) as path:
-                self._hold_back(arrived, f"{path}/slices", only_if_too_large=is_next)
-        if self._files.exists(f"{name}/slices"):
-            self.catch_up()
-        else:
+        if self._backlog.exists(name):
+            return
+        is_next = self._catch_up()
+        if is_next:
+            self._forget_backlog()
+        if self._intake is None or self._has_stored(batch):
             self._sink(arrived, batch)
-
-    def catch_up(self) -> bool:
+            return
+        with persisted(arrived):
+            slices = math.ceil(largest_partition(arrived) / self._intake.slice_size)
+            if is_next and slices <= self._allowed:
+                self._sink(arrived, batch)
+            else:
+                self._hold_back(arrived, name, slices)
+        self._catch_up()
+
+    def _hold_back(self, arrived: DataFrame, name: str, slices: int) -> None:
+        sliced = with_batch_no(arrived, self._intake.slice_size)
+        if slices > OPEN_FILES_PER_TASK:
+            sliced = sliced.hint("rebalance", "batch_no")
+        with self._backlog.staged(name) as path:
+            write_parquet(sliced.withColumnRenamed("batch_no", "slice"), f"{path}/slices", ["slice"])
+
+    def _catch_up(self) -> bool:
         """Feed all slices that are waiting; false if the job was stopped before the last."""
-        return all(self._work_off(name) for name in self._files.names())
-
-    def forget_arrivals(self) -> None:
-        """Remove this run's arrivals. The stream must have committed them."""
-        for name in self._files.names():
-            self._files.discard(name)
-
-    def _hold_back(self, arrived: DataFrame, path: str, only_if_too_large: bool) -> None:
-        size = self._intake.slice_size
-        with persisted(batch_index(arrived, size)) as index:
-            slices = index.agg(F.max("batch_no")).first()[0] or 0
-            if only_if_too_large and slices <= self._allowed:
-                return
-            sliced = with_batch_no(arrived, index, size).withColumnRenamed("batch_no", "slice")
-            if slices > OPEN_FILES_PER_TASK:
-                sliced = sliced.hint("rebalance", "slice")
-            write_parquet(sliced, path, ["slice"])
+        return all(self._work_off(name) for name in self._backlog.names())
+
+    def _forget_backlog(self) -> None:
+        """Remove what this run has sliced. It must be worked off, and committed by the stream."""
+        for name in self._backlog.names():
+            self._backlog.discard(name)
 
     def _work_off(self, name: str) -> bool:
-        if self._files.exists(f"{name}/_done"):
+        if self._backlog.exists(f"{name}/_done"):
             return True
-        slices = len(self._files.names(f"{name}/slices"))
-        *earlier, fed = 0, *map(int, self._files.names(f"{name}/fed"))
+        slices = len(self._backlog.names(f"{name}/slices"))
+        *earlier, fed = 0, *map(int, self._backlog.names(f"{name}/fed"))
         if fed:
             self._feed(name, earlier[-1] + 1, fed)
         while fed < slices:
             if self._schedule.stop.is_set():
                 return False
             first, fed = fed + 1, min(fed + self._allowed, slices)
-            self._files.make(f"{name}/fed/{fed:010d}")
+            self._backlog.make(f"{name}/fed/{fed:010d}")
             self._feed(name, first, fed)
-        self._files.make(f"{name}/_done")
+        self._backlog.make(f"{name}/_done")
         return True
 
     def _feed(self, name: str, first: int, last: int) -> None:
-        paths = [self._files.path(f"{name}/slices/slice={n}") for n in range(first, last + 1)]
+        paths = [self._backlog.path(f"{name}/slices/slice={n}") for n in range(first, last + 1)]
+        reader = self._messages.sparkSession.read.schema(self._messages.schema)
         began = time.monotonic()
-        self._sink(self._reader.parquet(*paths), Batch(name, first))
+        self._sink(reader.parquet(*paths), Batch(name, first))
         taken, interval = max(time.monotonic() - began, 1e-9), self._schedule.batch_seconds
-        self._allowed = self._intake.next_slices(self._allowed, len(paths) * interval / taken)
+        if self._intake:
+            self._allowed = self._intake.next_slices(self._allowed, len(paths) * interval / taken)
         if self._schedule.follow:
             self._schedule.stop.wait(interval - taken)

@@ -10,16 +10,13 @@ from signtally.schemas import MESSAGE_KEY, MESSAGES, PARTITION_KEY, POSITIONS
 from signtally.session import persisted
 from signtally.sources.tables import Batch, Table, adding_up
 from signtally.sources.writers import Writer, deliver
-from signtally.streaming.runner import Schedule, run_stream
+from signtally.streaming.runner import PLAIN_CACHE, Schedule, run_stream
 
 _LANDED = (
     "topic string, partition_id bigint, msg_offset bigint, msg_time timestamp_ntz, "
     "app_id string, app_name string, msg_date date"
 )
 
-# Compressing a batch that is cached for a moment takes longer than reading it did.
-_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
 
 def registration_table(spark: SparkSession, folder: str) -> Table:
     """The table of labelled registrations, divided by ``msg_date``, that lies in a job's folder."""
@@ -84,7 +81,7 @@ class FanOut:
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume the stream and feed the outputs."""
         tagged = tag_apps(self._messages)
-        run_stream(tagged, self._write, self._folder, schedule, settings=_PLAIN_CACHE)
+        run_stream(tagged, self._write, self._folder, schedule, settings=PLAIN_CACHE)
 
     def audit(self) -> DataFrame:
         """The outputs side by side, per partition and app; the two counts must agree."""

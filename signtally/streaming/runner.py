@@ -31,6 +31,9 @@ GROWING_STATE = {
 STATE_PER_APP = {"spark.sql.shuffle.partitions": str(len(APPS))}
 STATE_PER_WINDOW = {**GROWING_STATE, "spark.sql.shuffle.partitions": "8"}
 
+# Compressing a batch that is cached for a moment takes longer than reading it did.
+PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 # In a mounted folder, Spark's default way of renaming a checkpoint file starts several processes.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -41,6 +44,9 @@ _PLAIN_RENAMES = {
 
 _POLL_SECONDS = 0.1
 
+# A stream copies the session's settings as it starts, so jobs in several threads start in turn.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -88,7 +94,7 @@ def run_stream(
         .trigger(**schedule.trigger())
     )
     renames = _PLAIN_RENAMES if Files(rows.sparkSession, folder).is_mounted else {}
-    with scoped_settings(rows.sparkSession, {**renames, **(settings or {})}):
+    with _STARTING, scoped_settings(rows.sparkSession, {**renames, **(settings or {})}):
         query = writer.start()
     stream_id.set_result(str(query.id))
     try:

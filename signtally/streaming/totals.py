@@ -49,11 +49,14 @@ def keep_send_totals(
     totals = Table(spark, f"{folder}/totals", _SEND_TOTALS, adding_up("app_name"))
 
     def add(arrived: DataFrame, batch: Batch) -> None:
-        distinct = arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
-        known = _sends_near(sends.read(), arrived) if sends.write_count() else sends.read()
-        same_send = [distinct[name].eqNullSafe(known[name]) for name in _SEND_KEY]
-        matched = distinct.join(known, same_send, "left")
-        sends.write(matched.select(distinct["*"], known["is_new"].isNull().alias("is_new")), batch)
+        sightings = arrived.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
+        if sends.write_count():
+            earlier = {"copies": F.lit(0), "is_new": F.lit(False)}
+            sightings = sightings.unionByName(_near(sends.read(), arrived).withColumns(earlier))
+        distinct = sightings.groupBy(*arrived.columns).agg(
+            F.sum("copies").alias("copies"), F.every("is_new").alias("is_new")
+        )
+        sends.write(distinct.where(F.col("copies") > 0), batch)
         increments = (
             next(sends.newest_first())
             .groupBy("app_name")
@@ -65,7 +68,7 @@ def keep_send_totals(
     return totals.read()
 
 
-def _sends_near(sends: DataFrame, arrived: DataFrame) -> DataFrame:
+def _near(sends: DataFrame, arrived: DataFrame) -> DataFrame:
     """The first sightings among ``sends`` that ``arrived`` could repeat, judging by their time."""
     date, time = F.col("msg_date"), F.col("msg_time")
     known = sends.where("is_new")

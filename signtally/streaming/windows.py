@@ -6,7 +6,7 @@ import math
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions.times import (
@@ -122,8 +122,14 @@ class OnTimeWindows:
         if self._clocks.holds(batch):
             return
         clocks = self._clocks.read()
-        if self._clocks.write_count():
-            self._require_order(messages, clocks)
+        spans = self._furthest(messages, F.min("msg_offset").alias("lowest"))
+        with persisted(spans):
+            if self._clocks.write_count():
+                self._require_order(spans, clocks)
+            self._count(messages, clocks, batch)
+            self._clocks.write(spans, batch)
+
+    def _count(self, messages: DataFrame, clocks: DataFrame, batch: Batch) -> None:
         measured = with_lateness(messages.unionByName(clocks, allowMissingColumns=True))
         is_late = F.col("lateness") > seconds(self._allowed_seconds)
         late = F.col("late")
@@ -139,18 +145,17 @@ class OnTimeWindows:
             self.late.write(summary.where(late.isNotNull()).select("late.*"), batch)
             counts = self._sliding.roll_up(summary, [], *per_app.sums(*_BY_PUNCTUALITY))
             self._windows.write(counts, batch)
-        self._clocks.write(self._furthest(messages), batch)
 
     @staticmethod
-    def _furthest(messages: DataFrame) -> DataFrame:
+    def _furthest(messages: DataFrame, *more: Column) -> DataFrame:
         return messages.groupBy(*PARTITION_KEY).agg(
-            F.max("msg_offset").alias("msg_offset"), F.max("msg_time").alias("msg_time")
+            F.max("msg_offset").alias("msg_offset"), F.max("msg_time").alias("msg_time"), *more
         )
 
     @staticmethod
-    def _require_order(messages: DataFrame, clocks: DataFrame) -> None:
-        lowest = messages.groupBy(*PARTITION_KEY).agg(F.min("msg_offset").alias("lowest"))
-        overtaken = lowest.join(clocks, PARTITION_KEY).where("lowest <= msg_offset").first()
+    def _require_order(spans: DataFrame, clocks: DataFrame) -> None:
+        starts = spans.select(*PARTITION_KEY, "lowest")
+        overtaken = starts.join(clocks, PARTITION_KEY).where("lowest <= msg_offset").first()
         if overtaken:
             raise ValueError(
                 f"partition {overtaken.partition_id} of {overtaken.topic} is out of order: "

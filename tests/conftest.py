@@ -14,11 +14,15 @@ from tests.support import add_file, sample_dir
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, so that any reliance on the zone shows."""
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session that retries a failed task, as a cluster does.
+
+    Its time zone has daylight saving, so that any reliance on the zone shows.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "20",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signtally.schemas import INPUT_TABLES
+from signtally.schemas import INPUT_TABLES, MESSAGES
 from signtally.settings import TOPIC
 
 # Just before the hour that the tests' session time zone skips for daylight saving.
@@ -61,6 +61,11 @@ def frame(rows: Iterable[Sequence], schema: str) -> DataFrame:
     return SparkSession.active().createDataFrame(_arrow(rows, schema), schema)
 
 
+def messages(*rows: tuple) -> DataFrame:
+    """A DataFrame of ``message`` rows."""
+    return frame(rows, MESSAGES)
+
+
 def add_file(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> str:
     """Add one Parquet file to a table in one step, and return the table's folder."""
     folder = Path(data_dir, f"{table}.parquet")
