@@ -6,6 +6,8 @@ splitting each line into an array, which takes more than twice as long.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +23,17 @@ _SIGN_UP_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 _LINE = r"(?:\A\uFEFF)?+(?!\z)([^\r\n]*+)(?:\r\n|\n|\r)?"
 
 
-def _bytes_before_trailing_tabs(line: Column) -> Column:
-    return F.octet_length(F.when(line.endswith(TAB), F.rtrim(line, F.lit(TAB))).otherwise(line))
+def _trimmed(line: Column) -> Column:
+    return F.when(line.endswith(TAB), F.rtrim(line, F.lit(TAB))).otherwise(line)
 
 
 def _separators(line: Column) -> Column:
-    return _bytes_before_trailing_tabs(line) - F.octet_length(F.replace(line, F.lit(TAB)))
+    return F.octet_length(_trimmed(line)) - F.octet_length(F.replace(line, F.lit(TAB)))
+
+
+def _label(has_code: Callable[[str], Column]) -> Column:
+    known = (F.when(has_code(code), name) for code, name in APP_BY_CODE.items())
+    return F.coalesce(*known, F.lit(OTHER_APP))
 
 
 def _field(line: Column, number: int) -> Column:
@@ -35,7 +42,7 @@ def _field(line: Column, number: int) -> Column:
 
 def field_count(line: Column) -> Column:
     """Fields in the line. Leading and inner empty fields count, trailing ones do not."""
-    return F.when(_bytes_before_trailing_tabs(line) == 0, 0).otherwise(_separators(line) + 1)
+    return F.when(_trimmed(line) == "", 0).otherwise(_separators(line) + 1)
 
 
 def is_registration(line: Column) -> Column:
@@ -59,10 +66,14 @@ def signed_up_at(line: Column) -> Column:
     return F.when(text.rlike(_SIGN_UP_TIME), text.try_cast("timestamp_ntz"))
 
 
-def app_name(code: Column) -> Column:
+def label_of(code: Column) -> Column:
     """The label of an app code. Codes match exactly, so ``01`` is not ``1``."""
-    known = (F.when(code == known_code, name) for known_code, name in APP_BY_CODE.items())
-    return F.coalesce(*known, F.lit(OTHER_APP))
+    return _label(lambda known: code == known)
+
+
+def app_name(line: Column) -> Column:
+    """The label of a registration, whose app code is the only field between two tabs."""
+    return _label(lambda known: _trimmed(line).contains(f"{TAB}{known}{TAB}"))
 
 
 def split_lines(text: Column) -> Column:

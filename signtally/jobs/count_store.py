@@ -31,6 +31,51 @@ def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
     )
 
 
+class Counts:
+    """Views of a consumer's counts, all as of the same batch."""
+
+    def __init__(self, stored: DataFrame):
+        self._stored = stored
+
+    def windows(self) -> DataFrame:
+        """Registrations (``n``) per ``window_start`` and app."""
+        return per_app.to_rows(self.wide_windows(), "n")
+
+    def wide_windows(self) -> DataFrame:
+        """One row per ``window_start``, with a count column per app."""
+        return self._section("windows").select("window_start", *per_app.columns("n"))
+
+    def newest_window(self, sliding: Sliding) -> DataFrame:
+        """The counts of the first window to end after the newest registration."""
+        newest = self._section("tallies").agg(F.max("newest_time").alias("time"))
+        ended = floor_time(F.col("time") - seconds(sliding.length), sliding.slide)
+        start = newest.select(ended + seconds(sliding.slide)).scalar()
+        return self.windows().where(F.col("window_start") == start)
+
+    def totals(self, *by: str) -> DataFrame:
+        """The all-time ``total`` per app, optionally also by ``topic`` and ``partition_id``."""
+        wide = self._section("tallies").groupBy(*by).agg(*per_app.sums("n"))
+        return per_app.to_rows(wide, "n").withColumnRenamed("n", "total")
+
+    def partition_counts(self) -> DataFrame:
+        """Per partition, a count for each app (``n_pc`` and so on) and ``n_invalid``."""
+        valid = per_app.columns("n")
+        invalid = F.col("n_messages") - sum(map(F.col, valid))
+        return self._section("tallies").select(*PARTITION_KEY, *valid, invalid.alias("n_invalid"))
+
+    def positions(self) -> DataFrame:
+        """Per partition, the offset after the highest one counted, malformed messages included."""
+        return self._section("tallies").select(*PARTITION_KEY, "until_offset")
+
+    def batches(self) -> DataFrame:
+        """What each batch, numbered from 1, took from each partition."""
+        taken = self._section("batches")
+        return taken.select("batch_no", *PARTITION_KEY, "n_messages", "until_offset")
+
+    def _section(self, name: str) -> DataFrame:
+        return self._stored.where(F.col("section") == name)
+
+
 class CountStore:
     """What a consumer has counted so far.
 
@@ -63,40 +108,9 @@ class CountStore:
         increments = self._summarize(tagged).withColumn("section", F.explode(sections))
         self._table.write(increments.withColumns(details), batch)
 
-    def windows(self) -> DataFrame:
-        """Registrations (``n``) per ``window_start`` and app."""
-        return per_app.to_rows(self.wide_windows(), "n")
-
-    def wide_windows(self) -> DataFrame:
-        """One row per ``window_start``, with a count column per app."""
-        return self._section("windows", "window_start", *per_app.columns("n"))
-
-    def newest_window(self) -> DataFrame:
-        """The counts of the first window to end after the newest registration."""
-        length, slide = self._sliding.length, self._sliding.slide
-        start = floor_time(F.col("newest_time") - seconds(length), slide) + seconds(slide)
-        starts = self._section("tallies", "newest_time").select(start.alias("start"))
-        return self.windows().where(F.col("window_start") == starts.select(F.max("start")).scalar())
-
-    def totals(self, *by: str) -> DataFrame:
-        """The all-time ``total`` per app, optionally also by ``topic`` and ``partition_id``."""
-        wide = self._section("tallies", "*").groupBy(*by).agg(*per_app.sums("n"))
-        return per_app.to_rows(wide, "n").withColumnRenamed("n", "total")
-
-    def partition_counts(self) -> DataFrame:
-        """Per partition, a count for each app (``n_pc`` and so on) and ``n_invalid``."""
-        valid = per_app.columns("n")
-        tallies = self._section("tallies", *PARTITION_KEY, *valid, "n_messages")
-        invalid = F.col("n_messages") - sum(map(F.col, valid))
-        return tallies.withColumn("n_invalid", invalid).drop("n_messages")
-
-    def positions(self) -> DataFrame:
-        """Per partition, the offset after the highest one counted, malformed messages included."""
-        return self._section("tallies", *PARTITION_KEY, "until_offset")
-
-    def batches(self) -> DataFrame:
-        """What each batch, numbered from 1, took from each partition."""
-        return self._section("batches", "batch_no", *PARTITION_KEY, "n_messages", "until_offset")
+    def read(self) -> Counts:
+        """The counts as they are now; batches that are added later do not change them."""
+        return Counts(self._table.read())
 
     def _summarize(self, tagged: DataFrame) -> DataFrame:
         """One row per partition, and one without a topic per window."""
@@ -118,6 +132,3 @@ class CountStore:
         )
         windows = _summed(self._sliding.spread(panes), [*PARTITION_KEY, "start_second"])
         return with_window_start(windows)
-
-    def _section(self, name: str, *columns: str) -> DataFrame:
-        return self._table.read().where(F.col("section") == name).select(*columns)

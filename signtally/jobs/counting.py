@@ -9,7 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signtally.jobs.count_store import CountStore
+from signtally.jobs.count_store import Counts, CountStore
 from signtally.operators.offsets import advanced, consumed
 from signtally.operators.registrations import tag_apps
 from signtally.operators.windows import Sliding
@@ -55,10 +55,10 @@ class CountingJob:
         if isinstance(self.topics, str) or not self.topics:
             raise ValueError("topics must be a list of at least one name")
 
-    @cached_property
-    def counts(self) -> CountStore:
-        """The stored results."""
-        return CountStore(self.source.spark, f"{self.folder}/counts", self.sliding)
+    @property
+    def counts(self) -> Counts:
+        """The stored results as they are now."""
+        return self._store.read()
 
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume until the schedule ends. A failure to store counts or offsets is raised."""
@@ -68,28 +68,32 @@ class CountingJob:
         if intake and not intake.adaptive and self.source.applies_cap:
             intake = None
         schedule = schedule or Schedule()
-        Meter(tagged, self._count, self.counts.holds, self.folder, intake, schedule).run()
+        Meter(tagged, self._count, self._store.holds, self.folder, intake, schedule).run()
 
     def rebuild(self) -> None:
         """If there are no counts, recount the messages that the ledger marks as consumed."""
-        if self.counts.is_empty():
-            self.counts.add(tag_apps(consumed(self.source.read(self.topics), self._start)))
+        if self._store.is_empty():
+            self._store.add(tag_apps(consumed(self.source.read(self.topics), self._start)))
 
     def report(self) -> DataFrame:
         """All outputs in one table, with the sections ``window``, ``total`` and ``offset``.
 
         The last has the ledger's position, as ``n``, for every partition that was consumed from.
         """
-        stored = self.ledger.positions(self.group, self.topics)
-        read_from = stored.join(self.counts.positions(), PARTITION_KEY, "semi")
+        counts, stored = self.counts, self.ledger.positions(self.group, self.topics)
+        read_from = stored.join(counts.positions(), PARTITION_KEY, "semi")
         sections = {
-            "window": self.counts.windows(),
-            "total": self.counts.totals().withColumnRenamed("total", "n"),
+            "window": counts.windows(),
+            "total": counts.totals().withColumnRenamed("total", "n"),
             "offset": read_from.withColumnRenamed("until_offset", "n"),
         }
         named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
         return reduce(DataFrame.union, (conform(rows, _REPORT) for rows in named))
 
+    @cached_property
+    def _store(self) -> CountStore:
+        return CountStore(self.source.spark, f"{self.folder}/counts", self.sliding)
+
     @cached_property
     def _start(self) -> DataFrame:
         """The group's positions as they were at the job's first start.
@@ -103,9 +107,10 @@ class CountingJob:
         return table.read()
 
     def _count(self, tagged: DataFrame, batch: Batch) -> None:
-        self.counts.add(tagged, batch)
+        self._store.add(tagged, batch)
+        counts = self.counts
         if self.preview_rows:
             if self.sliding:
-                self.counts.newest_window().show(self.preview_rows)
-            self.counts.totals().show(self.preview_rows)
-        self.ledger.store(self.group, advanced(self.counts.positions(), self._start))
+                counts.newest_window(self.sliding).show(self.preview_rows)
+            counts.totals().show(self.preview_rows)
+        self.ledger.store(self.group, advanced(counts.positions(), self._start))

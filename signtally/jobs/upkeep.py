@@ -62,11 +62,13 @@ def merge_pending(
     stored = ledger.positions(group, topics)
     if store.is_empty():
         store.add(tag_apps(consumed(subscribed, stored)))
-    before = store.wide_windows().toDF("window_start", *per_app.columns("n_before"))
-    store.add(tag_apps(pending(subscribed, store.positions())))
-    ledger.store(group, advanced(store.positions(), stored))
-    merged = store.wide_windows().join(before, "window_start", "left").fillna(0)
-    return per_app.to_rows(merged, "n_before", "n")
+    before = store.read()
+    store.add(tag_apps(pending(subscribed, before.positions())))
+    after = store.read()
+    ledger.store(group, advanced(after.positions(), stored))
+    earlier = before.wide_windows().toDF("window_start", *per_app.columns("n_before"))
+    compared = after.wide_windows().join(earlier, "window_start", "left").fillna(0)
+    return per_app.to_rows(compared, "n_before", "n")
 
 
 def repair_ledger(ledger: Ledger, messages: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def repair_ledger(ledger: Ledger, messages: DataFrame) -> DataFrame:
 def rewind_group(
     ledger: Ledger, messages: DataFrame, group: str, topics: Sequence[str], lookback_seconds: int
 ) -> DataFrame:
-    """Make a group read the topics' last ``lookback_seconds`` again; report each partition's move."""
+    """Make a group read the topics' last ``lookback_seconds`` again, and report the moves."""
     subscribed = messages.where(F.col("topic").isin(*topics))
     old = ledger.positions(group, topics).withColumnRenamed("until_offset", "old_offset")
     moves = checkpointed(rewind(subscribed, lookback_seconds).join(old, PARTITION_KEY, "left"))

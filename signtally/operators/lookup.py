@@ -12,13 +12,24 @@ JOIN_SALTS = 64
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """Evaluate a narrow table now and mark it for broadcast; ``None`` if it exceeds ``max_rows``."""
+    """Evaluate a narrow table now and mark it for broadcast; ``None`` beyond ``max_rows``."""
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Before a join with ``keys``, drop the ``rows`` that match none of them; nulls match nulls.
+
+    This only saves work. If there are too many keys to broadcast, all ``rows`` are returned.
+    """
+    few = broadcast_if_small(keys, max_rows)
+    if few is None:
+        return rows
+    return rows.join(few, [rows[name].eqNullSafe(few[name]) for name in keys.columns], "semi")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

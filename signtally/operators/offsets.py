@@ -79,11 +79,12 @@ def repairs(ledger: DataFrame, messages: DataFrame) -> DataFrame:
         .when(stored > F.col("end_offset"), "ahead")
         .otherwise("ok")
     )
+    repaired = F.when(status.isin("ok", "no_messages"), stored).otherwise(earliest)
     return join_lookup(ledger, extents(messages), PARTITION_KEY, spread_by="groupid").select(
         *LEDGER_KEY,
         stored.alias("stored_offset"),
         status.alias("status"),
-        F.when(status.isin("ok", "no_messages"), stored).otherwise(earliest).alias("repaired_offset"),
+        repaired.alias("repaired_offset"),
     )
 
 

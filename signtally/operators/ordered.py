@@ -90,7 +90,13 @@ def number_positions(
     ``labels`` are carried along and must be the same for repeated positions. Positions are shuffled
     as packed words and become rows again only in the last stage.
     """
-    words = pack_positions(rows, [*keys, *labels], position)
+    return number_words(pack_positions(rows, [*keys, *labels], position), keys, position, labels)
+
+
+def number_words(
+    words: DataFrame, keys: Sequence[str], position: str, labels: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``number_positions``, for positions that are packed already."""
     counted = fold_before(
         words, keys, F.col("word"), WORD_BLOCK_BITS, earlier=(F.sum, F.bit_count("bits"))
     )

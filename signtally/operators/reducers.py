@@ -32,7 +32,7 @@ _COMBINE_ROWS = 500_000
 def reduce_by_key(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
     """One row per key, with each column of ``rules`` reduced by its rule. Nulls are skipped.
 
-    Every task combines its own rows before the shuffle, so a hot key arrives as a few rows per task.
+    Every task combines its rows before the shuffle, so a hot key arrives as a few rows per task.
     """
     if all(rule in _BUILT_IN for rule in rules.values()):
         aggregates = (_BUILT_IN[rule](name).alias(name) for name, rule in rules.items())

@@ -18,11 +18,9 @@ def msg_date() -> Column:
 def registrations(messages: DataFrame) -> DataFrame:
     """The well-formed messages of a batch or stream, with user_id, app_id and app_name added."""
     value = F.col("msg_value")
-    return (
-        messages.where(lines.is_registration(value))
-        .withColumns({"user_id": lines.user_id(value), "app_id": lines.app_id(value)})
-        .withColumn("app_name", lines.app_name(F.col("app_id")))
-    )
+    fields = {"user_id": lines.user_id, "app_id": lines.app_id, "app_name": lines.app_name}
+    valid = messages.where(lines.is_registration(value))
+    return valid.withColumns({name: field(value) for name, field in fields.items()})
 
 
 def tag_apps(messages: DataFrame) -> DataFrame:
@@ -30,12 +28,9 @@ def tag_apps(messages: DataFrame) -> DataFrame:
 
     Consumers use this form, because a malformed message still advances the offsets.
     """
-    value, code = F.col("msg_value"), F.col("_code")
-    return (
-        messages.withColumn("_code", F.when(lines.is_registration(value), lines.app_id(value)))
-        .withColumn("app_name", F.when(code.isNotNull(), lines.app_name(code)))
-        .drop("_code")
-    )
+    value = F.col("msg_value")
+    label = F.when(lines.is_registration(value), lines.app_name(value))
+    return messages.withColumn("app_name", label)
 
 
 def with_user(signups: DataFrame) -> DataFrame:

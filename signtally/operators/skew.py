@@ -36,17 +36,20 @@ def heavy_values(rows: DataFrame, fields: Sequence[str], share: float) -> DataFr
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
     tracked, reported = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
-    accumulate = F.call_function("approx_top_k_accumulate", F.col("field_value"), tracked)
-    combine = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+
+    def of_fields(function: str, size: Column) -> list[Column]:
+        return [F.call_function(function, F.col(name), size).alias(name) for name in fields]
+
     return (
         rows.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .unpivot("merger", list(fields), "field_name", "field_value")
-        .groupBy("field_name", "merger")
-        .agg(accumulate.alias("sketch"), F.count("*").alias("n"))
-        .groupBy("field_name")
-        .agg(combine.alias("sketch"), F.sum("n").alias("n"))
-        .select("field_name", "n", F.inline(estimates).alias("field_value", "n_estimate"))
+        .groupBy("merger")
+        .agg(F.count("*").alias("n"), *of_fields("approx_top_k_accumulate", tracked))
+        # Without a grouping key, a task with no sketch to combine would fail.
+        .groupBy(F.lit(True))
+        .agg(F.sum("n").alias("n"), *of_fields("approx_top_k_combine", tracked))
+        .select("n", *of_fields("approx_top_k_estimate", reported))
+        .unpivot("n", list(fields), "field_name", "estimates")
+        .select("field_name", "n", F.inline("estimates").alias("field_value", "n_estimate"))
         .where(F.col("n_estimate") >= F.col("n") * (0.75 * share))
         .drop("n")
     )

@@ -126,7 +126,7 @@ def surges(
 ) -> DataFrame:
     """Windows with ``min_count`` registrations and ``factor`` times those of one length earlier."""
     if sliding.length % sliding.slide:
-        raise ValueError("the length must be a multiple of the slide, or no window precedes another")
+        raise ValueError("no window follows another unless the length is a multiple of the slide")
     # A pane counts where it lies, and as history one window length later.
     lengths_later = F.col("lengths_later")
     roles = {"pane": F.col("pane") + seconds(sliding.length) * lengths_later}

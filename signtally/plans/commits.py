@@ -68,7 +68,8 @@ def replay_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERCOUNTS_SQL = f"""{sql.MESSAGES}
 SELECT groupid, app_name, count(*) AS n_counted,
-       count(DISTINCT (s.partition_id, msg_offset)) AS n_messages, n_counted - n_messages AS overcount
+       count(DISTINCT (s.partition_id, msg_offset)) AS n_messages,
+       n_counted - n_messages AS overcount
 FROM (SELECT DISTINCT * FROM offset_commits) c JOIN signups s
   ON s.topic = c.topic AND s.partition_id = c.partition_id
  AND msg_offset >= from_offset AND msg_offset < until_offset
@@ -77,6 +78,6 @@ GROUP BY groupid, app_name
 
 
 def consume_delay_quantiles(spark: SparkSession, data_dir: str, group: str = GROUP) -> DataFrame:
-    """The typical and the worst waits, in seconds, from making a message to a group consuming it."""
+    """The typical and worst waits, in seconds, from making a message to a group consuming it."""
     own = _commits(spark, data_dir).where((F.col("groupid") == group) & (F.col("topic") == TOPIC))
     return commits.delay_quantiles(own, read_topic(spark, data_dir)).drop("topic")

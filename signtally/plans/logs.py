@@ -29,7 +29,7 @@ FROM split
 
 
 def validate_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each log file would be counted or dropped, to check it before publishing."""
+    """How many lines of each log file would be counted or dropped: a check before publishing."""
     return logs.line_quality(read_table(spark, data_dir, "log_lines"))
 
 

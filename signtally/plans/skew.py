@@ -18,8 +18,9 @@ HOT_SHARE = 0.05
 def hot_code_counts(spark: SparkSession, data_dir: str, hot_share: float = HOT_SHARE) -> DataFrame:
     """Exact registrations per raw app code, flagging the codes heavy enough to skew a job."""
     signups = registrations(read_topic(spark, data_dir))
-    label = lines.app_name(F.col("app_id")).alias("app_name")
-    return skew.counts_with_heat(signups, "app_id", hot_share).select("app_id", label, "n", "is_hot")
+    label = lines.label_of(F.col("app_id")).alias("app_name")
+    counts = skew.counts_with_heat(signups, "app_id", hot_share)
+    return counts.select("app_id", label, "n", "is_hot")
 
 
 HOT_CODES_SQL = f"""{sql.MESSAGES}
@@ -47,7 +48,7 @@ SELECT app_id, count(*) AS n FROM signups GROUP BY app_id
 
 
 def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The users and app codes behind one percent of all registrations, without counting them all."""
+    """The users and app codes behind one percent of all registrations, found with a sketch."""
     signups = registrations(read_topic(spark, data_dir))
     return skew.heavy_values(signups, ["user_id", "app_id"], share)
 

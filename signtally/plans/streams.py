@@ -15,7 +15,7 @@ from signtally.session import fresh_folder
 from signtally.sources.files import Files
 from signtally.sources.inputs import read_table, stream_table, stream_topic
 from signtally.sources.writers import FolderWriter
-from signtally.streaming import outputs, state, totals, users, windows
+from signtally.streaming import outputs, sightings, state, totals, users, windows
 from signtally.streaming.ledger import follow_commits
 
 
@@ -24,7 +24,7 @@ def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic for jobs that rely on arrival order: waiting files have none, so take all at once."""
+    """The topic for jobs that rely on arrival order: waiting files have none, so take them all."""
     return stream_topic(spark, data_dir, max_files=None)
 
 
@@ -121,16 +121,32 @@ def stream_wall_clock_windows(
 def stream_custom_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each raw app code's total and first and last sighting, by a caller-style state rule."""
     codes = _signups(spark, data_dir).select("app_id", "msg_time")
-    rule = state.sightings_rule("app_id")
+    rule = sightings.column_rule()
     return state.keep_state(codes, ["app_id"], rule, folder or fresh_folder(spark))
 
 
-CODE_SIGHTINGS_SQL = f"""{sql.MESSAGES}
-SELECT app_id, count(*) AS total, min(msg_time) AS first_time, max(msg_time) AS last_time
-FROM signups GROUP BY app_id
+def _sightings_sql(key: str) -> str:
+    return f"""{sql.MESSAGES}
+SELECT {key}, count(*) AS total, min(msg_time) AS first_time, max(msg_time) AS last_time
+FROM signups GROUP BY {key}
 """
 
 
+CODE_SIGHTINGS_SQL = _sightings_sql("app_id")
+
+
+def stream_app_sightings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Keep each app's total and first and last registration, by a state rule written in Python."""
+    apps = _signups(spark, data_dir).select("app_name", "msg_time")
+    rule = sightings.python_rule("app_name")
+    return state.keep_state(apps, ["app_name"], rule, folder or fresh_folder(spark))
+
+
+APP_SIGHTINGS_SQL = _sightings_sql("app_name")
+
+
 def stream_first_registrations(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

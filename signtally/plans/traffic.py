@@ -73,7 +73,7 @@ FROM signups WHERE msg_time IS NOT NULL QUALIFY quiet_micros > 60000000
 
 
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's registrations per hour of the newest day, beside what its daily rhythm predicts."""
+    """Each app's hourly registrations on the newest day, beside what its daily rhythm predicts."""
     return forecast_newest_day(registrations(read_topic(spark, data_dir)))
 
 

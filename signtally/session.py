@@ -15,7 +15,7 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # The jobs plan several queries every few seconds. These two let all streams share compiled
-    # code, and spare each expression the round trips that record its line in the Python source.
+    # code, and spare each expression the JVM calls that record its line in the Python source.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

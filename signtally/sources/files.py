@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -70,7 +69,7 @@ class Files:
 
     @contextmanager
     def staged(self, name: str) -> Iterator[str]:
-        """Yield a hidden folder to write to; it appears as ``name`` once the block has succeeded."""
+        """Yield a hidden folder to write to; it appears as ``name`` if the block succeeds."""
         hidden = f"_staging-{uuid.uuid4().hex}"
         self.make(hidden)
         self._made.add(hidden)

@@ -41,7 +41,8 @@ def stream_files(
 ) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream that picks up each file once.
 
-    With ``max_files=None`` a batch takes all files that are waiting.
+    All columns must be in the files; folder names are not read. With ``max_files=None`` a batch
+    takes all files that are waiting.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:

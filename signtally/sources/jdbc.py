@@ -157,7 +157,7 @@ def _create_index(database: Database, table: str) -> None:
 
 
 def _load(database: Database, table: str, rows: DataFrame) -> None:
-    """Fill a new table from the executors, and only then index it, which is several times faster."""
+    """Fill a new table from the executors and then index it, which is faster than the reverse."""
     database.append(rows.select(*_COLUMNS).toDF(*_COLUMNS.values()), table)
     _create_index(database, table)
 

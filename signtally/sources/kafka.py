@@ -22,7 +22,7 @@ _USER_TOPICS = "(?!__).*"
 
 
 def from_connector(rows: DataFrame) -> DataFrame:
-    """The connector's rows as messages, with ``sender_id`` and ``seq_no`` if it read the headers."""
+    """The connector's rows as messages, with ``sender_id`` and ``seq_no`` from any headers."""
 
     def from_header(name: str) -> Column:
         header = F.get(F.filter("headers", lambda header: header["key"] == name), 0)

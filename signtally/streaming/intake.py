@@ -7,21 +7,18 @@ An arrival within the cap is handed on as it is.
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from signtally.operators.batches import with_batch_no
-from signtally.operators.offsets import largest_partition
+from signtally.operators.batches import batch_count, packed_offsets, with_batch_no
 from signtally.session import persisted
 from signtally.settings import INTAKE_CAP
 from signtally.sources.files import OPEN_FILES_PER_TASK, Files, write_parquet
 from signtally.sources.tables import Batch
-from signtally.streaming.runner import PLAIN_CACHE, Schedule, Sink, run_stream
+from signtally.streaming.runner import Schedule, Sink, run_stream
 
 ADAPTIVE_STEPS = 8
 
@@ -85,7 +82,7 @@ class Meter:
     def run(self) -> None:
         """Work off the slices that an earlier run left, and then the stream."""
         if self._catch_up():
-            run_stream(self._messages, self._take, self._folder, self._schedule, settings=PLAIN_CACHE)
+            run_stream(self._messages, self._take, self._folder, self._schedule)
         if not self._schedule.stop.is_set():
             self._forget_backlog()
 
@@ -99,20 +96,21 @@ class Meter:
         if self._intake is None or self._has_stored(batch):
             self._sink(arrived, batch)
             return
-        with persisted(arrived):
-            slices = math.ceil(largest_partition(arrived) / self._intake.slice_size)
+        size = self._intake.slice_size
+        with persisted(packed_offsets(arrived)) as offsets:
+            slices = batch_count(offsets, size)
             if is_next and slices <= self._allowed:
                 self._sink(arrived, batch)
             else:
-                self._hold_back(arrived, name, slices)
+                self._hold_back(with_batch_no(arrived, offsets, size), name, slices)
         self._catch_up()
 
-    def _hold_back(self, arrived: DataFrame, name: str, slices: int) -> None:
-        sliced = with_batch_no(arrived, self._intake.slice_size)
+    def _hold_back(self, numbered: DataFrame, name: str, slices: int) -> None:
+        sliced = numbered.withColumnRenamed("batch_no", "slice")
         if slices > OPEN_FILES_PER_TASK:
-            sliced = sliced.hint("rebalance", "batch_no")
+            sliced = sliced.hint("rebalance", "slice")
         with self._backlog.staged(name) as path:
-            write_parquet(sliced.withColumnRenamed("batch_no", "slice"), f"{path}/slices", ["slice"])
+            write_parquet(sliced, f"{path}/slices", ["slice"])
 
     def _catch_up(self) -> bool:
         """Feed all slices that are waiting; false if the job was stopped before the last."""

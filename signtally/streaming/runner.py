@@ -26,13 +26,8 @@ GROWING_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Every state store writes files in every batch. State per app or per window does not grow with the
-# traffic, so it gets a few stores, however many shuffle partitions the cluster uses otherwise.
+# There is a state store per shuffle partition, and each writes files in every batch, even if empty.
 STATE_PER_APP = {"spark.sql.shuffle.partitions": str(len(APPS))}
-STATE_PER_WINDOW = {**GROWING_STATE, "spark.sql.shuffle.partitions": "8"}
-
-# Compressing a batch that is cached for a moment takes longer than reading it did.
-PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 # In a mounted folder, Spark's default way of renaming a checkpoint file starts several processes.
 _PLAIN_RENAMES = {
@@ -115,7 +110,7 @@ def run_stateful(
     mode: str,
     settings: Mapping[str, str],
 ) -> None:
-    """Run a stream that keeps state in its checkpoint, and store each batch's output in ``table``."""
+    """Run a stream with state in its checkpoint, and store each batch's output in ``table``."""
     store = table.replace if mode == "complete" else table.write
 
     def store_or_skip(rows: DataFrame, batch: Batch) -> None:

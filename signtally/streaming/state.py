@@ -1,21 +1,38 @@
-"""State per key under a caller's own update rule."""
+"""State per key under a caller's own update rule, given as Spark expressions or in Python."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from signtally.sources.tables import Table, newest_wins
-from signtally.streaming.runner import GROWING_STATE, Schedule, run_stateful
+from signtally.operators.lookup import narrowed_to
+from signtally.session import persisted
+from signtally.sources.tables import Batch, Table, newest_wins
+from signtally.streaming.runner import GROWING_STATE, Schedule, Sink, run_stateful, run_stream
 
-# Large chunks let a combiner shrink more at a time.
-_CHUNKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "200000"}
+# The more Arrow batches a combiner gets at a time, the fewer summary rows it leaves.
+_CHUNKS_PER_COMBINE = 20
+
+
+@dataclass(frozen=True)
+class ColumnRule:
+    """How a key's state, with the columns of ``schema``, changes. No row leaves the JVM.
+
+    ``summary`` names aggregates over the key's new messages. ``update`` gets a struct of these and
+    a struct of the previous state, null for a new key, and returns the new state's columns.
+    """
+
+    schema: str
+    summary: Mapping[str, Column]
+    update: Callable[[Column, Column], Mapping[str, Column]]
 
 
 @dataclass(frozen=True)
@@ -30,11 +47,12 @@ class Combiner:
 
 
 @dataclass(frozen=True)
-class StateRule:
-    """How a key's state, a tuple of ``schema``, changes.
+class PythonRule:
+    """A rule that expressions cannot state. It costs a few milliseconds per key and batch.
 
-    ``update`` takes new messages of one key and its previous state, or ``None``, and returns the
-    new state. It may be called several times in a batch, so no key has to fit into memory.
+    ``update`` takes new messages of one key and its previous state, a tuple of ``schema`` or
+    ``None``, and returns the new state. It may be called several times in a batch, so no key has
+    to fit into memory.
 
     Give a ``combiner`` if some keys are hot. It runs before the shuffle, and ``update`` then gets
     its summary rows in place of the messages. Without one, a key's messages all meet in one task.
@@ -48,17 +66,50 @@ class StateRule:
 def keep_state(
     messages: DataFrame,
     keys: Sequence[str],
-    rule: StateRule,
+    rule: ColumnRule | PythonRule,
     folder: str,
     schedule: Schedule | None = None,
 ) -> DataFrame:
-    """Apply ``rule`` to a stream and keep a table of every key's state, which never expires."""
+    """Apply ``rule`` to a stream, and return every key's state. State never expires.
+
+    ``folder`` is the job's checkpoint folder: it holds the stream's progress and the state.
+    """
     schema = f"{messages.select(*keys).schema.toNullable().toDDL()}, {rule.schema}"
+    table = Table(messages.sparkSession, f"{folder}/states", schema, newest_wins(*keys))
+    if isinstance(rule, ColumnRule):
+        run_stream(messages, _updating(table, keys, rule), folder, schedule)
+    else:
+        changed = _changed_states(messages, keys, rule, schema)
+        run_stateful(changed, table, folder, schedule, "update", GROWING_STATE)
+    return table.read()
+
+
+def _updating(table: Table, keys: Sequence[str], rule: ColumnRule) -> Sink:
+    """The sink that joins each batch's summaries to the stored states and upserts the new ones."""
+    summary = F.struct(*(aggregate.alias(name) for name, aggregate in rule.summary.items()))
+    state = dict(rule.update(F.col("_new"), F.col("_previous")))
+    same_key = [F.col(key).eqNullSafe(F.col("_previous")[key]) for key in keys]
+
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        with persisted(arrived.groupBy(*keys).agg(summary.alias("_new"))) as new:
+            stored = table.read()
+            if table.write_count():
+                stored = narrowed_to(stored, new.select(*keys))
+            previous = stored.select(F.struct("*").alias("_previous"))
+            table.write(new.join(previous, same_key, "left").withColumns(state), batch)
+
+    return update
+
+
+def _changed_states(
+    messages: DataFrame, keys: Sequence[str], rule: PythonRule, schema: str
+) -> DataFrame:
+    """The stream of the states that each batch changes in Spark's state store."""
     columns = StructType.fromDDL(schema).names
 
     def combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from rule.combiner.combine(pa.table(chunk)).to_batches()
+        while some := list(islice(chunks, _CHUNKS_PER_COMBINE)):
+            yield from rule.combiner.combine(pa.Table.from_batches(some)).to_batches()
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState):
         state = stored.getOption
@@ -68,28 +119,6 @@ def keep_state(
         yield pd.DataFrame([(*key, *state)], columns=columns)
 
     rows = messages.mapInArrow(combine, rule.combiner.schema) if rule.combiner else messages
-    changed = rows.groupBy(*keys).applyInPandasWithState(
+    return rows.groupBy(*keys).applyInPandasWithState(
         update, schema, rule.schema, "update", GroupStateTimeout.NoTimeout
     )
-    table = Table(messages.sparkSession, f"{folder}/states", schema, newest_wins(*keys))
-    run_stateful(changed, table, folder, schedule, "update", {**GROWING_STATE, **_CHUNKS})
-    return table.read()
-
-
-def sightings_rule(key: str) -> StateRule:
-    """The rule that keeps the ``total`` and the first and last ``msg_time`` of a string key."""
-    schema = "total bigint, first_time timestamp_ntz, last_time timestamp_ntz"
-
-    def combine(messages: pa.Table) -> pa.Table:
-        measures = [([], "count_all"), ("msg_time", "min"), ("msg_time", "max")]
-        summaries = messages.group_by(key, use_threads=False).aggregate(measures)
-        return summaries.rename_columns([key, "total", "first_time", "last_time"])
-
-    def update(summaries: pd.DataFrame, previous: tuple | None) -> tuple:
-        total, *known = previous or (0,)
-        seen = (*known, summaries["first_time"].min(), summaries["last_time"].max())
-        times = [pd.Timestamp(time).to_pydatetime() for time in seen if not pd.isna(time)]
-        total += int(summaries["total"].sum())
-        return total, min(times, default=None), max(times, default=None)
-
-    return StateRule(schema, update, Combiner(f"{key} string, {schema}", combine))

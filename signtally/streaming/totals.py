@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions.times import floor_time, seconds
-from signtally.operators.lookup import broadcast_if_small
+from signtally.operators.lookup import narrowed_to
 from signtally.operators.registrations import msg_date
 from signtally.operators.windows import Sliding
 from signtally.schemas import PARTITION_KEY
@@ -70,16 +70,13 @@ def keep_send_totals(
 
 def _near(sends: DataFrame, arrived: DataFrame) -> DataFrame:
     """The first sightings among ``sends`` that ``arrived`` could repeat, judging by their time."""
-    date, time = F.col("msg_date"), F.col("msg_time")
+    date = F.col("msg_date")
     known = sends.where("is_new")
     dates = arrived.select(date).distinct().take(_MAX_LISTED_DATES + 1)
     if len(dates) <= _MAX_LISTED_DATES:
         listed = [row.msg_date for row in dates]
         known = known.where(date.isin(listed) | (date.isNull() & (None in listed)))
-    times = broadcast_if_small(arrived.select(time.alias("arrived_time")).distinct())
-    if times is not None:
-        known = known.join(times, time.eqNullSafe(F.col("arrived_time")), "semi")
-    return known
+    return narrowed_to(known, arrived.select("msg_time").distinct())
 
 
 def keep_board(

@@ -24,7 +24,7 @@ from signtally.schemas import MESSAGES, PARTITION_KEY
 from signtally.session import persisted
 from signtally.settings import PREVIEW_ROWS, WINDOW_SECONDS
 from signtally.sources.tables import Batch, Table, adding_up, newest_wins
-from signtally.streaming.runner import STATE_PER_WINDOW, Schedule, run_stateful, run_stream
+from signtally.streaming.runner import GROWING_STATE, Schedule, run_stateful, run_stream
 
 _COUNTS = f"window_start timestamp_ntz, {per_app.schema('n')}"
 _BY_PUNCTUALITY = ("n_on_time", "n_late")
@@ -38,10 +38,10 @@ def keep_revised_windows(
 
     No window is ever final, so the state grows with the time span, though not with the traffic.
     """
-    start = sliding.window("msg_time")["start"].alias("window_start")
-    changed = signups.select("msg_time", *per_app.ones("n")).groupBy(start).agg(*per_app.sums("n"))
+    ones = timed(signups).select(sliding.pane(), *per_app.ones("n"))
+    changed = sliding.roll_up(ones, [], *per_app.sums("n"))
     table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS, newest_wins("window_start"))
-    run_stateful(changed, table, folder, schedule, "update", STATE_PER_WINDOW)
+    run_stateful(changed, table, folder, schedule, "update", GROWING_STATE)
     return as_window_rows(table.read(), sliding)
 
 
@@ -71,7 +71,7 @@ def publish_closed_windows(
         .withColumn("window_start", start)
     )
     table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS)
-    run_stateful(closed, table, folder, schedule, "append", STATE_PER_WINDOW)
+    run_stateful(closed, table, folder, schedule, "append", GROWING_STATE)
     return as_window_rows(table.read(), sliding)
 
 

@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All names, lines and corrupted text are made up for the tests."""
+"""Small tables of odd rows. All names, lines and corrupted text are made up for the tests."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ ODD_LINES = [
     "7\t2\tx\t\t",
     "7\t3\t1\t",
     '"7\t1\tx',
-    "﻿7\t1\tx",
+    "\ufeff7\t1\tx",
     "7\t1\t2025-02-30 08:00:00",
     "7\t1\t0000-01-01 00:00:00",
     "7\t1\t0001-01-01 00:00:00",
@@ -102,8 +102,8 @@ def _log_lines(chance: random.Random) -> list[tuple]:
 
 
 def _uploads(chance: random.Random) -> list[tuple]:
-    parts = ["\n", "\r\n", "\r", "﻿", " ", "\x85", "\x0b", " ", line(), line("2")]
-    texts = [None, "", "﻿", "\n", "﻿﻿", "\n\r", "a\n\n", "a", "a"]
+    parts = ["\n", "\r\n", "\r", "\ufeff", "\u2028", "\x85", "\x0b", " ", line(), line("2")]
+    texts = [None, "", "\ufeff", "\n", "\ufeff\ufeff", "\n\r", "a\n\n", "a", "a"]
     texts += ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(60)]
     rows = [
         (number, f"site {number % 3}/sign up.log", at(chance.randrange(1000)), text)

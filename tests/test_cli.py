@@ -20,7 +20,7 @@ LEDGER = "--ledger-folder {work}/ledger"
 
 @pytest.fixture
 def run(tmp_path, capsys) -> Callable[[str], str]:
-    """Run a command line, with ``{work}`` as the test's folder; return its output without spaces."""
+    """Run a command, with ``{work}`` as the test's folder; return its output without spaces."""
 
     def run_command(command: str) -> str:
         main([word.format(work=tmp_path) for word in shlex.split(command)])

@@ -77,7 +77,10 @@ def test_malformed_messages_advance_the_offsets_but_are_not_counted(arrive, new_
     job.run()
 
     assert rows_of(job.counts.totals()) == [("PC", 1)]
-    assert rows_of(job.counts.partition_counts()) == [(TOPIC, 0, 1, 0, 0, 1), (TOPIC, 1, 0, 0, 0, 1)]
+    assert rows_of(job.counts.partition_counts()) == [
+        (TOPIC, 0, 1, 0, 0, 1),
+        (TOPIC, 1, 0, 0, 0, 1),
+    ]
     assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 6), (GROUP, TOPIC, 1, 10)]
 
 
@@ -109,7 +112,7 @@ def test_each_batch_prints_the_newest_window_and_all_totals(spark, arrive, tmp_p
 
 
 @pytest.mark.parametrize("failing_attempt", [1, 2, 3])
-def test_a_failure_between_counts_and_offsets_counts_nothing_twice(arrive, new_job, failing_attempt):
+def test_a_failure_to_store_the_offsets_counts_nothing_twice(arrive, new_job, failing_attempt):
     arrive(*map(message, range(5)))
     failed = new_job(failing_at(failing_attempt), intake=Intake(2))
     with pytest.raises(StreamingQueryException, match="the ledger is down"):

@@ -1,4 +1,4 @@
-"""The offset ledger in a folder and in a SQL database. Names and logins are made up for the tests."""
+"""The offset ledger in a folder and in a database. Names and logins are made up for the tests."""
 
 from __future__ import annotations
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from signtally.functions.times import DAY_SECONDS
 from signtally.operators.forecast import forecast_newest_day
-from signtally.operators.lookup import broadcast_if_small, join_lookup
+from signtally.operators.lookup import broadcast_if_small, join_lookup, narrowed_to
 from signtally.operators.mapping import map_records
 from signtally.operators.registrations import registrations
 from signtally.operators.routing import assign_in_turn, route
 from signtally.operators.skew import count_salted, counts_with_heat
 from signtally.schemas import RECORDS
 from signtally.settings import TARGETS, TOPIC
-from tests.support import frame, line, message, messages, rows_of
+from tests.support import frame, line, message, messages, ordered, rows_of
 
 
 def records(count: int, keyed: bool = False):
@@ -69,6 +69,13 @@ def test_only_a_table_within_the_bound_is_broadcast(spark):
     assert broadcast_if_small(spark.range(4), max_rows=3) is None
 
 
+def test_rows_are_narrowed_to_few_keys_and_kept_for_many():
+    rows, keys = frame([(None,), (1,), (2,)], "n bigint"), frame([(None,), (2,)], "n bigint")
+
+    assert rows_of(narrowed_to(rows, keys, max_rows=2)) == rows_of(keys)
+    assert rows_of(narrowed_to(rows, keys, max_rows=1)) == rows_of(rows)
+
+
 @pytest.mark.parametrize(("max_rows", "spread_by"), [(9, None), (1, None), (1, "id")])
 def test_a_lookup_gives_the_same_rows_by_broadcast_shuffle_or_salt(max_rows, spread_by):
     rows = [("hot", n) for n in range(200)] + [("unknown", 200), (None, 201)]
@@ -76,7 +83,7 @@ def test_a_lookup_gives_the_same_rows_by_broadcast_shuffle_or_salt(max_rows, spr
 
     joined = join_lookup(frame(rows, "key string, id bigint"), lookup, ["key"], spread_by, max_rows)
 
-    assert rows_of(joined.select("id", "found")) == [(n, 1 if n < 200 else None) for n in range(202)]
+    assert rows_of(joined) == ordered((key, n, 1 if key == "hot" else None) for key, n in rows)
 
 
 def test_filter_and_mapper_may_be_python_functions():
@@ -88,7 +95,9 @@ def test_filter_and_mapper_may_be_python_functions():
 
     source = messages(message(0, line("5")), message(1, None), message(2, line(user="8")))
 
-    assert rows_of(map_records(source, keep, mapper, "msg_offset bigint, code string")) == [(0, "5")]
+    mapped = map_records(source, keep, mapper, "msg_offset bigint, code string")
+
+    assert rows_of(mapped) == [(0, "5")]
 
 
 def test_the_forecast_learns_nothing_from_the_day_it_predicts():

@@ -52,7 +52,7 @@ def test_each_upload_is_published_once_across_failures_and_restarts(spark, tmp_p
     assert_matches_sql(run().read().select("msg_value"), tmp_path, lines)
 
 
-def test_a_rerun_completes_an_interrupted_delivery_and_more_add_nothing(spark, awkward_dir, tmp_path):
+def test_reruns_complete_an_interrupted_delivery_without_copies(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "producer_records")
     with pytest.raises(ConnectionError):
         publish_records(records, BrokerThatFailsAfterSending(spark, tmp_path), installments=3)

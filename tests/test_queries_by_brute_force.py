@@ -34,7 +34,8 @@ def crowded_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("crowded")
     for part in range(4):
         add_file(folder, "topic_messages", rows[part::4])
-    commits = [(GROUP, TOPIC, 0, at(start / 100), start, start + 700) for start in range(0, total, 500)]
+    starts = range(0, total, 500)
+    commits = [(GROUP, TOPIC, 0, at(start / 100), start, start + 700) for start in starts]
     add_file(folder, "offset_commits", commits)
     return str(folder)
 
@@ -116,7 +117,8 @@ def test_routes_follow_the_rules_record_by_record(spark, data_dir):
     turns, by_key = Counter(), {}
     for (sender, _, topic, asked, key), (*_, route, target) in zip(records, routed):
         if asked is not None:
-            assert (route, target) == (("explicit", asked) if 0 <= asked <= 9 else ("rejected", None))
+            exists = 0 <= asked <= 9
+            assert (route, target) == (("explicit", asked) if exists else ("rejected", None))
         elif key is not None:
             assert (route, target) == ("key", by_key.setdefault(key, target))
             assert target in range(10)

@@ -74,6 +74,7 @@ STATED_IN_SQL = {
     streams.stream_closed_windows: streams.CLOSED_WINDOWS_SQL,
     streams.stream_on_time_windows: streams.ON_TIME_WINDOWS_SQL,
     streams.stream_custom_state: streams.CODE_SIGHTINGS_SQL,
+    streams.stream_app_sightings: streams.APP_SIGHTINGS_SQL,
     streams.stream_first_registrations: streams.FIRST_REGISTRATIONS_SQL,
     streams.stream_land_registrations: streams.LANDED_SQL,
     streams.stream_fanout: streams.FAN_OUT_AUDIT_SQL,

@@ -10,12 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signtally.operators.registrations import registrations
 from signtally.plans import counting, streams
 from signtally.settings import TOPIC
 from signtally.sources.inputs import stream_topic
-from signtally.streaming.state import StateRule, keep_state
+from signtally.streaming.state import ColumnRule, PythonRule, keep_state
 from signtally.streaming.windows import OnTimeWindows
 from tests import awkward
 from tests.support import (
@@ -34,6 +34,7 @@ IN_ANY_ORDER = [
     counting.register_stream,
     counting.stream_multi_topic_totals,
     streams.partition_sink,
+    streams.stream_app_sightings,
     streams.stream_custom_state,
     streams.stream_dedup_totals,
     streams.stream_fanout,
@@ -71,7 +72,7 @@ def shuffled() -> list[tuple]:
 
 
 @pytest.mark.parametrize("query", IN_ANY_ORDER, ids=lambda query: query.__name__)
-def test_batches_restarts_and_repeats_do_not_change_the_result(run_in_steps, shuffled, tmp_path, query):
+def test_batches_restarts_and_repeats_change_nothing(run_in_steps, shuffled, tmp_path, query):
     result = run_in_steps(query, in_thirds(shuffled))
 
     assert_matches_sql(result, tmp_path, STATED_IN_SQL[query])
@@ -85,7 +86,7 @@ def test_late_and_repeated_commits_do_not_displace_newer_ones(run_in_steps, tmp_
     assert_matches_sql(ledger, tmp_path, STATED_IN_SQL[streams.stream_upsert_offsets])
 
 
-def test_closed_windows_are_published_once_and_leave_the_state(spark, run_in_steps, shuffled, tmp_path):
+def test_closed_windows_are_published_and_forgotten(spark, run_in_steps, shuffled, tmp_path):
     by_time = sorted(shuffled, key=lambda row: row[3] or datetime.min)
 
     published = run_in_steps(streams.stream_closed_windows, in_thirds(by_time))
@@ -102,7 +103,8 @@ def test_a_message_for_closed_windows_does_not_revise_them(run_in_steps):
 
     published = run_in_steps(streams.stream_closed_windows, arrivals)
 
-    assert rows_of(published) == [(at(start), at(start + 60), "PC", 1) for start in range(-54, 1, 6)]
+    starts = range(-54, 1, 6)
+    assert rows_of(published) == [(at(start), at(start + 60), "PC", 1) for start in starts]
 
 
 def test_lateness_is_judged_alike_within_and_across_batches(run_in_steps, shuffled, tmp_path):
@@ -152,17 +154,28 @@ def test_every_received_registration_is_in_ten_wall_clock_windows(run_in_steps,
     assert counted == {app: 10 * total for app, total in totals}
 
 
-def test_a_state_rule_without_a_combiner_sees_the_messages_themselves(run_in_steps):
-    def longest_user(chunk, previous):
-        return (max([*chunk["user_id"], *(previous or ())], key=len),)
+def batch_sizes_by_columns() -> ColumnRule:
+    def update(new, previous):
+        return {"sizes": F.concat_ws(" ", previous["sizes"], new["n"].cast("string"))}
 
+    return ColumnRule("sizes string", {"n": F.count("*")}, update)
+
+
+def batch_sizes_in_python() -> PythonRule:
+    def update(chunk, previous):
+        return (" ".join([*(previous or ()), str(len(chunk))]),)
+
+    return PythonRule("sizes string", update)
+
+
+@pytest.mark.parametrize("make_rule", [batch_sizes_by_columns, batch_sizes_in_python])
+def test_a_state_rule_sees_each_batch_of_its_key_once_and_in_order(run_in_steps, make_rule):
     def query(spark, data_dir, folder):
-        signups = registrations(stream_topic(spark, data_dir)).select("app_name", "user_id")
-        return keep_state(signups, ["app_name"], StateRule("longest string", longest_user), folder)
+        return keep_state(stream_topic(spark, data_dir), ["msg_key"], make_rule(), folder)
 
-    arrivals = [
-        [message(0, line("1", "777")), message(1, line("2", "8")), message(2, line("3", "5"))],
-        [message(3, line("1", "7")), message(4, line("2", "88"))],
-    ]
+    keys_by_batch = [["a", "a", None, "early"], ["a", None, None, None, "late"]]
+    arrivals = [[message(0, key=key) for key in keys] for keys in keys_by_batch]
+
+    states = run_in_steps(query, arrivals)
 
-    assert rows_of(run_in_steps(query, arrivals)) == [("APP", "88"), ("Other", "5"), ("PC", "777")]
+    assert rows_of(states) == [(None, "1 3"), ("a", "2 1"), ("early", "1"), ("late", "1")]

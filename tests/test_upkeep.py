@@ -61,7 +61,7 @@ def test_a_merge_that_failed_before_the_ledger_was_written_counts_nothing_twice(
     assert merge(ledger, 4) == [(3, 4)]
 
 
-def test_the_upserted_ledger_can_be_opened_and_takes_the_same_commits_again(spark, awkward_dir, tmp_path):
+def test_the_same_commits_leave_an_upserted_ledger_unchanged(spark, awkward_dir, tmp_path):
     upsert_offsets(spark, awkward_dir, str(tmp_path))
     written = FolderLedger(spark, f"{tmp_path}/ledger").read()
 
