@@ -16,6 +16,7 @@ from signtally.operators.windows import Sliding
 from signtally.schemas import MESSAGE_KEY, PARTITION_KEY, POSITIONS
 from signtally.settings import GROUP, PREVIEW_ROWS, TOPIC
 from signtally.sources.brokers import MessageSource
+from signtally.sources.files import Files
 from signtally.sources.ledger import Ledger
 from signtally.sources.tables import Batch, Table, conform
 from signtally.streaming.intake import Intake, Meter
@@ -62,13 +63,12 @@ class CountingJob:
 
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume until the schedule ends. A failure to store counts or offsets is raised."""
-        intake = self.intake
+        store, intake = self._store, self.intake
         messages = self.source.stream(self.topics, self._start, intake.cap if intake else None)
         tagged = tag_apps(messages).select(*MESSAGE_KEY, "msg_time", "app_name")
         if intake and not intake.adaptive and self.source.applies_cap:
             intake = None
-        schedule = schedule or Schedule()
-        Meter(tagged, self._count, self._store.holds, self.folder, intake, schedule).run()
+        Meter(tagged, self._count, store.holds, self.folder, intake, schedule or Schedule()).run()
 
     def rebuild(self) -> None:
         """If there are no counts, recount the messages that the ledger marks as consumed."""
@@ -92,6 +92,12 @@ class CountingJob:
 
     @cached_property
     def _store(self) -> CountStore:
+        """The counts in the folder. Adding to those of other topics or windows would spoil them."""
+        windows = self.sliding and f"{self.sliding.length} s every {self.sliding.slide} s"
+        wanted = f"group {self.group!r}, topics {sorted(self.topics)}, windows: {windows}"
+        begun = Files(self.source.spark, self.folder).first_note("purpose", wanted)
+        if begun != wanted:
+            raise ValueError(f"{self.folder} holds the counts of {begun}; use a new folder")
         return CountStore(self.source.spark, f"{self.folder}/counts", self.sliding)
 
     @cached_property

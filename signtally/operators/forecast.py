@@ -22,33 +22,17 @@ def forecast_newest_day(signups: DataFrame) -> DataFrame:
     hourly = checkpointed(
         counts.withColumns({"date": F.col("start").cast("date"), "hour": F.hour("start")})
     )
-    calendar = hourly.select(
-        F.struct(F.max("date").alias("newest"), (F.count_distinct("date") - 1).alias("earlier"))
-    ).scalar()
+    newest, dates = hourly.agg(F.max("date"), F.count_distinct("date")).first()
+    midnight = F.lit(newest).cast("timestamp_ntz")
+    is_history = F.col("start") < midnight
 
-    is_newest = F.col("date") == F.col("calendar.newest")
-    profiles = (
-        hourly.withColumn("calendar", calendar)
-        .groupBy("app_name", "calendar", "hour")
-        .agg(
-            F.sum(F.when(is_newest, F.col("n"))).alias("actual"),
-            F.sum(F.when(~is_newest, F.col("n"))).alias("learned"),
-        )
-        .groupBy("app_name", "calendar")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct("hour", F.struct("actual", "learned")))
-            ).alias("by_hour"),
-            F.count("learned").alias("hours_learned"),
-        )
-        .where(F.col("hours_learned") > 0)
-    )
-    hour = F.col("hour")
-    seen = F.try_element_at("by_hour", hour)
-    midnight = F.col("calendar.newest").cast("timestamp_ntz")
-    return profiles.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
-        "app_name",
-        (midnight + seconds(HOUR_SECONDS) * hour).alias("hour_start"),
-        F.zeroifnull(seen["actual"]).alias("actual_n"),
-        (F.zeroifnull(seen["learned"]) / F.col("calendar.earlier")).alias("predicted_n"),
+    known_apps = hourly.where(is_history).select("app_name").distinct()
+    hours = known_apps.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    hour_start = (midnight + seconds(HOUR_SECONDS) * F.col("hour")).alias("hour_start")
+    actual = F.sum(F.when(~is_history, F.col("n")).otherwise(0))
+    learned = F.sum(F.when(is_history, F.col("n")).otherwise(0))
+    return (
+        hours.join(hourly, ["app_name", "hour"], "left")
+        .groupBy("app_name", hour_start)
+        .agg(actual.alias("actual_n"), (learned / (dates - 1)).alias("predicted_n"))
     )

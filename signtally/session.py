@@ -14,9 +14,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # The jobs plan several queries every few seconds. These two let all streams share compiled
-    # code, and spare each expression the JVM calls that record its line in the Python source.
+    # A live job plans the same queries every few seconds. These settings let it reuse compiled
+    # code, and spare it detailed plan texts and notes on the Python line behind each expression.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,10 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = hadoop.Path
+        self._paths_of = hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
@@ -55,7 +58,10 @@ class Files:
         """The entries of a folder, sorted and without hidden ones; none if it is missing."""
         if not self.exists(name):
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
+        paths = self._paths_of(self._system.listStatus(self._locate(name)))
+        # They come over as one text, since a call into the JVM for each would be slow.
+        listing = self._as_sequence(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def size(self, name: str) -> int:
@@ -83,6 +89,15 @@ class Files:
         finally:
             self.discard(hidden)
 
+    def first_note(self, name: str, text: str) -> str:
+        """The text that was first noted under ``name``; if there is none yet, ``text`` is."""
+        if not self.exists(name):
+            with self.staged(name) as path:
+                with closing(self._system.create(self._hadoop_path(f"{path}/note.txt"))) as note:
+                    note.write(text.encode())
+        with closing(self._system.open(self._locate(f"{name}/note.txt"))) as note:
+            return note.readAllBytes().decode()
+
     def discard(self, name: str) -> None:
         """Remove a folder if this object staged it; any other folder is left alone."""
         if name in self._made:

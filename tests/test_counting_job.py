@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from signtally.jobs.counting import CountingJob
+from signtally.operators.windows import Sliding
 from signtally.schemas import LEDGER
 from signtally.settings import GROUP, TOPIC
 from signtally.sources.brokers import StoredMessages
@@ -207,6 +208,16 @@ def test_lost_counts_are_rebuilt_once_from_the_ledger(arrive, new_job, tmp_path)
     assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 3)]
 
 
+@pytest.mark.parametrize(
+    "change", [{"group": "other"}, {"topics": [TOPIC, "other"]}, {"sliding": Sliding()}], ids=str
+)
+def test_a_folder_is_refused_for_another_group_topic_or_window(new_job, change):
+    assert rows_of(new_job().counts.totals()) == []
+
+    with pytest.raises(ValueError, match="use a new folder"):
+        new_job(**change).run()
+
+
 def test_senseless_settings_are_refused(new_job):
     with pytest.raises(ValueError, match="list of at least one name"):
         new_job(topics=TOPIC)
