@@ -42,10 +42,14 @@ AddCommand = Callable[[str, Callable[[Arguments], None]], argparse.ArgumentParse
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("signtally").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except ValueError as refusal:
+        parser.error(str(refusal))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,6 +95,11 @@ def _declare_consumers(add_command: AddCommand) -> None:
     _add_ledger(count)
     count.add_argument("--window-seconds", type=int, default=settings.WINDOW_SECONDS)
     count.add_argument("--slide-seconds", type=int, default=settings.SLIDE_SECONDS)
+    count.add_argument(
+        "--by-arrival",
+        action="store_true",
+        help="place messages in windows by when the job takes them, not by their own time",
+    )
     count.add_argument(
         "--max-rate",
         type=int,
@@ -189,6 +198,10 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _parameters_of(query: Callable[..., DataFrame]) -> list[str]:
+    return list(inspect.signature(query).parameters)[2:]
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -216,7 +229,7 @@ def _ledger(arguments: Arguments) -> Ledger:
         return FolderLedger(_session(), arguments.ledger_folder)
     database = Database.configured(_session())
     if database is None:
-        raise SystemExit(f"give --ledger-folder, or set {SETTINGS_PREFIX}url")
+        raise ValueError(f"give --ledger-folder, or set {SETTINGS_PREFIX}url")
     return SqlLedger(database, arguments.ledger_table)
 
 
@@ -264,15 +277,17 @@ def _count(arguments: Arguments) -> None:
     """Consume topics, keep sliding and all-time counts per app, and store the offsets."""
     cap = arguments.max_rate * arguments.batch_seconds
     if arguments.adaptive and not cap:
-        raise SystemExit("--adaptive needs a --max-rate to stay under")
+        raise ValueError("--adaptive needs a --max-rate to stay under")
+    sliding = Sliding(arguments.window_seconds, arguments.slide_seconds, arguments.batch_seconds)
     job = CountingJob(
         _source(arguments),
         _ledger(arguments),
         arguments.folder,
-        arguments.group,
-        arguments.topics,
-        Intake(cap, arguments.adaptive) if cap else None,
-        Sliding(arguments.window_seconds, arguments.slide_seconds, arguments.batch_seconds),
+        group=arguments.group,
+        topics=arguments.topics,
+        intake=Intake(cap, arguments.adaptive) if cap else None,
+        sliding=sliding,
+        by_arrival=arguments.by_arrival,
     )
     if arguments.rebuild:
         job.rebuild()
@@ -318,12 +333,14 @@ def _rewind(arguments: Arguments) -> None:
 
 def _run(arguments: Arguments) -> None:
     """Run a named query on the input tables, and show or write its result."""
-    query = QUERIES[arguments.query]
-    _report(query(_session(), arguments.data_dir, **dict(arguments.set)), arguments)
+    query, parameters = QUERIES[arguments.query], dict(arguments.set)
+    if unknown := sorted(set(parameters) - set(_parameters_of(query))):
+        raise ValueError(f"{arguments.query} has no parameter {', '.join(unknown)}")
+    _report(query(_session(), arguments.data_dir, **parameters), arguments)
 
 
 def _list(arguments: Arguments) -> None:
     """Print the named queries with their parameters."""
     for name, query in QUERIES.items():
-        parameters = list(inspect.signature(query).parameters)[2:]
-        print(f"{name}({', '.join(parameters)})\n    {inspect.getdoc(query).splitlines()[0]}")
+        purpose = inspect.getdoc(query).splitlines()[0]
+        print(f"{name}({', '.join(_parameters_of(query))})\n    {purpose}")

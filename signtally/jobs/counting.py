@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signtally.functions.times import from_instant
 from signtally.jobs.count_store import Counts, CountStore
 from signtally.operators.offsets import advanced, consumed
 from signtally.operators.registrations import tag_apps
@@ -41,6 +42,7 @@ class CountingJob:
     twice. If the folder is lost, ``rebuild`` restores the counts from the ledger.
 
     ``intake=None`` lifts the cap on batches, and ``sliding=None`` keeps totals without windows.
+    Windows go by each message's own time, or with ``by_arrival`` by the time of its batch.
     """
 
     source: MessageSource
@@ -50,6 +52,7 @@ class CountingJob:
     topics: Sequence[str] = (TOPIC,)
     intake: Intake | None = Intake()
     sliding: Sliding | None = Sliding()
+    by_arrival: bool = False
     preview_rows: int = PREVIEW_ROWS
 
     def __post_init__(self) -> None:
@@ -71,9 +74,13 @@ class CountingJob:
         Meter(tagged, self._count, store.holds, self.folder, intake, schedule or Schedule()).run()
 
     def rebuild(self) -> None:
-        """If there are no counts, recount the messages that the ledger marks as consumed."""
+        """If there are no counts, recount the messages that the ledger marks as consumed.
+
+        Their times of arrival are lost, so windows ``by_arrival`` start empty.
+        """
         if self._store.is_empty():
-            self._store.add(tag_apps(consumed(self.source.read(self.topics), self._start)))
+            earlier = tag_apps(consumed(self.source.read(self.topics), self._start))
+            self._store.add(self._on_clock(earlier, arrival=F.lit(None).cast("timestamp_ntz")))
 
     def report(self) -> DataFrame:
         """All outputs in one table, with the sections ``window``, ``total`` and ``offset``.
@@ -93,8 +100,10 @@ class CountingJob:
     @cached_property
     def _store(self) -> CountStore:
         """The counts in the folder. Adding to those of other topics or windows would spoil them."""
-        windows = self.sliding and f"{self.sliding.length} s every {self.sliding.slide} s"
-        wanted = f"group {self.group!r}, topics {sorted(self.topics)}, windows: {windows}"
+        wanted = f"group {self.group!r} in {sorted(self.topics)}"
+        if self.sliding:
+            clock = "arrival" if self.by_arrival else "message time"
+            wanted += f", {self.sliding.length} s every {self.sliding.slide} s by {clock}"
         begun = Files(self.source.spark, self.folder).first_note("purpose", wanted)
         if begun != wanted:
             raise ValueError(f"{self.folder} holds the counts of {begun}; use a new folder")
@@ -112,8 +121,11 @@ class CountingJob:
             table.write(self.ledger.positions(self.group, self.topics))
         return table.read()
 
+    def _on_clock(self, tagged: DataFrame, arrival: Column) -> DataFrame:
+        return tagged.withColumn("msg_time", arrival) if self.by_arrival else tagged
+
     def _count(self, tagged: DataFrame, batch: Batch) -> None:
-        self._store.add(tagged, batch)
+        self._store.add(self._on_clock(tagged, from_instant(F.current_timestamp())), batch)
         counts = self.counts
         if self.preview_rows:
             if self.sliding:

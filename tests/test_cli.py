@@ -86,6 +86,17 @@ def test_every_named_query_is_listed_with_its_purpose(run):
     assert all(purpose.endswith(".") for purpose in printed[1::2])
 
 
-def test_counting_needs_a_ledger(run):
-    with pytest.raises(SystemExit, match="give --ledger-folder"):
-        run(f"count {{work}}/job {BROKER} --once")
+@pytest.mark.parametrize(
+    ("command", "advice"),
+    [
+        (f"count {{work}}/job {BROKER} --once", "give --ledger-folder"),
+        (f"count {{work}}/job {BROKER} {LEDGER} --adaptive --max-rate 0", "needs a --max-rate"),
+        (f"count {{work}}/job {BROKER} {LEDGER} --slide-seconds 4", "no positive multiple"),
+        ("run app_totals {work} --set cap=1", "app_totals has no parameter cap"),
+    ],
+)
+def test_senseless_options_end_with_advice(run, capsys, command, advice):
+    with pytest.raises(SystemExit, match="2"):
+        run(command)
+
+    assert advice in capsys.readouterr().err

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -194,6 +195,20 @@ def test_adaptive_batches_follow_the_jobs_speed(arrive, new_job, batch_seconds,
     assert [taken for _, _, taken, _ in batches_of(job)] == sizes
 
 
+def test_windows_by_arrival_ignore_the_messages_own_times(arrive, new_job):
+    arrive(message(0), message(1, second=None), message(2, second=-9999))
+    job = new_job(sliding=Sliding(), by_arrival=True)
+    job.ledger.upsert(frame([(GROUP, TOPIC, 0, 1)], LEDGER))
+    a_window_ago = datetime.now(timezone.utc).replace(tzinfo=None) - timedelta(seconds=60)
+
+    job.rebuild()
+    job.run()
+
+    windows = rows_of(job.counts.windows())
+    assert [(start > a_window_ago, app, n) for start, app, n in windows] == [(True, "PC", 2)] * 10
+    assert rows_of(job.counts.totals()) == [("PC", 3)]
+
+
 def test_lost_counts_are_rebuilt_once_from_the_ledger(arrive, new_job, tmp_path):
     arrive(message(0), message(1))
     new_job().run()
