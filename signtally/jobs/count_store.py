@@ -65,7 +65,7 @@ class Counts:
 
     def positions(self) -> DataFrame:
         """Per partition, the offset after the highest one counted, malformed messages included."""
-        return self._section("tallies").select(*PARTITION_KEY, "until_offset")
+        return self._section("tallies").select(*PARTITION_KEY, "until_offset").dropna()
 
     def batches(self) -> DataFrame:
         """What each batch, numbered from 1, took from each partition."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signtally.functions.times import from_instant
 from signtally.jobs.count_store import Counts, CountStore
-from signtally.operators.offsets import advanced, consumed
+from signtally.operators.offsets import consumed
 from signtally.operators.registrations import tag_apps
 from signtally.operators.windows import Sliding
 from signtally.schemas import MESSAGE_KEY, PARTITION_KEY, POSITIONS
@@ -80,7 +80,9 @@ class CountingJob:
         """
         if self._store.is_empty():
             earlier = tag_apps(consumed(self.source.read(self.topics), self._start))
-            self._store.add(self._on_clock(earlier, arrival=F.lit(None).cast("timestamp_ntz")))
+            # The ledger is at or past their offsets already, and must not be set back to them.
+            unplaced = earlier.withColumn("msg_offset", F.lit(None).cast("bigint"))
+            self._store.add(self._on_clock(unplaced, arrival=F.lit(None).cast("timestamp_ntz")))
 
     def report(self) -> DataFrame:
         """All outputs in one table, with the sections ``window``, ``total`` and ``offset``.
@@ -131,4 +133,4 @@ class CountingJob:
             if self.sliding:
                 counts.newest_window(self.sliding).show(self.preview_rows)
             counts.totals().show(self.preview_rows)
-        self.ledger.store(self.group, advanced(counts.positions(), self._start))
+        self.ledger.store(self.group, counts.positions())

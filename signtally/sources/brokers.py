@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signtally.functions.times import from_instant
@@ -88,6 +88,11 @@ class StoredMessages(MessageSource):
         return subscribed if start is None else pending(subscribed, start)
 
 
+def _folder_name(topic: Column) -> Column:
+    """The topic's name, or a digest if it is empty or might be too long for a file system."""
+    return F.when(F.octet_length(topic).between(1, 80), topic).otherwise(F.sha2(topic, 256))
+
+
 class FolderBroker(StoredMessages, Broker):
     """Topics in a shared folder, for sites and tests that have no Kafka.
 
@@ -123,7 +128,7 @@ class FolderBroker(StoredMessages, Broker):
         # If all records go in turn, each partition gets every n-th and can number them densely.
         stride = 1 if {"msg_key", "partition_id"} & set(records.columns) else self._partitions
         placement = {
-            "of_topic": F.col("topic"),
+            "of_topic": _folder_name(F.col("topic")),
             "partition_id": F.coalesce(named, by_key, turn % self._partitions),
             "msg_offset": F.expr(f"turn DIV {stride:d}") + self._next_offset(),
             "msg_time": from_instant(F.current_timestamp()),

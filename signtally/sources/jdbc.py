@@ -142,9 +142,10 @@ def _same_key(table: str, group: str, topic: str, partition: str) -> str:
 def _create_table(database: Database, table: str) -> None:
     if not (table.isascii() and table.isidentifier()):
         raise ValueError(f"not a plain table name: {table!r}")
-    name = "VARCHAR(255)"
+    name = "VARCHAR(1000)"
     if database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-        name += " CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
+        # These limit the width of an index, and ignore case unless told otherwise.
+        name = "VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
     database.execute(
         f'CREATE TABLE {table} ("groupid" {name} NOT NULL, "topic" {name} NOT NULL, '
         '"partition" BIGINT NOT NULL, "untilOffset" BIGINT)'

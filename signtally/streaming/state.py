@@ -52,7 +52,7 @@ class PythonRule:
 
     ``update`` takes new messages of one key and its previous state, a tuple of ``schema`` or
     ``None``, and returns the new state. It may be called several times in a batch, so no key has
-    to fit into memory.
+    to fit into memory. Times must lie in the range of pandas, the years 1678 to 2261.
 
     Give a ``combiner`` if some keys are hot. It runs before the shuffle, and ``update`` then gets
     its summary rows in place of the messages. Without one, a key's messages all meet in one task.

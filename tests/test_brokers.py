@@ -57,6 +57,14 @@ def test_a_publish_to_a_missing_partition_is_refused_as_a_whole(spark, tmp_path)
     assert broker.read().count() == 0
 
 
+def test_a_topic_may_have_the_longest_name_that_kafka_allows(spark, tmp_path):
+    broker, topic = FolderBroker(spark, tmp_path), "t" * 249
+
+    broker.publish(unkeyed(1).withColumn("topic", F.lit(topic)))
+
+    assert broker.read([topic]).count() == 1
+
+
 def test_a_repeated_batch_is_published_once(spark, tmp_path):
     for _ in range(2):
         FolderBroker(spark, tmp_path).publish(unkeyed(3), batch=Batch("uploads", 0))

@@ -223,6 +223,17 @@ def test_lost_counts_are_rebuilt_once_from_the_ledger(arrive, new_job, tmp_path)
     assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 3)]
 
 
+def test_a_rebuild_sets_no_stored_offset_back(arrive, new_job):
+    arrive(message(0), message(0, partition=1))
+    job = new_job()
+    job.ledger.upsert(frame([(GROUP, TOPIC, 0, 50)], LEDGER))
+
+    job.rebuild()
+    job.run()
+
+    assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 50), (GROUP, TOPIC, 1, 1)]
+
+
 @pytest.mark.parametrize(
     "change", [{"group": "other"}, {"topics": [TOPIC, "other"]}, {"sliding": Sliding()}], ids=str
 )
