@@ -69,9 +69,9 @@ class CountingJob:
         store, intake = self._store, self.intake
         messages = self.source.stream(self.topics, self._start, intake.cap if intake else None)
         tagged = tag_apps(messages).select(*MESSAGE_KEY, "msg_time", "app_name")
-        if intake and not intake.adaptive and self.source.applies_cap:
-            intake = None
-        Meter(tagged, self._count, store.holds, self.folder, intake, schedule or Schedule()).run()
+        source_suffices = self.source.applies_cap and not (intake and intake.adaptive)
+        metered = None if source_suffices else intake
+        Meter(tagged, self._count, store.holds, self.folder, metered, schedule or Schedule()).run()
 
     def rebuild(self) -> None:
         """If there are no counts, recount the messages that the ledger marks as consumed.

@@ -89,6 +89,7 @@ class Meter:
     def _take(self, arrived: DataFrame, batch: Batch) -> None:
         name = f"{batch.number:010d}-{batch.stream}"
         if self._backlog.exists(name):
+            # An earlier run sliced this arrival, and this one worked it off before its stream.
             return
         is_next = self._catch_up()
         if is_next:

@@ -195,6 +195,23 @@ def test_adaptive_batches_follow_the_jobs_speed(arrive, new_job, batch_seconds,
     assert [taken for _, _, taken, _ in batches_of(job)] == sizes
 
 
+@pytest.mark.parametrize(("adaptive", "sizes"), [(False, [10]), (True, [4, 6])])
+def test_a_sources_own_cap_is_trusted_unless_batches_adapt(spark, arrive, new_job, adaptive, sizes):
+    class SelfCapping(StoredMessages):
+        applies_cap = True
+
+        def stream(self, topics, start=None, cap=None):
+            assert cap == 8
+            return super().stream(topics, start)
+
+    source = SelfCapping(spark, arrive(*map(message, range(10))))
+    job = new_job(source=source, intake=Intake(8, adaptive))
+
+    job.run(Schedule(batch_seconds=1e3))
+
+    assert [taken for _, _, taken, _ in batches_of(job)] == sizes
+
+
 def test_windows_by_arrival_ignore_the_messages_own_times(arrive, new_job):
     arrive(message(0), message(1, second=None), message(2, second=-9999))
     job = new_job(sliding=Sliding(), by_arrival=True)
