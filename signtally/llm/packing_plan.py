@@ -13,9 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 GROUPS = 256
-SMALL_SHARE = 1 / 16
+SMALL_SHARE = 1 / 5
 
-_PRICING_PASSES = 60
+_PIVOTS_PER_SIZE = 40
 _MIN_GAIN = 1e-4
 
 
@@ -82,7 +82,7 @@ def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[tu
     """Ways to fill a sequence, and how often to use each so that few sequences meet the demand.
 
     This is the simplex method with column generation (Gilmore and Gomory, 1961). Every step meets
-    the demand, so the limit on the passes can cost only some tightness.
+    the demand, so the limit on the steps can cost only some tightness.
     """
     if not demand:
         return []
@@ -92,36 +92,35 @@ def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[tu
     # Equal demands would make the method stall, so each gets a different trifle added.
     trifles = np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
     usage = inverse @ (np.array([demand[size] for size in sizes]) + trifles)
-    for _ in range(_PRICING_PASSES):
-        pool = _best_configurations(sizes, inverse.sum(axis=0), capacity)
-        pivots = 0
-        while pivots < len(sizes) and (worth := pool @ inverse.sum(axis=0)).max() > 1 + _MIN_GAIN:
-            entering = pool[worth.argmax()]
-            direction = inverse @ entering
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[(usage[shrinking] / direction[shrinking]).argmin()]
-            row, step = inverse[leaving] / direction[leaving], usage[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            usage -= step * direction
-            basis[leaving], inverse[leaving], usage[leaving] = entering, row, step
-            pivots += 1
-        if not pivots:
+    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+        entering = _best_configuration(sizes, inverse.sum(axis=0), capacity)
+        used = np.flatnonzero(entering)
+        direction = (inverse[:, used] * entering[used]).sum(axis=1)
+        if direction.sum() <= 1 + _MIN_GAIN:
             break
+        shrinking = np.flatnonzero(direction > 1e-7)
+        leaving = shrinking[(usage[shrinking] / direction[shrinking]).argmin()]
+        row, step = inverse[leaving] / direction[leaving], usage[leaving] / direction[leaving]
+        inverse -= np.outer(direction, row)
+        usage -= step * direction
+        basis[leaving], inverse[leaving], usage[leaving] = entering, row, step
     slots = (+Counter(dict(zip(sizes.tolist(), row))) for row in basis.tolist())
     return list(zip(slots, usage.round(1).clip(0).tolist()))
 
 
-def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each of the ascending ``sizes``, the configuration of highest price that holds it."""
-    worth, content = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)))
-    for room in range(sizes[0], capacity - sizes[0] + 1):
-        fitting = sizes.searchsorted(room, side="right")
-        options = worth[room - sizes[:fitting]] + prices[:fitting]
-        best = options.argmax()
-        if options[best] > 0:
-            worth[room], content[room] = options[best], content[room - sizes[best]]
-            content[room, best] += 1
-    return content[capacity - sizes] + np.eye(len(sizes))
+def _best_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """How many of each of the ascending ``sizes`` give the highest price that fits (a knapsack)."""
+    # Negative rooms index the second half, where nothing is worth having.
+    worth = np.concatenate([np.zeros(capacity + 1), np.full(capacity, -np.inf)])
+    for low in range(sizes[0], capacity + 1, sizes[0]):
+        rooms = np.arange(low, min(low + sizes[0], capacity + 1))
+        worth[rooms] = (worth[rooms[:, None] - sizes] + prices).max(axis=1, initial=0)
+    content, room = np.zeros(len(sizes), np.int64), capacity
+    while worth[room] > 0:
+        best = (worth[room - sizes] + prices).argmax()
+        content[best] += 1
+        room -= sizes[best]
+    return content
 
 
 class _Layout:
