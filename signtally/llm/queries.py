@@ -6,18 +6,27 @@ runs or two corpora are cheap to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signtally.llm import bpe, packing
+from signtally.llm import bpe, packing, pii
 from signtally.llm.exact_dedup import duplicate_groups
+from signtally.llm.html_examples import seed_pages
+from signtally.llm.html_extraction import extract_main_text, fit_block_tree
+from signtally.llm.jaccard_join import similarity_classes
 from signtally.llm.language_id import identify, learn_profiles
+from signtally.llm.license_templates import common_templates
+from signtally.llm.licenses import scan_licenses
+from signtally.llm.pii_examples import seed_examples
 from signtally.llm.substring_dedup import remove_repeats
+from signtally.llm.vector_search import fixed_point, top_k
 from signtally.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_JSON = "byte_bpe_50k.json"
 LANGUAGE_FOLDS = 5
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +73,35 @@ def best_fit_packing(
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: the checked matches counted by kind, and all spans."""
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    model = pii.fit_span_model(seed_examples(spark))
+    return pii.find_personal_data(read_documents(spark, data_dir), model).select(
+        "row.doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(pii.spell_spans(F.col("base")), 256).alias("base_sha256"),
+        pii.spell_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and with how many documents it is linked."""
+    classes = similarity_classes(read_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, comments and markup."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    extracted = extract_main_text(pages, fit_block_tree(seed_pages(spark)))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language; a fifth is held out of training to measure accuracy."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS).eqNullSafe(0)
@@ -89,3 +127,34 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that are equal to it but for white space."""
     groups = duplicate_groups(read_documents(spark, data_dir))
     return groups.drop("key").withColumnRenamed("digest", "text_sha256")
+
+
+TOP_INNER_PRODUCTS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % {QUERY_EVERY} = 0)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= {NEIGHBOURS}
+"""
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five of all others with the highest inner product."""
+    vectors = fixed_point(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closest licence and its Dice coefficient, null if none, and all it names."""
+    found = scan_licenses(read_documents(spark, data_dir), common_templates())
+    return found.selectExpr(
+        "doc_id",
+        "get(matches, 0).license AS license",
+        "get(matches, 0).dice AS dice",
+        "array_join(matches.license, ',') AS licenses",
+    )
