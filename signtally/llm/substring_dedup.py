@@ -5,8 +5,8 @@ substrings of some shorter length. Equal windows have equal anchors, so the corp
 anchor without losing a match:
 
 1. Texts are cut into *segments*: runs of windows with one anchor. Only their places are kept.
-2. Segments whose anchor occurs once are done with. Of identical ones, told by 128 bits of their
-   SHA-256, one *variant* goes on with the number of its copies.
+2. A segment that shares its anchor with no other and cannot repeat itself is done with. Of identical
+   segments, told by 128 bits of their SHA-256, one *variant* goes on with the number of its copies.
 3. The variants' bytes are shuffled by anchor. Each shard gets a suffix array, in which a repeated
    window shows as a long common prefix of neighbours.
 4. An anchor with too many variants for one shard is split by the same steps with longer anchors.
@@ -16,7 +16,7 @@ anchor without losing a match:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -33,6 +33,7 @@ from signtally.llm.batches import (
     slices,
     whole_groups,
 )
+from signtally.llm.hashing import fold_windows, mix
 from signtally.llm.rows import row_key, text_of
 from signtally.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from signtally.operators.lookup import narrowed_to
@@ -45,7 +46,7 @@ _FIRST_ANCHOR_BYTES = 64
 _SHARD_BYTES = 1 << 18
 _HASHED_BYTES = 1 << 16
 _OUTPUT_BYTES = 1 << 22
-_MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_SEGMENT = "copies bigint, start int, length int, anchor bigint, digest binary, periodic boolean"
 
 
 def remove_repeats(
@@ -79,11 +80,12 @@ def _repeated_spans(texts: DataFrame, window: int, anchor: int, max_load: int) -
     segments = checkpointed(
         texts.mapInArrow(
             partial(_find_segments, window=window, anchor=anchor),
-            f"key {key_type}, copies bigint, start int, length int, anchor bigint, digest binary",
+            f"key {key_type}, {_SEGMENT}",
         )
     )
     copies = F.sum("copies").alias("copies")
-    recurring = segments.groupBy("anchor").agg(copies).where("copies > 1")
+    anchors = segments.groupBy("anchor").agg(copies, F.bool_or("periodic").alias("periodic"))
+    recurring = anchors.where("copies > 1 OR periodic").select("anchor")
     suspects = checkpointed(segments.join(recurring, "anchor", "semi"))
 
     place = F.min(F.struct("key", "start", "length")).alias("place")
@@ -130,7 +132,7 @@ def _find_segments(batches: Batches, window: int, anchor: int) -> Batches:
     for batch in slices(batches, "data", _OUTPUT_BYTES):
         segments = list(_segments(batch["data"].to_pylist(), window, anchor))
         if segments:
-            rows, starts, lengths, anchors, digests = map(list, zip(*segments))
+            rows, starts, lengths, anchors, digests, periodic = map(list, zip(*segments))
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(rows),
@@ -139,12 +141,14 @@ def _find_segments(batches: Batches, window: int, anchor: int) -> Batches:
                     "length": pa.array(lengths, pa.int32()),
                     "anchor": pa.array(anchors, pa.int64()),
                     "digest": pa.array(digests, pa.binary()),
+                    "periodic": periodic,
                 }
             )
 
 
 def _segments(texts: list[bytes], window: int, anchor: int) -> Iterator[tuple]:
-    """Row, start, length, anchor and digest of segments that hold each window exactly once."""
+    """Row, start, length, anchor, digest and periodicity of segments that hold each window once."""
+    reach = window - anchor + 1
     pieces = [
         (row, base, text[base : base + _HASHED_BYTES + window - 1])
         for row, text in enumerate(texts)
@@ -153,33 +157,23 @@ def _segments(texts: list[bytes], window: int, anchor: int) -> Iterator[tuple]:
     sizes = np.array([len(piece) for _, _, piece in pieces])
     for low, high in portions(sizes, _HASHED_BYTES):
         joined = np.frombuffer(b"".join(piece for _, _, piece in pieces[low:high]), np.uint8)
-        hashes = _fold_windows(joined.astype(np.uint64), anchor, _mix).view(np.int64)
-        anchors = _fold_windows(hashes, window - anchor + 1, np.minimum)
+        hashes = fold_windows(joined.astype(np.uint64), anchor, mix).view(np.int64)
+        anchors = fold_windows(hashes, reach, np.minimum)
         for (row, base, piece), at in zip(pieces[low:high], offsets_of(sizes[low:high])):
             own = anchors[at : at + len(piece) - window + 1]
             edges = run_edges(own).tolist()
             for first, end, value in zip(edges, edges[1:], own[edges[:-1]].tolist()):
                 # In periodic text one anchor can go on for ever, so long runs are cut.
-                for start in range(first, end, window):
-                    data = piece[start : min(start + window, end) + window - 1]
-                    yield row, base + start, len(data), value, hashlib.sha256(data).digest()[:16]
-
-
-def _fold_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` neighbouring values, doubling the reach in each pass."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = combine(values[:-step], values[step:]), reach + step
-    return values
-
-
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _MIXERS[0]
-    mixed ^= mixed >> np.uint64(29)
-    mixed += right
-    mixed *= _MIXERS[1]
-    return mixed
+                for start in range(first, end, reach):
+                    data = piece[start : min(start + reach, end) + window - 1]
+                    digest = hashlib.sha256(data).digest()[:16]
+                    yield row, base + start, len(data), value, digest, _may_repeat(data, window)
+
+
+def _may_repeat(segment: bytes, window: int) -> bool:
+    """Two windows of a segment can be equal only if the bytes common to all of them come again."""
+    last_window = len(segment) - window
+    return segment.find(segment[last_window:window], last_window + 1) >= 0
 
 
 def _search_shards(batches: Batches, window: int) -> Batches:
