@@ -134,6 +134,10 @@ class _BlockReader(HTMLParser):
             if self._open[-1].in_link:
                 self._linked_words += len(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do; the base class raises on keywords that it lacks."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_block()
