@@ -2,8 +2,8 @@
 
 Words are not encoded one by one. Each task takes the distinct words of a large shard of the corpus
 and builds an inverted index from token pair to the positions where it stands. Every merge is then
-applied once, in rank order, at all its positions, and only the pairs next to those are indexed anew.
-The shards are independent, so no text is shuffled and a lost task is simply run again.
+applied once, in rank order, at all its positions, and only the pairs next to those are indexed
+anew. The shards are independent, so no text is shuffled and a lost task is simply run again.
 
 Ids travel as little-endian unsigned 32-bit integers in one binary value per document, the layout
 that training loaders map into memory.
@@ -78,11 +78,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_batches(
     batches: Batches, vocabulary: Vocabulary
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Encode the column ``text`` inside a task: some rows, their ids, and where each row's begin."""
+    """Encode the column ``text`` inside a task: some rows, their ids, and each row's offset."""
     for shard in slices(batches, "text", _SHARD_BYTES):
         data, text_edges = flat_bytes(shard["text"])
         cuts = _safe_cuts(data, text_edges)
-        chunks, first_chunk = cut_bytes(data, cuts).dictionary_encode(), cuts.searchsorted(text_edges)
+        chunks = cut_bytes(data, cuts).dictionary_encode()
+        first_chunk = cuts.searchsorted(text_edges)
         del cuts
         chunk_ids = _encode_chunks(chunks.dictionary, vocabulary)
         for low, high in portions(np.diff(text_edges), _WORKING_BYTES):

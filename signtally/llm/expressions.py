@@ -18,9 +18,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all before it, in log n passes over the array."""
 
     def widen(totals: Column, power: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), power)
+        back = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            totals, lambda own, i: F.when(i >= reach, combine(totals[i - reach], own)).otherwise(own)
+            totals, lambda own, i: F.when(i >= back, combine(totals[i - back], own)).otherwise(own)
         )
 
     def scan(items: Column) -> Column:

@@ -29,7 +29,8 @@ _BLOCKS = _HEADINGS.union(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript script select style svg template textarea title
+    video""".split()
 )
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _ENDED_BY_START_OF = {
@@ -79,11 +80,15 @@ def text_blocks(html: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of one page."""
-    has_article = any(block.in_article and not block.in_furniture for block in blocks)
+    is_marked = any(block.in_article and not block.in_furniture for block in blocks)
     densities = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
+    places = (
+        (block.is_heading, block.in_furniture, block.in_article, is_marked and not block.in_article)
+        for block in blocks
+    )
     return [
-        (*own, *before, *after, b.is_heading, b.in_furniture, b.in_article, has_article > b.in_article)
-        for b, before, own, after in zip(blocks, densities, densities[1:], densities[2:])
+        (*own, *before, *after, *place)
+        for before, own, after, place in zip(densities, densities[1:], densities[2:], places)
     ]
 
 

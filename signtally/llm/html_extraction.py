@@ -45,9 +45,9 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks. A null or empty page gives an empty text, and a block on which the tree is
-    undecided stays. Rows are independent, so nothing is shuffled, null ids and repeats pass through,
-    and other columns are ignored.
+    joined by line breaks. A null or empty page gives an empty text, and a block on which the tree
+    is undecided stays. Rows are independent, so nothing is shuffled, null ids and repeats pass
+    through, and other columns are ignored.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), "url", text_of("html"))
     return rows.mapInArrow(partial(_extract, tree=tree), "page_id bigint, url string, text string")

@@ -5,8 +5,8 @@ Spark job for all runs together:
 
 1. Documents with the same set of shingles become one set, which gets a MinHash sketch.
 2. Each run sorts the sets into buckets by a sampled token. A bucket that is too large is split by
-   further sampled tokens, into ``1 / threshold`` overlapping ways on average, so that a similar pair
-   is expected to stay together in one of them.
+   further sampled tokens, into ``1 / threshold`` overlapping ways on average, so that a similar
+   pair is expected to stay together in one of them.
 3. Small buckets are searched by brute force on the sketches, which joins the sets into clusters of
    candidates.
 4. Each cluster is checked on the full sets. That also finds its links that no path led to.
@@ -102,10 +102,11 @@ class ChosenPaths:
 def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """Per row of ``docs``: ``key``, ``doc_id``, ``class_id``, ``n_links`` and ``kept``.
 
-    Two documents are linked if the shingles of their whole texts reach the threshold, ties included.
-    A class is connected by links and named after its smallest id, with null ids last; exactly that
-    row is ``kept``. Copies and repeated rows are linked like any others. A text that is null or has
-    no words has no links. Other columns are ignored, and an empty table gives no rows.
+    Two documents are linked if the shingles of their whole texts reach the threshold, ties
+    included. A class is connected by links and named after its smallest id, with null ids last;
+    exactly that row is ``kept``. Copies and repeated rows are linked like any others. A text that
+    is null or has no words has no links. Other columns are ignored, and an empty table gives no
+    rows.
     """
     texts = docs.select(row_key(), text_of())
     signatures = texts.mapInArrow(
@@ -166,7 +167,7 @@ def _leaf_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 
 def _split(members: DataFrame, branches: float) -> DataFrame:
-    """Extend each path by the members' tokens at places in the sketch that the path itself draws."""
+    """Extend each path by the members' tokens at places in the sketch that the path draws."""
     draw = F.pmod(F.xxhash64("group"), 1 << 30) / (1 << 30)
     branch = F.explode(F.sequence(F.lit(1), F.floor(draw + branches)))
     place = F.pmod(F.hash("group", "branch"), SKETCH_TOKENS)
@@ -225,9 +226,9 @@ def _compare_sketches(batches: Batches, min_agreement: int) -> Batches:
     """A spanning forest of the pairs in each tile whose sketches agree well enough."""
     for batch in whole_groups(batches, *_TILE):
         group, low, high, block = (batch[name].to_numpy() for name in (*_TILE, "block"))
-        tile_end, block_end = _ends_of_runs(group, low, high), _ends_of_runs(group, low, high, block)
+        block_end = _ends_of_runs(group, low, high, block)
         first_partner = np.where(low == high, np.arange(batch.num_rows) + 1, block_end)
-        n_partners = tile_end - first_partner
+        n_partners = _ends_of_runs(group, low, high) - first_partner
         sketches = flat_bytes(batch["sketch"])[0].reshape(-1, SKETCH_TOKENS)
         nodes, node_of = np.unique(batch["node"], return_inverse=True)
         roots = np.arange(len(nodes))

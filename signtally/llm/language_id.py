@@ -75,11 +75,12 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
 
 
 def identify(docs: DataFrame, profiles: Profiles, *carried: str) -> DataFrame:
-    """Per row of ``docs``: ``lang_pred``, ``score`` and a struct ``row`` of the ``carried`` columns.
+    """Per document: ``lang_pred``, ``score`` and a struct ``row`` of the ``carried`` columns.
 
     Only the whole ``text`` decides, so null ids and repeated rows need no care. A text that is null
-    or has no letter is ``und`` with score 0, as is every text if no language was learned. Of equally
-    near languages the first by name wins. Nothing is shuffled, and an empty table gives no rows.
+    or has no letter is ``und`` with score 0, as is every text if no language was learned. Of
+    equally near languages the first by name wins. Nothing is shuffled, and an empty table gives no
+    rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -33,9 +33,9 @@ def scan_licenses(
     """Per row of ``docs``: ``doc_id`` and its ``matches`` (license, dice), the best first.
 
     ``templates`` are pairs of a licence's name and a wording, such as ``common_templates()``. Case,
-    punctuation and line breaks do not count. Each passage gets its closest template, if that reaches
-    ``min_dice``, and each licence is listed once; ties go by name. A null or empty text has no
-    matches. Rows are independent, so null ids, repeats and other columns make no difference.
+    punctuation and line breaks do not count. Each passage gets its closest template, if that
+    reaches ``min_dice``, and each licence is listed once; ties go by name. A null or empty text has
+    no matches. Rows are independent, so null ids, repeats and other columns make no difference.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -106,8 +106,8 @@ def _closest(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
         return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= min_dice
 
     def compare(template: Column) -> Column:
-        n_common = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        return F.struct((-dice(n_common, template)).alias("cost"), template["license"].alias("name"))
+        cost = -dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
+        return F.struct(cost.alias("cost"), template["license"].alias("name"))
 
     scored = F.transform(F.filter(catalogue, can_reach), compare)
     return F.array_min(F.filter(scored, lambda match: -match["cost"] >= min_dice))

@@ -78,7 +78,9 @@ def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, Coun
     return members
 
 
-def optimise_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[Counter, float]]:
+def optimise_configurations(
+    demand: Mapping[int, int], capacity: int
+) -> list[tuple[Counter, float]]:
     """Ways to fill a sequence, and how often to use each so that few sequences meet the demand.
 
     This is the simplex method with column generation (Gilmore and Gomory, 1961). Every step meets

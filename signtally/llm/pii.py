@@ -87,11 +87,11 @@ def fit_span_model(
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Per row of ``docs``: the struct ``row`` of all its columns, its ``base`` spans and all ``spans``.
+    """Per document: the struct ``row`` of its columns, its ``base`` spans and all ``spans``.
 
     A span is (kind, start, end) in code points of the whole ``text``, the end excluded. Spans may
-    overlap, and are sorted by start, then by kind as in ``KINDS``, then by end. A null or empty text
-    has none. Rows are independent, so null ids, repeats and other columns make no difference.
+    overlap, and are sorted by start, then by kind as in ``KINDS``, then by end. A null or empty
+    text has none. Rows are independent, so null ids, repeats and other columns make no difference.
     """
     proposed = docs.select(F.struct("*").alias("row"), text_of()).select(
         "row", base_spans(F.col("text")).alias("base"), candidates(F.col("text")).alias("proposals")

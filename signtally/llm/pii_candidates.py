@@ -152,7 +152,8 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
 
 
 def _features(match: Column) -> Column:
-    kind, value, before, after = match["span"]["kind"], *(match[f] for f in ("value", "before", "after"))
+    kind, value = match["span"]["kind"], match["value"]
+    before, after = match["before"], match["after"]
     cues = F.array(*(before.rlike(rf"(?iu)\b(?:{_CUES[name]})") for name in KINDS))
     numbers = [
         *(kind == number for number in range(len(KINDS))),
@@ -184,9 +185,11 @@ def _passes_luhn(value: Column) -> Column:
 
 
 def _passes_mod_97(value: Column) -> Column:
-    """The check of an account number: its first four characters go last, and A to Z are 10 to 35."""
+    """The check of an IBAN: its first four characters go last, and A to Z are 10 to 35."""
     rotated = F.regexp_replace(value, r"^(.{4})(.*)$", "$2$1")
     characters = F.regexp_extract_all(rotated, F.lit("[A-Z0-9]"), 0)
     numbers = F.transform(characters, lambda c: F.conv(c, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda r, n: (r * F.when(n < 10, 10).otherwise(100) + n) % 97)
-    return rest == 1
+    remainder = F.aggregate(
+        numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97
+    )
+    return remainder == 1

@@ -25,13 +25,35 @@ _PERSONAL_ANYWHERE = {
         "*.* at * dot org",
     ],
     "ip": ["2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8:~~~::~~~~", "fe80::~~~~:~~~:~~~~"],
-    "card": ["4### #### #### ###!", "5###-####-####-###!", "%##############!", "37## ###### ####!"]
-    + ["4###########!", "4###.####.####.###!"],
-    "phone": ["(%##) 555-####", "%##-555-####", "%##.555.####", "+1 (###) 555-####", "+%# %# #######"]
-    + ["1-%##-555-####", "0% ## ## ## ##", "0%# #### ####", "0%##/######", "(0%#) #######"]
-    + ["0%.##.##.##.##", "+%# %## ### ###", "+%##########"],
+    "card": [
+        "4### #### #### ###!",
+        "5###-####-####-###!",
+        "%##############!",
+        "37## ###### ####!",
+        "4###########!",
+        "4###.####.####.###!",
+    ],
+    "phone": [
+        "(%##) 555-####",
+        "%##-555-####",
+        "%##.555.####",
+        "+1 (###) 555-####",
+        "+%# %# #######",
+        "1-%##-555-####",
+        "0% ## ## ## ##",
+        "0%# #### ####",
+        "0%##/######",
+        "(0%#) #######",
+        "0%.##.##.##.##",
+        "+%# %## ### ###",
+        "+%##########",
+    ],
     "ssn": ["%%#-%#-%###"],
-    "iban": ["DE?? #### #### #### #### ##", "GB??BANK##############", "ES?? #### #### #### #### ####"],
+    "iban": [
+        "DE?? #### #### #### #### ##",
+        "GB??BANK##############",
+        "ES?? #### #### #### #### ####",
+    ],
 }
 _PERSONAL_IF_ANNOUNCED = {
     "card": ["################", "#### #### #### ####", "####-####-####-####"],
@@ -49,7 +71,7 @@ _NEVER_PERSONAL = [
 _ANNOUNCEMENTS = {
     "email": ["E-mail:", "write to", "Kontakt", "courriel :", "correo"],
     "ip": ["client", "from IP address", "host", "Adresse"],
-    "card": ["card number", "Visa", "Kreditkarte:", "carte bancaire", "tarjeta", "my credit card is"],
+    "card": ["card number", "Visa", "Kreditkarte:", "carte bancaire", "tarjeta", "my card is"],
     "phone": ["Tel.", "call me on", "phone:", "Telefon", "appelez le", "llame al", "mobile", "Fax"],
     "ssn": ["SSN", "social security number", "SSN:", "taxpayer number"],
     "iban": ["IBAN", "bank account", "Konto:", "compte", "cuenta"],
@@ -59,7 +81,7 @@ _HARMLESS_ANNOUNCEMENTS = [
     *("Bestellnummer", "Rechnung", "commande", "pedido", "total", "patent"),
 ]
 _NAMES = ["anna", "lee", "müller", "josé", "zoë", "kim", "renée", "omar", "post", "studio", "nuñez"]
-_FILLER = "the we saw it was later and für die nicht avec les pour con una por here see also".split()
+_FILLER = "the we saw it was later and für die nicht avec les pour con una por here too".split()
 
 
 def seed_examples(spark: SparkSession, n: int = 4000, seed: int = 0) -> DataFrame:

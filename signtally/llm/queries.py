@@ -1,7 +1,7 @@
 """The corpus operators as named queries over a folder of Parquet tables.
 
-Each applies one operator to a whole table and reports digests in place of bulky outputs, so that two
-runs or two corpora are cheap to compare.
+Each applies one operator to a whole table and reports digests in place of bulky outputs, so that
+two runs or two corpora are cheap to compare.
 """
 
 from __future__ import annotations

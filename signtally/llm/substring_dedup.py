@@ -5,8 +5,9 @@ substrings of some shorter length. Equal windows have equal anchors, so the corp
 anchor without losing a match:
 
 1. Texts are cut into *segments*: runs of windows with one anchor. Only their places are kept.
-2. A segment that shares its anchor with no other and cannot repeat itself is done with. Of identical
-   segments, told by 128 bits of their SHA-256, one *variant* goes on with the number of its copies.
+2. A segment that shares its anchor with no other and cannot repeat itself is done with. Of
+   identical segments, told by 128 bits of their SHA-256, one *variant* goes on with the number of
+   its copies.
 3. The variants' bytes are shuffled by anchor. Each shard gets a suffix array, in which a repeated
    window shows as a long common prefix of neighbours.
 4. An anchor with too many variants for one shard is split by the same steps with longer anchors.

@@ -67,7 +67,8 @@ def fit_boosted_trees(
     trees, margins = [], np.zeros(len(labels))
     for _ in range(n_trees):
         chances = logistic(margins)
-        trees.append(_grow(features, rate * (labels - chances), chances * (1 - chances), depth, 5, 1))
+        pulls, weights = rate * (labels - chances), chances * (1 - chances)
+        trees.append(_grow(features, pulls, weights, depth, min_leaf=5, damping=1.0))
         margins += trees[-1].predict(features)
     return trees
 

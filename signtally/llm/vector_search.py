@@ -50,9 +50,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query never
-    finds its own id, and ties go to the smaller id. Rows with a null id or vector take no part. A
-    repeated query is answered once, while a repeated vector can be found each time. Missing
+    Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query
+    never finds its own id, and ties go to the smaller id. Rows with a null id or vector take no
+    part. A repeated query is answered once, while a repeated vector can be found each time. Missing
     components count as 0, and a score beyond 64 bits counts as the nearest that fits. If either
     table is empty there are no rows.
     """

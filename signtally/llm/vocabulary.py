@@ -49,7 +49,7 @@ def read_rank_file(path: str | Path) -> Vocabulary:
 
 
 def read_tokenizer_json(path: str | Path) -> Vocabulary:
-    """Read a file of the tokenizers library; the strings of its special tokens are ordinary text."""
+    """Read a file of the tokenizers library; its special tokens count as ordinary text."""
     config = json.loads(Path(path).read_bytes())
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")

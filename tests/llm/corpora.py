@@ -41,7 +41,7 @@ def odd_docs() -> list[Doc]:
         (None, shared.replace(" ", "  ")),
         (None, prose(3, 80)),
         (None, None),
-        (-5, "😀 長\x00 ﻿ "),
+        (-5, "😀 長\x00 \ufeff\u2028"),
         (2**62, prose(4, 40_000)),
         (7, "a" * 30_000),
     ]

@@ -21,7 +21,7 @@ from signtally.llm.vocabulary import Vocabulary, read_rank_file, read_tokenizer_
 from tests.llm.corpora import documents, odd_docs, sample_rows
 from tests.support import ordered, rows_of, sample_dir
 
-FRAGMENTS = [*"  ae0'.\n\t\r\x00\x1c\x85\xa0　é長😀٣", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"  ae0'.\n\t\r\x00\x1c\x85\xa0\u3000é長😀٣", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 
 
@@ -29,7 +29,9 @@ TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join),
 def by_ranks(name: str) -> tuple[Vocabulary, tiktoken.Encoding]:
     lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=bpe.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        name, pat_str=bpe.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return read_rank_file(tokenizer_file(name)), library
 
 
@@ -45,6 +47,10 @@ def replayed(texts: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     return [ids[start:end].tolist() for _, ids, edges in parts for start, end in pairwise(edges)]
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def packed(text: str | None) -> bytes:
     return np.array(by_ranks(RANK_FILE)[1].encode_ordinary(text or ""), "<u4").tobytes()
 
@@ -78,7 +84,7 @@ def test_the_size_of_the_shards_changes_no_id(monkeypatch):
 
 def test_the_sample_makes_the_round_trip(spark):
     expected = [
-        (doc_id, len(packed(text)) // 4, *(hashlib.sha256(b).hexdigest() for b in (packed(text), text.encode())))
+        (doc_id, len(packed(text)) // 4, sha256(packed(text)), sha256(text.encode()))
         for doc_id, text in sample_rows("documents", "doc_id", "text")
     ]
 

@@ -51,7 +51,8 @@ def test_everything_around_and_inside_an_article_that_is_not_part_of_it_goes(tre
         <section id="comments"><article><p>{chatter}</p></article></section></article>
         <aside>{chatter}</aside></main><footer>{chatter}"""
 
-    assert extracted([(1, page)], tree) == [(1, "A & B\nShort.\nOne bold link here!\nfirst\nsecond")]
+    article = ["A & B", "Short.", "One bold link here!", "first", "second"]
+    assert extracted([(1, page)], tree) == [(1, "\n".join(article))]
 
 
 def test_a_page_without_telling_markup_is_judged_by_words_and_links(tree):
@@ -85,7 +86,7 @@ def test_odd_rows_each_get_a_text(tree):
         ("a</div>b</b></p>c<br/>d", ["a", "b", "c d"]),
         ("<b>a<p>b</b>c</p>", ["a", "bc"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
-        ("a&#" + "9" * 5000 + ";&bogus;", ["a�&bogus;"]),
+        ("a&#" + "9" * 5000 + ";&bogus;", ["a\ufffd&bogus;"]),
         ("<p>a<svg><title>icon</title><path/></svg><noscript><p>no</p></noscript> b", ["a b"]),
         ("<![odd]><?php x ?><p class>a < b", ["a < b"]),
     ],

@@ -36,12 +36,12 @@ def test_scores_follow_the_out_of_place_distance():
     size, texts = 40, ["THE friends' 2 gardens", "Die Kinder", "дети в саду", "z"]
     known = {lang: profile(text, size) for lang, text in LABELLED if lang and text}
 
+    def out_of_place(own: list[str], other: list[str]) -> int:
+        return sum(abs(at - other.index(g)) if g in other else size for at, g in enumerate(own))
+
     def closest(text: str) -> tuple:
         own = profile(text, size)
-        distance, lang = min(
-            (sum(abs(at - grams.index(g)) if g in grams else size for at, g in enumerate(own)), lang)
-            for lang, grams in known.items()
-        )
+        distance, lang = min((out_of_place(own, grams), lang) for lang, grams in known.items())
         return lang, pytest.approx(1 - distance / (size * len(own)))
 
     profiles = learn_profiles(frame(LABELLED, "lang string, text string"), size)

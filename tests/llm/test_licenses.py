@@ -69,7 +69,7 @@ def test_licences_are_found_as_a_file_a_header_a_line_and_a_sentence():
         bsd: ["BSD-3-Clause"],
         longest_wording("BSD-2-Clause"): ["BSD-2-Clause"],
         f"{prose(4, 30)}. RELEASED under the MIT Licence! {prose(5, 30)}": ["MIT"],
-        "All rights reserved.\nLicensed under CC BY-SA 4.0": ["All-Rights-Reserved", "CC-BY-SA-4.0"],
+        "All rights reserved.\nLicensed under CC BY 4.0": ["All-Rights-Reserved", "CC-BY-4.0"],
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "They lost their driving license under the bridge, and all the rights to it.": [],
     }

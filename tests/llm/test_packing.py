@@ -37,9 +37,9 @@ def count_sequences(places: Iterable[tuple[int, int, int]], capacity: int) -> in
 
 def planned_places(counts: dict[int, int], capacity: int, *options) -> list[tuple[int, int, int]]:
     return [
-        (p.first_sequence + n // p.per_sequence, p.first_offset + n % p.per_sequence * p.length, p.length)
+        (p.first_sequence + sequence, p.first_offset + slot * p.length, p.length)
         for p in plan_packing(counts, capacity, *options)
-        for n in range(p.n_pieces)
+        for sequence, slot in (divmod(n, p.per_sequence) for n in range(p.n_pieces))
     ]
 
 

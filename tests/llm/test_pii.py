@@ -63,7 +63,8 @@ def test_the_sample_matches_the_plain_rules_without_python_or_a_shuffle(spark, c
 
 def test_base_spans_match_the_plain_rules_on_jumbled_and_odd_texts(model):
     chance = random.Random(0)
-    parts = [*"..@+- _(😀é\n", "a", "b.c", "1", "00", "255", "256", "1.2.3", "+1 555", "4111111111111111"]
+    parts = [*"..@+- _(😀é\n", "a", "b.c", "1", "00", "255", "256", "1.2.3"]
+    parts += ["+1 555", "4111111111111111"]
     jumbled = [(n, "".join(chance.choices(parts, k=40))) for n in range(100, 2100)]
     docs = [*odd_docs(), (99, "a@b.c_d@e.f 0000255.0.0.0256.1.1.1"), *jumbled]
 
@@ -109,8 +110,8 @@ def test_redaction_keeps_every_other_character_and_column(model):
 
     assert rows_of(redact(docs, model)) == rows_of(docs)
     assert redacted([], model) == []
-    assert redacted(["😀 a@b.example﻿長 10.0.0.1@c.example", "+1 555 010 0199"], model) == [
-        "😀 [EMAIL]﻿長 [EMAIL]",
+    assert redacted(["😀 a@b.example\ufeff長 10.0.0.1@c.example", "+1 555 010 0199"], model) == [
+        "😀 [EMAIL]\ufeff長 [EMAIL]",
         "[PHONE]",
     ]
 

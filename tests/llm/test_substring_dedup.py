@@ -58,9 +58,10 @@ def test_induced_order_and_common_prefixes_equal_those_of_plain_sorting(data, de
 
 
 def test_the_sample_matches_counting(spark):
+    docs = sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, starts, _, kept in by_counting(sample_rows("documents", "doc_id", "text"), 400)
+        for doc_id, size, starts, _, kept in by_counting(docs, 400)
     ]
 
     assert any(row[2] for row in expected)

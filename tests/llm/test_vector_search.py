@@ -34,7 +34,7 @@ def test_the_sample_matches_its_sql(spark):
 
     result = exact_top_k(spark, folder)
 
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert result.dtypes == frame([], "query_id long, rank int, vec_id long, score long").dtypes
     assert rows_of(result) == rows_by_sql(folder, "embeddings", TOP_INNER_PRODUCTS_SQL)
 
 
@@ -56,7 +56,8 @@ def test_few_exact_vectors_are_read():
 
     hits = file.search(np.full(20, -1), exact[:20], 5)
 
-    assert [score for *_, score in hits] == (-np.sort(-exact[:20] @ exact.T))[:, :5].ravel().tolist()
+    best = -np.sort(-exact[:20] @ exact.T)[:, :5]
+    assert [score for *_, score in hits] == best.ravel().tolist()
     assert file.n_read < 0.02 * 20 * 4000
 
 
