@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from signtally.operators.windows import Sliding, timed, with_window_start
 
-# Associative and commutative. It gets two NumPy arrays and combines them element by element.
-Rule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Combines two values, associatively and commutatively. A NumPy ufunc does so for whole arrays.
+Rule = Callable[[Any, Any], Any]
 
 # Rules that Spark has an aggregate for; with these, no row leaves the JVM.
 _BUILT_IN = {
+    max: F.max,
+    min: F.min,
     operator.add: F.sum,
     operator.and_: F.bit_and,
     operator.or_: F.bit_or,
@@ -84,6 +87,7 @@ def _combine(
 
 def _fold(lists: pa.ListArray, rule: Rule) -> pa.Array:
     """Reduce all lists at once by combining neighbours, which halves every list in each pass."""
+    combine = rule if isinstance(rule, np.ufunc) else np.frompyfunc(rule, 2, 1)
     items = lists.flatten()
     owner = lists.value_parent_indices().filter(items.is_valid()).to_numpy()
     values = items.drop_null().to_numpy(zero_copy_only=False, writable=True)
@@ -92,7 +96,7 @@ def _fold(lists: pa.ListArray, rule: Rule) -> pa.Array:
         second = np.flatnonzero(place % 2)
         if not len(second):
             break
-        values[second - 1] = rule(values[second - 1], values[second])
+        values[second - 1] = combine(values[second - 1], values[second])
         owner, values = np.delete(owner, second), np.delete(values, second)
     source = np.full(len(lists), -1)
     source[owner] = np.arange(len(owner))

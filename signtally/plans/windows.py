@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import operator
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signtally.jobs.upkeep import merge_pending
 from signtally.operators import windows
-from signtally.operators.reducers import reduce_windows
+from signtally.operators.reducers import Rule, reduce_windows
 from signtally.operators.registrations import registrations
 from signtally.plans import sql
 from signtally.session import fresh_folder
@@ -44,17 +43,22 @@ FROM windowed GROUP BY ALL
 
 
 def custom_window_reduce(
-    spark: SparkSession, data_dir: str, length: int = 300, slide: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    length: int = 300,
+    slide: int = 60,
+    total_rule: Rule = operator.add,
+    max_rule: Rule = max,
 ) -> DataFrame:
-    """Count, total size and largest size of registrations per window, by caller-style rules."""
+    """Count registrations per window, and reduce their sizes by two rules of the caller's."""
     size = F.octet_length("msg_value").cast("bigint")
     return reduce_windows(
         registrations(read_topic(spark, data_dir)),
         ["app_name"],
         windows.Sliding(length, slide),
         n=(F.lit(1).cast("bigint"), operator.add),
-        total_bytes=(size, operator.add),
-        max_bytes=(size, np.maximum),
+        total_bytes=(size, total_rule),
+        max_bytes=(size, max_rule),
     )
 
 

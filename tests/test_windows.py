@@ -16,8 +16,9 @@ from signtally.operators import reducers
 from signtally.operators.batches import arrival_windows
 from signtally.operators.registrations import registrations
 from signtally.operators.windows import Sliding, surges, window_counts
+from signtally.plans.windows import WINDOW_SIZES_SQL, custom_window_reduce
 from signtally.session import scoped_settings
-from tests.support import at, frame, line, message, messages, ordered, rows_of
+from tests.support import assert_matches_sql, at, frame, line, message, messages, ordered, rows_of
 
 APPS = {"1": "PC", "2": "APP", "9": "Other"}
 
@@ -73,6 +74,21 @@ def test_windows_are_reduced_by_a_rule_that_spark_does_not_know(sent):
     )
 
 
+@pytest.mark.parametrize("rule", [max, lambda a, b: a if a > b else b], ids=["built in", "own"])
+def test_a_rule_may_be_an_ordinary_function_of_two_values(spark, awkward_dir, rule):
+    reduced = custom_window_reduce(spark, awkward_dir, max_rule=rule)
+
+    assert_matches_sql(reduced, awkward_dir, WINDOW_SIZES_SQL)
+
+
+def test_texts_and_times_are_reduced_too():
+    values = [(1, "a", at(5)), (1, "ccc", at(2)), (1, "bb", None)]
+    rows = frame(values, "k int, s string, t timestamp_ntz")
+    rules = {"s": lambda a, b: max(a, b, key=len), "t": lambda a, b: a if a < b else b}
+
+    assert rows_of(reducers.reduce_by_key(rows, ["k"], rules)) == [(1, "ccc", at(2))]
+
+
 @pytest.mark.parametrize("rule", [operator.add, lambda left, right: left + right])
 def test_reducing_skips_null_values_and_keeps_null_keys(rule):
     large = 2**60 + 1
