@@ -55,14 +55,19 @@ def heavy_values(rows: DataFrame, fields: Sequence[str], share: float) -> DataFr
     )
 
 
-def count_salted(messages: DataFrame, key: str, salts: int | Column = SALTS) -> DataFrame:
-    """The count ``n`` per key in two phases: per key and salt, then per key.
+def shard_counts(messages: DataFrame, key: str, salts: int | Column = SALTS) -> DataFrame:
+    """The ``count`` per key and ``salt``: the first phase of a salted aggregation.
 
     The salt is a hash of the message's identity, so a task that is run again picks the same one,
     and it is a column of its own, so any text can be a key.
     """
     salt = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(salts)).alias("salt")
-    return messages.groupBy(key, salt).count().groupBy(key).agg(F.sum("count").alias("n"))
+    return messages.groupBy(key, salt).count()
+
+
+def count_salted(messages: DataFrame, key: str, salts: int | Column = SALTS) -> DataFrame:
+    """The count ``n`` per key in two phases: per key and salt, then per key."""
+    return shard_counts(messages, key, salts).groupBy(key).agg(F.sum("count").alias("n"))
 
 
 def count_salting_hot_keys(

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from signtally.functions.times import DAY_SECONDS
+from signtally.operators import skew
 from signtally.operators.forecast import forecast_newest_day
 from signtally.operators.lookup import broadcast_if_small, join_lookup, narrowed_to
 from signtally.operators.mapping import map_records
 from signtally.operators.registrations import registrations
 from signtally.operators.routing import assign_in_turn, route
-from signtally.operators.skew import count_salted, counts_with_heat
+from signtally.operators.skew import count_salted, count_salting_hot_keys, counts_with_heat
 from signtally.schemas import RECORDS
 from signtally.settings import TARGETS, TOPIC
 from tests.support import frame, line, message, messages, ordered, rows_of
@@ -64,6 +65,27 @@ def test_salting_leaves_keys_with_underscores_whole(salts):
     assert rows_of(count_salted(signups, "app_id", salts)) == [("0_4", 25), ("4", 25), ("ch_4", 50)]
 
 
+@pytest.mark.parametrize(
+    ("count", "shards"),
+    [
+        (lambda rows: count_salted(rows, "app_id", 3), [("cold", 3), ("hot", 3)]),
+        (lambda rows: count_salting_hot_keys(rows, "app_id", 0.5, 3), [("cold", 1), ("hot", 3)]),
+    ],
+    ids=["all keys", "hot keys"],
+)
+def test_the_first_phase_splits_the_salted_keys(monkeypatch, count, shards):
+    def watched(*arguments, first_phase=skew.shard_counts):
+        phases.append(first_phase(*arguments))
+        return phases[-1]
+
+    phases, codes = [], ["hot"] * 270 + ["cold"] * 30
+    monkeypatch.setattr(skew, "shard_counts", watched)
+    signups = registrations(messages(*(message(n, line(code)) for n, code in enumerate(codes))))
+
+    assert rows_of(count(signups)) == [("cold", 30), ("hot", 270)]
+    assert rows_of(phases[0].groupBy("app_id").count()) == shards
+
+
 def test_only_a_table_within_the_bound_is_broadcast(spark):
     assert broadcast_if_small(spark.range(3), max_rows=3).count() == 3
     assert broadcast_if_small(spark.range(4), max_rows=3) is None
