@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from signtally import schemas, settings
 from signtally.functions.times import HOUR_SECONDS
 from signtally.jobs.counting import CountingJob
-from signtally.jobs.publishing import publish_log_folder, publish_records, publish_uploads
+from signtally.jobs.publishing import (
+    publish_log_folder,
+    publish_records,
+    publish_uploads,
+    republish_lost,
+)
 from signtally.jobs.upkeep import repair_ledger, rewind_group
 from signtally.operators.offsets import lag
 from signtally.operators.windows import Sliding
@@ -28,12 +33,13 @@ from signtally.sources.brokers import (
     SenderSettings,
     StoredMessages,
 )
-from signtally.sources.inputs import stream_files
+from signtally.sources.inputs import read_log, stream_files
 from signtally.sources.jdbc import LEDGER_TABLE, SETTINGS_PREFIX, Database, SqlLedger
 from signtally.sources.kafka import KafkaBroker
 from signtally.sources.ledger import FolderLedger, Ledger
 from signtally.streaming.intake import Intake
 from signtally.streaming.outputs import land_registrations, registration_table
+from signtally.streaming.reports import ClockReports
 from signtally.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
@@ -72,6 +78,7 @@ def _declare_publishers(add_command: AddCommand) -> None:
     publish = add_command("publish", _publish)
     publish.add_argument("log_folder", help="folder of UTF-8 text files")
     publish.add_argument("--topic", default=settings.TOPIC)
+    publish.add_argument("--lost-only", action="store_true", help="send only what the topic lacks")
     _add_sender(publish)
 
     uploads = add_command("publish-uploads", _publish_uploads)
@@ -110,6 +117,11 @@ def _declare_consumers(add_command: AddCommand) -> None:
     count.add_argument("--rebuild", action="store_true", help="first recount consumed messages")
     _add_schedule(count)
 
+    watch = add_command("watch", _watch)
+    watch.add_argument("folder", help="shared folder for the job's checkpoint and reports")
+    _add_source(watch)
+    _add_schedule(watch)
+
     land = add_command("land", _land)
     land.add_argument("folder", help="shared folder for the job's checkpoint and table")
     _add_source(land)
@@ -152,7 +164,9 @@ def _declare_query_commands(add_command: AddCommand) -> None:
 
 
 def _add_broker_choice(parser: argparse.ArgumentParser):
-    parser.add_argument("--partitions", type=int, default=settings.PARTITIONS, help="per topic")
+    parser.add_argument(
+        "--partitions", type=int, default=settings.PARTITIONS, help="per topic of a broker folder"
+    )
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     choice.add_argument("--broker-folder", help="shared folder that holds the topics")
@@ -208,7 +222,7 @@ def _session() -> SparkSession:
 
 def _broker(arguments: Arguments) -> Broker:
     if arguments.kafka:
-        return KafkaBroker(_session(), arguments.kafka, arguments.partitions)
+        return KafkaBroker(_session(), arguments.kafka)
     return FolderBroker(_session(), arguments.broker_folder, arguments.partitions)
 
 
@@ -255,8 +269,11 @@ def _report(result: DataFrame, arguments: Arguments) -> None:
 
 def _publish(arguments: Arguments) -> None:
     """Send every line of a log folder to a topic."""
-    broker = _broker(arguments)
-    publish_log_folder(arguments.log_folder, broker, arguments.topic, _sender(arguments))
+    broker, folder, sender = _broker(arguments), arguments.log_folder, _sender(arguments)
+    if arguments.lost_only:
+        republish_lost(read_log(broker.spark, folder), broker, arguments.topic, sender)
+    else:
+        publish_log_folder(folder, broker, arguments.topic, sender)
 
 
 def _publish_uploads(arguments: Arguments) -> None:
@@ -295,6 +312,13 @@ def _count(arguments: Arguments) -> None:
         job.run(schedule)
 
 
+def _watch(arguments: Arguments) -> None:
+    """Print and store the totals and the last minute by the clock, also while nothing arrives."""
+    messages = _source(arguments).stream(arguments.topics)
+    with _schedule(arguments) as schedule:
+        ClockReports(messages, arguments.folder).run(schedule)
+
+
 def _land(arguments: Arguments) -> None:
     """Append the topics' registrations, labelled, to a table that is divided by day."""
     messages = _source(arguments).stream(arguments.topics)
@@ -306,7 +330,7 @@ def _compact(arguments: Arguments) -> None:
     """Rewrite a landed table's small files, and list the folders that it no longer needs."""
     table = registration_table(_session(), arguments.folder)
     table.compact()
-    for path in table.superseded():
+    for path in table.retired():
         print(path)
 
 

@@ -50,6 +50,11 @@ def from_epoch_seconds(count: Column) -> Column:
     return epoch() + seconds(1) * count
 
 
+def from_epoch_micros(count: Column) -> Column:
+    """The timestamp ``count`` microseconds after the epoch."""
+    return epoch() + F.expr("INTERVAL '0.000001' SECOND") * count
+
+
 def from_instant(instant: Column) -> Column:
     """The UTC reading of a zoned timestamp."""
-    return epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return from_epoch_micros(F.unix_micros(instant))

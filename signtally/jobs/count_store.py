@@ -14,12 +14,12 @@ from signtally.schemas import PARTITION_KEY
 from signtally.sources.tables import Batch, Table
 
 _SCHEMA = (
-    "batch_no bigint, topic string, partition_id bigint, window_start timestamp_ntz, "
-    f"{per_app.schema('n')}, n_messages bigint, until_offset bigint, newest_time timestamp_ntz, "
-    "section string"
+    "start_no bigint, batch_no bigint, topic string, partition_id bigint, "
+    f"window_start timestamp_ntz, {per_app.schema('n')}, n_messages bigint, until_offset bigint, "
+    "newest_time timestamp_ntz, section string"
 )
-_KEY = ("section", "batch_no", *PARTITION_KEY, "window_start")
-_OF_TALLIES_ONLY = ("n_messages", "until_offset", "newest_time")
+_KEY = ("section", "start_no", "batch_no", *PARTITION_KEY, "window_start")
+_OF_TALLIES_ONLY = ("start_no", "n_messages", "until_offset", "newest_time")
 
 
 def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
@@ -32,10 +32,15 @@ def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
 
 
 class Counts:
-    """Views of a consumer's counts, all as of the same batch."""
+    """Views of a consumer's counts, all as of the same batch.
 
-    def __init__(self, stored: DataFrame):
+    ``start_no`` counts from 0 how often the consumer has started anew from the ledger.
+    """
+
+    def __init__(self, stored: DataFrame, n_batches: int):
         self._stored = stored
+        self._n_batches = n_batches
+        self.tallies = self._section("tallies")
 
     def windows(self) -> DataFrame:
         """Registrations (``n``) per ``window_start`` and app."""
@@ -45,27 +50,36 @@ class Counts:
         """One row per ``window_start``, with a count column per app."""
         return self._section("windows").select("window_start", *per_app.columns("n"))
 
-    def newest_window(self, sliding: Sliding) -> DataFrame:
-        """The counts of the first window to end after the newest registration."""
-        newest = self._section("tallies").agg(F.max("newest_time").alias("time"))
-        ended = floor_time(F.col("time") - seconds(sliding.length), sliding.slide)
+    def newest_window(self, sliding: Sliding, now: Column | None = None) -> DataFrame:
+        """The counts of the first window to end after ``now``, or else the newest registration."""
+        newest = self.tallies.agg(F.max("newest_time").alias("time"))
+        time = F.col("time") if now is None else now
+        ended = floor_time(time - seconds(sliding.length), sliding.slide)
         start = newest.select(ended + seconds(sliding.slide)).scalar()
         return self.windows().where(F.col("window_start") == start)
 
     def totals(self, *by: str) -> DataFrame:
         """The all-time ``total`` per app, optionally also by ``topic`` and ``partition_id``."""
-        wide = self._section("tallies").groupBy(*by).agg(*per_app.sums("n"))
+        wide = self.tallies.groupBy(*by).agg(*per_app.sums("n"))
         return per_app.to_rows(wide, "n").withColumnRenamed("n", "total")
 
-    def partition_counts(self) -> DataFrame:
-        """Per partition, a count for each app (``n_pc`` and so on) and ``n_invalid``."""
+    def partition_counts(self, start_no: int = 0) -> DataFrame:
+        """What one start took per partition: ``n_pc`` and so on, ``n_invalid``, ``n_messages``."""
         valid = per_app.columns("n")
-        invalid = F.col("n_messages") - sum(map(F.col, valid))
-        return self._section("tallies").select(*PARTITION_KEY, *valid, invalid.alias("n_invalid"))
+        invalid = (F.col("n_messages") - sum(map(F.col, valid))).alias("n_invalid")
+        taken = self.tallies.where(F.col("start_no") == start_no)
+        return taken.select(*PARTITION_KEY, *valid, invalid, "n_messages")
+
+    def positions(self, start_no: int = 0) -> DataFrame:
+        """Per partition, the offset after the highest that one start counted, valid or not."""
+        taken = self.tallies.where(F.col("start_no") == start_no)
+        return taken.select(*PARTITION_KEY, "until_offset").dropna()
 
-    def positions(self) -> DataFrame:
-        """Per partition, the offset after the highest one counted, malformed messages included."""
-        return self._section("tallies").select(*PARTITION_KEY, "until_offset").dropna()
+    def previous_positions(self, start_no: int) -> DataFrame:
+        """The ``positions`` as they were before the last batch."""
+        is_earlier = (F.col("start_no") == start_no) & (F.col("batch_no") < self._n_batches)
+        earlier = _summed(self._section("batches").where(is_earlier), PARTITION_KEY)
+        return earlier.select(*PARTITION_KEY, "until_offset").dropna()
 
     def batches(self) -> DataFrame:
         """What each batch, numbered from 1, took from each partition."""
@@ -95,22 +109,23 @@ class CountStore:
         """Whether no batch has been added."""
         return not self._table.write_count()
 
-    def holds(self, batch: Batch) -> bool:
+    def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch``, the newest of its stream, has been added."""
         return self._table.holds(batch)
 
-    def add(self, tagged: DataFrame, batch: Batch | None = None) -> None:
+    def add(self, tagged: DataFrame, batch: Batch | None = None, start_no: int = 0) -> None:
         """Count messages that ``tag_apps`` has labelled. A repeated ``batch`` changes nothing."""
         is_tally, section = F.col("topic").isNotNull(), F.col("section")
         sections = F.when(is_tally, F.lit(["tallies", "batches"])).otherwise(F.lit(["windows"]))
         details = {name: F.when(is_tally, F.col(name)) for name in _OF_TALLIES_ONLY}
         details["batch_no"] = F.when(section == "batches", self._table.write_count() + 1)
-        increments = self._summarize(tagged).withColumn("section", F.explode(sections))
+        summary = self._summarize(tagged).withColumn("start_no", F.lit(start_no))
+        increments = summary.withColumn("section", F.explode(sections))
         self._table.write(increments.withColumns(details), batch)
 
     def read(self) -> Counts:
         """The counts as they are now; batches that are added later do not change them."""
-        return Counts(self._table.read())
+        return Counts(self._table.read(), self._table.write_count())
 
     def _summarize(self, tagged: DataFrame) -> DataFrame:
         """One row per partition, and one without a topic per window."""

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +20,16 @@ from signtally.operators.offsets import consumed
 from signtally.operators.registrations import tag_apps
 from signtally.operators.windows import Sliding
 from signtally.schemas import MESSAGE_KEY, PARTITION_KEY, POSITIONS
+from signtally.session import persisted
 from signtally.settings import GROUP, PREVIEW_ROWS, TOPIC
 from signtally.sources.brokers import MessageSource
 from signtally.sources.files import Files
 from signtally.sources.ledger import Ledger
 from signtally.sources.tables import Batch, Table, conform
-from signtally.streaming.intake import Intake, Meter
-from signtally.streaming.runner import Schedule
+from signtally.streaming.intake import Intake, run_capped
+from signtally.streaming.runner import Schedule, open_batch, run_stream
+
+log = logging.getLogger(__name__)
 
 _REPORT = (
     "section string, app_name string, window_start timestamp_ntz, "
@@ -29,17 +37,27 @@ _REPORT = (
 )
 
 
+class _Start(NamedTuple):
+    """A start from the ledger: its ``positions`` then, and where its stream keeps its progress."""
+
+    number: int
+    positions: DataFrame
+    folder: str
+
+
 @dataclass
 class CountingJob:
     """Counts the registrations of ``topics`` as consumer group ``group``.
 
-    At its first start the job takes the group's positions from ``ledger``; partitions without one
-    are read from the earliest message. Each batch then adds to the stored counts, prints up to
-    ``preview_rows`` of each result, and only after that moves the positions in the ledger.
+    At every start the job takes the group's positions from ``ledger``; partitions without one are
+    read from the earliest message. Each batch then adds to the stored counts, prints up to
+    ``preview_rows`` of each result, and only after that moves the positions in the ledger. A job
+    that follows its topics also prints while no message comes.
 
     ``folder`` is the job's checkpoint folder: it holds the stream's progress and the counts. A job
     started on the same folder goes on where the last one ended or failed, and counts no message
-    twice. If the folder is lost, ``rebuild`` restores the counts from the ledger.
+    twice, unless the ledger was set back from outside: what it then reads again, it counts again.
+    If the folder is lost, ``rebuild`` restores the counts from the ledger.
 
     ``intake=None`` lifts the cap on batches, and ``sliding=None`` keeps totals without windows.
     Windows go by each message's own time, or with ``by_arrival`` by the time of its batch.
@@ -58,6 +76,8 @@ class CountingJob:
     def __post_init__(self) -> None:
         if isinstance(self.topics, str) or not self.topics:
             raise ValueError("topics must be a list of at least one name")
+        self._printing = threading.Lock()
+        self._printed_at = time.monotonic()
 
     @property
     def counts(self) -> Counts:
@@ -66,12 +86,14 @@ class CountingJob:
 
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume until the schedule ends. A failure to store counts or offsets is raised."""
-        store, intake = self._store, self.intake
-        messages = self.source.stream(self.topics, self._start, intake.cap if intake else None)
+        schedule, start = schedule or Schedule(), self._resume()
+        messages = self.source.stream(self.topics, start.positions, self.intake and self.intake.cap)
         tagged = tag_apps(messages).select(*MESSAGE_KEY, "msg_time", "app_name")
-        source_suffices = self.source.applies_cap and not (intake and intake.adaptive)
-        metered = None if source_suffices else intake
-        Meter(tagged, self._count, store.holds, self.folder, metered, schedule or Schedule()).run()
+        count, when_idle = partial(self._count, start), partial(self._print_if_idle, schedule)
+        if self._own_intake:
+            run_capped(tagged, count, start.folder, self._own_intake, schedule, when_idle)
+        else:
+            run_stream(tagged, count, start.folder, schedule, while_running=when_idle)
 
     def rebuild(self) -> None:
         """If there are no counts, recount the messages that the ledger marks as consumed.
@@ -79,7 +101,7 @@ class CountingJob:
         Their times of arrival are lost, so windows ``by_arrival`` start empty.
         """
         if self._store.is_empty():
-            earlier = tag_apps(consumed(self.source.read(self.topics), self._start))
+            earlier = tag_apps(consumed(self.source.read(self.topics), self._resume().positions))
             # The ledger is at or past their offsets already, and must not be set back to them.
             unplaced = earlier.withColumn("msg_offset", F.lit(None).cast("bigint"))
             self._store.add(self._on_clock(unplaced, arrival=F.lit(None).cast("timestamp_ntz")))
@@ -90,7 +112,7 @@ class CountingJob:
         The last has the ledger's position, as ``n``, for every partition that was consumed from.
         """
         counts, stored = self.counts, self.ledger.positions(self.group, self.topics)
-        read_from = stored.join(counts.positions(), PARTITION_KEY, "semi")
+        read_from = stored.join(counts.tallies.dropna(subset="until_offset"), PARTITION_KEY, "semi")
         sections = {
             "window": counts.windows(),
             "total": counts.totals().withColumnRenamed("total", "n"),
@@ -111,26 +133,72 @@ class CountingJob:
             raise ValueError(f"{self.folder} holds the counts of {begun}; use a new folder")
         return CountStore(self.source.spark, f"{self.folder}/counts", self.sliding)
 
-    @cached_property
-    def _start(self) -> DataFrame:
-        """The group's positions as they were at the job's first start.
-
-        Later starts must not take the ledger's newer ones. Those are the highest offsets seen, and
-        would hide a repeated batch or a file of lower offsets that has not been read yet.
-        """
-        table = Table(self.source.spark, f"{self.folder}/start", POSITIONS)
-        if not table.write_count():
-            table.write(self.ledger.positions(self.group, self.topics))
-        return table.read()
+    @property
+    def _own_intake(self) -> Intake | None:
+        """The intake, unless the source keeps to it by itself."""
+        is_fixed = self.intake and not self.intake.adaptive
+        return None if is_fixed and self.source.applies_cap else self.intake
+
+    def _resume(self) -> _Start:
+        """Go on with the last stream, or begin anew if the ledger or the intake has changed."""
+        counts, starts = self.counts, Table(self.source.spark, f"{self.folder}/start", POSITIONS)
+
+        def newest() -> _Start:
+            number = starts.write_count() - 1
+            folder = f"{self.folder}/restart-{number}" if number else self.folder
+            return _Start(number, starts.read(), folder)
+
+        def noted_intake(start: _Start) -> str:
+            return Files(self.source.spark, start.folder).first_note("pace", repr(self._own_intake))
+
+        if starts.write_count():
+            last = newest()
+            self._store_lost_offsets(last, counts)
+            if not self._ledger_is_at(last, counts.positions(last.number)):
+                log.warning("the offsets of %s were changed from outside; obeying them", self.group)
+            elif noted_intake(last) == repr(self._own_intake):
+                return last
+        starts.replace(self.ledger.positions(self.group, self.topics))
+        noted_intake(start := newest())
+        return start
+
+    def _store_lost_offsets(self, start: _Start, counts: Counts) -> None:
+        """Complete a batch that failed between its counts and its offsets."""
+        was_cut_short = self._store.holds(open_batch(self.source.spark, start.folder))
+        if was_cut_short and self._ledger_is_at(start, counts.previous_positions(start.number)):
+            self.ledger.store(self.group, counts.positions(start.number))
+
+    def _ledger_is_at(self, start: _Start, reached: DataFrame) -> bool:
+        untouched = start.positions.join(reached, PARTITION_KEY, "anti")
+        expected = untouched.unionByName(reached).withColumnRenamed("until_offset", "expected")
+        both = expected.join(self.ledger.positions(self.group, self.topics), PARTITION_KEY, "full")
+        return both.where("until_offset IS DISTINCT FROM expected").isEmpty()
 
     def _on_clock(self, tagged: DataFrame, arrival: Column) -> DataFrame:
         return tagged.withColumn("msg_time", arrival) if self.by_arrival else tagged
 
-    def _count(self, tagged: DataFrame, batch: Batch) -> None:
-        self._store.add(self._on_clock(tagged, from_instant(F.current_timestamp())), batch)
-        counts = self.counts
+    def _count(self, start: _Start, tagged: DataFrame, batch: Batch) -> None:
+        with self._printing:
+            self._store.add(self._on_clock(tagged, _now()), batch, start.number)
+            counts = self.counts
+            with persisted(counts.tallies) if self.preview_rows else nullcontext():
+                self._print(counts)
+                self.ledger.store(self.group, counts.positions(start.number))
+
+    def _print_if_idle(self, schedule: Schedule) -> None:
+        if schedule.follow:
+            with self._printing:
+                if time.monotonic() - self._printed_at >= schedule.batch_seconds:
+                    self._print(self.counts)
+
+    def _print(self, counts: Counts) -> None:
         if self.preview_rows:
             if self.sliding:
-                counts.newest_window(self.sliding).show(self.preview_rows)
+                window = counts.newest_window(self.sliding, _now() if self.by_arrival else None)
+                window.show(self.preview_rows)
             counts.totals().show(self.preview_rows)
-        self.ledger.store(self.group, counts.positions())
+        self._printed_at = time.monotonic()
+
+
+def _now() -> Column:
+    return from_instant(F.current_timestamp())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signtally.operators.logs import upload_lines
+from signtally.operators.logs import lost_lines, upload_lines
 from signtally.schemas import RECORD_KEY
 from signtally.settings import TOPIC
 from signtally.sources.brokers import Broker, SenderSettings
@@ -28,6 +28,23 @@ def publish_log_folder(
     broker.publish(_unkeyed(read_log(broker.spark, log_folder), topic), settings)
 
 
+def republish_lost(
+    log: DataFrame,
+    broker: Broker,
+    topic: str = TOPIC,
+    settings: SenderSettings = SenderSettings(),
+    archived: DataFrame | None = None,
+) -> None:
+    """Send each line of ``log`` as often as the topic still lacks it, so a rerun sends nothing.
+
+    ``archived`` are messages of the topic that count as delivered although they are kept elsewhere.
+    """
+    held = broker.read([topic])
+    if archived is not None:
+        held = held.unionByName(archived, allowMissingColumns=True)
+    broker.publish(_unkeyed(lost_lines(log, held), topic), settings)
+
+
 def publish_uploads(
     uploads: DataFrame,
     broker: Broker,

@@ -6,7 +6,6 @@ follow from the offsets alone and a whole history can be computed at once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from signtally.functions import lines
 from signtally.operators import per_app
 from signtally.operators.lookup import join_lookup
-from signtally.operators.ordered import fold_before, number_positions, number_words, pack_positions
+from signtally.operators.ordered import fold_before, number_positions
 from signtally.operators.registrations import tag_apps
 from signtally.operators.windows import Sliding
 from signtally.schemas import PARTITION_KEY
@@ -36,25 +35,14 @@ def assign_batches(
     return numbered.withColumn("batch_no", _batch_no(cap))
 
 
-def packed_offsets(messages: DataFrame) -> DataFrame:
-    """The offsets of each partition, 64 to a row: all that the batches depend on."""
-    return pack_positions(messages, PARTITION_KEY, "msg_offset")
-
-
-def batch_count(offsets: DataFrame, cap: int = INTAKE_CAP) -> int:
-    """How many batches it takes to consume these ``packed_offsets``."""
-    sizes = offsets.groupBy(*PARTITION_KEY).agg(F.sum(F.bit_count("bits")).alias("n"))
-    return math.ceil((sizes.agg(F.max("n")).first()[0] or 0) / cap)
-
-
-def with_batch_no(messages: DataFrame, offsets: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
-    """Whole messages with their ``batch_no``. Only their ``packed_offsets`` are sorted."""
+def with_batch_no(messages: DataFrame, cap: int = INTAKE_CAP) -> DataFrame:
+    """Whole messages with their ``batch_no``. Only their offsets are sorted."""
     # A block spans at most ``cap`` offsets, so no more than one batch begins in it.
     offset = F.col("msg_offset")
     block = F.shiftright(offset, cap.bit_length() - 1).alias("block")
     begins = F.when(F.col("ordinal") % cap == 0, offset)
-    by_block = number_words(offsets, PARTITION_KEY, "msg_offset").groupBy(*PARTITION_KEY, block)
-    index = by_block.agg(F.max(_batch_no(cap)).alias("batch_no"), F.max(begins).alias("begins"))
+    by_block = assign_batches(messages, cap).groupBy(*PARTITION_KEY, block)
+    index = by_block.agg(F.max("batch_no").alias("batch_no"), F.max(begins).alias("begins"))
     found = join_lookup(messages.select("*", block), index, [*PARTITION_KEY, "block"])
     behind = F.when(offset < F.col("begins"), 1).otherwise(0)
     return found.select(*messages.columns, (F.col("batch_no") - behind).alias("batch_no"))

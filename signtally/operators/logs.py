@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from signtally.functions import lines
 
+_COPIES_PER_LOT = 10_000
+
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The numbered lines of uploaded files; an upload that was received twice counts once."""
@@ -48,3 +50,16 @@ def delivery_faults(log: DataFrame, messages: DataFrame) -> DataFrame:
         F.when(published < logged, "lost").when(logged == 0, "unlogged").otherwise("duplicated")
     )
     return counts.where(logged != published).withColumn("finding", finding)
+
+
+def lost_lines(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """A ``line_text`` for each occurrence in the log that the unkeyed messages lack.
+
+    The copies of a text that was lost very often are made in lots, by many tasks.
+    """
+    lost = delivery_faults(log, messages).where(F.col("finding") == "lost")
+    missing = F.col("n_logged") - F.col("n_published")
+    left = F.explode(F.sequence(missing, F.lit(1), F.lit(-_COPIES_PER_LOT))).alias("left")
+    lots = lost.select("line_text", left).repartition("line_text", "left")
+    copies = F.array_repeat("line_text", F.least("left", F.lit(_COPIES_PER_LOT)).cast("int"))
+    return lots.select(F.explode(copies).alias("line_text"))

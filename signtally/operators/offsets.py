@@ -6,17 +6,22 @@ partition without a position, or with a null one, has not been read at all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions import bits
 from signtally.functions.times import seconds
-from signtally.operators.lookup import join_lookup
+from signtally.operators.lookup import broadcast_if_small, join_lookup
 from signtally.operators.ordered import fold_before
 from signtally.schemas import LEDGER_KEY, PARTITION_KEY
 
+# A scan is given at most so many offset bounds; more would not fit into one compiled method.
+MAX_SCAN_BOUNDS = 24
+
 
 def group_positions(ledger: DataFrame, group: str, topics: Sequence[str]) -> DataFrame:
     """The ledger's positions for one group in the given topics."""
@@ -30,9 +35,46 @@ def _split_at(messages: DataFrame, positions: DataFrame, keep: Column) -> DataFr
 
 
 def pending(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages of a batch or stream that are still to be read."""
+    """The messages of a batch or stream that are still to be read.
+
+    Bounds on the offsets are pushed into the scan, which can then skip consumed files and pages.
+    """
     position = F.col("until_offset")
-    return _split_at(messages, positions, position.isNull() | (F.col("msg_offset") >= position))
+    is_pending = position.isNull() | (F.col("msg_offset") >= position)
+    few = broadcast_if_small(positions)
+    if few is None:
+        return _split_at(messages, positions, is_pending)
+    placed = messages.where(_may_be_pending(few)).join(few, PARTITION_KEY, "left")
+    return placed.where(is_pending).select(*messages.columns)
+
+
+def _may_be_pending(positions: DataFrame) -> Column:
+    by_topic: dict[str, dict[int, int]] = defaultdict(dict)
+    for row in positions.dropna().toArrow().to_pylist():
+        by_topic[row["topic"]][row["partition_id"]] = row["until_offset"]
+    passes = F.lit(True)
+    for topic, offsets in list(by_topic.items())[:MAX_SCAN_BOUNDS]:
+        bounds = _offset_bounds(offsets, max(1, MAX_SCAN_BOUNDS // len(by_topic)))
+        passes &= (F.col("topic") != topic) | F.expr(bounds)
+    return passes
+
+
+def _offset_bounds(offsets: Mapping[int, int], n_bounds: int) -> str:
+    """SQL that all pending messages of a topic pass, in terms that Parquet's statistics can refute.
+
+    Partitions with similar positions share the lowest as their bound. Those without a position, or
+    with a number far outside the others', pass whole.
+    """
+    ranked = sorted((n for n in offsets if 0 <= n < 100 + 2 * len(offsets)), key=offsets.get)
+    last, per_bound = max(ranked, default=-1), max(1, math.ceil(len(ranked) / n_bounds))
+
+    def is_among(numbers: Sequence[int]) -> str:
+        return f"partition_id IN ({', '.join(map(str, numbers))})" if numbers else "false"
+
+    tiers = (ranked[start : start + per_bound] for start in range(0, len(ranked), per_bound))
+    bounded = (f"{is_among(tier)} AND msg_offset >= {offsets[tier[0]]}L" for tier in tiers)
+    unplaced = is_among([number for number in range(last) if number not in offsets])
+    return " OR ".join([f"partition_id < 0 OR partition_id > {last}", unplaced, *bounded])
 
 
 def consumed(messages: DataFrame, positions: DataFrame) -> DataFrame:

@@ -27,11 +27,6 @@ def conditions(measure: str) -> dict[str, Column]:
     return {name: F.col("app_name") == app for name, app in zip(columns(measure), APPS)}
 
 
-def ones(measure: str) -> list[Column]:
-    """The measure's columns for a single row: 1 for its app and 0 for the others."""
-    return [holds.cast("bigint").alias(name) for name, holds in conditions(measure).items()]
-
-
 def counts(measure: str, where: Column | bool = True) -> list[Column]:
     """Aggregates that count rows into the measure's columns."""
     return [F.count_if(holds & where).alias(name) for name, holds in conditions(measure).items()]

@@ -18,7 +18,7 @@ from signtally.plans.ledger import resume_messages
 from signtally.session import fresh_folder
 from signtally.settings import GROUP, INTAKE_CAP, TOPIC
 from signtally.sources.brokers import StoredMessages
-from signtally.sources.inputs import FILES_PER_BATCH, read_table, table_path
+from signtally.sources.inputs import read_table, table_path
 from signtally.sources.ledger import FolderLedger
 from signtally.streaming.intake import Intake
 from signtally.streaming.runner import Schedule
@@ -26,6 +26,9 @@ from signtally.streaming.runner import Schedule
 # A catch-up sizes its cap to clear the backlog in this many full batches.
 CATCH_UP_BATCHES = 5
 
+# Under back-pressure the cap is only a ceiling, so it can lie far above the usual one.
+ADAPTIVE_CAP = 100 * INTAKE_CAP
+
 _TOTALS_ONLY = {"sliding": None, "preview_rows": 0}
 
 
@@ -42,9 +45,7 @@ def _job(
     if resume:
         stored = read_table(spark, data_dir, "offset_manager")
         ledger = FolderLedger.copy_of(stored, f"{folder}/ledger")
-    # The table's files are in no order, so an intake in offset order must see them all at once.
-    max_files = None if intake else FILES_PER_BATCH
-    source = StoredMessages(spark, table_path(data_dir, "topic_messages"), max_files)
+    source = StoredMessages(spark, table_path(data_dir, "topic_messages"))
     return CountingJob(source, ledger, folder, intake=intake, **options)
 
 
@@ -55,11 +56,13 @@ def register_stream(
     group: str = GROUP,
     cap: int | None = None,
     schedule: Schedule | None = None,
+    topics: Sequence[str] = (TOPIC,),
 ) -> DataFrame:
     """Count what a group has not consumed yet, and report its windows, totals and new offsets."""
-    job = _job(spark, data_dir, folder, group=group, intake=Intake(cap) if cap else None)
+    intake = Intake(cap) if cap else None
+    job = _job(spark, data_dir, folder, group=group, topics=topics, intake=intake)
     job.run(schedule)
-    return job.report().drop("topic")
+    return job.report() if len(topics) > 1 else job.report().drop("topic")
 
 
 def _report_sql(consumed: str) -> str:
@@ -129,13 +132,8 @@ GROUP BY ALL
 """
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, folder: str | None, cap: int | None, adaptive: bool
-) -> DataFrame:
-    if cap is None:
-        backlog = largest_partition(resume_messages(spark, data_dir))
-        cap = max(INTAKE_CAP, math.ceil(backlog / CATCH_UP_BATCHES))
-    job = _job(spark, data_dir, folder, intake=Intake(cap, adaptive), **_TOTALS_ONLY)
+def _catch_up(spark: SparkSession, data_dir: str, folder: str | None, intake: Intake) -> DataFrame:
+    job = _job(spark, data_dir, folder, intake=intake, **_TOTALS_ONLY)
     job.run()
     return job.counts.batches().drop("topic")
 
@@ -147,7 +145,10 @@ def stream_capped_catch_up(
 
     Unless one is given, the cap clears the backlog in five batches, but is at least the usual 300.
     """
-    return _catch_up(spark, data_dir, folder, cap, adaptive=False)
+    if cap is None:
+        backlog = largest_partition(resume_messages(spark, data_dir))
+        cap = max(INTAKE_CAP, math.ceil(backlog / CATCH_UP_BATCHES))
+    return _catch_up(spark, data_dir, folder, Intake(cap))
 
 
 CATCH_UP_BATCHES_SQL = f"""{sql.MESSAGES}, backlog AS (
@@ -161,10 +162,10 @@ FROM backlog GROUP BY ALL
 
 
 def stream_adaptive_intake(
-    spark: SparkSession, data_dir: str, folder: str | None = None, cap: int | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, cap: int = ADAPTIVE_CAP
 ) -> DataFrame:
     """Work off the backlog in batches sized to the job's measured speed, and list what each took.
 
-    No batch exceeds the cap of the capped catch-up. Sizes depend on the machine and its load.
+    No batch takes more than ``cap`` from a partition. Sizes depend on the machine and its load.
     """
-    return _catch_up(spark, data_dir, folder, cap, adaptive=True)
+    return _catch_up(spark, data_dir, folder, Intake(cap, adaptive=True))

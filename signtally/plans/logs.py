@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signtally.jobs.publishing import republish_lost
 from signtally.operators import logs
+from signtally.session import fresh_folder
+from signtally.sources.brokers import FolderBroker
 from signtally.sources.inputs import read_table, read_topic
 
 
@@ -65,3 +68,23 @@ SELECT line_text, coalesce(logged.n, 0) AS n_logged, coalesce(published.n, 0) AS
 FROM logged FULL JOIN published USING (line_text)
 WHERE logged.n IS DISTINCT FROM published.n
 """
+
+
+def republish_lost_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Send the log lines that the topic still lacks, and return all that it has gained that way.
+
+    The stored messages stay as they are; additions go to a broker in ``folder``.
+    """
+    additions = FolderBroker(spark, f"{folder or fresh_folder(spark)}/topics")
+    log = read_table(spark, data_dir, "log_lines")
+    republish_lost(log, additions, archived=read_topic(spark, data_dir))
+    return additions.read().select("topic", "msg_key", "msg_value")
+
+
+LOST_LINES_SQL = f"""
+SELECT 'register_topic' AS topic, NULL::VARCHAR AS msg_key,
+       unnest(repeat([line_text], n_logged - n_published)) AS msg_value
+FROM ({DELIVERY_FAULTS_SQL}) WHERE finding = 'lost'
+"""

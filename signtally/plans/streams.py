@@ -12,11 +12,13 @@ from signtally.operators.registrations import registrations
 from signtally.plans import sql
 from signtally.schemas import MESSAGES
 from signtally.session import fresh_folder
+from signtally.settings import TOPIC
 from signtally.sources.files import Files
 from signtally.sources.inputs import read_table, stream_table, stream_topic
 from signtally.sources.writers import FolderWriter
 from signtally.streaming import outputs, sightings, state, totals, users, windows
 from signtally.streaming.ledger import follow_commits
+from signtally.streaming.reports import ClockReports
 
 
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic for jobs that rely on arrival order: waiting files have none, so take them all."""
-    return stream_topic(spark, data_dir, max_files=None)
+    return stream_topic(spark, data_dir, max_bytes=None)
 
 
 def stream_running_totals(
@@ -118,6 +120,48 @@ def stream_wall_clock_windows(
     return windows.keep_wall_clock_windows(_signups(spark, data_dir), folder or fresh_folder(spark))
 
 
+def register_stream_idle(
+    spark: SparkSession, data_dir: str, folder: str | None = None, drain: bool = True
+) -> DataFrame:
+    """Replay the times of receipt, and report totals and the last minute also while nothing came.
+
+    With ``drain`` the reports go on until the minute is empty; turn it off if more is to follow.
+    """
+    received = stream_table(spark, data_dir, "received_messages", max_bytes=None)
+    subscribed = received.where(F.col("topic") == TOPIC)
+    job = ClockReports(subscribed, folder or fresh_folder(spark), "received_at")
+    job.run()
+    if drain:
+        job.drain()
+    return job.read()
+
+
+CLOCK_REPORTS_SQL = """
+WITH received AS (
+    SELECT time_bucket(INTERVAL 3 SECOND, received_at, TIMESTAMP '1970-01-01')
+               + INTERVAL 3 SECOND AS report_time,
+           time_bucket(INTERVAL 6 SECOND, received_at, TIMESTAMP '1970-01-01')
+               + INTERVAL 66 SECOND AS drained,
+           string_split(rtrim(msg_value, chr(9)), chr(9)) AS fields,
+           if(len(fields) = 3, fields[2], NULL) AS code
+    FROM received_messages WHERE topic = 'register_topic'
+), ticks AS (
+    SELECT report_time, count(*) FILTER (code = '1') AS pc, count(*) FILTER (code = '2') AS app,
+           count(*) FILTER (code NOT IN ('1', '2')) AS other, second(report_time) % 6 = 0 AS slides
+    FROM (SELECT unnest(generate_series(min(report_time), max(drained), INTERVAL 3 SECOND))
+              AS report_time FROM received)
+    LEFT JOIN received USING (report_time) GROUP BY report_time
+)
+SELECT report_time, (sum(pc) OVER ever)::BIGINT AS total_pc,
+       (sum(app) OVER ever)::BIGINT AS total_app, (sum(other) OVER ever)::BIGINT AS total_other,
+       if(slides, sum(pc) OVER lately, NULL)::BIGINT AS minute_pc,
+       if(slides, sum(app) OVER lately, NULL)::BIGINT AS minute_app,
+       if(slides, sum(other) OVER lately, NULL)::BIGINT AS minute_other
+FROM ticks
+WINDOW ever AS (ORDER BY report_time), lately AS (ORDER BY report_time ROWS 19 PRECEDING)
+"""
+
+
 def stream_custom_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each raw app code's total and first and last sighting, by a caller-style state rule."""
     codes = _signups(spark, data_dir).select("app_id", "msg_time")
@@ -139,9 +183,8 @@ def stream_app_sightings(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Keep each app's total and first and last registration, by a state rule written in Python."""
-    apps = _signups(spark, data_dir).select("app_name", "msg_time")
-    rule = sightings.python_rule("app_name")
-    return state.keep_state(apps, ["app_name"], rule, folder or fresh_folder(spark))
+    signups = _signups(spark, data_dir)
+    return sightings.keep_by_python_rule(signups, "app_name", folder or fresh_folder(spark))
 
 
 APP_SIGHTINGS_SQL = _sightings_sql("app_name")

@@ -4,6 +4,10 @@ MESSAGES = (
     "topic string, partition_id bigint, msg_offset bigint, msg_time timestamp_ntz, "
     "msg_key string, msg_value string"
 )
+RECEIVED = (
+    "topic string, partition_id bigint, msg_offset bigint, received_at timestamp_ntz, "
+    "msg_value string"
+)
 LOG_LINES = "file_id bigint, line_no bigint, line_text string"
 UPLOADS = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, file_text string"
 RECORDS = (
@@ -19,6 +23,7 @@ COMMITS = (
 
 INPUT_TABLES = {
     "topic_messages": MESSAGES,
+    "received_messages": RECEIVED,
     "log_lines": LOG_LINES,
     "log_uploads": UPLOADS,
     "producer_records": RECORDS,

@@ -15,7 +15,7 @@ from signtally.operators.routing import partition_for_key
 from signtally.schemas import MESSAGES, RECORDS
 from signtally.settings import PARTITIONS
 from signtally.sources.files import Files
-from signtally.sources.inputs import FILES_PER_BATCH, stream_files
+from signtally.sources.inputs import stream_files
 from signtally.sources.tables import Batch, Table, conform
 
 SENT_MESSAGES = f"{MESSAGES}, sender_id bigint, seq_no bigint"
@@ -36,7 +36,7 @@ class MessageSource(ABC):
 
     spark: SparkSession
 
-    # Whether ``stream`` honours ``cap``. If not, the consumer meters the stream itself.
+    # Whether ``stream`` honours ``cap``. If not, the consumer caps the stream itself.
     applies_cap = False
 
     @abstractmethod
@@ -68,12 +68,16 @@ class Broker(MessageSource):
 
 
 class StoredMessages(MessageSource):
-    """A Parquet file or folder of messages, such as an export of a broker."""
+    """A Parquet file or folder of messages, such as an export of a broker.
 
-    def __init__(self, spark: SparkSession, path: str, max_files: int | None = FILES_PER_BATCH):
+    Files are in no order of offsets, so a batch of the stream takes all that are waiting: a part of
+    them could carry a consumer's position past unread messages. A consumer that wants smaller
+    batches cuts them by offset, with ``streaming.intake``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._path = str(path)
-        self._max_files = max_files
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.read.schema(SENT_MESSAGES).option("recursiveFileLookup", True)
@@ -83,7 +87,7 @@ class StoredMessages(MessageSource):
     def stream(
         self, topics: Sequence[str], start: DataFrame | None = None, cap: int | None = None
     ) -> DataFrame:
-        messages = stream_files(self.spark, self._path, MESSAGES, self._max_files)
+        messages = stream_files(self.spark, self._path, MESSAGES, max_bytes=None)
         subscribed = messages.where(F.col("topic").isin(*topics))
         return subscribed if start is None else pending(subscribed, start)
 
@@ -101,14 +105,8 @@ class FolderBroker(StoredMessages, Broker):
     leaves wide gaps between the ranges. Sender settings have no effect on files.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        partitions: int = PARTITIONS,
-        max_files: int | None = FILES_PER_BATCH,
-    ):
-        super().__init__(spark, folder, max_files)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int = PARTITIONS):
+        super().__init__(spark, folder)
         Files(spark, folder).make()
         self._partitions = partitions
         # Never compacted: a consumer would take the rewritten files for new messages.
@@ -133,7 +131,9 @@ class FolderBroker(StoredMessages, Broker):
             "msg_offset": F.expr(f"turn DIV {stride:d}") + self._next_offset(),
             "msg_time": from_instant(F.current_timestamp()),
         }
-        numbered = conform(records, RECORDS).withColumn("turn", F.monotonically_increasing_id())
+        # Each publish begins one partition further on, so that small ones reach them all.
+        turns = F.monotonically_increasing_id() + self._table.write_count() % self._partitions
+        numbered = conform(records, RECORDS).withColumn("turn", turns)
         self._table.write(numbered.withColumns(placement), batch)
 
     def _next_offset(self) -> int:

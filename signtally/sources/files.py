@@ -81,22 +81,36 @@ class Files:
         self._made.add(hidden)
         try:
             yield self.path(hidden)
-            if self.exists(name):
-                raise FileExistsError(self.path(name))
-            if not self._system.rename(self._locate(hidden), self._locate(name)):
-                raise OSError(f"could not rename {self.path(hidden)} to {self.path(name)}")
+            self.move(hidden, name)
             self._made.add(name)
         finally:
             self.discard(hidden)
 
+    def move(self, name: str, target: str) -> None:
+        """Rename a folder to a name that is still free."""
+        if self.exists(target):
+            raise FileExistsError(self.path(target))
+        if not self._system.rename(self._locate(name), self._locate(target)):
+            raise OSError(f"could not rename {self.path(name)} to {self.path(target)}")
+
+    def write_text(self, name: str, text: str, epoch_millis: int | None = None) -> None:
+        """Create a small file, optionally with a given time of modification."""
+        with closing(self._system.create(self._locate(name), False)) as file:
+            file.write(text.encode())
+        if epoch_millis is not None:
+            self._system.setTimes(self._locate(name), epoch_millis, -1)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._locate(name))) as file:
+            return file.readAllBytes().decode()
+
     def first_note(self, name: str, text: str) -> str:
         """The text that was first noted under ``name``; if there is none yet, ``text`` is."""
         if not self.exists(name):
             with self.staged(name) as path:
-                with closing(self._system.create(self._hadoop_path(f"{path}/note.txt"))) as note:
-                    note.write(text.encode())
-        with closing(self._system.open(self._locate(f"{name}/note.txt"))) as note:
-            return note.readAllBytes().decode()
+                self.write_text(f"{path.removeprefix(self.path(''))}/note.txt", text)
+        return self.read_text(f"{name}/note.txt")
 
     def discard(self, name: str) -> None:
         """Remove a folder if this object staged it; any other folder is left alone."""

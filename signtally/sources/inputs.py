@@ -9,8 +9,11 @@ from pyspark.sql.types import StructType
 from signtally.schemas import INPUT_TABLES
 from signtally.settings import TOPIC
 
-# A long backlog is cut into batches of this many files, so that a failure repeats only one.
-FILES_PER_BATCH = 10_000
+# A long backlog is cut into batches of this size, so that a failure repeats only one.
+BYTES_PER_BATCH = 64 << 30
+
+# Spark would otherwise skip a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,32 +40,31 @@ def stream_files(
     spark: SparkSession,
     path: str,
     schema: str | StructType,
-    max_files: int | None = FILES_PER_BATCH,
+    max_bytes: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream that picks up each file once.
 
-    All columns must be in the files; folder names are not read. With ``max_files=None`` a batch
+    All columns must be in the files; folder names are not read. With ``max_bytes=None`` a batch
     takes all files that are waiting.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # Spark would otherwise skip a file that is dated a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.options(**ANY_FILE_AGE).parquet(path)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files: int | None = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
     """One of the input tables as a stream."""
-    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name], max_files)
+    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name], max_bytes)
 
 
 def stream_topic(
     spark: SparkSession,
     data_dir: str,
     topic: str = TOPIC,
-    max_files: int | None = FILES_PER_BATCH,
+    max_bytes: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The stored messages of one topic as a stream."""
-    return stream_table(spark, data_dir, "topic_messages", max_files).where(F.col("topic") == topic)
+    return stream_table(spark, data_dir, "topic_messages", max_bytes).where(F.col("topic") == topic)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signtally.schemas import LEDGER, PARTITION_KEY
+from signtally.session import checkpointed
 from signtally.sources.ledger import Ledger
 
 SETTINGS_PREFIX = "spark.signtally.jdbc."
@@ -44,13 +45,22 @@ class Transaction:
     def execute_for_each(self, sql: str, rows: Iterable[Sequence[object]]) -> int:
         """Like ``execute``, once for each row of values."""
         changed = 0
-        with closing(self._connection.prepareStatement(sql.replace('"', self._quote))) as statement:
+        with closing(self._prepare(sql)) as statement:
             for parameters in rows:
-                for place, value in enumerate(parameters, start=1):
-                    statement.setObject(place, value)
+                _bind(statement, parameters)
                 changed += statement.executeUpdate()
         return changed
 
+    def describe(self, sql: str, parameters: Sequence[object] = ()) -> list[tuple[str, str]]:
+        """The name and SQL type of each column that a SELECT would return."""
+        with closing(self._prepare(sql)) as statement:
+            _bind(statement, parameters)
+            columns = statement.getMetaData()
+            if columns is None or not columns.getColumnCount():
+                raise ValueError("the statement returns no rows")
+            places = range(1, columns.getColumnCount() + 1)
+            return [(columns.getColumnLabel(place), _sql_type(columns, place)) for place in places]
+
     def has_table(self, name: str) -> bool:
         """Whether the current schema has a table of this unquoted name."""
         catalog = self._connection.getMetaData()
@@ -61,6 +71,21 @@ class Transaction:
                     return True
         return False
 
+    def _prepare(self, sql: str):
+        return self._connection.prepareStatement(sql.replace('"', self._quote))
+
+
+def _bind(statement, parameters: Sequence[object]) -> None:
+    for place, value in enumerate(parameters, start=1):
+        statement.setObject(place, value)
+
+
+def _sql_type(columns, place: int) -> str:
+    name, size = columns.getColumnTypeName(place).upper(), max(1, columns.getPrecision(place))
+    if name in ("DECIMAL", "NUMERIC"):
+        return f"{name}({size}, {columns.getScale(place)})"
+    return f"VARCHAR({size})" if name in ("CHAR", "VARCHAR") else name
+
 
 @dataclass(frozen=True)
 class Database:
@@ -94,6 +119,28 @@ class Database:
         options = {"fetchsize": "10000", **self.options}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
+    def select(self, sql: str, parameters: Sequence[object] = ()) -> DataFrame:
+        """The rows of any SELECT, with ``parameters`` bound to its ``?`` marks in order.
+
+        Spark's JDBC source cannot bind values. So the database puts the result into a table made
+        for the purpose, which is dropped again once an executor has fetched it.
+        """
+        result = f"selected_{uuid.uuid4().hex}"
+        with self.transaction() as transaction:
+            names, types = zip(*transaction.describe(sql, parameters))
+        columns = ", ".join(f"c{place} {kind}" for place, kind in enumerate(types))
+        self.execute(f"CREATE TABLE {result} ({columns})")
+        try:
+            self.execute(f"INSERT INTO {result} {sql}", parameters)
+            return checkpointed(self.read(result).toDF(*names))
+        finally:
+            self.execute(f"DROP TABLE {result}")
+
+    def has_table(self, name: str) -> bool:
+        """Whether there is a table of this plain name."""
+        with self.transaction() as transaction:
+            return name.isidentifier() and transaction.has_table(name)
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows from the executors, over at most ``numPartitions`` connections."""
         options = {"batchsize": "10000", "numPartitions": "16", **self.options}
@@ -174,17 +221,17 @@ class SqlLedger(Ledger):
     MAX_DIRECT_ROWS = 1_000
 
     def __init__(self, database: Database, table: str = LEDGER_TABLE):
-        self._database = database
-        self._table = table
-        with database.transaction() as transaction:
-            exists = table.isidentifier() and transaction.has_table(table)
-        if not exists:
+        self.database = database
+        self.table = table
+        if not database.has_table(table):
             _create_table(database, table)
             _create_index(database, table)
 
     @classmethod
     def copy_of(cls, rows: DataFrame, database: Database, table: str = LEDGER_TABLE) -> SqlLedger:
-        """A new ledger table that holds ``rows``."""
+        """The ledger in ``table``; if there is none yet, it starts as a copy of ``rows``."""
+        if database.has_table(table):
+            return cls(database, table)
         _create_table(database, table)
         _load(database, table, rows)
         ledger = cls(database, table)
@@ -196,7 +243,7 @@ class SqlLedger(Ledger):
 
     def read(self) -> DataFrame:
         shares = [f'ABS(MOD("partition", {self.READERS})) = {n}' for n in range(self.READERS)]
-        return _renamed(self._database.read(self._table, shares))
+        return _renamed(self.database.read(self.table, shares))
 
     def of_group(self, group: str) -> DataFrame:
         """The rows of one group; the database sends no others.
@@ -204,7 +251,7 @@ class SqlLedger(Ledger):
         A database may ignore case or trailing spaces, so Spark checks the name again. It does so
         with ``array_contains``, because the optimizer would drop a second comparison as redundant.
         """
-        rows = _renamed(self._database.read(self._table)).where(F.col("groupid") == group)
+        rows = _renamed(self.database.read(self.table)).where(F.col("groupid") == group)
         return rows.where(F.array_contains(F.lit([group]), F.col("groupid")))
 
     def positions(self, group: str, topics: Sequence[str]) -> DataFrame:
@@ -217,13 +264,13 @@ class SqlLedger(Ledger):
         if len(rows) > self.MAX_DIRECT_ROWS:
             super().store(group, positions)
             return
-        with self._database.transaction() as transaction:
+        with self.database.transaction() as transaction:
             transaction.execute_for_each(
-                f"DELETE FROM {self._table} WHERE {_same_key(self._table, '?', '?', '?')}",
+                f"DELETE FROM {self.table} WHERE {_same_key(self.table, '?', '?', '?')}",
                 ((group, group, topic, topic, partition) for topic, partition, _ in rows),
             )
             transaction.execute_for_each(
-                f"INSERT INTO {self._table} ({_COLUMN_LIST}) VALUES (?, ?, ?, ?)",
+                f"INSERT INTO {self.table} ({_COLUMN_LIST}) VALUES (?, ?, ?, ?)",
                 ((group, *row) for row in rows),
             )
 
@@ -234,19 +281,19 @@ class SqlLedger(Ledger):
         task that runs twice only repeats staged rows, which are taken once.
         """
         staging = f"staged_{uuid.uuid4().hex}"
-        same_key = _same_key(self._table, 's."groupid"', 's."topic"', 's."partition"')
-        _create_table(self._database, staging)
+        same_key = _same_key(self.table, 's."groupid"', 's."topic"', 's."partition"')
+        _create_table(self.database, staging)
         try:
-            _load(self._database, staging, rows)
-            with self._database.transaction() as transaction:
+            _load(self.database, staging, rows)
+            with self.database.transaction() as transaction:
                 transaction.execute(
-                    f"DELETE FROM {self._table} "
+                    f"DELETE FROM {self.table} "
                     f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
                 )
                 return transaction.execute(
-                    f"INSERT INTO {self._table} ({_COLUMN_LIST}) SELECT {_COLUMN_LIST} FROM ("
+                    f"INSERT INTO {self.table} ({_COLUMN_LIST}) SELECT {_COLUMN_LIST} FROM ("
                     f'SELECT DISTINCT {_COLUMN_LIST}, LENGTH("groupid") AS group_length, '
                     f'LENGTH("topic") AS topic_length FROM {staging}) s'
                 )
         finally:
-            self._database.execute(f"DROP TABLE {staging}")
+            self.database.execute(f"DROP TABLE {staging}")

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signtally.functions.times import from_instant
-from signtally.schemas import RECORD_KEY, RECORDS
-from signtally.settings import PARTITIONS
+from signtally.schemas import PARTITION_KEY, RECORD_KEY, RECORDS
 from signtally.sources.brokers import Broker, SenderSettings
 from signtally.sources.tables import Batch, conform
 
+log = logging.getLogger(__name__)
+
+# A topic, and the number of one of its partitions.
+Partition = tuple[str, int]
+
 # The connector's code for the earliest offset that a partition still holds.
 EARLIEST = -2
 
@@ -59,9 +66,7 @@ def for_connector(records: DataFrame) -> DataFrame:
 class KafkaBroker(Broker):
     """A Kafka cluster.
 
-    ``partitions`` is the number of partitions, for all topics or by topic: the connector wants a
-    start for every one of them. ``options`` go to the connector as they are, for instance those
-    for authentication.
+    ``options`` go to the connector as they are, for instance those for authentication.
 
     Sends are at least once, since a task that is run again sends its records again. The cap of a
     stream is a total for all partitions, which the connector shares out by their backlogs.
@@ -69,15 +74,8 @@ class KafkaBroker(Broker):
 
     applies_cap = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        partitions: int | Mapping[str, int] = PARTITIONS,
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self._partitions = partitions
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
@@ -91,8 +89,8 @@ class KafkaBroker(Broker):
     def stream(
         self, topics: Sequence[str], start: DataFrame | None = None, cap: int | None = None
     ) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        return from_connector(reader.load(**self.stream_options(topics, start, cap)))
+        options = self.stream_options(topics, start, cap, self.partitions(topics))
+        return from_connector(self.spark.readStream.format("kafka").load(**options))
 
     def publish(
         self,
@@ -103,20 +101,42 @@ class KafkaBroker(Broker):
         writer = for_connector(records).write.format("kafka").mode("append")
         writer.save(**self.sender_options(settings))
 
+    def partitions(self, topics: Sequence[str]) -> list[Partition]:
+        """The partitions that the topics have now, asked through the connector's Kafka client."""
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for key, value in self._options.items():
+            if key.startswith("kafka."):
+                settings.setProperty(key.removeprefix("kafka."), value)
+        with closing(jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+            described = admin.describeTopics(list(topics)).allTopicNames().get()
+            sizes = {topic: described[topic].partitions().size() for topic in topics}
+        return [(topic, number) for topic in topics for number in range(sizes[topic])]
+
     def stream_options(
-        self, topics: Sequence[str], start: DataFrame | None, cap: int | None
+        self,
+        topics: Sequence[str],
+        start: DataFrame | None,
+        cap: int | None,
+        existing: Collection[Partition] | None = None,
     ) -> dict[str, str]:
-        """Connector options for a consumer. Spark never commits offsets to Kafka itself."""
-        offsets = {
-            topic: dict.fromkeys(range(self._partition_count(topic)), EARLIEST) for topic in topics
-        }
-        total = sum(map(len, offsets.values()))
-        if start is not None:
-            for topic, partition, offset in self._stored(start, topics).take(total):
-                offsets[topic][partition] = offset
-        options = {"subscribe": ",".join(topics), "startingOffsets": json.dumps(offsets)}
+        """Connector options for a consumer. Spark never commits offsets to Kafka itself.
+
+        The connector wants a start for exactly the ``existing`` partitions, which are by default
+        those that ``start`` names.
+        """
+        stored = {} if start is None else _by_partition(start, topics)
+        existing = stored if existing is None else existing
+        if unknown := sorted(set(stored) - set(existing)):
+            log.warning("ignoring the stored offsets of partitions that Kafka lacks: %s", unknown)
+        offsets: dict[str, dict[int, int]] = defaultdict(dict)
+        for topic, number in existing:
+            offsets[topic][number] = stored.get((topic, number), EARLIEST)
+        is_new = all(stored.get(partition, EARLIEST) == EARLIEST for partition in existing)
+        starts = "earliest" if is_new else json.dumps(offsets)
+        options = {"subscribe": ",".join(topics), "startingOffsets": starts}
         if cap is not None:
-            options["maxOffsetsPerTrigger"] = str(cap * total)
+            options["maxOffsetsPerTrigger"] = str(cap * max(len(existing), len(topics)))
         return {**options, **self._options}
 
     def sender_options(self, settings: SenderSettings) -> dict[str, str]:
@@ -129,14 +149,9 @@ class KafkaBroker(Broker):
             **self._options,
         }
 
-    def _partition_count(self, topic: str) -> int:
-        return self._partitions if isinstance(self._partitions, int) else self._partitions[topic]
-
-    def _stored(self, start: DataFrame, topics: Sequence[str]) -> DataFrame:
-        """The set positions of partitions that exist: at most one row for each."""
-        exists = F.lit(False)
-        for topic in topics:
-            last = self._partition_count(topic) - 1
-            exists |= (F.col("topic") == topic) & F.col("partition_id").between(0, last)
-        usable = start.where(exists & (F.col("until_offset") >= 0))
-        return usable.select("topic", "partition_id", "until_offset")
+
+def _by_partition(positions: DataFrame, topics: Sequence[str]) -> dict[Partition, int]:
+    """One group's positions, one per partition, as the connector itself holds them."""
+    offset = F.when(F.col("until_offset") >= 0, F.col("until_offset")).otherwise(EARLIEST)
+    rows = positions.where(F.col("topic").isin(*topics)).select(*PARTITION_KEY, offset)
+    return {(topic, number): start for topic, number, start in rows.toLocalIterator()}

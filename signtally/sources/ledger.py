@@ -52,3 +52,7 @@ class FolderLedger(Ledger):
 
     def upsert(self, rows: DataFrame) -> None:
         self._table.write(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole ledger, for instance to go back to a backup."""
+        self._table.replace(rows)

@@ -5,14 +5,14 @@ every write is one Parquet folder that appears by a single rename and is named a
 a second attempt is recognised and skipped. A keyed table is merged by an ordinary aggregation when
 it is read, which keeps the cost of a write proportional to the change.
 
-A table has one writer at a time and needs a file system that renames folders atomically.
+A table has one writer at a time and needs a file system that renames folders atomically. It holds a
+job's own state; what other jobs are to read with plain Spark goes to a ``PublishedTable``.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +108,10 @@ class Table:
     Without ``merge``, writes are appends. With it, each write holds one row per key, and ``merge``
     combines the rows of several writes into one row per key again.
 
-    Whenever ``fan_in`` small folders of a kind have piled up they are compacted into one, so an
-    endless stream leaves few files. Folders that this object wrote and later superseded are
-    removed once readers have had time to finish; those of earlier runs are ignored but kept.
+    Whenever ``fan_in`` folders of a kind have piled up they are compacted into one, so an endless
+    stream leaves few files and few versions of a key. Only appends that are large already stay as
+    they are. Folders that this object wrote and later superseded are removed once readers have had
+    time to finish; those of earlier runs are ignored but kept.
     """
 
     READER_GRACE_SECONDS = 900
@@ -165,16 +166,6 @@ class Table:
         if not _holds(stored, batch):
             self._commit(rows, _Part(0, _write_count(stored), 0, str(batch or "")), stored)
 
-    def compact(self) -> None:
-        """Rewrite what was written since the last compaction into few, evenly sized files.
-
-        Older data is not read again, and readers see either the old files or the new ones.
-        """
-        stored = self._stored()
-        fresh = list(takewhile(lambda part: part.level == 0, reversed(_current(stored))))
-        if fresh:
-            self._rewrite(fresh[::-1], stored)
-
     def superseded(self) -> list[str]:
         """Paths of the table's folders that no new reader will open."""
         stored = self._stored()
@@ -206,7 +197,7 @@ class Table:
         if len(newest) != self._fan_in or len({part.level for part in newest}) > 1:
             return []
         total = sum(self._files.size(part.name) for part in newest)
-        return newest if total < len(newest) * self.SMALL_PART_BYTES else []
+        return newest if self._merge or total < len(newest) * self.SMALL_PART_BYTES else []
 
     def _rewrite(self, parts: list[_Part], stored: list[_Part]) -> None:
         batch = next((part.batch for part in reversed(parts) if part.batch), "")

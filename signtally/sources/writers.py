@@ -40,7 +40,8 @@ def deliver(rows: DataFrame, writer: Writer, name: str) -> int:
     """Send ``rows`` over one connection per non-empty Spark partition; return how many were sent.
 
     Portions are named after ``name`` and their partition. Delivery is at least once; a writer makes
-    it exactly once by letting a portion replace an earlier attempt of the same name.
+    it exactly once by letting a portion replace an earlier attempt of the same name. For that, a
+    row's partition must depend on the row alone, as after ``repartition`` by a key.
     """
 
     def send_portion(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

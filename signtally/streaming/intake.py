@@ -1,24 +1,28 @@
 """A cap on the messages per partition and batch, for sources that have none of their own.
 
-Spark's file source can limit a batch to whole files only. An arrival that exceeds the cap is
-therefore written once to the job's folder, cut into slices, and handed on as several batches.
-An arrival within the cap is handed on as it is.
+Spark's file source limits a batch by whole files, and those are in no order of offsets. So two
+streams are chained. The first numbers whatever has arrived, once, and stores it with a small marker
+file per slice. The second follows the markers under Spark's ``maxFilesPerTrigger`` and reads the
+slices that they name. Triggers, offset logs and the replay after a failure are all Spark's own.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signtally.operators.batches import batch_count, packed_offsets, with_batch_no
-from signtally.session import persisted
+from signtally.operators.batches import with_batch_no
 from signtally.settings import INTAKE_CAP
-from signtally.sources.files import OPEN_FILES_PER_TASK, Files, write_parquet
+from signtally.sources.files import Files, write_parquet
+from signtally.sources.inputs import ANY_FILE_AGE
 from signtally.sources.tables import Batch
-from signtally.streaming.runner import Schedule, Sink, run_stream
+from signtally.streaming.runner import RunningStream, Schedule, Sink
 
 ADAPTIVE_STEPS = 8
 
@@ -27,8 +31,8 @@ ADAPTIVE_STEPS = 8
 class Intake:
     """At most ``cap`` messages per partition and batch.
 
-    An ``adaptive`` intake starts at half the cap and then takes, in eighths of the cap, what the
-    last batch's speed suggests will fit into the batch interval.
+    An ``adaptive`` intake starts at half the cap. It halves its batches, down to an eighth of the
+    cap, if one overruns the batch interval, and doubles them if one takes less than half of it.
     """
 
     cap: int = INTAKE_CAP
@@ -48,103 +52,91 @@ class Intake:
         """The slices that fit under the cap."""
         return self.cap // self.slice_size
 
-    def next_slices(self, allowed: int, affordable: float) -> int:
-        """The size of the next batch. It shrinks at once, but at most doubles."""
-        return max(1, min(int(affordable), 2 * allowed, self.max_slices))
-
-
-class Meter:
-    """Feeds a stream to ``sink`` in batches that take each partition's next messages up to the cap.
-
-    After a failure the sink gets the very same batch again, also if ``intake`` has been changed or
-    lifted (``None``) in between. For that, a note in the folder of a sliced arrival precedes each
-    of its batches, and ``has_stored`` tells whether the sink already took an arrival whole.
+    def next_limit(self, limit: int, taken: int, load: float) -> int:
+        """The slices per batch after ``taken`` of them needed ``load`` times the batch interval."""
+        if load > 1:
+            return max(1, taken // 2)
+        return min(max(limit, 2 * taken), self.max_slices) if load < 0.5 else limit
+
+
+def run_capped(
+    messages: DataFrame,
+    sink: Sink,
+    folder: str,
+    intake: Intake,
+    schedule: Schedule,
+    while_running: Callable[[], None],
+) -> None:
+    """Feed a stream to ``sink`` in batches of each partition's next messages, up to the cap.
+
+    Spark fixes a stream's limit at its start, so an adaptive intake restarts the second stream to
+    change it. A batch that Spark has planned by then keeps its size.
     """
-
-    def __init__(
-        self,
-        messages: DataFrame,
-        sink: Sink,
-        has_stored: Callable[[Batch], bool],
-        folder: str,
-        intake: Intake | None,
-        schedule: Schedule,
-    ):
-        self._messages = messages
-        self._sink = sink
-        self._has_stored = has_stored
-        self._folder = folder
-        self._intake = intake
-        self._schedule = schedule
-        self._backlog = Files(messages.sparkSession, f"{folder}/backlog")
-        self._allowed = max(1, intake.max_slices // 2) if intake else 1
-
-    def run(self) -> None:
-        """Work off the slices that an earlier run left, and then the stream."""
-        if self._catch_up():
-            run_stream(self._messages, self._take, self._folder, self._schedule)
-        if not self._schedule.stop.is_set():
-            self._forget_backlog()
-
-    def _take(self, arrived: DataFrame, batch: Batch) -> None:
-        name = f"{batch.number:010d}-{batch.stream}"
-        if self._backlog.exists(name):
-            # An earlier run sliced this arrival, and this one worked it off before its stream.
-            return
-        is_next = self._catch_up()
-        if is_next:
-            self._forget_backlog()
-        if self._intake is None or self._has_stored(batch):
-            self._sink(arrived, batch)
+    backlog = _Backlog(messages, f"{folder}/backlog", intake.slice_size)
+    limit, wanted = 0, max(1, intake.max_slices // 2)
+
+    def take(markers: DataFrame, batch: Batch) -> None:
+        nonlocal wanted
+        began, slices = time.monotonic(), [row.value for row in markers.take(intake.max_slices)]
+        sink(backlog.read(slices), batch)
+        load = (time.monotonic() - began) / schedule.batch_seconds
+        wanted = intake.next_limit(limit, len(slices), load)
+        backlog.discard_before(min(slices))
+
+    def is_resized() -> bool:
+        return wanted != limit
+
+    def watch() -> None:
+        slicing.raise_failure()
+        while_running()
+
+    with closing(RunningStream(messages, backlog.add, f"{folder}/intake", schedule)) as slicing:
+        if not schedule.follow:
+            slicing.wait()
+        while is_resized() and not schedule.stop.is_set():
+            limit = wanted
+            RunningStream(backlog.markers(limit), take, folder, schedule, is_resized).wait(watch)
+
+
+class _Backlog:
+    """Numbered arrivals, one folder each. A slice is named by its arrival and its number."""
+
+    def __init__(self, messages: DataFrame, folder: str, slice_size: int):
+        self._spark = messages.sparkSession
+        self._schema = f"{messages.schema.toNullable().toDDL()}, batch_no bigint"
+        self._files = Files(self._spark, folder)
+        self._slice_size = slice_size
+
+    def add(self, arrived: DataFrame, batch: Batch) -> None:
+        arrival = f"arrival-{batch.number:010d}"
+        if self._files.exists(arrival):
             return
-        size = self._intake.slice_size
-        with persisted(packed_offsets(arrived)) as offsets:
-            slices = batch_count(offsets, size)
-            if is_next and slices <= self._allowed:
-                self._sink(arrived, batch)
-            else:
-                self._hold_back(with_batch_no(arrived, offsets, size), name, slices)
-        self._catch_up()
-
-    def _hold_back(self, numbered: DataFrame, name: str, slices: int) -> None:
-        sliced = numbered.withColumnRenamed("batch_no", "slice")
-        if slices > OPEN_FILES_PER_TASK:
-            sliced = sliced.hint("rebalance", "slice")
-        with self._backlog.staged(name) as path:
-            write_parquet(sliced, f"{path}/slices", ["slice"])
-
-    def _catch_up(self) -> bool:
-        """Feed all slices that are waiting; false if the job was stopped before the last."""
-        return all(self._work_off(name) for name in self._backlog.names())
-
-    def _forget_backlog(self) -> None:
-        """Remove what this run has sliced. It must be worked off, and committed by the stream."""
-        for name in self._backlog.names():
-            self._backlog.discard(name)
-
-    def _work_off(self, name: str) -> bool:
-        if self._backlog.exists(f"{name}/_done"):
-            return True
-        slices = len(self._backlog.names(f"{name}/slices"))
-        *earlier, fed = 0, *map(int, self._backlog.names(f"{name}/fed"))
-        if fed:
-            self._feed(name, earlier[-1] + 1, fed)
-        while fed < slices:
-            if self._schedule.stop.is_set():
-                return False
-            first, fed = fed + 1, min(fed + self._allowed, slices)
-            self._backlog.make(f"{name}/fed/{fed:010d}")
-            self._feed(name, first, fed)
-        self._backlog.make(f"{name}/_done")
-        return True
-
-    def _feed(self, name: str, first: int, last: int) -> None:
-        paths = [self._backlog.path(f"{name}/slices/slice={n}") for n in range(first, last + 1)]
-        reader = self._messages.sparkSession.read.schema(self._messages.schema)
-        began = time.monotonic()
-        self._sink(reader.parquet(*paths), Batch(name, first))
-        taken, interval = max(time.monotonic() - began, 1e-9), self._schedule.batch_seconds
-        if self._intake:
-            self._allowed = self._intake.next_slices(self._allowed, len(paths) * interval / taken)
-        if self._schedule.follow:
-            self._schedule.stop.wait(interval - taken)
+        with self._files.staged(arrival) as path:
+            numbered = with_batch_no(arrived, self._slice_size)
+            write_parquet(numbered.sortWithinPartitions("batch_no"), f"{path}/messages")
+            n_slices = self._numbered(path).agg(F.max("batch_no")).first()[0] or 0
+            markers, stamp = Files(self._spark, f"{path}/markers"), 0
+            for number in range(1, n_slices + 1):
+                # A stream takes files in the order of their times, so no two may have the same.
+                stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+                markers.write_text(f"{number}.txt", f"{arrival} {number}", stamp)
+
+    def markers(self, per_batch: int) -> DataFrame:
+        reader = self._spark.readStream.options(maxFilesPerTrigger=per_batch, **ANY_FILE_AGE)
+        return reader.text(self._files.path("arrival-*/markers"))
+
+    def read(self, slices: list[str]) -> DataFrame:
+        parts = (
+            self._numbered(self._files.path(arrival)).where(F.col("batch_no") == int(number))
+            for arrival, number in map(str.split, slices)
+        )
+        return reduce(DataFrame.union, parts).drop("batch_no")
+
+    def discard_before(self, current_slice: str) -> None:
+        """Remove the earlier arrivals that this run stored; Spark has committed their batches."""
+        for arrival in self._files.names():
+            if arrival < current_slice.split()[0]:
+                self._files.discard(arrival)
+
+    def _numbered(self, path: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{path}/messages")

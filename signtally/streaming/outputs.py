@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from signtally.operators.registrations import msg_date, registrations, tag_apps
 from signtally.schemas import MESSAGE_KEY, MESSAGES, PARTITION_KEY, POSITIONS
 from signtally.session import persisted
+from signtally.sources.files import Files
+from signtally.sources.published import PublishedTable
 from signtally.sources.tables import Batch, Table, adding_up
 from signtally.sources.writers import Writer, deliver
 from signtally.streaming.runner import Schedule, run_stream
@@ -17,13 +19,10 @@ _LANDED = (
     "app_id string, app_name string, msg_date date"
 )
 
-# Compressing a batch that is cached for a moment takes longer than reading it did.
-_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
-
-def registration_table(spark: SparkSession, folder: str) -> Table:
+def registration_table(spark: SparkSession, folder: str) -> PublishedTable:
     """The table of labelled registrations, divided by ``msg_date``, that lies in a job's folder."""
-    return Table(spark, f"{folder}/registrations", _LANDED, partition_by=["msg_date"])
+    return PublishedTable(spark, folder, "registrations", _LANDED, ["msg_date"])
 
 
 def labelled_by_day(messages: DataFrame) -> DataFrame:
@@ -32,7 +31,9 @@ def labelled_by_day(messages: DataFrame) -> DataFrame:
     return signups.select(*MESSAGE_KEY, "msg_time", "app_id", "app_name", msg_date())
 
 
-def land_registrations(messages: DataFrame, folder: str, schedule: Schedule | None = None) -> Table:
+def land_registrations(
+    messages: DataFrame, folder: str, schedule: Schedule | None = None
+) -> PublishedTable:
     """Parse a stream once into the registration table, so that other jobs need not."""
     table = registration_table(messages.sparkSession, folder)
     run_stream(labelled_by_day(messages), table.write, folder, schedule)
@@ -48,14 +49,18 @@ def deliver_registrations(
 ) -> None:
     """Hand a stream's registrations, unchanged, to ``writer``.
 
-    By default every input split of a batch gets a connection, and nothing is shuffled. Setting
-    ``connections`` limits their number, and gives a repeated batch the same portions even if the
-    cluster has changed size in between.
+    Each batch is dealt into ``connections`` portions by topic, partition and offset, so a repeated
+    batch has the same portions however its input is split then. For the same reason their number,
+    by default that of the shuffle partitions, is fixed at the job's first start.
     """
+    spark = messages.sparkSession
+    wanted = str(connections or spark.conf.get("spark.sql.shuffle.partitions"))
+    portions = int(Files(spark, folder).first_note("connections", wanted))
+    if connections not in (None, portions):
+        raise ValueError(f"{folder} was begun with {portions} connections; use a new folder")
 
     def send(rows: DataFrame, batch: Batch) -> None:
-        portions = rows.repartition(connections, *MESSAGE_KEY) if connections else rows
-        deliver(portions, writer, str(batch))
+        deliver(rows.repartition(portions, *MESSAGE_KEY), writer, str(batch))
 
     run_stream(registrations(messages).select(*MESSAGE_KEY, "msg_value"), send, folder, schedule)
 
@@ -63,7 +68,8 @@ def deliver_registrations(
 class FanOut:
     """Three outputs from one read of a stream: registrations by app, their counts, and offsets.
 
-    The offsets are written last, so they never point past what the other two hold.
+    The offsets are written last, so they never point past what the other two hold. Each batch is
+    cached while they are written, so the stream should limit its batches' size.
     """
 
     def __init__(self, messages: DataFrame, folder: str):
@@ -83,8 +89,7 @@ class FanOut:
 
     def run(self, schedule: Schedule | None = None) -> None:
         """Consume the stream and feed the outputs."""
-        tagged = tag_apps(self._messages)
-        run_stream(tagged, self._write, self._folder, schedule, settings=_PLAIN_CACHE)
+        run_stream(tag_apps(self._messages), self._write, self._folder, schedule)
 
     def audit(self) -> DataFrame:
         """The outputs side by side, per partition and app; the two counts must agree."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from signtally.session import scoped_settings
 from signtally.settings import APPS, BATCH_SECONDS
@@ -38,6 +39,7 @@ _PLAIN_RENAMES = {
 }
 
 _POLL_SECONDS = 0.1
+_STOP_WAIT_MILLIS = 600_000
 
 # A stream copies the session's settings as it starts, so jobs in several threads start in turn.
 _STARTING = threading.Lock()
@@ -66,6 +68,66 @@ class Schedule:
         return {"availableNow": True}
 
 
+class RunningStream:
+    """A stream that has started to feed ``sink``.
+
+    Progress and state are kept in ``folder``/checkpoint. A batch that is repeated after a failure
+    reaches the sink under the same ``Batch``. ``settings`` apply to this stream only. Once the
+    schedule is stopped or ``until`` holds, no further batch reaches the sink.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        sink: Sink,
+        folder: str,
+        schedule: Schedule,
+        until: Callable[[], bool] = lambda: False,
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ):
+        self._sink = sink
+        self._is_ending = lambda: schedule.stop.is_set() or until()
+        self._stream_id: Future[str] = Future()
+        self._is_held = threading.Event()
+        writer = (
+            rows.writeStream.outputMode(mode)
+            .foreachBatch(self._feed)
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(**schedule.trigger())
+        )
+        renames = _PLAIN_RENAMES if Files(rows.sparkSession, folder).is_mounted else {}
+        with _STARTING, scoped_settings(rows.sparkSession, {**renames, **(settings or {})}):
+            self._query = writer.start()
+        self._stream_id.set_result(str(self._query.id))
+
+    def wait(self, while_running: Callable[[], None] = lambda: None) -> None:
+        """Return when the stream has ended. An error in a batch is raised here."""
+        with closing(self):
+            while not self._query.awaitTermination(_POLL_SECONDS):
+                if not self._is_ending():
+                    while_running()
+                elif self._is_held.is_set() or not self._query.status["isTriggerActive"]:
+                    return
+
+    def raise_failure(self) -> None:
+        """Raise the error that has ended the stream, if one has."""
+        if failure := self._query.exception():
+            raise failure
+
+    def close(self) -> None:
+        """End the stream now; a batch that is under way is repeated at the next start."""
+        self._query.stop()
+
+    def _feed(self, rows: DataFrame, number: int) -> None:
+        if self._is_ending():
+            # Returning would commit the batch. Spark takes an interrupted sleep for a clean stop.
+            self._is_held.set()
+            rows.sparkSession._jvm.java.lang.Thread.sleep(_STOP_WAIT_MILLIS)
+            raise TimeoutError("the stream was not stopped")
+        self._sink(rows, Batch(self._stream_id.result(), number))
+
+
 def run_stream(
     rows: DataFrame,
     sink: Sink,
@@ -75,31 +137,9 @@ def run_stream(
     settings: Mapping[str, str] | None = None,
     while_running: Callable[[], None] = lambda: None,
 ) -> None:
-    """Feed a stream to ``sink`` until its schedule ends it. An error in a batch is raised here.
-
-    Progress and state are kept in ``folder``/checkpoint. A batch that is repeated after a failure
-    reaches the sink under the same ``Batch``. ``settings`` apply to this stream only.
-    """
-    schedule = schedule or Schedule()
-    stream_id: Future[str] = Future()
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: sink(batch, Batch(stream_id.result(), number)))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**schedule.trigger())
-    )
-    renames = _PLAIN_RENAMES if Files(rows.sparkSession, folder).is_mounted else {}
-    with _STARTING, scoped_settings(rows.sparkSession, {**renames, **(settings or {})}):
-        query = writer.start()
-    stream_id.set_result(str(query.id))
-    try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if schedule.stop.is_set():
-                _await_current_batch(query)
-                break
-            while_running()
-    finally:
-        query.stop()
+    """Feed a stream to ``sink`` until its schedule ends it; see ``RunningStream``."""
+    stream = RunningStream(rows, sink, folder, schedule or Schedule(), mode=mode, settings=settings)
+    stream.wait(while_running)
 
 
 def run_stateful(
@@ -123,12 +163,10 @@ def run_stateful(
     run_stream(results, store_or_skip, folder, schedule, mode, settings)
 
 
-def _await_current_batch(query: StreamingQuery) -> None:
-    def last_report() -> str | None:
-        progress = query.lastProgress
-        return progress["timestamp"] if progress else None
-
-    before = last_report()
-    while query.status["isTriggerActive"] and last_report() == before:
-        if query.awaitTermination(_POLL_SECONDS / 10):
-            return
+def open_batch(spark: SparkSession, folder: str) -> Batch | None:
+    """The batch that the stream in ``folder`` began and did not commit, if there is one."""
+    checkpoint = Files(spark, f"{folder}/checkpoint")
+    newest = max(map(int, filter(str.isdigit, checkpoint.names("offsets"))), default=None)
+    if newest is None or checkpoint.exists(f"commits/{newest}"):
+        return None
+    return Batch(json.loads(checkpoint.read_text("metadata"))["id"], newest)

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signtally.streaming.state import ColumnRule, Combiner, PythonRule
+from signtally.functions.times import epoch, from_epoch_micros, in_micros
+from signtally.streaming.state import ColumnRule, Combiner, PythonRule, keep_state
 
 SCHEMA = "total bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 
+# pandas holds neither the year 9999 as a time nor a null among exact integers. So the Python rule
+# sees microseconds, and a key without any time is first seen at _NEVER and last at -_NEVER.
+_IN_MICROS = "total bigint, first bigint, last bigint"
+_NEVER = 2**63 - 1
+
 
 def column_rule() -> ColumnRule:
     """The rule as Spark expressions, for any number of keys."""
@@ -27,18 +33,30 @@ def column_rule() -> ColumnRule:
 
 
 def python_rule(key: str) -> PythonRule:
-    """The rule in Python, for a string key with few values, however hot they are."""
+    """The rule in Python over ``micros``, for a string key with few values, however hot."""
 
     def combine(messages: pa.Table) -> pa.Table:
-        measures = [([], "count_all"), ("msg_time", "min"), ("msg_time", "max")]
-        summaries = messages.group_by(key, use_threads=False).aggregate(measures)
-        return summaries.rename_columns([key, "total", "first_time", "last_time"])
+        measures = [([], "count_all"), ("micros", "min"), ("micros", "max")]
+        keys, totals, firsts, lasts = messages.group_by(key, False).aggregate(measures).columns
+        columns = [keys, totals, firsts.fill_null(_NEVER), lasts.fill_null(-_NEVER)]
+        return pa.table(columns, [key, "total", "first", "last"])
 
     def update(summaries: pd.DataFrame, previous: tuple | None) -> tuple:
-        total, *known = previous or (0,)
-        seen = (*known, summaries["first_time"].min(), summaries["last_time"].max())
-        times = [pd.Timestamp(time).to_pydatetime() for time in seen if not pd.isna(time)]
-        total += int(summaries["total"].sum())
-        return total, min(times, default=None), max(times, default=None)
-
-    return PythonRule(SCHEMA, update, Combiner(f"{key} string, {SCHEMA}", combine))
+        total, first, last = previous or (0, _NEVER, -_NEVER)
+        return (
+            total + int(summaries["total"].sum()),
+            min(first, int(summaries["first"].min())),
+            max(last, int(summaries["last"].max())),
+        )
+
+    return PythonRule(_IN_MICROS, update, Combiner(f"{key} string, {_IN_MICROS}", combine))
+
+
+def keep_by_python_rule(messages: DataFrame, key: str, folder: str) -> DataFrame:
+    """Apply ``python_rule`` to a stream, and return the states in the columns of ``SCHEMA``."""
+    counted = messages.select(key, in_micros(F.col("msg_time") - epoch()).alias("micros"))
+    times = (
+        from_epoch_micros(F.when(F.abs(end) < _NEVER, F.col(end))).alias(f"{end}_time")
+        for end in ("first", "last")
+    )
+    return keep_state(counted, [key], python_rule(key), folder).select(key, "total", *times)

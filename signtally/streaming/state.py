@@ -91,11 +91,16 @@ def _updating(table: Table, keys: Sequence[str], rule: ColumnRule) -> Sink:
     same_key = [F.col(key).eqNullSafe(F.col("_previous")[key]) for key in keys]
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        with persisted(arrived.groupBy(*keys).agg(summary.alias("_new"))) as new:
-            stored = table.read()
-            if table.write_count():
-                stored = narrowed_to(stored, new.select(*keys))
-            previous = stored.select(F.struct("*").alias("_previous"))
+        new, stored = arrived.groupBy(*keys).agg(summary.alias("_new")), table.read()
+        if not table.write_count():
+            unknown = F.lit(None).cast(stored.schema)
+            table.write(new.withColumn("_previous", unknown).withColumns(state), batch)
+            return
+        with persisted(new):
+            # Hashes are broadcast, since keys may be texts of any length.
+            hashed = F.xxhash64(*keys).alias("_hash")
+            near = narrowed_to(stored.select("*", hashed), new.select(hashed))
+            previous = near.select(F.struct(*stored.columns).alias("_previous"))
             table.write(new.join(previous, same_key, "left").withColumns(state), batch)
 
     return update

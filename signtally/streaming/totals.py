@@ -10,12 +10,13 @@ from signtally.operators.lookup import narrowed_to
 from signtally.operators.registrations import msg_date
 from signtally.operators.windows import Sliding
 from signtally.schemas import PARTITION_KEY
+from signtally.session import persisted
 from signtally.sources.tables import Batch, Table, adding_up
 from signtally.streaming.runner import STATE_PER_APP, Schedule, run_stateful, run_stream
 
-_SEND_KEY = ("msg_time", *PARTITION_KEY, "msg_key", "msg_value")
+_SEND_KEY = ("msg_date", "msg_time", *PARTITION_KEY, "digest", "app_name")
 _SENDS = (
-    "topic string, partition_id bigint, msg_time timestamp_ntz, msg_key string, msg_value string, "
+    "topic string, partition_id bigint, msg_time timestamp_ntz, digest binary, "
     "app_name string, copies bigint, is_new boolean, msg_date date"
 )
 _SEND_TOTALS = "app_name string, n_messages bigint, n_sends bigint"
@@ -41,22 +42,26 @@ def keep_send_totals(
     """Keep each app's number of messages, and of sends, in which a retried message counts once.
 
     A retry has the partition, time, key and value of the original and may come at any later time,
-    so every send is remembered for good. They are kept in a table by date rather than as stream
-    state: a batch reads only the dates that it has messages of, and no executor holds any history.
+    so every send is remembered for good, with a SHA-256 in place of its key and value. They are
+    kept in a table by date rather than as stream state: a batch reads only the dates that it has
+    messages of, and no executor holds any history.
     """
     spark = signups.sparkSession
     sends = Table(spark, f"{folder}/sends", _SENDS, partition_by=["msg_date"])
     totals = Table(spark, f"{folder}/totals", _SEND_TOTALS, adding_up("app_name"))
 
+    def distinct(sightings: DataFrame) -> DataFrame:
+        copies, is_new = F.sum("copies").alias("copies"), F.every("is_new").alias("is_new")
+        return sightings.groupBy(*_SEND_KEY).agg(copies, is_new).where(F.col("copies") > 0)
+
     def add(arrived: DataFrame, batch: Batch) -> None:
-        sightings = arrived.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
         if sends.write_count():
-            earlier = {"copies": F.lit(0), "is_new": F.lit(False)}
-            sightings = sightings.unionByName(_near(sends.read(), arrived).withColumns(earlier))
-        distinct = sightings.groupBy(*arrived.columns).agg(
-            F.sum("copies").alias("copies"), F.every("is_new").alias("is_new")
-        )
-        sends.write(distinct.where(F.col("copies") > 0), batch)
+            with persisted(arrived):
+                earlier = {"copies": F.lit(0), "is_new": F.lit(False)}
+                known = _near(sends.read(), arrived).withColumns(earlier)
+                sends.write(distinct(arrived.unionByName(known)), batch)
+        else:
+            sends.write(distinct(arrived), batch)
         increments = (
             next(sends.newest_first())
             .groupBy("app_name")
@@ -64,7 +69,12 @@ def keep_send_totals(
         )
         totals.write(increments, batch)
 
-    run_stream(signups.select(*_SEND_KEY, "app_name", msg_date()), add, folder, schedule)
+    # The key's length, or -1 for none, says where the key ends and the value begins.
+    key_length = F.ifnull(F.octet_length("msg_key"), F.lit(-1))
+    content = F.concat_ws(":", key_length, "msg_key", "msg_value")
+    hashed = signups.withColumns({"msg_date": msg_date(), "digest": F.unhex(F.sha2(content, 256))})
+    sightings = hashed.select(*_SEND_KEY, F.lit(1).alias("copies"), F.lit(True).alias("is_new"))
+    run_stream(sightings, add, folder, schedule)
     return totals.read()
 
 

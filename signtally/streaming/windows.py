@@ -6,7 +6,7 @@ import math
 import time
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions.times import (
@@ -17,13 +17,14 @@ from signtally.functions.times import (
     seconds,
 )
 from signtally.operators import per_app
+from signtally.operators.lookup import join_lookup
 from signtally.operators.registrations import tag_apps
 from signtally.operators.traffic import with_lateness
 from signtally.operators.windows import Sliding, as_window_rows, timed, wide_window_counts
-from signtally.schemas import MESSAGES, PARTITION_KEY
+from signtally.schemas import MESSAGE_KEY, MESSAGES, PARTITION_KEY
 from signtally.session import persisted
 from signtally.settings import PREVIEW_ROWS, WINDOW_SECONDS
-from signtally.sources.tables import Batch, Table, adding_up, newest_wins
+from signtally.sources.tables import Batch, Table, adding_up
 from signtally.streaming.runner import GROWING_STATE, Schedule, run_stateful, run_stream
 
 _COUNTS = f"window_start timestamp_ntz, {per_app.schema('n')}"
@@ -36,12 +37,15 @@ def keep_revised_windows(
 ) -> DataFrame:
     """Keep a table of window counts in which a message revises its windows however late it is.
 
-    No window is ever final, so the state grows with the time span, though not with the traffic.
+    A batch is counted per pane, and only those panes are added to the windows that they change. The
+    table is the job's whole state: it grows with the time span, and no executor has to hold it.
     """
-    ones = timed(signups).select(sliding.pane(), *per_app.ones("n"))
-    changed = sliding.roll_up(ones, [], *per_app.sums("n"))
-    table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS, newest_wins("window_start"))
-    run_stateful(changed, table, folder, schedule, "update", GROWING_STATE)
+    table = Table(signups.sparkSession, f"{folder}/windows", _COUNTS, adding_up("window_start"))
+
+    def revise(arrived: DataFrame, batch: Batch) -> None:
+        table.write(wide_window_counts(arrived, sliding), batch)
+
+    run_stream(signups.select("app_name", "msg_time"), revise, folder, schedule)
     return as_window_rows(table.read(), sliding)
 
 
@@ -79,8 +83,9 @@ class OnTimeWindows:
     """Window counts that keep timely and late registrations apart, and a table of the late ones.
 
     A message is late if one at a lower offset of its partition is more than ``allowed_seconds``
-    newer. Unlike a watermark, that does not depend on batch boundaries or on other partitions. Each
-    partition must arrive in offset order from batch to batch; a batch that does not is refused.
+    newer. Unlike a watermark, that does not depend on batch boundaries or on other partitions, as
+    long as each partition arrives in offset order. A message that comes in a later batch than one
+    with a higher offset can no longer be judged, and is set aside as late.
     """
 
     def __init__(
@@ -121,47 +126,37 @@ class OnTimeWindows:
     def _add(self, messages: DataFrame, batch: Batch) -> None:
         if self._clocks.holds(batch):
             return
+        # Texts stay out of the cache and the sort; those of late messages are fetched afterwards.
+        labels = tag_apps(timed(messages)).select(*MESSAGE_KEY, "msg_time", "app_name")
+        with persisted(labels), persisted(self._summarize(labels)) as summary:
+            late = summary.where(F.col("late").isNotNull()).select("late.*")
+            whole = join_lookup(messages, late, MESSAGE_KEY)
+            self.late.write(whole.where(F.col("app_name").isNotNull()), batch)
+            counts = self._sliding.roll_up(summary, [], *per_app.sums(*_BY_PUNCTUALITY))
+            self._windows.write(counts, batch)
+            self._clocks.write(self._furthest(labels), batch)
+
+    def _summarize(self, labels: DataFrame) -> DataFrame:
+        """One row per pane for the timely registrations, and one with its key for each ``late``."""
         clocks = self._clocks.read()
-        spans = self._furthest(messages, F.min("msg_offset").alias("lowest"))
-        with persisted(spans):
-            if self._clocks.write_count():
-                self._require_order(spans, clocks)
-            self._count(messages, clocks, batch)
-            self._clocks.write(spans, batch)
-
-    def _count(self, messages: DataFrame, clocks: DataFrame, batch: Batch) -> None:
-        measured = with_lateness(messages.unionByName(clocks, allowMissingColumns=True))
-        is_late = F.col("lateness") > seconds(self._allowed_seconds)
-        late = F.col("late")
-        # Timely messages shrink to one row per pane here; only late ones stay whole.
-        summary = (
-            tag_apps(measured)
+        reached = clocks.select(*PARTITION_KEY, F.col("msg_offset").alias("reached"))
+        placed = join_lookup(labels, reached, PARTITION_KEY, spread_by="msg_offset")
+        is_overtaken = F.coalesce(F.col("msg_offset") <= F.col("reached"), F.lit(False))
+        is_late = is_overtaken | (F.col("lateness") > seconds(self._allowed_seconds))
+        return (
+            with_lateness(placed.unionByName(clocks, allowMissingColumns=True))
             .where(F.col("app_name").isNotNull())
-            .withColumn("late", F.when(is_late, F.struct(*messages.columns, "app_name")))
-            .groupBy(self._sliding.pane(), late)
+            .withColumn("late", F.when(is_late, F.struct(*MESSAGE_KEY, "app_name")))
+            .groupBy(self._sliding.pane(), "late")
             .agg(*per_app.counts("n_on_time", ~is_late), *per_app.counts("n_late", is_late))
         )
-        with persisted(summary):
-            self.late.write(summary.where(late.isNotNull()).select("late.*"), batch)
-            counts = self._sliding.roll_up(summary, [], *per_app.sums(*_BY_PUNCTUALITY))
-            self._windows.write(counts, batch)
 
     @staticmethod
-    def _furthest(messages: DataFrame, *more: Column) -> DataFrame:
+    def _furthest(messages: DataFrame) -> DataFrame:
         return messages.groupBy(*PARTITION_KEY).agg(
-            F.max("msg_offset").alias("msg_offset"), F.max("msg_time").alias("msg_time"), *more
+            F.max("msg_offset").alias("msg_offset"), F.max("msg_time").alias("msg_time")
         )
 
-    @staticmethod
-    def _require_order(spans: DataFrame, clocks: DataFrame) -> None:
-        starts = spans.select(*PARTITION_KEY, "lowest")
-        overtaken = starts.join(clocks, PARTITION_KEY).where("lowest <= msg_offset").first()
-        if overtaken:
-            raise ValueError(
-                f"partition {overtaken.partition_id} of {overtaken.topic} is out of order: "
-                f"offset {overtaken.lowest} arrived after {overtaken.msg_offset}"
-            )
-
 
 def keep_wall_clock_windows(
     signups: DataFrame, folder: str, sliding: Sliding = Sliding(), schedule: Schedule | None = None

@@ -66,7 +66,7 @@ def tables(seed: int = 11) -> dict[str, list[tuple]]:
     }
     for rows in made.values():
         chance.shuffle(rows)
-    return made
+    return {**made, "received_messages": _received(chance, messages[:200])}
 
 
 def _line(chance: random.Random, odd: list) -> str | None:
@@ -92,6 +92,15 @@ def _messages(chance: random.Random) -> list[tuple]:
     return rows + burst + nothing_valid
 
 
+def _received(chance: random.Random, messages: list[tuple]) -> list[tuple]:
+    """Times of receipt on and around the edges of ticks, in bursts with idle minutes between."""
+    seconds = [0, 0, 2.999999, 3, 3.000001, 6, 57, 60, 63]
+    return [
+        (*row[:3], at(chance.choice([0, 60, 130, 600]) + chance.choice(seconds)), row[5])
+        for row in messages
+    ]
+
+
 def _log_lines(chance: random.Random) -> list[tuple]:
     sizes = {1: 400, 2: 30, 2**40: 1}
     return [

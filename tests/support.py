@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ START = datetime(2025, 3, 9, 1, 59)
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

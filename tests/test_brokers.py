@@ -37,6 +37,13 @@ def test_offsets_are_unique_and_rise_from_publish_to_publish(spark, tmp_path):
     assert Counter(row[0] for row in held if row[2] == "late") == {0: 10, 1: 10, 2: 10}
 
 
+def test_small_publishes_reach_all_partitions(spark, tmp_path):
+    for _ in range(4):
+        FolderBroker(spark, tmp_path, partitions=4).publish(unkeyed(1))
+
+    assert rows_of(FolderBroker(spark, tmp_path).read().select("partition_id")) == [*zip(range(4))]
+
+
 def test_a_record_goes_to_the_partition_it_names_or_to_that_of_its_key(spark, tmp_path):
     broker = FolderBroker(spark, tmp_path)
     rows = [(1, n, TOPIC, 7 if n == 0 else None, "same key", None) for n in range(20)]
@@ -74,10 +81,11 @@ def test_a_repeated_batch_is_published_once(spark, tmp_path):
 
 
 def test_kafka_starts_at_stored_offsets_and_elsewhere_at_the_earliest(spark):
-    broker = KafkaBroker(spark, SERVERS, {"a": 3, "b": 1}, {"kafka.security.protocol": "SSL"})
+    broker = KafkaBroker(spark, SERVERS, {"kafka.security.protocol": "SSL"})
     stored = [("a", 0, 2**40), ("a", 1, None), ("a", 9, 5), ("b", 0, 0), ("unsubscribed", 0, 5)]
+    existing = [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
 
-    options = broker.stream_options(["a", "b"], frame(stored, POSITIONS), cap=300)
+    options = broker.stream_options(["a", "b"], frame(stored, POSITIONS), 300, existing)
 
     assert json.loads(options.pop("startingOffsets")) == {
         "a": {"0": 2**40, "1": EARLIEST, "2": EARLIEST},
@@ -91,13 +99,25 @@ def test_kafka_starts_at_stored_offsets_and_elsewhere_at_the_earliest(spark):
     }
 
 
-def test_kafka_has_no_cap_unless_one_is_given(spark):
-    options = KafkaBroker(spark, SERVERS, 1).stream_options([TOPIC], None, None)
+@pytest.mark.parametrize("stored", [None, [], [(TOPIC, 0, None)]], ids=str)
+def test_kafka_starts_at_the_earliest_without_offsets_and_has_no_cap_unasked(spark, stored):
+    start = None if stored is None else frame(stored, POSITIONS)
+
+    options = KafkaBroker(spark, SERVERS).stream_options([TOPIC], start, None)
 
-    assert json.loads(options["startingOffsets"]) == {TOPIC: {"0": EARLIEST}}
+    assert options["startingOffsets"] == "earliest"
     assert "maxOffsetsPerTrigger" not in options
 
 
+def test_the_offsets_of_any_number_of_partitions_reach_kafka(spark):
+    stored = frame([(TOPIC, number, 7 * number) for number in range(900)], POSITIONS)
+
+    options = KafkaBroker(spark, SERVERS).stream_options([TOPIC], stored, cap=300)
+
+    assert json.loads(options["startingOffsets"]) == {TOPIC: {str(n): 7 * n for n in range(900)}}
+    assert options["maxOffsetsPerTrigger"] == str(900 * 300)
+
+
 def test_sender_settings_reach_the_kafka_client(spark):
     assert KafkaBroker(spark, SERVERS).sender_options(SenderSettings()) == {
         "kafka.acks": "1",

@@ -40,6 +40,16 @@ def test_logs_are_published_and_only_new_messages_are_counted(run, tmp_path):
         assert f"\n|PC|{times}|\n|APP|{2 * times}|\n" in printed
 
 
+def test_only_lost_lines_are_published_again(spark, run, tmp_path):
+    (tmp_path / "log").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / f"log/{name}.log").write_text(name)
+        run(f"publish {{work}}/log {BROKER} --lost-only")
+
+    held = FolderBroker(spark, tmp_path / "topics").read([TOPIC])
+    assert rows_of(held.select("msg_value")) == [("first",), ("second",)]
+
+
 def test_uploads_and_records_reach_the_same_broker(spark, run, tmp_path):
     uploads = add_file(tmp_path, "log_uploads", [(1, "a.log", at(0), "first\r\nsecond")] * 2)
     records = add_file(tmp_path, "producer_records", [(1, 1, TOPIC, None, "7", "third")] * 2)

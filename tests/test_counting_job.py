@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from signtally.jobs.counting import CountingJob
 from signtally.operators.windows import Sliding
@@ -80,8 +81,8 @@ def test_malformed_messages_advance_the_offsets_but_are_not_counted(arrive, new_
 
     assert rows_of(job.counts.totals()) == [("PC", 1)]
     assert rows_of(job.counts.partition_counts()) == [
-        (TOPIC, 0, 1, 0, 0, 1),
-        (TOPIC, 1, 0, 0, 0, 1),
+        (TOPIC, 0, 1, 0, 0, 1, 2),
+        (TOPIC, 1, 0, 0, 0, 1, 1),
     ]
     assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 6), (GROUP, TOPIC, 1, 10)]
 
@@ -147,8 +148,12 @@ def test_changing_the_cap_after_a_failure_counts_nothing_twice(arrive, new_job,
     assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 5)]
 
 
-@pytest.mark.parametrize("after", [Intake(2), None], ids=["same cap", "cap lifted"])
-def test_a_job_stopped_in_a_backlog_finishes_its_batch_and_loses_nothing(arrive, new_job, after):
+@pytest.mark.parametrize(
+    ("after", "rest"),
+    [(Intake(2), [(2, 0, 2, 4), (3, 0, 1, 5), (4, 0, 1, 6)]), (None, [(2, 0, 4, 6)])],
+    ids=["same cap", "cap lifted"],
+)
+def test_a_job_stopped_in_a_backlog_ends_its_batch_and_loses_nothing(arrive, new_job, after, rest):
     schedule = Schedule()
     arrive(*map(message, range(5)))
     stopped = new_job(lambda attempt: schedule.stop.set(), intake=Intake(2))
@@ -159,7 +164,68 @@ def test_a_job_stopped_in_a_backlog_finishes_its_batch_and_loses_nothing(arrive,
     job = new_job(intake=after)
     job.run()
 
-    assert batches_of(job) == [(1, 0, 2, 2), (2, 0, 2, 4), (3, 0, 1, 5), (4, 0, 1, 6)]
+    assert batches_of(job) == [(1, 0, 2, 2), *rest]
+
+
+def test_unordered_files_never_carry_the_ledger_past_an_unread_message(arrive, new_job, tmp_path):
+    for offsets in ([10, 11, 13], [0, 1, 2, 3], [12, 4]):
+        arrive(*map(message, offsets))
+    job = new_job(intake=Intake(3))
+
+    job.run()
+
+    assert batches_of(job) == [(1, 0, 3, 3), (2, 0, 3, 11), (3, 0, 3, 14)]
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize("intake", [None, Intake(4)], ids=["no cap", "cap"])
+@pytest.mark.parametrize(("position", "total"), [(0, 10), (3, 7), (None, 10), (5, 5)])
+def test_a_restart_obeys_a_ledger_changed_from_outside(arrive, new_job, intake, position, total):
+    arrive(*map(message, range(4)))
+    new_job(intake=intake).run()
+    arrive(message(4), message(5))
+    new_job().ledger.upsert(frame([(GROUP, TOPIC, 0, position)], LEDGER))
+
+    job = new_job(intake=intake)
+    job.run()
+
+    assert rows_of(job.counts.totals()) == [("PC", total)]
+    assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 6)]
+
+
+def test_a_failure_while_reading_again_counts_nothing_a_third_time(arrive, new_job):
+    arrive(*map(message, range(4)))
+    new_job().run()
+    new_job().ledger.upsert(frame([(GROUP, TOPIC, 0, 0)], LEDGER))
+    with pytest.raises(StreamingQueryException, match="the ledger is down"):
+        new_job(failing_at(2), intake=Intake(2)).run()
+    assert rows_of(new_job().ledger.read()) == [(GROUP, TOPIC, 0, 2)]
+
+    job = new_job(intake=Intake(2))
+    job.run()
+
+    assert batches_of(job) == [(1, 0, 4, 4), (2, 0, 2, 2), (3, 0, 2, 4)]
+    assert rows_of(job.ledger.read()) == [(GROUP, TOPIC, 0, 4)]
+
+
+def test_an_idle_job_prints_its_totals_and_a_draining_window(arrive, new_job, monkeypatch):
+    def note(result, rows: int) -> None:
+        printed.append([row[-2:] for row in rows_of(result)])
+        if len(printed) > 2 and printed[-2:] == [[], [("PC", 1)]]:
+            schedule.stop.set()
+
+    printed, schedule = [], Schedule(follow=True, batch_seconds=1)
+    monkeypatch.setattr(DataFrame, "show", note)
+    give_up = threading.Timer(120, schedule.stop.set)
+    arrive(message(0))
+    job = new_job(sliding=Sliding(6, 1, 1), by_arrival=True, preview_rows=10)
+
+    give_up.start()
+    job.run(schedule)
+    give_up.cancel()
+
+    assert len(printed) > 2 and printed[-2:] == [[], [("PC", 1)]]
+    assert len(batches_of(job)) == 1
 
 
 def test_a_following_job_takes_new_messages_until_it_is_stopped(spark, arrive, new_job):
@@ -184,7 +250,9 @@ def test_a_following_job_takes_new_messages_until_it_is_stopped(spark, arrive, n
 
 
 @pytest.mark.parametrize(
-    ("batch_seconds", "sizes"), [(1e-3, [8, 2, 2, 1]), (1e3, [8, 16, 3])], ids=["slow", "fast"]
+    ("batch_seconds", "sizes"),
+    [(1e-3, [8, 8, 4, 4, 2, 1]), (1e3, [8, 8, 16, 3])],
+    ids=["slow", "fast"],
 )
 def test_adaptive_batches_follow_the_jobs_speed(arrive, new_job, batch_seconds, sizes):
     arrive(*map(message, range(sum(sizes))))
@@ -195,7 +263,7 @@ def test_adaptive_batches_follow_the_jobs_speed(arrive, new_job, batch_seconds,
     assert [taken for _, _, taken, _ in batches_of(job)] == sizes
 
 
-@pytest.mark.parametrize(("adaptive", "sizes"), [(False, [10]), (True, [4, 6])])
+@pytest.mark.parametrize(("adaptive", "sizes"), [(False, [10]), (True, [4, 4, 2])])
 def test_a_sources_own_cap_is_trusted_unless_batches_adapt(spark, arrive, new_job, adaptive, sizes):
     class SelfCapping(StoredMessages):
         applies_cap = True

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from signtally.jobs.upkeep import repair_ledger, rewind_group
+from signtally.plans.ledger import ledger_sql_query, ledger_sql_select
 from signtally.schemas import LEDGER, POSITIONS
 from signtally.session import scoped_settings
 from signtally.settings import GROUP, TOPIC
@@ -115,6 +116,37 @@ def test_statements_bind_their_values_and_roll_back_together(database):
     assert ledger.read().count() == len(STORED) - 1
 
 
+@pytest.mark.parametrize("group", [*LOOK_ALIKES[1:], "?"])
+def test_a_select_binds_its_values_in_order(database, group):
+    stored = [*STORED, ("?", TOPIC, 0, 99)]
+    ledger = SqlLedger.copy_of(frame(stored, LEDGER), database)
+    sql = 'SELECT * FROM offset_manager WHERE "groupid" = ? AND "untilOffset" > ? ORDER BY 1'
+
+    assert rows_of(database.select(sql, [group, 5])) == [row for row in stored if row[0] == group]
+    assert rows_of(ledger.read()) == ordered(stored)
+
+
+def test_a_select_may_have_no_values_and_columns_of_any_type(database):
+    SqlLedger.copy_of(frame(STORED, LEDGER), database)
+    sql = """SELECT COUNT(*) AS "n", '?' AS "mark", 1.5 AS "share" FROM offset_manager"""
+
+    selected = database.select(sql)
+
+    assert (selected.columns, rows_of(selected)) == (["n", "mark", "share"], [(7, "?", 1.5)])
+    with pytest.raises(ValueError, match="returns no rows"):
+        database.select("DELETE FROM offset_manager")
+
+
+def test_queries_leave_only_a_table_that_was_named(spark, database, awkward_dir):
+    with scoped_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        ledger_sql_select(spark, awkward_dir)
+        for _ in range(2):
+            ledger_sql_query(spark, awkward_dir, table="kept")
+
+    tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
+    assert rows_of(tables) == [("KEPT",)]
+
+
 def test_a_table_name_cannot_carry_sql(database):
     with pytest.raises(ValueError, match="not a plain table name"):
         SqlLedger(database, "offsets; DROP TABLE users")

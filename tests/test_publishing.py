@@ -5,11 +5,19 @@ from __future__ import annotations
 import pytest
 
 from signtally.jobs.publishing import publish_log_folder, publish_records, publish_uploads
-from signtally.plans.logs import UPLOAD_LINES_SQL
+from signtally.plans.logs import UPLOAD_LINES_SQL, republish_lost_lines
 from signtally.sources.brokers import FolderBroker
 from signtally.sources.inputs import read_table, stream_table
 from tests import awkward
-from tests.support import add_file, assert_matches_sql, forget_last_commit, line, ordered, rows_of
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    forget_last_commit,
+    line,
+    message,
+    ordered,
+    rows_of,
+)
 
 RECORD_COLUMNS = ["sender_id", "seq_no", "topic", "msg_key", "msg_value"]
 
@@ -64,3 +72,16 @@ def test_reruns_complete_an_interrupted_delivery_without_copies(spark, awkward_d
 
     each_once = f"SELECT DISTINCT {', '.join(RECORD_COLUMNS)} FROM producer_records"
     assert_matches_sql(broker.read().select(RECORD_COLUMNS), awkward_dir, each_once)
+
+
+def test_lost_lines_are_sent_as_often_as_they_are_missing_and_only_once(spark, tmp_path):
+    logged = ["often"] * 25_001 + ["keyed", "Case", "", "surplus"]
+    add_file(tmp_path, "log_lines", [(1, number, text) for number, text in enumerate(logged)])
+    held = [message(n, text) for n, text in enumerate(["often", "case", None, *["surplus"] * 2])]
+    add_file(tmp_path, "topic_messages", [*held, message(9, "keyed", key="7")])
+
+    for _ in range(2):
+        gained = republish_lost_lines(spark, str(tmp_path), f"{tmp_path}/job")
+
+        counts = rows_of(gained.groupBy("msg_value").count())
+        assert counts == [("", 1), ("Case", 1), ("keyed", 1), ("often", 25_000)]

@@ -135,7 +135,7 @@ def test_adaptive_intake_takes_every_pending_message_once_in_order(spark, data_d
     cap = max([300, *(math.ceil(len(offsets) / 5) for offsets in backlog.values())])
 
     taken = Counter()
-    for _, partition, n, until_offset in rows_of(stream_adaptive_intake(spark, data_dir)):
+    for _, partition, n, until_offset in rows_of(stream_adaptive_intake(spark, data_dir, cap=cap)):
         taken[partition] += n
         assert 0 < n <= cap
         assert until_offset == backlog[partition][taken[partition] - 1] + 1

@@ -24,6 +24,7 @@ STATED_IN_SQL = {
     logs.scan_log_files: logs.UPLOAD_LINES_SQL,
     logs.validate_log: logs.LINE_QUALITY_SQL,
     logs.reconcile_log_with_topic: logs.DELIVERY_FAULTS_SQL,
+    logs.republish_lost_lines: logs.LOST_LINES_SQL,
     registrations.label_registrations: registrations.LABELS_SQL,
     registrations.quarantine_rejects: registrations.REJECTS_SQL,
     registrations.reject_rate_by_hour: registrations.REJECT_RATES_SQL,
@@ -51,6 +52,7 @@ STATED_IN_SQL = {
     ledger.upsert_offsets: ledger.UPSERT_OUTCOMES_SQL,
     ledger.ledger_sql_query: ledger.GROUP_OFFSETS_SQL,
     ledger.ledger_sql_upsert: ledger.UPDATED_LEDGER_SQL,
+    ledger.ledger_sql_select: ledger.GROUP_SPREAD_SQL,
     ledger.reset_offsets_to_time: ledger.REWOUND_OFFSETS_SQL,
     ledger.repair_offsets: ledger.REPAIRS_SQL,
     ledger.consumer_lag: ledger.LAG_SQL,
@@ -73,6 +75,7 @@ STATED_IN_SQL = {
     streams.stream_sliding_counts: windows.WINDOW_COUNTS_SQL,
     streams.stream_closed_windows: streams.CLOSED_WINDOWS_SQL,
     streams.stream_on_time_windows: streams.ON_TIME_WINDOWS_SQL,
+    streams.register_stream_idle: streams.CLOCK_REPORTS_SQL,
     streams.stream_custom_state: streams.CODE_SIGHTINGS_SQL,
     streams.stream_app_sightings: streams.APP_SIGHTINGS_SQL,
     streams.stream_first_registrations: streams.FIRST_REGISTRATIONS_SQL,

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from signtally.functions.times import from_epoch_seconds
 from signtally.operators import batches, commits, routing, traffic
 from signtally.operators.lookup import join_lookup
 from signtally.plans.catalog import QUERIES
+from signtally.plans.ledger import PENDING_SQL, resume_messages
 from signtally.schemas import PARTITION_KEY, POSITIONS
 from signtally.session import scoped_settings
 from signtally.settings import GROUP, TOPIC
-from tests.support import frame, rows_of, sample_dir
+from tests.support import add_file, assert_matches_sql, frame, message, rows_of, sample_dir
 
-READ_ONLY = [
-    name for name, query in QUERIES.items() if "folder" not in inspect.signature(query).parameters
-]
+# These hand rows to a caller's own Python code.
+WITH_PYTHON = {"partition_sink", "stream_app_sightings"}
+
+# This one accumulates a single clock, over one row per 4,096 reports.
+WITH_ONE_SEQUENCE = {"register_stream_idle"}
 
 ON_ONE_KEY = {
     "lateness": traffic.with_lateness,
@@ -36,12 +39,38 @@ ON_ONE_KEY = {
 
 
 @pytest.fixture
-def plan_of(spark, capsys) -> Callable[[str], str]:
-    def explain(name: str) -> str:
-        QUERIES[name](spark, sample_dir("sf0.001")).explain("formatted")
+def plan_of(spark, capsys, monkeypatch) -> Callable[..., str]:
+    """The plans of a query's result, of all that it writes, and of its streams' last batches."""
+
+    def explaining(method: Callable, explain: Callable) -> Callable:
+        def explain_first(self, *arguments, **options):
+            explain(self)
+            return method(self, *arguments, **options)
+
+        return explain_first
+
+    writes = explaining(DataFrameWriter.parquet, lambda writer: writer._df.explain("formatted"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", writes)
+    stops = explaining(StreamingQuery.stop, StreamingQuery.explain)
+    monkeypatch.setattr(StreamingQuery, "stop", stops)
+
+    def explain_all(name: str, data_dir: str | None = None) -> str:
+        with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+            QUERIES[name](spark, data_dir or sample_dir("sf0.001")).explain("formatted")
         return capsys.readouterr().out
 
-    return explain
+    return explain_all
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory) -> str:
+    """A topic of 900 partitions and two strays, some with a null position and some with none."""
+    folder, numbers = tmp_path_factory.mktemp("wide"), [-4, *range(900), 10**12]
+    held = [message(n * 37 % 1000 + step, partition=n) for n in numbers for step in range(3)]
+    positions = [(n, n * 37 % 1000 + n % 4 if n % 7 else None) for n in numbers if n % 11]
+    add_file(folder, "topic_messages", held)
+    add_file(folder, "offset_manager", [(GROUP, TOPIC, *position) for position in positions])
+    return str(folder)
 
 
 @pytest.fixture
@@ -60,12 +89,32 @@ def one_key(spark) -> Iterator[DataFrame]:
         yield spark.range(50_000).withColumns({**names, **numbers, **positions, **times})
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(plan_of, name):
     plan = plan_of(name)
 
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)
+    in_one_task = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+    assert name in WITH_PYTHON or not re.search("EvalPython|InPandas|InArrow", plan)
+    assert name in WITH_ONE_SEQUENCE or not re.search(in_one_task, plan)
+
+
+@pytest.mark.parametrize("name", ["stream_on_time_windows", "stream_dedup_totals"])
+def test_no_message_text_is_shuffled_or_sorted(plan_of, name):
+    moved = re.findall(r"\) (?:Exchange|Sort).*\nInput .*", plan_of(name))
+
+    assert moved and not any("msg_value" in step for step in moved)
+
+
+@pytest.mark.parametrize("name", ["resume_messages", "register_stream", "merge_window_counts"])
+def test_the_stored_offsets_of_many_partitions_are_pushed_into_the_scan(plan_of, wide_dir, name):
+    pushed = " ".join(re.findall("PushedFilters.*", plan_of(name, wide_dir)))
+
+    assert "GreaterThanOrEqual(msg_offset" in pushed
+
+
+def test_pushed_offsets_hide_no_pending_message(spark, wide_dir):
+    assert_matches_sql(resume_messages(spark, wide_dir), wide_dir, PENDING_SQL)
 
 
 @pytest.mark.parametrize(

@@ -8,11 +8,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signtally.plans import counting, streams
+from signtally.session import scoped_settings
 from signtally.settings import TOPIC
 from signtally.sources.inputs import stream_topic
 from signtally.streaming.state import ColumnRule, PythonRule, keep_state
@@ -128,9 +128,46 @@ def test_late_registrations_are_set_aside_whole(spark, run_in_steps, tmp_path):
     assert rows_of(job.late.read()) == [(*late, "APP")]
 
 
-def test_lateness_refuses_a_partition_that_arrives_out_of_order(run_in_steps):
-    with pytest.raises(StreamingQueryException, match=f"partition 0 of {TOPIC} is out of order"):
-        run_in_steps(streams.stream_on_time_windows, [[message(5)], [message(4), message(6)]])
+def test_a_message_that_arrives_out_of_offset_order_is_set_aside(spark, run_in_steps, tmp_path):
+    arrivals = [[message(5)], [message(4), message(6)], [message(7)]]
+
+    windows = run_in_steps(streams.stream_on_time_windows, arrivals)
+
+    job = OnTimeWindows(stream_topic(spark, tmp_path), f"{tmp_path}/job")
+    assert rows_of(job.late.read()) == [(*message(4), "PC")]
+    assert rows_of(windows.select("n_on_time", "n_late").distinct()) == [(3, 1)]
+
+
+def test_a_delivery_that_is_repeated_on_fewer_splits_doubles_nothing(spark, tmp_path):
+    for first in range(0, 400, 100):
+        add_file(tmp_path, "topic_messages", map(message, range(first, first + 100)))
+    streams.partition_sink(spark, str(tmp_path), f"{tmp_path}/job")
+    forget_last_commit(tmp_path / "job")
+
+    smaller = {"spark.sql.files.minPartitionNum": "2", "spark.sql.shuffle.partitions": "2"}
+    with scoped_settings(spark, smaller):
+        delivered = streams.partition_sink(spark, str(tmp_path), f"{tmp_path}/job")
+
+    assert_matches_sql(delivered, tmp_path, streams.DELIVERIES_SQL)
+
+
+def test_sightings_keep_any_time_to_the_microsecond(run_in_steps):
+    def made(offset: int, code: str, time: datetime | None) -> tuple:
+        return TOPIC, 0, offset, time, None, line(code)
+
+    early, late = datetime(1, 1, 1, microsecond=1), datetime.max
+    arrivals = [[made(0, "1", late), made(1, "2", None)], [made(2, "1", early), made(3, "1", None)]]
+
+    sightings = run_in_steps(streams.stream_app_sightings, arrivals)
+
+    assert rows_of(sightings) == [("APP", 1, None, None), ("PC", 3, early, late)]
+
+
+def test_sends_differ_if_their_keys_end_at_different_places(run_in_steps):
+    keyed = [(None, "7"), ("", "7"), ("a:", "7"), ("a", ":7"), ("a", ":7")]
+    sent = [message(n, line(user=user), key=key) for n, (key, user) in enumerate(keyed)]
+
+    assert rows_of(run_in_steps(streams.stream_dedup_totals, [sent])) == [("PC", 5, 4)]
 
 
 def test_a_user_of_several_batches_and_apps_counts_once(run_in_steps):

@@ -36,23 +36,35 @@ def test_a_new_table_is_empty_and_has_its_columns(spark, tmp_path):
     ids=["appends", "increments", "upserts"],
 )
 def test_writes_are_combined_alike_before_and_after_compaction(spark, tmp_path, merge, expected):
-    table = Table(spark, tmp_path, SCHEMA, merge)
+    table = Table(spark, tmp_path, SCHEMA, merge, fan_in=2)
     table.write(rows((None, 1), ("a", 2), ("b", 3)))
     table.write(rows((None, 4), ("a", None)))
     assert rows_of(table.read()) == expected
 
-    table.compact()
-    table.compact()
+    table.write(rows())
 
     assert rows_of(table.read()) == expected
-    assert len(table.read().inputFiles()) == 1
+    assert [len(part.inputFiles()) for part in table.newest_first()][1:] == [1]
     assert len(table.superseded()) == 2
 
 
+@pytest.mark.parametrize(("merge", "merged"), [(None, 0), (newest_wins("key"), 2)])
+def test_keyed_tables_are_merged_whatever_their_size(spark, tmp_path, monkeypatch, merge, merged):
+    monkeypatch.setattr(Table, "SMALL_PART_BYTES", 1)
+    table = Table(spark, tmp_path, SCHEMA, merge, fan_in=2)
+
+    for number in range(3):
+        table.write(rows(("a", number)))
+
+    assert len(table.superseded()) == merged
+
+
 def test_a_repeated_batch_is_skipped_also_after_a_restart_and_a_compaction(spark, tmp_path):
     Table(spark, tmp_path, SCHEMA).write(rows(("a", 1)), Batch("first", 0))
-    table = Table(spark, tmp_path, SCHEMA)
-    table.compact()
+    table = Table(spark, tmp_path, SCHEMA, fan_in=2)
+    table.write(rows())
+    table.write(rows())
+    assert table.superseded()
 
     table.write(rows(("a", 1)), Batch("first", 0))
     table.write(rows(("a", 2)), Batch("second", 0))
@@ -78,17 +90,17 @@ def test_an_interrupted_compaction_loses_and_doubles_no_row(spark, tmp_path, mon
         write_parquet(*arguments)
         raise InterruptedError
 
-    table = Table(spark, tmp_path, SCHEMA, partition_by=["key"])
+    table = Table(spark, tmp_path, SCHEMA, partition_by=["key"], fan_in=2)
     table.write(rows(("a", 1), (None, 2)))
     table.write(rows(("a", 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "write_parquet", write_then_fail)
         patch.setattr(Files, "discard", lambda *_: None)
-        table.compact()
+        table.write(rows())
 
-    restarted = Table(spark, tmp_path, SCHEMA, partition_by=["key"])
+    restarted = Table(spark, tmp_path, SCHEMA, partition_by=["key"], fan_in=2)
     assert rows_of(restarted.read()) == [(None, 2), ("a", 1), ("a", 1)]
-    restarted.compact()
+    restarted.write(rows())
     assert rows_of(restarted.read()) == [(None, 2), ("a", 1), ("a", 1)]
     assert len(restarted.read().inputFiles()) == 2
 
