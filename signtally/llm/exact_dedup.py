@@ -4,8 +4,9 @@
 2. Those local groups are merged per digest and salt, so a text found everywhere has many reducers.
 3. The winners of the salts, at most ``salts`` per text, are merged per digest.
 
-Every stage groups by the full content as well, so the digest decides nothing on its own. A row
-drops its content as soon as it loses, and learns the outcome from the winner of its salt.
+Every stage groups by the full content as well, so the digest decides nothing on its own. Only a
+salt's winner takes the content to the last stage; its members learn the outcome from it. What one
+stage tells the next does not depend on the order of rows, so any part may be computed again.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ LOCAL_BYTES = 16 << 20
 
 _LOCAL_GROUPS = f"digest string, content binary, n_chars int, members array<{ROW_KEY}>"
 
+# ``variant`` numbers the different contents that share a digest and a salt.
+_SALT_GROUP = ["digest", "salt", "variant"]
+
 
 def sha256_hex(content: bytes) -> str:
     """The default digest."""
@@ -48,47 +52,54 @@ def duplicate_groups(
     rows = docs.select(
         row_key(), text_of().cast("binary").alias("data"), F.length(text_of()).alias("n_chars")
     )
-    first_id = F.col("members")[0]["doc_id"]
-    claim = F.struct(
-        (-F.col("n_chars")).alias("shortness"),
-        first_id.isNull().alias("anonymous"),
-        first_id.alias("doc_id"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    local = rows.mapInArrow(partial(_combine_locally, digest=digest), _LOCAL_GROUPS).withColumns(
-        {"claim": claim, "salt": F.spark_partition_id() % salts}
+    local = rows.mapInArrow(partial(_combine_locally, digest=digest), _LOCAL_GROUPS)
+    salted = _merge_salted(local.withColumn("salt", F.spark_partition_id() % salts))
+    settled = checkpointed(_merge_winners(salted))
+
+    outcomes = settled.where("is_winner").select(*_SALT_GROUP, "keeper", "group_size")
+    members = settled.where("NOT is_winner").select(*_SALT_GROUP, "members", "leads")
+    informed = members.join(outcomes, _SALT_GROUP)
+    return informed.select("*", F.posexplode("members").alias("place", "key")).selectExpr(
+        "key",
+        "key.doc_id",
+        "keeper.claim.doc_id AS keep_id",
+        "group_size",
+        "salt = keeper.salt AND leads AND place = 0 AS kept",
+        "digest",
     )
 
-    same_salt = Window.partitionBy("digest", "salt", "content")
-    salted = local.withColumns(
+
+def _merge_salted(local: DataFrame) -> DataFrame:
+    """The local groups without their content, and one more row with it for each salt's winner."""
+    first_id = F.col("members")[0]["doc_id"]
+    claim = F.struct(-F.col("n_chars"), first_id.isNull(), first_id.alias("doc_id"))
+    variant = F.dense_rank().over(Window.partitionBy("digest", "salt").orderBy("content"))
+    same_text = Window.partitionBy(_SALT_GROUP)
+    ranked = local.withColumns({"claim": claim, "variant": variant}).withColumns(
         {
-            "salt_winner": F.min("claim").over(same_salt),
-            "salt_size": F.sum(F.size("members")).over(same_salt),
+            "leads": F.row_number().over(same_text.orderBy("claim")) == 1,
+            "salt_size": F.sum(F.size("members")).over(same_text),
         }
     )
-
-    won_salt = F.col("claim") == F.col("salt_winner")
-    finalists = salted.withColumns(
-        {"content": F.when(won_salt, F.col("content")), "loser": F.when(~won_salt, F.col("claim"))}
-    )
-    same_text = Window.partitionBy("digest", "loser", "content")
-    settled = checkpointed(
-        finalists.select(
-            *("digest", "members", "claim", "salt_winner"),
-            F.min("claim").over(same_text).alias("winner"),
-            F.sum("salt_size").over(same_text).alias("group_size"),
-        )
+    roles = F.when(F.col("leads"), F.lit([False, True])).otherwise(F.lit([False]))
+    is_winner = F.col("is_winner")
+    return ranked.withColumn("is_winner", F.explode(roles)).withColumns(
+        {
+            "content": F.when(is_winner, F.col("content")),
+            "members": F.when(~is_winner, F.col("members")),
+        }
     )
 
-    outcomes = settled.where(won_salt).select("digest", "salt_winner", "winner", "group_size")
-    informed = settled.drop("winner", "group_size").join(outcomes, ["digest", "salt_winner"])
-    return informed.select("*", F.posexplode("members").alias("place", "key")).select(
-        "key",
-        "key.doc_id",
-        F.col("winner.doc_id").alias("keep_id"),
-        "group_size",
-        ((F.col("claim") == F.col("winner")) & (F.col("place") == 0)).alias("kept"),
-        "digest",
+
+def _merge_winners(salted: DataFrame) -> DataFrame:
+    """Tell each salt's winner the ``keeper`` and size of its text. Members stay apart by salt."""
+    apart = F.when(~F.col("is_winner"), F.col("salt"))
+    same_text = Window.partitionBy("digest", "apart", "content")
+    return salted.withColumn("apart", apart).select(
+        *_SALT_GROUP,
+        *("is_winner", "members", "leads"),
+        F.min(F.struct("claim", "salt")).over(same_text).alias("keeper"),
+        F.sum("salt_size").over(same_text).alias("group_size"),
     )
 
 

@@ -181,13 +181,17 @@ def _with_group(sets: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, blocks: Column) -> DataFrame:
-    """Deal each group into blocks, and sort each two blocks' members together in one task."""
+    """Deal each group into blocks, and sort each two blocks' members together in one task.
+
+    The order is total, so that a task which is run again reports the very same forest.
+    """
     n_blocks = F.ceil(blocks)
     dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
-    return paired.drop("other", "size").repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    gathered = paired.drop("other", "size").repartition(*_TILE)
+    return gathered.sortWithinPartitions(*_TILE, "block", "node")
 
 
 def _check_clusters(
