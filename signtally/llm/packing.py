@@ -87,6 +87,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUP
     )
 
 
+def assemble(packed: DataFrame) -> DataFrame:
+    """One row per ``sequence_id`` with the ``ids`` of its pieces in order, not padded."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
+    joined = F.aggregate(pieces, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+
+
 def _rank_within_length(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0.
 

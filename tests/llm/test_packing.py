@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from signtally.llm.packing import pack
+from signtally.llm.packing import assemble, cut_pieces, pack
 from signtally.llm.packing_plan import (
     GROUPS,
     optimise_configurations,
@@ -110,6 +110,15 @@ def test_odd_rows_are_packed(docs):
     assert_packs(packing_layout(documents(docs)), docs)
 
 
+def test_sequences_are_assembled_from_their_pieces():
+    pieces = cut_pieces(documents([(0, " a b c d e"), (1, " f")]), by_merges()[0], 4, end_id=0)
+
+    sequences = rows_of(assemble(pack(pieces, 4)).select("ids"))
+
+    texts = {by_merges()[1].decode(np.frombuffer(ids, "<u4").tolist()) for (ids,) in sequences}
+    assert texts in ({" c d e!", " a b f!"}, {" c d e!", " f! a b"})
+
+
 def test_the_layout_depends_on_neither_partitions_nor_stale_columns():
     pieces = frame([(n, n % 3 + 2, -1) for n in range(300)], "id bigint, length bigint, offset int")
 
