@@ -21,6 +21,7 @@ from signtally.llm.pii_examples import seed_examples
 from signtally.llm.substring_dedup import remove_repeats
 from signtally.llm.vector_search import fixed_point, top_k
 from signtally.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
+from signtally.sources.files import Files
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_JSON = "byte_bpe_50k.json"
@@ -28,10 +29,21 @@ LANGUAGE_FOLDS = 5
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 
+_DEALT_OUT_BYTES = range(4 << 20, 128 << 20)
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables. A single small file would keep only one core busy, so it is dealt out."""
+    files, entry = Files(spark, data_dir), f"{name}.parquet"
+    table = spark.read.parquet(files.path(entry))
+    if files.size(entry) in _DEALT_OUT_BYTES and len(table.inputFiles()) == 1:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return read_corpus_table(spark, data_dir, "documents")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +109,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its menus, adverts, comments and markup."""
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_block_tree(seed_pages(spark)))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -145,7 +157,7 @@ FROM scores QUALIFY rank <= {NEIGHBOURS}
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five of all others with the highest inner product."""
-    vectors = fixed_point(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    vectors = fixed_point(read_corpus_table(spark, data_dir, "embeddings"))
     return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
