@@ -6,6 +6,8 @@ but the last return the columns of ``docs``, extra ones included, and an empty t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from signtally.llm.pii import fit_span_model, redact
 from signtally.llm.pii_examples import seed_examples
 from signtally.llm.queries import packing_layout, read_documents
 from signtally.llm.rows import keep_rows
-from signtally.session import fresh_folder
+from signtally.session import build_session, fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("folder", help="new shared folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.folder)
