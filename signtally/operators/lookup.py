@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 JOIN_SALTS = 64
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """Evaluate a narrow table now and mark it for broadcast; ``None`` beyond ``max_rows``."""
+    """Evaluate a narrow table now and mark it for broadcast; ``None`` if it is too large."""
     head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 

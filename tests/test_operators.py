@@ -89,6 +89,7 @@ def test_the_first_phase_splits_the_salted_keys(monkeypatch, count, shards):
 def test_only_a_table_within_the_bound_is_broadcast(spark):
     assert broadcast_if_small(spark.range(3), max_rows=3).count() == 3
     assert broadcast_if_small(spark.range(4), max_rows=3) is None
+    assert broadcast_if_small(spark.range(3).select(F.repeat(F.lit("x"), 12 << 20))) is None
 
 
 def test_rows_are_narrowed_to_few_keys_and_kept_for_many():
