@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
@@ -14,12 +15,18 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "sibling_words",
+    "sibling_paragraphs",
+    "longest_sibling",
     "is_heading",
-    "in_furniture",
-    "in_article",
-    "beside_article",
+    "markup",
 )
 
+# What the markup says of a block: that it is no part of the article, nothing, or that it is.
+MARKUP = OUTSIDE, UNMARKED, INSIDE = range(3)
+
+_PARAGRAPH_WORDS = 5
+
 # HTML elements by what they mean for the text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS.union(
@@ -27,6 +34,7 @@ _BLOCKS = _HEADINGS.union(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+_GROUPS_IN_TEXT = frozenset("blockquote dl figure hgroup li ol ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     """audio button canvas iframe noscript script select style svg template textarea title
@@ -47,7 +55,7 @@ _FURNITURE_NAMES = re.compile(
     r"""(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar
     |navigation|menu|breadcrumbs?|pagination|sidebar|complementary|related|share|social|newsletter
     |subscribe|cookies?|consent|notice|alert|popup|modal|dialog|comments?|replies|reply|footer
-    |contentinfo|copyright|masthead)(?![a-z])""",
+    |contentinfo|copyright|masthead|discussion|disqus|gdpr|teasers?)(?![a-z])""",
     re.VERBOSE,
 )
 _HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
@@ -59,7 +67,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries, and where in the page it stands."""
+    """The text between two block boundaries, and where in the page it stands.
+
+    Blocks are of one ``family`` if their elements have one parent, lists and quotes aside.
+    """
 
     text: str
     words: int
@@ -67,6 +78,7 @@ class Block(NamedTuple):
     is_heading: bool
     in_furniture: bool
     in_article: bool
+    family: int
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -79,16 +91,33 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The ``FEATURES`` of each block of one page."""
+    """The ``FEATURES`` of each block of one page.
+
+    Siblings are the blocks of one ``family``, the block itself included. Only their unlinked words
+    count, and their sum is given as a share of that of the page's wordiest family.
+    """
+    families = defaultdict(list)
+    for block in blocks:
+        unlinked = 0 if block.in_furniture else block.words * (1 - block.link_density)
+        families[block.family].append(unlinked)
+    most = max([1, *map(sum, families.values())])
+    siblings = {
+        family: (sum(words) / most, sum(n >= _PARAGRAPH_WORDS for n in words), max(words))
+        for family, words in families.items()
+    }
     is_marked = any(block.in_article and not block.in_furniture for block in blocks)
+    elsewhere = OUTSIDE if is_marked else UNMARKED
     densities = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    places = (
-        (block.is_heading, block.in_furniture, block.in_article, is_marked and not block.in_article)
-        for block in blocks
-    )
     return [
-        (*own, *before, *after, *place)
-        for before, own, after, place in zip(densities, densities[1:], densities[2:], places)
+        (
+            *densities[at + 1],
+            *densities[at],
+            *densities[at + 2],
+            *siblings[block.family],
+            block.is_heading,
+            OUTSIDE if block.in_furniture else INSIDE if block.in_article else elsewhere,
+        )
+        for at, block in enumerate(blocks)
     ]
 
 
@@ -101,6 +130,8 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_furniture: bool = False
     in_article: bool = False
+    family: int = 0
+    family_of_children: int = 0
 
 
 class _BlockReader(HTMLParser):
@@ -111,6 +142,7 @@ class _BlockReader(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked_words = 0
+        self._families = itertools.count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -151,12 +183,13 @@ class _BlockReader(HTMLParser):
         return self._open[self._open[-1].block_depth]
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, block_depth, unseen, in_link, in_furniture, in_article = self._open[-1]
+        _, block_depth, unseen, in_link, in_furniture, in_article, family, brood = self._open[-1]
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
         unseen = unseen or tag in _UNSEEN or bool(is_hidden and tag not in ("html", "body"))
         in_link = in_link or tag == "a" and "href" in attributes
         if tag in _BLOCKS:
-            block_depth = len(self._open)
+            block_depth, family = len(self._open), brood
+            brood = family if tag in _GROUPS_IN_TEXT else next(self._families)
         if tag == "main":
             in_furniture, in_article = False, True
         elif tag in _BLOCKS and tag not in _HEADINGS and tag not in ("html", "body"):
@@ -164,7 +197,7 @@ class _BlockReader(HTMLParser):
             is_header = not in_article and (tag == "header" or _HEADER_NAMES.search(names))
             in_furniture |= bool(tag in _FURNITURE or is_header or _FURNITURE_NAMES.search(names))
             in_article |= bool(tag == "article" or _ARTICLE_NAMES.search(names))
-        return _Element(tag, block_depth, unseen, in_link, in_furniture, in_article)
+        return _Element(tag, block_depth, unseen, in_link, in_furniture, in_article, family, brood)
 
     def _close_from(self, depth: int) -> None:
         if depth <= self._block().block_depth and not self._open[depth].unseen:
@@ -176,5 +209,5 @@ class _BlockReader(HTMLParser):
         if words := "".join(self._parts).split():
             element, density = self._block(), min(1.0, self._linked_words / len(words))
             place = element.tag in _HEADINGS, element.in_furniture, element.in_article
-            self.blocks.append(Block(" ".join(words), len(words), density, *place))
+            self.blocks.append(Block(" ".join(words), len(words), density, *place, element.family))
         self._parts, self._linked_words = [], 0

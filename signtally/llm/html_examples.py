@@ -26,10 +26,10 @@ _WRAPPERS = {
 _BARE = 2
 
 
-def seed_pages(spark: SparkSession, n: int = 300, seed: int = 0) -> DataFrame:
+def seed_pages(spark: SparkSession, n: int = 1000, seed: int = 0) -> DataFrame:
     """``n`` pages as their ``html`` and their main ``text``."""
     rng = random.Random(seed)
-    pages = [_Page(rng, style=number % 3) for number in range(n)]
+    pages = [_Page(rng, style=min(number % 6, _BARE)) for number in range(n)]
     columns = {"html": [page.html for page in pages], "text": [page.text for page in pages]}
     return spark.createDataFrame(pa.table(columns))
 
@@ -38,38 +38,52 @@ class _Page:
     def __init__(self, rng: random.Random, style: int) -> None:
         self._rng, self._style = rng, style
         self._lines: list[str] = []
+        self._paragraph = rng.choice(["p", "p", "div"])
         above = [
             self._part("header", self._link(1, 3) + f"<p>{self._words(2, 7)}</p>"),
-            self._part("notice", f"{self._words(6, 14)} {self._link(2, 4)}"),
+            self._part("notice", self._blurb(6, 35)),
             self._part("menu", self._links(1, 2)),
-            self._part("advert", self._words(2, 60 if style != _BARE else 9)),
+            self._part("advert", self._blurb(2, 20)),
         ]
         below = [
             self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}"),
             self._part("comments", "".join(self._comment() for _ in range(rng.randint(1, 4)))),
             self._part("form", f"<p>{self._words(2, 20)}<input></p>"),
             f"<div>{self._words(1, 7)}</div>",
-            self._part("footer", f"{self._links(1, 2)}<p>{self._words(3, 12)}</p>"),
+            self._part("footer", rng.choice(["", self._links(1, 2)]) + self._blurb(3, 25)),
         ]
-        above, below = ([part for part in side if rng.random() < 0.7] for side in (above, below))
+        share = rng.choice([0.2, 0.7, 0.9])
+        above, below = ([part for part in side if rng.random() < share] for side in (above, below))
+        rng.shuffle(above)
         self.html = "".join(["<html><body>", *above, self._article(), *below, "</body></html>"])
         self.text = "\n".join(self._lines)
 
     def _article(self) -> str:
         makers = [
-            lambda: self._content("p", 15, 120),
-            lambda: self._content("p", 15, 80, linked=4),
-            lambda: self._content("p", 1, 14),
-            lambda: self._content("h2", 1, 8) + self._content("p", 15, 120),
+            lambda: self._content(self._paragraph, 15, 120),
+            lambda: self._content(self._paragraph, 15, 80, linked=4),
+            lambda: self._content(self._paragraph, 1, 14),
+            lambda: self._content("h2", 1, 8) + self._content(self._paragraph, 15, 120),
             lambda: "<ul>" + "".join(self._content("li", 2, 16) for _ in range(3)) + "</ul>",
         ]
-        if self._style != _BARE:
-            makers.append(lambda: self._content("p", 1, 3, linked=8))
+        if self._style == _BARE:
+            makers.append(lambda: self._part("menu", self._links(1, 6)))
+        else:
+            makers.append(lambda: self._content(self._paragraph, 1, 3, linked=8))
             makers.append(lambda: self._part("advert", self._words(2, 40)))
-        chosen = self._rng.choices(makers, [6, 3, 1, 1, 1, 1, 1][: len(makers)], k=8)
+            makers.append(lambda: f"<table><tr>{self._content('td', 1, 4)}</table>")
+            makers.append(lambda: self._content("p", 0, 0, linked=6))
+        weights = [6, 3, self._rng.choice([1, 4, 16])] + [1] * (len(makers) - 3)
+
+        def section() -> str:
+            chosen = self._rng.choices(makers, weights, k=self._rng.randint(1, 8))
+            return "".join(make() for make in chosen)
+
         title = self._content("h1", 1, 12) if self._rng.random() < 0.8 else ""
-        body = "".join(make() for make in chosen[: self._rng.randint(1, 8)])
-        return self._part("article", title + body)
+        if self._rng.random() < 0.75:
+            return self._part("article", title + section())
+        sections = (f"<div>{section()}</div>" for _ in range(self._rng.randint(1, 3)))
+        return self._part("article", title + "".join(sections))
 
     def _content(self, tag: str, least: int, most: int, linked: int = 0) -> str:
         plain, link = self._words(least, most), self._words(1, linked) if linked else ""
@@ -77,7 +91,13 @@ class _Page:
         return f'<{tag}>{plain} <a href="/">{link}</a></{tag}>'
 
     def _comment(self) -> str:
-        return f"<p>{self._link(1, 2)}</p><p>{self._words(3, 50)}</p><p>{self._link(1, 1)}</p>"
+        author = self._rng.choice([self._link, self._words])(1, 4)
+        reply = self._rng.choice(["", self._link(1, 1)])
+        return f"<div><div>{author}</div><p>{self._words(3, 50)}</p>{reply}</div>"
+
+    def _blurb(self, least: int, most: int) -> str:
+        text = f"{self._words(least, most)} {self._rng.choice(['', self._link(1, 4)])}"
+        return self._rng.choice([text, f"<p>{text}</p>"])
 
     def _part(self, name: str, inner: str) -> str:
         opening = _WRAPPERS[name][self._style]

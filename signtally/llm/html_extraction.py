@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signtally.llm.batches import Batches, offsets_of, slices
-from signtally.llm.html_blocks import FEATURES, Block, block_features, text_blocks
+from signtally.llm.html_blocks import FEATURES, MARKUP, Block, block_features, text_blocks
 from signtally.llm.rows import text_of
-from signtally.llm.trees import Tree, fit_decision_tree
+from signtally.llm.trees import Split, Tree, fit_decision_tree
 
 MAX_TRAINING_PAGES = 1_000
 
-_TREE_DEPTH = 9
-_MIN_LEAF_BLOCKS = 4
+_TREE_DEPTH = 6
+_MIN_LEAF_BLOCKS = 25
 _WORKING_BYTES = 1 << 22
 
 
@@ -30,7 +30,8 @@ def fit_block_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     """Learn from pages' ``html`` and their true main ``text``, such as ``seed_pages``.
 
     At most ``max_pages`` pages, drawn by hash, are fetched. A block is content if it is a line of
-    the text.
+    the text. The tree asks about the markup first, so that what it learns from bare pages cannot
+    overrule a page that marks its article.
     """
     drawn = labelled.select(text_of("html"), text_of()).orderBy(F.xxhash64("html")).take(max_pages)
     pages = [text_blocks(row.html) for row in drawn]
@@ -38,7 +39,16 @@ def fit_block_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     labels = [block.text in lines for blocks, lines in zip(pages, truths) for block in blocks]
     if not labels:
         raise ValueError("the labelled pages hold no text")
-    return fit_decision_tree(_matrix(pages), np.array(labels), _TREE_DEPTH, _MIN_LEAF_BLOCKS)
+    features, markup = _matrix(pages), FEATURES.index("markup")
+
+    def branch(value: int) -> Tree:
+        rows = features[:, markup] == value
+        rows |= not rows.any()
+        truth = np.array(labels)[rows]
+        return fit_decision_tree(features[rows], truth, _TREE_DEPTH, _MIN_LEAF_BLOCKS)
+
+    outside, unmarked, inside = map(branch, MARKUP)
+    return Split(markup, 0.5, outside, Split(markup, 1.5, unmarked, inside))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

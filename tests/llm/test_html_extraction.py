@@ -29,6 +29,12 @@ def extracted(pages: list[tuple], tree) -> list[tuple]:
     return rows_of(extract_main_text(padded, tree).drop("url"))
 
 
+def overlap(found: list[tuple], true: list[tuple]) -> float:
+    """The share of the lines of either side's texts that both have."""
+    pairs = [(set(a[1].split("\n")), set(b[1].split("\n"))) for a, b in zip(found, true)]
+    return sum(len(a & b) for a, b in pairs) / sum(len(a | b) for a, b in pairs)
+
+
 def test_the_sample_gives_exactly_its_articles(spark):
     expected = []
     for page_id, url, page in sample_rows("pages", "page_id", "url", "html", scale="sf0.01"):
@@ -55,6 +61,14 @@ def test_everything_around_and_inside_an_article_that_is_not_part_of_it_goes(tre
     assert extracted([(1, page)], tree) == [(1, "\n".join(article))]
 
 
+def test_all_of_a_marked_article_stays_however_it_is_nested(tree):
+    long, related = prose(5, 400), prose(6, 500)
+    page = f"""<div>{related}</div><article><h1>Title</h1><section><p>{long}</section><section>
+        <div><div><p>Deep.</div></div><table><tr><td>1<td><a href="/">Source</a></table>"""
+
+    assert extracted([(1, page)], tree) == [(1, f"Title\n{long}\nDeep.\n1\nSource")]
+
+
 def test_a_page_without_telling_markup_is_judged_by_words_and_links(tree):
     article = ["A headline of some words", prose(1, 70), prose(2, 25), "So be it.", prose(3, 90)]
     body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{text}</p>" for text in article[1:])
@@ -63,13 +77,21 @@ def test_a_page_without_telling_markup_is_judged_by_words_and_links(tree):
     assert extracted([(1, page)], tree) == [(1, "\n".join(article))]
 
 
+def test_the_sample_is_extracted_well_also_with_all_its_markers_removed(spark, tree):
+    marker = re.compile(r'(?<=[</])(?:article|nav|footer|div class="ad")(?=>)')
+    pages = sample_rows("pages", "page_id", "html", scale="sf0.01")
+
+    found = extracted([(n, marker.sub("div", page)) for n, page in pages], tree)
+
+    assert overlap(found, extracted(pages, tree)) >= 0.95
+
+
 def test_blocks_of_unseen_pages_are_classified_well(spark, tree):
     pages = rows_of(seed_pages(spark, 150, seed=1))
 
     found = extracted([(n, page) for n, (page, _) in enumerate(pages)], tree)
 
-    pairs = [(set(a[1].split("\n")), set(b[1].split("\n"))) for a, b in zip(found, pages)]
-    assert sum(len(a & b) for a, b in pairs) >= 0.95 * sum(len(a | b) for a, b in pairs)
+    assert overlap(found, pages) >= 0.95
 
 
 def test_odd_rows_each_get_a_text(tree):
