@@ -23,10 +23,12 @@ def row_key() -> Column:
 
     Only repeats of one row, equal in id and text, share a key. It is never null.
     """
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("key")
+    # With exactly the declared type, a join on the key needs no cast and keeps its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY).alias("key")
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, per ``key`` that ``decisions`` marks ``kept``."""
+    """One row of ``docs``, with all its columns, for each ``kept`` row of ``decisions``."""
     distinct = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return distinct.join(decisions.where("kept").select("key"), "key", "semi").select("row.*")
+    # A semi join would be pushed below the aggregation, and the texts then shuffled twice.
+    return distinct.join(decisions.where("kept").select("key"), "key").select("row.*")
