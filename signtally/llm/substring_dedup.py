@@ -36,6 +36,7 @@ from signtally.llm.batches import (
 )
 from signtally.llm.hashing import fold_windows, mix
 from signtally.llm.rows import row_key, text_of
+from signtally.llm.skew import join_totals
 from signtally.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from signtally.operators.lookup import narrowed_to
 from signtally.session import checkpointed
@@ -87,14 +88,14 @@ def _repeated_spans(texts: DataFrame, window: int, anchor: int, max_load: int) -
     copies = F.sum("copies").alias("copies")
     anchors = segments.groupBy("anchor").agg(copies, F.bool_or("periodic").alias("periodic"))
     recurring = anchors.where("copies > 1 OR periodic").select("anchor")
-    suspects = checkpointed(segments.join(recurring, "anchor", "semi"))
+    suspects = checkpointed(join_totals(segments, recurring, "anchor"))
 
     place = F.min(F.struct("key", "start", "length")).alias("place")
     distinct = suspects.groupBy("anchor", "digest").agg(copies, place)
     distinct = distinct.select("anchor", "digest", "copies", "place.*")
     is_crowded = (F.sum("length") > max_load) & F.lit(anchor < window)
     loads = distinct.groupBy("anchor").agg(is_crowded.alias("crowded"))
-    variants = checkpointed(distinct.join(loads, "anchor"))
+    variants = checkpointed(join_totals(distinct, loads, "anchor"))
 
     shards = _with_bytes(variants.where("not crowded"), texts).repartition("anchor")
     found = shards.sortWithinPartitions("anchor").mapInArrow(
@@ -115,7 +116,7 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants as texts of their own, keyed by their digest."""
     cut = F.struct("anchor", "digest", "copies", "start", "length")
     wanted = variants.groupBy("key").agg(F.collect_list(cut).alias("cuts"))
-    sources = texts.select("key", "data").join(wanted, "key")
+    sources = texts.select("key", "data").join(wanted, "key").dropDuplicates(["key"])
     return sources.mapInArrow(_copy_cuts, "key binary, data binary, copies bigint, anchor bigint")
 
 
