@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,21 @@ MAX_BROADCAST_BYTES = 32 << 20
 JOIN_SALTS = 64
 
 
+def fetch_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """The rows of a narrow table; ``None`` if they are too many or too large to broadcast."""
+    head = lookup.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
+
+
+def broadcast_rows(rows: pa.Table, lookup: DataFrame) -> DataFrame:
+    """What ``fetch_if_small`` gave for ``lookup``, marked for broadcast."""
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """Evaluate a narrow table now and mark it for broadcast; ``None`` if it is too large."""
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    rows = fetch_if_small(lookup, max_rows)
+    return None if rows is None else broadcast_rows(rows, lookup)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -10,12 +10,13 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signtally.functions import bits
 from signtally.functions.times import seconds
-from signtally.operators.lookup import broadcast_if_small, join_lookup
+from signtally.operators.lookup import broadcast_rows, fetch_if_small, join_lookup
 from signtally.operators.ordered import fold_before
 from signtally.schemas import LEDGER_KEY, PARTITION_KEY
 
@@ -41,16 +42,17 @@ def pending(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """
     position = F.col("until_offset")
     is_pending = position.isNull() | (F.col("msg_offset") >= position)
-    few = broadcast_if_small(positions)
+    few = fetch_if_small(positions)
     if few is None:
         return _split_at(messages, positions, is_pending)
-    placed = messages.where(_may_be_pending(few)).join(few, PARTITION_KEY, "left")
+    scanned = messages.where(_may_be_pending(few))
+    placed = scanned.join(broadcast_rows(few, positions), PARTITION_KEY, "left")
     return placed.where(is_pending).select(*messages.columns)
 
 
-def _may_be_pending(positions: DataFrame) -> Column:
+def _may_be_pending(positions: pa.Table) -> Column:
     by_topic: dict[str, dict[int, int]] = defaultdict(dict)
-    for row in positions.dropna().toArrow().to_pylist():
+    for row in positions.drop_null().to_pylist():
         by_topic[row["topic"]][row["partition_id"]] = row["until_offset"]
     passes = F.lit(True)
     for topic, offsets in list(by_topic.items())[:MAX_SCAN_BOUNDS]:
