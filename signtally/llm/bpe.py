@@ -12,13 +12,14 @@ that training loaders map into memory.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signtally.llm.batches import (
     Batches,
@@ -35,6 +36,8 @@ from signtally.llm.vocabulary import Vocabulary
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, decoded binary"
 _SHARD_BYTES = 32 << 20
 _REPLAY_BYTES = 3 << 20
 _WORKING_BYTES = 1 << 20
@@ -47,14 +50,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     merge could apply at overlapping places, the leftmost wins. Null ids and repeated rows pass
     through, other columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pack_ids(batches: Batches) -> Batches:
-        for rows, ids, edges in encode_batches(batches, shared.value):
-            packed = cut_bytes(ids, edges).cast(pa.binary())
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": packed})
-
-    return docs.select(doc_id(), text_of()).mapInArrow(pack_ids, "doc_id bigint, ids binary")
+    return _in_tasks(docs.select(doc_id(), text_of()), vocabulary, _ENCODED, _pack_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,17 +58,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     An id outside the vocabulary is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    rows = encoded.select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return _in_tasks(rows, vocabulary, _DECODED, _spell)
 
-    def spell(batches: Batches) -> Batches:
-        for batch in slices(batches, "ids", _WORKING_BYTES):
-            packed, edges = flat_bytes(batch["ids"])
-            data, token_edges = flat_bytes(shared.value.take(packed.view(ID_TYPE)))
-            decoded = cut_bytes(data, token_edges[edges // ID_TYPE.itemsize])
-            yield batch.append_column("decoded", decoded.cast(pa.binary()))
 
-    rows = encoded.select(doc_id(), "ids").selectExpr("doc_id", "coalesce(ids, X'') AS ids")
-    return rows.mapInArrow(spell, "doc_id bigint, ids binary, decoded binary")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task instead of two."""
+    return _in_tasks(docs.select(doc_id(), text_of()), vocabulary, _DECODED, _pack_ids, _spell)
 
 
 def encode_batches(
@@ -126,6 +118,31 @@ def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(alive.searchsorted(edges), token[alive])
 
 
+def _in_tasks(rows: DataFrame, vocabulary: Vocabulary, schema: str, *steps: Callable) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run_steps(batches: Batches) -> Batches:
+        for step in steps:
+            batches = step(batches, shared.value)
+        return batches
+
+    return rows.mapInArrow(run_steps, schema)
+
+
+def _pack_ids(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for rows, ids, edges in encode_batches(batches, vocabulary):
+        packed = cut_bytes(ids, edges).cast(pa.binary())
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": packed})
+
+
+def _spell(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in slices(batches, "ids", _WORKING_BYTES):
+        packed, edges = flat_bytes(batch["ids"])
+        data, token_edges = flat_bytes(vocabulary.tokens.take(packed.view(ID_TYPE)))
+        decoded = cut_bytes(data, token_edges[edges // ID_TYPE.itemsize])
+        yield batch.append_column("decoded", decoded.cast(pa.binary()))
+
+
 class _PairIndex:
     """Positions by the rank of the pair that starts there. Entries go stale when tokens merge."""
 

@@ -62,8 +62,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     vocabulary = read_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         (F.length("ids") / bpe.ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
