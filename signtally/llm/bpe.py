@@ -31,6 +31,7 @@ from signtally.llm.batches import (
     slices,
 )
 from signtally.llm.rows import doc_id, text_of
+from signtally.llm.shipping import ship
 from signtally.llm.vocabulary import Vocabulary
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,11 +120,12 @@ def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.LargeListArray:
 
 
 def _in_tasks(rows: DataFrame, vocabulary: Vocabulary, schema: str, *steps: Callable) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    load = ship(rows.sparkSession, vocabulary)
 
     def run_steps(batches: Batches) -> Batches:
+        loaded = load()
         for step in steps:
-            batches = step(batches, shared.value)
+            batches = step(batches, loaded)
         return batches
 
     return rows.mapInArrow(run_steps, schema)

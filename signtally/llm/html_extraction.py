@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     is undecided stays. Rows are independent, so nothing is shuffled, null ids and repeats pass
     through, and other columns are ignored.
     """
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", text_of("html"))
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html"))
     return rows.mapInArrow(partial(_extract, tree=tree), "page_id bigint, url string, text string")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from signtally.llm.batches import Batches, offsets_of, slices
 from signtally.llm.rows import text_of
+from signtally.llm.shipping import ship
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -82,10 +83,10 @@ def identify(docs: DataFrame, profiles: Profiles, *carried: str) -> DataFrame:
     equally near languages the first by name wins. Nothing is shuffled, and an empty table gives no
     rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    load = ship(docs.sparkSession, profiles)
 
     def classify(batches: Batches) -> Batches:
-        known = shared.value
+        known = load()
         for batch in slices(batches, "text", _SLICE_BYTES):
             grams, edges = _ngrams(batch["text"].to_pylist())
             ranked = (_most_frequent(grams[a:b], known.size) for a, b in pairwise(edges))

@@ -17,6 +17,7 @@ from signtally.llm.batches import Batches, cut_bytes, offsets_of
 from signtally.llm.bpe import encode_batches
 from signtally.llm.packing_plan import GROUPS, Placement, plan_packing
 from signtally.llm.rows import doc_id, text_of
+from signtally.llm.shipping import ship
 from signtally.llm.vocabulary import Vocabulary
 from signtally.session import checkpointed
 
@@ -38,10 +39,10 @@ def cut_pieces(
     packed ``ids``. All pieces but a document's first are full. A null or empty text is one piece of
     ``end_id`` alone. Null ids and repeated rows pass through, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    load = ship(docs.sparkSession, vocabulary)
 
     def cut(batches: Batches) -> Batches:
-        for rows, ids, edges in encode_batches(batches, shared.value):
+        for rows, ids, edges in encode_batches(batches, load()):
             n_tokens = np.diff(edges) + 1
             n_pieces = -(-n_tokens // capacity)
             owners = np.repeat(np.arange(rows.num_rows), n_pieces)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
 
 import corpus_pipeline
+from signtally.llm.language_id import learn_profiles
+from signtally.llm.shipping import ship
 from tests.llm.corpora import documents, odd_docs, prose
+from tests.llm.test_bpe import by_merges
 from tests.llm.test_packing import assert_packs
 from tests.support import rows_of
 
@@ -45,3 +51,14 @@ def test_odd_rows_pass_all_stages(run):
 
 def test_an_empty_table_passes_all_stages(run):
     assert run([]) == [[]] * 4
+
+
+def test_shipped_models_can_be_loaded_where_the_library_is_not_installed(spark, monkeypatch):
+    sent = []
+    models = learn_profiles(documents(odd_docs())), by_merges()[0]
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+
+    ship(spark, models)
+
+    loader = "import pickle, sys; sys.modules['signtally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loader], input=sent[0], check=True, timeout=120)
