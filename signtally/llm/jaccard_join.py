@@ -9,10 +9,11 @@ Spark job for all runs together:
    pair is expected to stay together in one of them.
 3. Small buckets are searched by brute force on the sketches, which joins the sets into clusters of
    candidates.
-4. Each cluster is checked on the full sets. That also finds its links that no path led to.
+4. Each cluster is checked on the full sets, which can also find links that no path led to.
 
 Pairs exist only inside a task, which reports a spanning forest and numbers of links. A bucket or
-cluster that is too large for one task is cut into blocks, and every two blocks make a *tile*.
+cluster that is too large for one task is cut into blocks, and every two blocks make a *tile*. A set
+goes only to those tiles of its cluster in which it has candidates, so long chains stay cheap.
 """
 
 from __future__ import annotations
@@ -124,10 +125,8 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     sets = checkpointed(sets.select("digest", "copies", "first.*", "first.claim.node"))
 
     buckets = _leaf_buckets(sets.where("n_shingles > 0"), paths)
-    candidates = _tiles(buckets, F.col("size") / paths.bucket_size).mapInArrow(
-        partial(_compare_sketches, min_agreement=paths.min_agreement), "node bigint, parent bigint"
-    )
-    links = checkpointed(_check_clusters(connected_components(candidates), sets, texts, paths))
+    clusters = connected_components(_search_buckets(buckets, paths))
+    links = checkpointed(_check_clusters(clusters, buckets, sets, texts, paths))
 
     partners = links.groupBy("node").agg(F.sum("n_links").alias("n_partners"))
     classed = _with_group(sets, connected_components(links.where("node != parent")))
@@ -156,13 +155,10 @@ def _leaf_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     level = with_sizes(roots.select("node", F.xxhash64("run", "token").alias("group")))
     level = level.join(sets.select("node", "sketch"), "node")
     is_large = F.col("size") > paths.bucket_size
-    leaves = []
-    for _ in range(1, paths.max_depth):
-        level = checkpointed(level)
-        if level.where(is_large).isEmpty():
-            break
+    leaves, level = [], checkpointed(level)
+    while len(leaves) + 1 < paths.max_depth and not level.where(is_large).isEmpty():
         leaves.append(level.where(~is_large))
-        level = with_sizes(_split(level.where(is_large), 1 / paths.threshold))
+        level = checkpointed(with_sizes(_split(level.where(is_large), 1 / paths.threshold)))
     return reduce(DataFrame.unionByName, leaves, level)
 
 
@@ -180,34 +176,56 @@ def _with_group(sets: DataFrame, stars: DataFrame) -> DataFrame:
     return grouped.drop("parent")
 
 
-def _tiles(members: DataFrame, blocks: Column) -> DataFrame:
-    """Deal each group into blocks, and sort each two blocks' members together in one task.
+def _block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
 
-    The order is total, so that a task which is run again reports the very same forest.
+def _tiles(members: DataFrame, other_blocks: Column) -> DataFrame:
+    """Send each member to the tiles of its own ``block`` with each of ``other_blocks``.
+
+    The order within a task is total, so one that is run again reports the very same forest.
     """
-    n_blocks = F.ceil(blocks)
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1))).withColumns(
+    paired = members.withColumn("other", F.explode(other_blocks)).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
-    gathered = paired.drop("other", "size").repartition(*_TILE)
+    gathered = paired.drop("other", "others", "size").repartition(*_TILE)
     return gathered.sortWithinPartitions(*_TILE, "block", "node")
 
 
+def _search_buckets(buckets: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Edges (node, parent) that connect the sets of each bucket whose sketches are alike."""
+    n_blocks = F.ceil(F.col("size") / paths.bucket_size)
+    dealt = buckets.withColumn("block", _block(n_blocks))
+    return _tiles(dealt, F.sequence(F.lit(0), n_blocks - 1)).mapInArrow(
+        partial(_compare_sketches, min_agreement=paths.min_agreement), "node bigint, parent bigint"
+    )
+
+
 def _check_clusters(
-    stars: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
+    stars: DataFrame, buckets: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
 ) -> DataFrame:
     """Per tile and linked ``node``: its ``n_links`` there, and its ``parent`` in their forest."""
     members = _with_group(sets.select("node", "claim.key", "copies", "n_shingles"), stars)
     load = F.greatest(F.count("*") / paths.bucket_size, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    clusters = members.groupBy("group").agg(F.count("*").alias("size"), load.alias("blocks"))
-    members = join_totals(members, clusters.where("size > 1"), "group")
-    with_texts = members.join(texts, "key").dropDuplicates(["node"])
-    return _tiles(with_texts, F.col("blocks")).mapInArrow(
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("n_blocks"))
+    members = join_totals(members, sizes.where("size > 1"), "group")
+    members = checkpointed(members.withColumn("block", _block(F.col("n_blocks"))))
+    wanted = _blocks_with_candidates(members.where("n_blocks > 1"), buckets)
+    with_texts = members.join(texts, "key").dropDuplicates(["node"]).join(wanted, "node", "left")
+    return _tiles(with_texts, F.coalesce("others", F.array("block"))).mapInArrow(
         partial(_compare_sets, paths=paths), "node bigint, parent bigint, n_links bigint"
     )
 
 
+def _blocks_with_candidates(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per ``node``, the blocks of its cluster (``others``) with a set from one of its buckets."""
+    seats = members.join(buckets.select("node", F.col("group").alias("bucket")), "node")
+    seats = seats.select("node", "block", F.xxhash64("group", "bucket").alias("meeting"))
+    present = seats.groupBy("meeting").agg(F.collect_set("block").alias("present"))
+    others = F.array_distinct(F.flatten(F.collect_set("present"))).alias("others")
+    return join_totals(seats, present, "meeting").groupBy("node").agg(others)
+
+
 def _sign(batches: Batches, paths: ChosenPaths) -> Batches:
     """A run's first token has 64 bits, to keep strangers apart; the sketch has 8 bits of each."""
     multipliers = np.random.PCG64(0).random_raw(SKETCH_TOKENS) | np.uint64(1)

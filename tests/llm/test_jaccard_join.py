@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from signtally.llm import jaccard_join as jaccard
 from signtally.llm.components import connected_components
 from signtally.llm.jaccard_join import ChosenPaths, similarity_classes
 from signtally.llm.queries import jaccard_join
@@ -79,6 +80,20 @@ def test_groups_too_large_for_one_bucket_lose_no_link():
     assert_matches_all_pairs(docs, ChosenPaths(bucket_size=16, max_depth=4))
 
 
+def test_a_long_chain_of_revisions_is_not_checked_all_against_all(monkeypatch):
+    def counted(*arguments, tiles=jaccard._tiles):
+        n_rows.append((rows := tiles(*arguments)).count())
+        return rows
+
+    n_rows, words = [], prose(3, 4100).split()
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    docs = [(n, " ".join(words[10 * n : 10 * n + 104])) for n in range(400)]
+
+    assert_matches_all_pairs(docs, ChosenPaths(bucket_size=4, max_depth=3))
+    # With its hundred blocks, the whole cluster against itself would take a hundred rows per set.
+    assert n_rows[-1] < 20 * len(docs)
+
+
 def test_runs_are_repeated_until_the_target_recall():
     loose, strict = ChosenPaths(recall=0.9), ChosenPaths(recall=0.9999)
 
