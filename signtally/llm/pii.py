@@ -112,12 +112,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by a mark such as ``[EMAIL]``.
 
-    Overlapping spans share the mark of the first. Other texts, null ones too, stay as they are.
+    Overlapping spans share the mark of the first, and a column ``n_chars`` is brought up to date.
+    Rows without personal data, also those with a null text, stay as they are.
     """
     found = find_personal_data(docs, model)
-    text, spans = F.col("row.text"), F.col("spans")
-    cleaned = F.when(F.size(spans) > 0, _replaced(F.make_valid_utf8(text), spans)).otherwise(text)
-    return found.select(F.inline(F.array(F.col("row").withField("text", cleaned))))
+    row, spans = F.col("row"), F.col("spans")
+
+    def with_text(text: Column) -> Column:
+        edited = row.withField("text", text)
+        return edited.withField("n_chars", F.length(text)) if "n_chars" in docs.columns else edited
+
+    cleaned = let(_replaced(F.make_valid_utf8(row["text"]), spans), with_text)
+    return found.select(F.inline(F.array(F.when(F.size(spans) > 0, cleaned).otherwise(row))))
 
 
 def spell_spans(spans: Column) -> Column:

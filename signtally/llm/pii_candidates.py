@@ -74,6 +74,7 @@ _SHAPES = {
     "area_code": r"^(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$",
     "trunk_prefix": r"^\(?0\d{1,4}[ )./-]",
     "international": r"^\+[1-9]",
+    "card_issuer": r"^[2-6]",
     "groups_of_four": r"^\w{4}(?:[ .-]\w{4}){3}",
     "social_security": r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}$",
     "top_level_domain": r"(?i)(?:\.|dot\W{1,2})\pL{2,}$",

@@ -15,7 +15,7 @@ from signtally.llm.expressions import constant_table
 LABELLED_FIELDS = "text string, spans array<struct<kind string, start int, end int>>"
 
 # In a format, # is a digit, % a digit from 2 to 8, ~ a hexadecimal digit and * a name. A final !
-# is a Luhn check digit, and ?? are the check digits of an account number.
+# is a Luhn check digit, a final ^ a wrong one, and ?? are the check digits of an account number.
 _PERSONAL_ANYWHERE = {
     "email": [
         "*@*.example.com",
@@ -56,7 +56,7 @@ _PERSONAL_ANYWHERE = {
     ],
 }
 _PERSONAL_IF_ANNOUNCED = {
-    "card": ["################", "#### #### #### ####", "####-####-####-####"],
+    "card": ["###############^", "#### #### #### ###^", "####-####-####-###^"],
     "phone": ["%#########", "555-####", "0%########", "%## ## ## ##", "%## ### ###"],
     "ssn": ["%%#%#%###", "%%# %# %###"],
     "iban": ["FR## #### #### #### #### #### ###"],
@@ -85,7 +85,7 @@ _FILLER = "the we saw it was later and für die nicht avec les pour con una por
 
 
 def seed_examples(spark: SparkSession, n: int = 4000, seed: int = 0) -> DataFrame:
-    """``n`` sentences, each with one number or address that is personal data or only looks it."""
+    """``n`` sentences, each with numbers or addresses that are personal data or only look it."""
     rng = random.Random(seed)
     return constant_table(spark, [_example(rng) for _ in range(n)], LABELLED_FIELDS)
 
@@ -100,19 +100,23 @@ def _example(rng: random.Random) -> dict:
         words.append(rng.choice(_ANNOUNCEMENTS[kind]))
     elif not is_personal and rng.random() < 0.4:
         words.append(rng.choice(_HARMLESS_ANNOUNCEMENTS))
-    lead, value = "".join(f"{word} " for word in words), _fill_in(shape, rng)
-    tail = rng.choice(["", ".", ", ", " "]) + " ".join(["", *rng.sample(_FILLER, rng.randrange(4))])
-    span = {"kind": kind, "start": len(lead), "end": len(lead) + len(value)}
-    return {"text": lead + value + tail, "spans": [span] if is_personal else []}
+    text, spans = "".join(f"{word} " for word in words), []
+    for _ in range(rng.choice([1, 1, 1, 2]) if formats is _PERSONAL_ANYWHERE else 1):
+        value = _fill_in(shape, rng)
+        spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += value + rng.choice([" ", " ", ". ", ", ", "\n"])
+    text += " ".join(rng.sample(_FILLER, rng.randrange(4)))
+    return {"text": text.rstrip(), "spans": spans if is_personal else []}
 
 
 def _fill_in(shape: str, rng: random.Random) -> str:
     choices = {"#": "0123456789", "%": "2345678", "~": "0123456789abcdef", "*": _NAMES}
     value = re.sub("[#%~*]", lambda mark: rng.choice(choices[mark[0]]), shape)
-    if value.endswith("!"):
+    if value.endswith(("!", "^")):
         digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
         total = sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])
-        return value.replace("!", str(-total % 10))
+        error = rng.randint(1, 9) if value.endswith("^") else 0
+        return f"{value[:-1]}{(error - total) % 10}"
     if "??" in value:
         rotated = f"{value[4:]}{value[:2]}00".replace(" ", "")
         number = int("".join(str(int(character, 36)) for character in rotated))
