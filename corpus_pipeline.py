@@ -9,7 +9,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signtally.llm.exact_dedup import duplicate_groups
 from signtally.llm.jaccard_join import similarity_classes
@@ -41,8 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and recount ``n_chars``; every row stays, null texts as is."""
-    redacted = redact(docs, fit_span_model(seed_examples(spark)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    return redact(docs, fit_span_model(seed_examples(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
