@@ -141,7 +141,7 @@ class CountingJob:
 
     def _resume(self) -> _Start:
         """Go on with the last stream, or begin anew if the ledger or the intake has changed."""
-        counts, starts = self.counts, Table(self.source.spark, f"{self.folder}/start", POSITIONS)
+        store, starts = self._store, Table(self.source.spark, f"{self.folder}/start", POSITIONS)
 
         def newest() -> _Start:
             number = starts.write_count() - 1
@@ -152,7 +152,7 @@ class CountingJob:
             return Files(self.source.spark, start.folder).first_note("pace", repr(self._own_intake))
 
         if starts.write_count():
-            last = newest()
+            last, counts = newest(), store.read()
             self._store_lost_offsets(last, counts)
             if not self._ledger_is_at(last, counts.positions(last.number)):
                 log.warning("the offsets of %s were changed from outside; obeying them", self.group)
