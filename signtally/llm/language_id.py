@@ -88,8 +88,8 @@ def identify(docs: DataFrame, profiles: Profiles, *carried: str) -> DataFrame:
     def classify(batches: Batches) -> Batches:
         known = load()
         for batch in slices(batches, "text", _SLICE_BYTES):
-            grams, edges = _ngrams(batch["text"].to_pylist())
-            ranked = (_most_frequent(grams[a:b], known.size) for a, b in pairwise(edges))
+            letters, edges = _letters(batch["text"].to_pylist())
+            ranked = (_most_frequent(letters[a : b + 2], known.size) for a, b in pairwise(edges))
             languages, scores = zip(*map(known.closest, ranked))
             yield pa.record_batch({"row": batch["row"], "lang_pred": languages, "score": scores})
 
@@ -108,31 +108,44 @@ def _count_by_language(batches: Batches) -> Batches:
         for language in batch["lang"].unique():
             own = batch.filter(pc.equal(batch["lang"], language))
             for part in slices([own], "text", _SLICE_BYTES):
-                grams, counts = _tally(_ngrams(part["text"].to_pylist())[0])
+                grams, counts = _tally(_letters(part["text"].to_pylist())[0])
                 names = pa.repeat(language, len(grams))
                 yield pa.record_batch({"lang": names, "gram": grams, "n": counts})
 
 
-def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Per character its three n-grams as packed code points, 0 for none; and each text's rows."""
+def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as lower-case code points, with boundaries for all else, and each one's offset.
+
+    A text begins two places after its offset, and a boundary stands on either side of it.
+    """
     codes = np.frombuffer(f"  {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
-    folded = np.full(codes.max() + 1, _BOUNDARY, np.int64)
+    folded = np.full(codes.max() + 1, _BOUNDARY, np.uint32)
     for letter in filter(str.isalpha, map(chr, np.flatnonzero(np.bincount(codes)))):
         folded[ord(letter)] = ord(letter.lower()[0])
-    letters = folded[codes]
-    before, here, after = letters[:-2], letters[1:-1], letters[2:]
+    return folded[codes], offsets_of([len(text) + 1 for text in texts])
+
+
+def _ngrams(letters: np.ndarray) -> np.ndarray:
+    """The n-grams at all places but the first and last, each as its packed code points."""
+    wide = letters.astype(np.int64)
+    before, here, after = wide[:-2], wide[1:-1], wide[2:]
     in_word = here != _BOUNDARY
     pairs = here << _CODE_POINT_BITS | after
     triples = before << 2 * _CODE_POINT_BITS | pairs
-    grams = [here * in_word, pairs * (in_word | (after != _BOUNDARY)), triples * in_word]
-    return np.column_stack(grams), offsets_of([len(text) + 1 for text in texts])
+    return np.concatenate([here[in_word], pairs[in_word | (after != _BOUNDARY)], triples[in_word]])
 
 
-def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(grams, return_counts=True)
-    return distinct[distinct > 0], counts[distinct > 0]
+def _tally(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and their counts. A very long text is counted in halves."""
+    if len(letters) <= 2 * _SLICE_BYTES:
+        return np.unique(_ngrams(letters), return_counts=True)
+    middle = len(letters) // 2
+    halves = _tally(letters[: middle + 2]), _tally(letters[middle:])
+    grams, counts = map(np.concatenate, zip(*halves))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
-def _most_frequent(grams: np.ndarray, size: int) -> np.ndarray:
-    distinct, counts = _tally(grams)
+def _most_frequent(letters: np.ndarray, size: int) -> np.ndarray:
+    distinct, counts = _tally(letters)
     return distinct[np.argsort(-counts, kind="stable")[:size]]

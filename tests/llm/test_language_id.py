@@ -32,7 +32,9 @@ def profile(text: str, size: int) -> list[str]:
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
-def test_scores_follow_the_out_of_place_distance():
+@pytest.mark.parametrize("slice_bytes", [3, 1000], ids=["long texts", "short texts"])
+def test_scores_follow_the_out_of_place_distance(monkeypatch, slice_bytes):
+    monkeypatch.setattr("signtally.llm.language_id._SLICE_BYTES", slice_bytes)
     size, texts = 40, ["THE friends' 2 gardens", "Die Kinder", "дети в саду", "z"]
     known = {lang: profile(text, size) for lang, text in LABELLED if lang and text}
 
