@@ -23,6 +23,7 @@ CELL_BITS = 6
 BLOCK_ROWS = 8192
 LOT_ROWS = 8192
 
+_PART_COMPONENTS = 1 << 21
 _QUERIES_PER_SCAN = 64
 _ROUNDING_SLACK = 1e-10
 _SCORES = np.iinfo(np.int64)
@@ -60,8 +61,7 @@ def top_k(
         raise ValueError("k must be at least 1")
     queries = queries.select("vec_id", "vector").dropna().distinct()
     vectors = vectors.select("vec_id", "vector").dropna()
-    n_lots = max(1, math.ceil(queries.count() / lot_rows))
-    n_blocks = max(1, math.ceil(vectors.count() / block_rows))
+    n_lots, n_blocks = _count_parts(queries, lot_rows), _count_parts(vectors, block_rows)
 
     blocks = vectors.withColumn("block", _dealt(n_blocks)).groupBy("block")
     files = blocks.applyInArrow(_approximate, _BLOCKS).withColumn("lot", _every(n_lots))
@@ -133,6 +133,11 @@ class ApproximationFile:
         return [max(_SCORES.min, min(score, _SCORES.max)) for score in scores]
 
 
+def _count_parts(vectors: DataFrame, max_rows: int) -> int:
+    n_rows, n_components = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
+    return math.ceil(max(1, n_rows / max_rows, n_components / _PART_COMPONENTS))
+
+
 def _dealt(n: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n))
 
