@@ -45,18 +45,20 @@ def plan_packing(
 
     Lengths above ``small_share`` of the capacity are rounded up within ``groups`` groups of equal
     cardinality, and a linear program picks configurations of the rounded sizes. Actual pieces then
-    take those slots. Small pieces, and the few that fractions of a configuration leave over, go to
-    the tightest room that fits them.
+    take those slots, always the longest that leaves room for the other slots of its sequence, which
+    wins back what the rounding gave away. Small pieces, and the few that fractions of a
+    configuration leave over, go to the tightest room that fits them.
     """
     layout = _Layout(capacity)
     large = {size: n for size, n in counts.items() if small_share * capacity < size < capacity}
-    members = round_up_in_groups(large, groups)
-    demand = {size: lengths.total() for size, lengths in members.items()}
-    for slots, usage in optimise_configurations(demand, capacity):
-        n_sequences = min(int(usage), *(members[size].total() // n for size, n in slots.items()))
-        runs = [layout.open(n_sequences)]
-        for size in slots.elements():
-            runs = [part for run in runs for part in layout.substitute(run, members[size])]
+    demand = {size: lengths.total() for size, lengths in round_up_in_groups(large, groups).items()}
+    configurations = optimise_configurations(demand, capacity)
+    unplaced = Counter(large)
+    for slots, usage in sorted(configurations, key=lambda chosen: -max(chosen[0])):
+        runs, reserved = [layout.open(int(usage))], sum(slots.elements())
+        for size in sorted(slots.elements(), reverse=True):
+            reserved -= size
+            runs = [part for run in runs for part in layout.substitute(run, unplaced, reserved)]
         layout.shelve(*runs)
     for length in sorted(counts, reverse=True):
         layout.best_fit(length, counts[length])
@@ -144,13 +146,16 @@ class _Layout:
             if run.size:
                 self._by_room[run.room].append(run)
 
-    def substitute(self, run: _Run, group: Counter) -> Iterator[_Run]:
-        """Move one piece out of ``group`` into each sequence of ``run``."""
-        for length in group:
-            if taken := min(run.size, group[length]):
-                group[length] -= taken
+    def substitute(self, run: _Run, unplaced: Counter, reserved: int) -> Iterator[_Run]:
+        """Give each sequence of ``run`` the longest piece that leaves ``reserved`` tokens free."""
+        for length in range(run.room - reserved, 0, -1):
+            if not run.size:
+                return
+            if taken := min(run.size, unplaced[length]):
+                unplaced[length] -= taken
                 filled, run = self._put(run, taken, length, 1)
                 yield filled
+        yield run
 
     def best_fit(self, length: int, total: int) -> None:
         """Place pieces of one length until ``total`` of them have a place."""

@@ -93,6 +93,14 @@ def test_the_plan_for_a_huge_corpus_is_small_and_loses_at_most_one_group_to_roun
     assert n_sequences <= optimum + sum(counts.values()) / GROUPS
 
 
+def test_substitution_wins_back_what_coarse_rounding_gives_away():
+    counts = {length: 20_000 // (length + 100) for length in range(1, 1024)}
+
+    n_sequences = count_sequences(planned_places(counts, 1024, 32), 1024)
+
+    assert n_sequences * 1024 < 1.002 * sum(length * n for length, n in counts.items())
+
+
 def test_the_sample_is_packed_within_a_percent_of_the_lower_bound(spark):
     result = best_fit_packing(spark, sample_dir("sf0.01"))
 
