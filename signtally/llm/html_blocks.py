@@ -70,13 +70,14 @@ class Block(NamedTuple):
     """The text between two block boundaries, and where in the page it stands.
 
     Blocks are of one ``family`` if their elements have one parent, lists and quotes aside.
+    ``furniture`` numbers the two outermost menus, forms and the like around the block, if any.
     """
 
     text: str
     words: int
     link_density: float
     is_heading: bool
-    in_furniture: bool
+    furniture: tuple[int, ...]
     in_article: bool
     family: int
 
@@ -87,7 +88,7 @@ def text_blocks(html: str) -> list[Block]:
     # Python refuses to convert numbers of thousands of digits; they name no character anyway.
     reader.feed(_OVERLONG_REFERENCE.sub("&#65533", html))
     reader.close()
-    return reader.blocks
+    return _unwrapped(reader.blocks)
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -98,14 +99,14 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """
     families = defaultdict(list)
     for block in blocks:
-        unlinked = 0 if block.in_furniture else block.words * (1 - block.link_density)
+        unlinked = 0 if block.furniture else block.words * (1 - block.link_density)
         families[block.family].append(unlinked)
     most = max([1, *map(sum, families.values())])
     siblings = {
         family: (sum(words) / most, sum(n >= _PARAGRAPH_WORDS for n in words), max(words))
         for family, words in families.items()
     }
-    is_marked = any(block.in_article and not block.in_furniture for block in blocks)
+    is_marked = any(block.in_article and not block.furniture for block in blocks)
     elsewhere = OUTSIDE if is_marked else UNMARKED
     densities = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
@@ -115,12 +116,20 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             *densities[at + 2],
             *siblings[block.family],
             block.is_heading,
-            OUTSIDE if block.in_furniture else INSIDE if block.in_article else elsewhere,
+            OUTSIDE if block.furniture else INSIDE if block.in_article else elsewhere,
         )
         for at, block in enumerate(blocks)
     ]
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """A form or "sidebar layout" around a whole page, its own menus included, says nothing."""
+    outermost = {block.furniture[:1] for block in blocks}
+    if len(outermost) == 1 and any(block.furniture[1:] for block in blocks):
+        return [block._replace(furniture=block.furniture[1:]) for block in blocks]
+    return blocks
+
+
 class _Element(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
@@ -128,7 +137,7 @@ class _Element(NamedTuple):
     block_depth: int = 0
     unseen: bool = False
     in_link: bool = False
-    in_furniture: bool = False
+    furniture: tuple[int, ...] = ()
     in_article: bool = False
     family: int = 0
     family_of_children: int = 0
@@ -142,7 +151,7 @@ class _BlockReader(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked_words = 0
-        self._families = itertools.count(1)
+        self._numbers = itertools.count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -183,21 +192,22 @@ class _BlockReader(HTMLParser):
         return self._open[self._open[-1].block_depth]
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, block_depth, unseen, in_link, in_furniture, in_article, family, brood = self._open[-1]
+        _, block_depth, unseen, in_link, furniture, in_article, family, brood = self._open[-1]
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
         unseen = unseen or tag in _UNSEEN or bool(is_hidden and tag not in ("html", "body"))
         in_link = in_link or tag == "a" and "href" in attributes
         if tag in _BLOCKS:
             block_depth, family = len(self._open), brood
-            brood = family if tag in _GROUPS_IN_TEXT else next(self._families)
+            brood = family if tag in _GROUPS_IN_TEXT else next(self._numbers)
         if tag == "main":
-            in_furniture, in_article = False, True
+            furniture, in_article = (), True
         elif tag in _BLOCKS and tag not in _HEADINGS and tag not in ("html", "body"):
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower()
             is_header = not in_article and (tag == "header" or _HEADER_NAMES.search(names))
-            in_furniture |= bool(tag in _FURNITURE or is_header or _FURNITURE_NAMES.search(names))
+            if tag in _FURNITURE or is_header or _FURNITURE_NAMES.search(names):
+                furniture = (*furniture, next(self._numbers))[:2]
             in_article |= bool(tag == "article" or _ARTICLE_NAMES.search(names))
-        return _Element(tag, block_depth, unseen, in_link, in_furniture, in_article, family, brood)
+        return _Element(tag, block_depth, unseen, in_link, furniture, in_article, family, brood)
 
     def _close_from(self, depth: int) -> None:
         if depth <= self._block().block_depth and not self._open[depth].unseen:
@@ -208,6 +218,6 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
             element, density = self._block(), min(1.0, self._linked_words / len(words))
-            place = element.tag in _HEADINGS, element.in_furniture, element.in_article
+            place = element.tag in _HEADINGS, element.furniture, element.in_article
             self.blocks.append(Block(" ".join(words), len(words), density, *place, element.family))
         self._parts, self._linked_words = [], 0

@@ -65,10 +65,9 @@ class _Page:
             lambda: self._content(self._paragraph, 1, 14),
             lambda: self._content("h2", 1, 8) + self._content(self._paragraph, 15, 120),
             lambda: "<ul>" + "".join(self._content("li", 2, 16) for _ in range(3)) + "</ul>",
+            lambda: self._rng.choice(["{}", "{}", "<div>{}</div>"]).format(self._links(1, 6)),
         ]
-        if self._style == _BARE:
-            makers.append(lambda: self._part("menu", self._links(1, 6)))
-        else:
+        if self._style != _BARE:
             makers.append(lambda: self._content(self._paragraph, 1, 3, linked=8))
             makers.append(lambda: self._part("advert", self._words(2, 40)))
             makers.append(lambda: f"<table><tr>{self._content('td', 1, 4)}</table>")

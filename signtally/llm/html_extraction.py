@@ -30,8 +30,8 @@ def fit_block_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     """Learn from pages' ``html`` and their true main ``text``, such as ``seed_pages``.
 
     At most ``max_pages`` pages, drawn by hash, are fetched. A block is content if it is a line of
-    the text. The tree asks about the markup first, so that what it learns from bare pages cannot
-    overrule a page that marks its article.
+    the text. The tree asks about the markup first, since a short block means one thing on a bare
+    page and another within a marked article. Each of those branches is learned.
     """
     drawn = labelled.select(text_of("html"), text_of()).orderBy(F.xxhash64("html")).take(max_pages)
     pages = [text_blocks(row.html) for row in drawn]

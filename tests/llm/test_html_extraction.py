@@ -69,6 +69,22 @@ def test_all_of_a_marked_article_stays_however_it_is_nested(tree):
     assert extracted([(1, page)], tree) == [(1, f"Title\n{long}\nDeep.\n1\nSource")]
 
 
+def test_an_unnamed_list_of_links_inside_a_marked_article_goes(tree):
+    first, last = prose(7, 60), prose(8, 40)
+    page = f"<article><h1>Title</h1><p>{first}</p><ul>{LINKS}</ul><p>{last}</p></article>"
+
+    assert extracted([(1, page)], tree) == [(1, f"Title\n{first}\n{last}")]
+
+
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout sidebar-left"'])
+def test_a_wrapper_around_the_whole_page_does_not_hide_its_article(tree, wrapper):
+    text = prose(9, 80)
+    whole = f"<{wrapper}><nav><ul>{LINKS}</ul></nav><article>{text}</article><footer>{text}"
+    alone = f"<{wrapper}><p>{text}"
+
+    assert extracted([(1, whole), (2, alone)], tree) == [(1, text), (2, "")]
+
+
 def test_a_page_without_telling_markup_is_judged_by_words_and_links(tree):
     article = ["A headline of some words", prose(1, 70), prose(2, 25), "So be it.", prose(3, 90)]
     body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{text}</p>" for text in article[1:])
