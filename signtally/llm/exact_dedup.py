@@ -2,7 +2,8 @@
 
 1. Each task combines the copies within each of its batches.
 2. Those local groups are merged per digest and salt, so a text found everywhere has many reducers.
-3. The winners of the salts, at most ``salts`` per text, are merged per digest.
+   A salt stands for a bounded number of tasks, so a larger corpus gets more salts.
+3. The winners of the salts are merged per digest.
 
 Every stage groups by the full content as well, so the digest decides nothing on its own. Only a
 salt's winner takes the content to the last stage; its members learn the outcome from it. What one
@@ -17,7 +18,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signtally.llm.batches import Batches, offsets_of, slices
@@ -26,6 +27,7 @@ from signtally.session import checkpointed
 
 IGNORED_BYTES = b" \t\n\v\f\r"
 SALTS = 64
+TASKS_PER_SALT = 128
 LOCAL_BYTES = 16 << 20
 
 _LOCAL_GROUPS = f"digest string, content binary, n_chars int, members array<{ROW_KEY}>"
@@ -53,7 +55,7 @@ def duplicate_groups(
         row_key(), text_of().cast("binary").alias("data"), F.length(text_of()).alias("n_chars")
     )
     local = rows.mapInArrow(partial(_combine_locally, digest=digest), _LOCAL_GROUPS)
-    salted = _merge_salted(local.withColumn("salt", F.spark_partition_id() % salts))
+    salted = _merge_salted(local.withColumn("salt", salt_of(F.spark_partition_id(), salts)))
     settled = checkpointed(_merge_winners(salted))
 
     outcomes = settled.where("is_winner").select(*_SALT_GROUP, "keeper", "group_size")
@@ -69,6 +71,11 @@ def duplicate_groups(
     )
 
 
+def salt_of(task: Column, salts: int = SALTS) -> Column:
+    """Tasks take ``salts`` salts in turn, and as many new ones whenever those are full."""
+    return F.floor(task / (salts * TASKS_PER_SALT)).cast("int") * salts + task % salts
+
+
 def _merge_salted(local: DataFrame) -> DataFrame:
     """The local groups without their content, and one more row with it for each salt's winner."""
     first_id = F.col("members")[0]["doc_id"]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from signtally.llm.exact_dedup import duplicate_groups
+from signtally.llm.exact_dedup import SALTS, TASKS_PER_SALT, duplicate_groups, salt_of
 from signtally.llm.queries import DUPLICATE_GROUPS_SQL, exact_dedup
 from signtally.llm.rows import keep_rows
 from tests.llm.corpora import documents, odd_docs, rows_by_sql
@@ -40,6 +41,14 @@ def test_texts_are_told_apart_by_content_when_all_digests_collide(salts):
     assert rows_of(groups.drop("key", "digest")) == expected
 
 
+@pytest.mark.parametrize(("n_tasks", "most"), [(SALTS, 1), (800_000, TASKS_PER_SALT)])
+def test_a_salt_merges_few_tasks_however_large_the_corpus_is(spark, n_tasks, most):
+    loads = spark.range(n_tasks).groupBy(salt_of(F.col("id"))).count()
+
+    assert rows_of(loads.agg(F.max("count"))) == [(most,)]
+    assert loads.count() <= n_tasks / TASKS_PER_SALT + SALTS
+
+
 def test_one_of_several_repeats_of_a_row_stays_with_all_its_columns():
     docs = documents([(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (2, "b")])
 
