@@ -155,10 +155,16 @@ def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
     return matrix
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The same values in the smallest signed type, as a block travels to every lot of queries."""
+    return matrix.astype(np.min_scalar_type(min(matrix.min(), ~matrix.max())))
+
+
 def _approximate(block: pa.Table) -> pa.Table:
     block = block.sort_by("vec_id")
     file = ApproximationFile.build(block["vec_id"].to_numpy(), _matrix(block["vector"]))
-    parts = {"ids": file.ids, "marks": file.marks, "cells": file.cells, "exact": file.exact}
+    exact = _narrowed(file.exact)
+    parts = {"ids": file.ids, "marks": file.marks, "cells": file.cells, "exact": exact}
     stored = {name: [values.tobytes()] for name, values in parts.items()}
     return pa.table({"block": block["block"][:1], **stored})
 
@@ -166,9 +172,11 @@ def _approximate(block: pa.Table) -> pa.Table:
 def _search(block: pa.Table, lot: pa.Table, k: int) -> pa.Table:
     hits = []
     if block.num_rows and lot.num_rows:
-        types = {"ids": np.int64, "marks": np.int64, "cells": np.uint8, "exact": np.int64}
+        (stored,) = block.to_pylist()
+        narrow = f"i{len(stored['exact']) // len(stored['cells'])}"
+        types = {"ids": np.int64, "marks": np.int64, "cells": np.uint8, "exact": narrow}
         file = ApproximationFile(
-            **{name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in types.items()}
+            **{name: np.frombuffer(stored[name], kind) for name, kind in types.items()}
         )
         width = file.exact.shape[1]
         hits = file.search(lot["vec_id"].to_numpy(), _matrix(lot["vector"], width)[:, :width], k)

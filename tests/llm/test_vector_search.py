@@ -50,6 +50,13 @@ def test_many_blocks_and_lots_match_all_pairs(spread):
     assert rows_of(result) == by_all_pairs(queries, rows, 5)
 
 
+@pytest.mark.parametrize("extreme", [127, 128, -128, -129, 2**15, 2**31, -(2**63)])
+def test_components_at_the_edge_of_a_storage_type_stay_exact(extreme):
+    rows = [(0, [1, 1]), (1, [extreme, extreme]), (2, [0, extreme]), (3, [0, 0])]
+
+    assert rows_of(top_k(vectors(rows), vectors(rows), 3)) == by_all_pairs(rows, rows, 3)
+
+
 def test_few_exact_vectors_are_read():
     exact = np.random.default_rng(0).normal(0, 32, (4000, 64)).astype(np.int64)
     file = ApproximationFile.build(np.arange(4000), exact)
