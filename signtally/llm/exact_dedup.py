@@ -8,6 +8,9 @@
 Every stage groups by the full content as well, so the digest decides nothing on its own. Only a
 salt's winner takes the content to the last stage; its members learn the outcome from it. What one
 stage tells the next does not depend on the order of rows, so any part may be computed again.
+
+A first scan weighs the digests. A light one gets a single salt, whose winner has no rival in the
+last stage and so leaves its content behind: most texts are shuffled only once.
 """
 
 from __future__ import annotations
@@ -28,12 +31,15 @@ from signtally.session import checkpointed
 IGNORED_BYTES = b" \t\n\v\f\r"
 SALTS = 64
 TASKS_PER_SALT = 128
+MAX_HEAVY_DIGESTS = 250_000
 LOCAL_BYTES = 16 << 20
 
+_MEMBER_BYTES = 16
 _LOCAL_GROUPS = f"digest string, content binary, n_chars int, members array<{ROW_KEY}>"
 
 # ``variant`` numbers the different contents that share a digest and a salt.
 _SALT_GROUP = ["digest", "salt", "variant"]
+_SINGLE_SALT = -1
 
 
 def sha256_hex(content: bytes) -> str:
@@ -42,7 +48,10 @@ def sha256_hex(content: bytes) -> str:
 
 
 def duplicate_groups(
-    docs: DataFrame, salts: int = SALTS, digest: Callable[[bytes], str] = sha256_hex
+    docs: DataFrame,
+    salts: int = SALTS,
+    digest: Callable[[bytes], str] = sha256_hex,
+    max_heavy: int = MAX_HEAVY_DIGESTS,
 ) -> DataFrame:
     """Per row of ``docs``: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
@@ -50,13 +59,14 @@ def duplicate_groups(
     length is no obstacle. Of equal texts the one with the most code points stays, then the smallest
     id, with null ids last. A repeated row counts each time, and exactly one row of a group is
     ``kept``. Other columns are ignored, and an empty table gives no rows.
+
+    ``max_heavy`` bounds the digests that are broadcast to be spread; it changes no result.
     """
     rows = docs.select(
         row_key(), text_of().cast("binary").alias("data"), F.length(text_of()).alias("n_chars")
     )
     local = rows.mapInArrow(partial(_combine_locally, digest=digest), _LOCAL_GROUPS)
-    salted = _merge_salted(local.withColumn("salt", salt_of(F.spark_partition_id(), salts)))
-    settled = checkpointed(_merge_winners(salted))
+    settled = checkpointed(_merge_winners(_merge_salted(_with_salt(local, salts, max_heavy))))
 
     outcomes = settled.where("is_winner").select(*_SALT_GROUP, "keeper", "group_size")
     members = settled.where("NOT is_winner").select(*_SALT_GROUP, "members", "leads")
@@ -76,8 +86,20 @@ def salt_of(task: Column, salts: int = SALTS) -> Column:
     return F.floor(task / (salts * TASKS_PER_SALT)).cast("int") * salts + task % salts
 
 
+def _with_salt(local: DataFrame, salts: int, max_heavy: int) -> DataFrame:
+    """Spread recurring digests with over 1 / ``max_heavy`` of all bytes: fewer than that many."""
+    hashed = F.xxhash64("digest")
+    load = F.sum(F.length("content") + _MEMBER_BYTES * F.size("members")).alias("load")
+    loads = checkpointed(local.groupBy(hashed.alias("heavy")).agg(F.count("*").alias("n"), load))
+    limit = loads.agg(F.sum("load") / max_heavy).scalar()
+    heavy = loads.where((F.col("n") > 1) & (F.col("load") > limit)).select("heavy")
+    marked = local.join(F.broadcast(heavy), hashed == F.col("heavy"), "left")
+    salt = F.when(F.isnull("heavy"), _SINGLE_SALT).otherwise(salt_of(F.spark_partition_id(), salts))
+    return marked.withColumn("salt", salt).drop("heavy")
+
+
 def _merge_salted(local: DataFrame) -> DataFrame:
-    """The local groups without their content, and one more row with it for each salt's winner."""
+    """The local groups without their content, and one more row for each salt's winner."""
     first_id = F.col("members")[0]["doc_id"]
     claim = F.struct(-F.col("n_chars"), first_id.isNull(), first_id.alias("doc_id"))
     variant = F.dense_rank().over(Window.partitionBy("digest", "salt").orderBy("content"))
@@ -92,15 +114,15 @@ def _merge_salted(local: DataFrame) -> DataFrame:
     is_winner = F.col("is_winner")
     return ranked.withColumn("is_winner", F.explode(roles)).withColumns(
         {
-            "content": F.when(is_winner, F.col("content")),
+            "content": F.when(is_winner & (F.col("salt") != _SINGLE_SALT), F.col("content")),
             "members": F.when(~is_winner, F.col("members")),
         }
     )
 
 
 def _merge_winners(salted: DataFrame) -> DataFrame:
-    """Tell each salt's winner the ``keeper`` and size of its text. Members stay apart by salt."""
-    apart = F.when(~F.col("is_winner"), F.col("salt"))
+    """Tell each salt's winner the ``keeper`` and size of its text. Only rivals meet."""
+    apart = F.when(F.isnull("content"), F.struct("salt", "variant", "is_winner"))
     same_text = Window.partitionBy("digest", "apart", "content")
     return salted.withColumn("apart", apart).select(
         *_SALT_GROUP,

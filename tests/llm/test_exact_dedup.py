@@ -41,6 +41,16 @@ def test_texts_are_told_apart_by_content_when_all_digests_collide(salts):
     assert rows_of(groups.drop("key", "digest")) == expected
 
 
+@pytest.mark.parametrize("max_heavy", [1, 3, 1000], ids=["none heavy", "one heavy", "all heavy"])
+def test_light_and_heavy_digests_give_the_same_groups_also_when_they_collide(max_heavy):
+    texts = ["x" * 900, "y" * 900, "ab", "ba", ""]
+    docs = documents((n, texts[n % 5]) for n in range(100))
+
+    groups = duplicate_groups(docs, digest=lambda content: str(len(content)), max_heavy=max_heavy)
+
+    assert rows_of(groups.drop("key", "digest")) == [(n, n % 5, 20, n < 5) for n in range(100)]
+
+
 @pytest.mark.parametrize(("n_tasks", "most"), [(SALTS, 1), (800_000, TASKS_PER_SALT)])
 def test_a_salt_merges_few_tasks_however_large_the_corpus_is(spark, n_tasks, most):
     loads = spark.range(n_tasks).groupBy(salt_of(F.col("id"))).count()
