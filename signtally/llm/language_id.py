@@ -99,7 +99,12 @@ def identify(docs: DataFrame, profiles: Profiles, *carried: str) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text scores above ``min_score`` in some language."""
+    """The rows of ``docs``, unchanged, whose text scores above ``min_score`` in some language.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    if not profiles.languages:
+        return docs.where(text_of().rlike(r"\pL"))
     return identify(docs, profiles, "*").where(F.col("score") > min_score).select("row.*")
 
 

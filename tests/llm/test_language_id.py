@@ -93,3 +93,11 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected():
     docs = documents([(1, prose(1, 3)), (2, "12 + 34"), (3, "погода хорошая"), (4, None)], None)
 
     assert rows_of(keep_recognised(docs, profiles)) == rows_of(docs.where("doc_id = 1"))
+
+
+def test_a_corpus_without_any_label_keeps_every_text_with_a_letter():
+    docs = documents([(1, prose(1, 3)), (2, "12 + 34"), (3, "погода хорошая"), (4, None)], None)
+
+    kept = keep_recognised(docs, learn_profiles(docs))
+
+    assert rows_of(kept) == rows_of(docs.where("doc_id IN (1, 3)"))
