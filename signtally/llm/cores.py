@@ -1,0 +1,88 @@
+"""The *core* of a crowded group of sets: those that are known to be alike without meeting.
+
+One page in a million slightly different copies would take half a million million comparisons.
+Instead each set is compared once with a centre of its group. Those close to it are the core, and
+only pairs with a set of the *fringe* are left. The choice of centre changes the work, not a result.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from signtally.llm.batches import Batches, flat_bytes
+from signtally.llm.shingles import shingle_sets
+from signtally.llm.skew import join_totals
+
+_SET_COLUMNS = ["group", "node", "copies", "n_shingles"]
+
+
+def mark_sketch_cores(members: DataFrame, min_agreement: int) -> DataFrame:
+    """Give members (group, node, sketch) their group's least node as ``parent``, and ``core``.
+
+    The core's sketches agree with the parent's in ``min_agreement`` places, which connects them.
+    """
+    centres = members.groupBy("group").agg(F.min(F.struct("node", "sketch")).alias("least"))
+    paired = join_totals(members, centres, "group").selectExpr(
+        "group", "node", "sketch", "least.node AS parent", "least.sketch AS centre"
+    )
+    return paired.mapInArrow(
+        partial(_mark_sketches, min_agreement=min_agreement),
+        "group bigint, node bigint, sketch binary, parent bigint, core boolean",
+    )
+
+
+def mark_set_cores(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The members' ``group``, ``node``, ``copies`` and ``n_shingles``, and whether ``core``.
+
+    Members come with their ``text``, each in a ``block`` of its group's ``n_blocks``. The centre is
+    the shingles that most sets of the first block have. Jaccard distance is a metric, so any two
+    sets within half the allowed distance of the centre reach the ``threshold``.
+    """
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = pa.array([_majority(block["text"], shingle_words).tobytes()], pa.binary())
+        return block.drop_columns(["text"]).slice(0, 1).append_column("centre", centre)
+
+    first_blocks = members.where("block = 0").select("group", "n_blocks", "text").groupBy("group")
+    centres = first_blocks.applyInArrow(find_centre, "group bigint, n_blocks bigint, centre binary")
+    sent = centres.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    blocks = members.select(*_SET_COLUMNS, "block", "text").groupBy("group", "block")
+    return blocks.cogroup(sent.groupBy("group", "block")).applyInArrow(
+        partial(_mark_sets, width=shingle_words, least=(1 + threshold) / 2),
+        "group bigint, node bigint, copies bigint, n_shingles bigint, core boolean",
+    )
+
+
+def links_within_cores(marked: DataFrame) -> DataFrame:
+    """Per ``node`` of a core: its least node as ``parent``, and ``n_links`` to its other sets."""
+    core = marked.where("core")
+    totals = core.groupBy("group").agg(F.min("node").alias("parent"), F.sum("copies").alias("n"))
+    return join_totals(core, totals, "group").selectExpr("node", "parent", "n - copies AS n_links")
+
+
+def _mark_sketches(batches: Batches, min_agreement: int) -> Batches:
+    for batch in filter(len, batches):
+        agrees = flat_bytes(batch["sketch"])[0] == flat_bytes(batch["centre"])[0]
+        core = agrees.reshape(batch.num_rows, -1).sum(axis=1) >= min_agreement
+        yield batch.drop_columns(["centre"]).append_column("core", pa.array(core))
+
+
+def _majority(texts: pa.ChunkedArray, width: int) -> np.ndarray:
+    sets = list(shingle_sets(texts.combine_chunks(), width))
+    shingles, n_owners = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * n_owners > len(sets)]
+
+
+def _mark_sets(block: pa.Table, sent: pa.Table, width: int, least: float) -> pa.Table:
+    """A group whose first block happens to be empty has an empty centre, and so no core."""
+    centre = np.frombuffer(b"".join(sent["centre"].to_pylist()), np.uint64)
+    core = []
+    for shingles in shingle_sets(block["text"].combine_chunks(), width) if len(block) else ():
+        common = len(np.intersect1d(shingles, centre, assume_unique=True))
+        core.append(common / (len(shingles) + len(centre) - common) > least)
+    return block.select(_SET_COLUMNS).append_column("core", pa.array(core, pa.bool_()))

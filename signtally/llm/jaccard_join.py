@@ -14,6 +14,7 @@ Spark job for all runs together:
 Pairs exist only inside a task, which reports a spanning forest and numbers of links. A bucket or
 cluster that is too large for one task is cut into blocks, and every two blocks make a *tile*. A set
 goes only to those tiles of its cluster in which it has candidates, so long chains stay cheap.
+The sets in the core of such a crowd never meet (see ``cores``), so close copies take linear work.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from signtally.llm.batches import (
     whole_groups,
 )
 from signtally.llm.components import connected_components, unite
+from signtally.llm.cores import links_within_cores, mark_set_cores, mark_sketch_cores
 from signtally.llm.rows import ROW_KEY, row_key, text_of
 from signtally.llm.shingles import jaccard_matrix, min_hashes, shingle_sets
 from signtally.llm.skew import join_totals
@@ -180,50 +182,82 @@ def _block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
 
-def _tiles(members: DataFrame, other_blocks: Column) -> DataFrame:
-    """Send each member to the tiles of its own ``block`` with each of ``other_blocks``.
+def _dealt_apart(marked: DataFrame, weight: Column, capacity: int) -> DataFrame:
+    """Deal each group to ``core_blocks`` blocks below 0 and ``fringe_blocks`` from 0 up."""
+
+    def n_blocks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, weight).otherwise(0)) / capacity)
+
+    core = F.col("core")
+    sizes = marked.groupBy("group").agg(
+        n_blocks(core).alias("core_blocks"), n_blocks(~core).alias("fringe_blocks")
+    )
+    in_core, in_fringe = -1 - _block(F.col("core_blocks")), _block(F.col("fringe_blocks"))
+    block = F.when(core, in_core).otherwise(in_fringe)
+    return join_totals(marked, sizes, "group").withColumn("block", block)
+
+
+def _tiles(small: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A ``small`` group is one tile; others' members go to those of ``block`` and ``others``.
 
     The order within a task is total, so one that is run again reports the very same forest.
     """
-    paired = members.withColumn("other", F.explode(other_blocks)).withColumns(
+    paired = crowded.withColumn("other", F.explode("others")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
-    gathered = paired.drop("other", "others", "size").repartition(*_TILE)
+    whole = small.withColumns(dict.fromkeys(["block", "low", "high"], F.lit(0)))
+    gathered = whole.union(paired.select(whole.columns)).repartition(*_TILE)
     return gathered.sortWithinPartitions(*_TILE, "block", "node")
 
 
 def _search_buckets(buckets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges (node, parent) that connect the sets of each bucket whose sketches are alike."""
-    n_blocks = F.ceil(F.col("size") / paths.bucket_size)
-    dealt = buckets.withColumn("block", _block(n_blocks))
-    return _tiles(dealt, F.sequence(F.lit(0), n_blocks - 1)).mapInArrow(
+    is_crowded = F.col("size") > paths.bucket_size
+    marked = checkpointed(mark_sketch_cores(buckets.where(is_crowded), paths.min_agreement))
+    dealt = _dealt_apart(marked, F.lit(1), paths.bucket_size).where("fringe_blocks > 0")
+    first = F.when(F.col("core"), 0).otherwise(-F.col("core_blocks"))
+    crowded = dealt.withColumn("others", F.sequence(first, F.col("fringe_blocks") - 1))
+    edges = _tiles(buckets.where(~is_crowded).drop("size"), crowded).mapInArrow(
         partial(_compare_sketches, min_agreement=paths.min_agreement), "node bigint, parent bigint"
     )
+    return edges.union(marked.where("core AND node != parent").select("node", "parent"))
 
 
 def _check_clusters(
     stars: DataFrame, buckets: DataFrame, sets: DataFrame, texts: DataFrame, paths: ChosenPaths
 ) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there, and its ``parent`` in their forest."""
+    """Per tile or core and ``node``: its ``n_links`` there, and its ``parent`` in their forest."""
     members = _with_group(sets.select("node", "claim.key", "copies", "n_shingles"), stars)
-    load = F.greatest(F.count("*") / paths.bucket_size, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("n_blocks"))
+    weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // paths.bucket_size))
+    n_blocks = F.ceil(F.sum(weight) / _BLOCK_SHINGLES).alias("n_blocks")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), n_blocks)
     members = join_totals(members, sizes.where("size > 1"), "group")
-    members = checkpointed(members.withColumn("block", _block(F.col("n_blocks"))))
-    wanted = _blocks_with_candidates(members.where("n_blocks > 1"), buckets)
-    with_texts = members.join(texts, "key").dropDuplicates(["node"]).join(wanted, "node", "left")
-    return _tiles(with_texts, F.coalesce("others", F.array("block"))).mapInArrow(
+    members = checkpointed(members.join(texts, "key").dropDuplicates(["key", "node"]))
+
+    large = members.where("n_blocks > 1").withColumn("block", _block(F.col("n_blocks")))
+    marked = mark_set_cores(large, paths.shingle_words, paths.threshold)
+    dealt = checkpointed(_dealt_apart(checkpointed(marked), weight, _BLOCK_SHINGLES))
+    wanted = dealt.join(_blocks_with_candidates(dealt, buckets), "node")
+    small = members.where("n_blocks = 1").select("group", "node", "copies", "text")
+    links = _tiles(small, wanted.join(large.select("node", "text"), "node")).mapInArrow(
         partial(_compare_sets, paths=paths), "node bigint, parent bigint, n_links bigint"
     )
+    return links.union(links_within_cores(dealt))
 
 
 def _blocks_with_candidates(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Per ``node``, the blocks of its cluster (``others``) with a set from one of its buckets."""
+    """Per ``node``, the blocks of its cluster (``others``) with a set from one of its buckets.
+
+    A set of the core is shown to the fringe only, and gets no row if it meets none of that.
+    """
     seats = members.join(buckets.select("node", F.col("group").alias("bucket")), "node")
-    seats = seats.select("node", "block", F.xxhash64("group", "bucket").alias("meeting"))
-    present = seats.groupBy("meeting").agg(F.collect_set("block").alias("present"))
+    meeting = F.xxhash64("group", "bucket", "core").alias("meeting")
+    audiences = F.when(F.col("core"), F.lit([False])).otherwise(F.lit([False, True]))
+    shown = seats.withColumn("core", F.explode(audiences))
+    present = shown.groupBy(meeting).agg(F.collect_set("block").alias("present"))
     others = F.array_distinct(F.flatten(F.collect_set("present"))).alias("others")
-    return join_totals(seats, present, "meeting").groupBy("node").agg(others)
+    met = join_totals(seats.select("node", meeting), present, "meeting")
+    return met.groupBy("node").agg(others)
 
 
 def _sign(batches: Batches, paths: ChosenPaths) -> Batches:

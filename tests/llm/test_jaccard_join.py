@@ -80,13 +80,34 @@ def test_groups_too_large_for_one_bucket_lose_no_link():
     assert_matches_all_pairs(docs, ChosenPaths(bucket_size=16, max_depth=4))
 
 
-def test_a_long_chain_of_revisions_is_not_checked_all_against_all(monkeypatch):
+@pytest.fixture
+def n_rows(monkeypatch) -> list[int]:
+    """How many rows are sent to the tiles of the buckets, and then to those of the clusters."""
+
     def counted(*arguments, tiles=jaccard._tiles):
-        n_rows.append((rows := tiles(*arguments)).count())
+        counts.append((rows := tiles(*arguments)).count())
         return rows
 
-    n_rows, words = [], prose(3, 4100).split()
+    counts = []
     monkeypatch.setattr(jaccard, "_tiles", counted)
+    return counts
+
+
+def test_a_crowd_of_close_copies_meets_only_its_fringe(n_rows):
+    chance, base = random.Random(2), prose(1, 200)
+    close = [f"{base} visitor{n}" for n in range(400)]
+    fringe = [edited(base, edits, chance) for edits in (3, 4, 4, 5, 6)]
+    docs = list(enumerate(close + close[:7] + fringe + fringe[:2]))
+    paths = ChosenPaths(bucket_size=8, max_depth=2)
+
+    assert_matches_all_pairs(docs, paths)
+    # With fifty blocks, all against all would take fifty rows per set, and that in every run.
+    assert n_rows[0] < paths.runs * len(docs)
+    assert n_rows[1] < 2 * len(docs)
+
+
+def test_a_long_chain_of_revisions_is_not_checked_all_against_all(n_rows):
+    words = prose(3, 4100).split()
     docs = [(n, " ".join(words[10 * n : 10 * n + 104])) for n in range(400)]
 
     assert_matches_all_pairs(docs, ChosenPaths(bucket_size=4, max_depth=3))
