@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,20 @@ _KEY = ("section", "start_no", "batch_no", *PARTITION_KEY, "window_start")
 _OF_TALLIES_ONLY = ("start_no", "n_messages", "until_offset", "newest_time")
 
 
-def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+# Every batch needs the same expressions, and building them takes many calls into the JVM.
+@cache
+def _measures() -> tuple[Column, ...]:
+    return (
+        *per_app.counts("n"),
+        F.count("*").alias("n_messages"),
+        (F.max("msg_offset") + 1).alias("until_offset"),
+        F.max("msg_time").alias("newest_time"),
+    )
+
+
+@cache
+def _sums() -> tuple[Column, ...]:
+    return (
         *per_app.sums("n"),
         F.sum("n_messages").alias("n_messages"),
         F.max("until_offset").alias("until_offset"),
@@ -31,6 +45,18 @@ def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
     )
 
 
+@cache
+def _by_section() -> dict[str, Column]:
+    is_tally = F.col("topic").isNotNull()
+    sections = F.when(is_tally, F.lit(["tallies", "batches"])).otherwise(F.lit(["windows"]))
+    details = {name: F.when(is_tally, F.col(name)) for name in _OF_TALLIES_ONLY}
+    return {**details, "section": F.explode(sections)}
+
+
+def _summed(rows: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
+    return rows.groupBy(*keys).agg(*_sums())
+
+
 class Counts:
     """Views of a consumer's counts, all as of the same batch.
 
@@ -105,6 +131,10 @@ class CountStore:
         self._table = Table(spark, folder, _SCHEMA, _summed, partition_by=["section"])
         self._sliding = sliding
 
+    def listed_once(self) -> AbstractContextManager[None]:
+        """A block whose reads and writes share one listing of the stored batches."""
+        return self._table.listed_once()
+
     def is_empty(self) -> bool:
         """Whether no batch has been added."""
         return not self._table.write_count()
@@ -115,13 +145,10 @@ class CountStore:
 
     def add(self, tagged: DataFrame, batch: Batch | None = None, start_no: int = 0) -> None:
         """Count messages that ``tag_apps`` has labelled. A repeated ``batch`` changes nothing."""
-        is_tally, section = F.col("topic").isNotNull(), F.col("section")
-        sections = F.when(is_tally, F.lit(["tallies", "batches"])).otherwise(F.lit(["windows"]))
-        details = {name: F.when(is_tally, F.col(name)) for name in _OF_TALLIES_ONLY}
-        details["batch_no"] = F.when(section == "batches", self._table.write_count() + 1)
+        batch_no = F.when(F.col("section") == "batches", self._table.write_count() + 1)
         summary = self._summarize(tagged).withColumn("start_no", F.lit(start_no))
-        increments = summary.withColumn("section", F.explode(sections))
-        self._table.write(increments.withColumns(details), batch)
+        increments = summary.withColumns(_by_section())
+        self._table.write(increments.withColumn("batch_no", batch_no), batch)
 
     def read(self) -> Counts:
         """The counts as they are now; batches that are added later do not change them."""
@@ -129,12 +156,7 @@ class CountStore:
 
     def _summarize(self, tagged: DataFrame) -> DataFrame:
         """One row per partition, and one without a topic per window."""
-        measures = (
-            *per_app.counts("n"),
-            F.count("*").alias("n_messages"),
-            (F.max("msg_offset") + 1).alias("until_offset"),
-            F.max("msg_time").alias("newest_time"),
-        )
+        measures = _measures()
         # Only registrations belong to windows, so malformed messages lose their time.
         tagged = tagged.withColumn("msg_time", F.when(F.isnotnull("app_name"), F.col("msg_time")))
         if self._sliding is None:

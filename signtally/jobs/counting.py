@@ -178,7 +178,7 @@ class CountingJob:
         return tagged.withColumn("msg_time", arrival) if self.by_arrival else tagged
 
     def _count(self, start: _Start, tagged: DataFrame, batch: Batch) -> None:
-        with self._printing:
+        with self._printing, self._store.listed_once():
             self._store.add(self._on_clock(tagged, _now()), batch, start.number)
             counts = self.counts
             with persisted(counts.tallies) if self.preview_rows else nullcontext():

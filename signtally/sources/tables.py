@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,6 +135,16 @@ class Table:
         self._partition_by = list(partition_by)
         self._fan_in = fan_in
         self._superseded_at: dict[_Part, float] = {}
+        self._listed: list[_Part] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Let a block share one listing of the folder. Only this object may write meanwhile."""
+        self._listed = self._stored()
+        try:
+            yield
+        finally:
+            self._listed = None
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
@@ -172,6 +183,8 @@ class Table:
         return sorted(self._files.path(part.name) for part in set(stored) - set(_current(stored)))
 
     def _stored(self) -> list[_Part]:
+        if (listed := self._listed) is not None:
+            return listed
         return [_Part.parse(name) for name in self._files.names()]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:

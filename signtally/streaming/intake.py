@@ -9,7 +9,9 @@ slices that they name. Triggers, offset logs and the replay after a failure are
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +28,11 @@ from signtally.streaming.runner import RunningStream, Schedule, Sink
 
 ADAPTIVE_STEPS = 8
 
+# Neighbouring slices share a folder, or shelf, of up to so many messages per partition.
+SHELF_MESSAGES = 1 << 15
+
+_MARKER_WRITERS = 8
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -77,7 +84,8 @@ def run_capped(
 
     def take(markers: DataFrame, batch: Batch) -> None:
         nonlocal wanted
-        began, slices = time.monotonic(), [row.value for row in markers.take(intake.max_slices)]
+        began = time.monotonic()
+        slices = [row.value for row in markers.coalesce(1).take(intake.max_slices)]
         sink(backlog.read(slices), batch)
         load = (time.monotonic() - began) / schedule.batch_seconds
         wanted = intake.next_limit(limit, len(slices), load)
@@ -99,13 +107,18 @@ def run_capped(
 
 
 class _Backlog:
-    """Numbered arrivals, one folder each. A slice is named by its arrival and its number."""
+    """Numbered arrivals, one folder each. A slice is named by its arrival, number and shelf.
+
+    A batch opens only the shelves of its slices, so its cost does not grow with the backlog.
+    """
 
     def __init__(self, messages: DataFrame, folder: str, slice_size: int):
         self._spark = messages.sparkSession
         self._schema = f"{messages.schema.toNullable().toDDL()}, batch_no bigint"
         self._files = Files(self._spark, folder)
         self._slice_size = slice_size
+        self._per_shelf = max(1, SHELF_MESSAGES // slice_size)
+        self._stamp = 0
 
     def add(self, arrived: DataFrame, batch: Batch) -> None:
         arrival = f"arrival-{batch.number:010d}"
@@ -113,22 +126,30 @@ class _Backlog:
             return
         with self._files.staged(arrival) as path:
             numbered = with_batch_no(arrived, self._slice_size)
-            write_parquet(numbered.sortWithinPartitions("batch_no"), f"{path}/messages")
-            n_slices = self._numbered(path).agg(F.max("batch_no")).first()[0] or 0
-            markers, stamp = Files(self._spark, f"{path}/markers"), 0
-            for number in range(1, n_slices + 1):
-                # A stream takes files in the order of their times, so no two may have the same.
-                stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-                markers.write_text(f"{number}.txt", f"{arrival} {number}", stamp)
+            shelved = numbered.selectExpr("*", f"(batch_no - 1) DIV {self._per_shelf} AS shelf")
+            # Rebalancing gives a small shelf one file and spreads a large one over many tasks.
+            gathered = shelved.hint("rebalance", "shelf").sortWithinPartitions("batch_no")
+            write_parquet(gathered, f"{path}/messages", ["shelf"])
+            shelves = Files(self._spark, path).names("messages")
+            if last := max(shelves, key=lambda name: int(name.split("=")[1]), default=None):
+                n_slices = self._numbered(path, {last}).agg(F.max("batch_no")).first()[0]
+                self._mark(Files(self._spark, f"{path}/markers"), arrival, n_slices)
 
     def markers(self, per_batch: int) -> DataFrame:
         reader = self._spark.readStream.options(maxFilesPerTrigger=per_batch, **ANY_FILE_AGE)
         return reader.text(self._files.path("arrival-*/markers"))
 
     def read(self, slices: list[str]) -> DataFrame:
+        numbers, shelves = defaultdict(list), defaultdict(set)
+        for arrival, number, *shelf in map(str.split, slices):
+            numbers[arrival].append(int(number))
+            # An arrival that an earlier version stored has no shelves, and is opened as a whole.
+            shelves[arrival].update(shelf or [""])
         parts = (
-            self._numbered(self._files.path(arrival)).where(F.col("batch_no") == int(number))
-            for arrival, number in map(str.split, slices)
+            self._numbered(self._files.path(arrival), shelves[arrival]).where(
+                f"batch_no IN ({', '.join(map(str, wanted))})"
+            )
+            for arrival, wanted in numbers.items()
         )
         return reduce(DataFrame.union, parts).drop("batch_no")
 
@@ -138,5 +159,18 @@ class _Backlog:
             if arrival < current_slice.split()[0]:
                 self._files.discard(arrival)
 
-    def _numbered(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{path}/messages")
+    def _mark(self, markers: Files, arrival: str, n_slices: int) -> None:
+        # A stream takes files in the order of their times, so no two may have the same.
+        began = max(self._stamp, time.time_ns() // 1_000_000)
+        self._stamp = began + n_slices
+
+        def mark(number: int) -> None:
+            name = f"{arrival} {number} shelf={(number - 1) // self._per_shelf}"
+            markers.write_text(f"{number}.txt", name, began + number)
+
+        with ThreadPoolExecutor(_MARKER_WRITERS) as writers:
+            list(writers.map(mark, range(1, n_slices + 1)))
+
+    def _numbered(self, path: str, shelves: set[str]) -> DataFrame:
+        folders = (f"{path}/messages/{shelf}" for shelf in shelves)
+        return self._spark.read.schema(self._schema).parquet(*folders)

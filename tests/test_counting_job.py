@@ -16,10 +16,11 @@ from signtally.operators.windows import Sliding
 from signtally.schemas import LEDGER
 from signtally.settings import GROUP, TOPIC
 from signtally.sources.brokers import StoredMessages
+from signtally.sources.files import Files
 from signtally.sources.inputs import table_path
 from signtally.sources.jdbc import Database, SqlLedger
 from signtally.sources.ledger import FolderLedger
-from signtally.streaming.intake import Intake
+from signtally.streaming.intake import Intake, run_capped
 from signtally.streaming.runner import Schedule
 from tests.support import add_file, at, frame, line, message, rows_of
 
@@ -263,6 +264,40 @@ def test_adaptive_batches_follow_the_jobs_speed(arrive, new_job, batch_seconds,
     assert [taken for _, _, taken, _ in batches_of(job)] == sizes
 
 
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_a_batch_opens_only_its_own_part_of_a_long_backlog(spark, arrive, tmp_path, adaptive):
+    def note(rows, batch) -> None:
+        opened.append(spark.read.parquet(*rows.inputFiles()).count())
+        taken.append([offset for (offset,) in rows_of(rows.select("msg_offset"))])
+
+    cap, opened, taken = 30_000, [], []
+    offsets = list(range(0, 11 * 3 * cap, 3))
+    stream = StoredMessages(spark, arrive(*map(message, reversed(offsets)))).stream([TOPIC])
+    schedule = Schedule(batch_seconds=1e3)
+
+    run_capped(stream, note, f"{tmp_path}/job", Intake(cap, adaptive), schedule, lambda: None)
+
+    assert [offset for batch in taken for offset in batch] == offsets
+    assert max(map(len, taken)) == cap
+    assert max(opened) <= 2 * cap
+
+
+def test_a_batch_lists_the_stored_counts_once(arrive, new_job, monkeypatch):
+    def counted(files: Files, name: str = "") -> list[str]:
+        listings.append(files.root.endswith("/counts"))
+        return names(files, name)
+
+    names, listings, so_far = Files.names, [], []
+    monkeypatch.setattr(Files, "names", counted)
+    arrive(*map(message, range(3)))
+    job = new_job(lambda attempt: so_far.append(sum(listings)), intake=Intake(1))
+
+    job.run()
+
+    assert [n - so_far[0] for n in so_far] == [0, 1, 2]
+    assert batches_of(job) == [(1, 0, 1, 1), (2, 0, 1, 2), (3, 0, 1, 3)]
+
+
 @pytest.mark.parametrize(("adaptive", "sizes"), [(False, [10]), (True, [4, 4, 2])])
 def test_a_sources_own_cap_is_trusted_unless_batches_adapt(spark, arrive, new_job, adaptive, sizes):
     class SelfCapping(StoredMessages):
